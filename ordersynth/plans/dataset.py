@@ -20,7 +20,7 @@ from ordersynth.plans.orders import OrderGenerator, number_by_time, one_time_mea
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.session import concurrently
 from ordersynth.sources.csv import write_numbered_csv
-from ordersynth.sources.files import StoragePath
+from ordersynth.sources.files import refuse_to_replace
 from ordersynth.sources.inputs import InputPaths, RawInputs, read_inputs
 
 # Payment ids start far from the order ids, so that nobody takes one for the other.
@@ -69,9 +69,7 @@ def deliver_dataset(
 
     The export replaces whatever an earlier or stopped run left in ``output``.
     """
-    for path in paths:
-        if StoragePath(spark, output).contains(StoragePath(spark, path)):
-            raise ValueError(f"writing to {output} would replace the input {path}")
+    refuse_to_replace(spark, output, paths)
     facts = _numbered_facts(read_inputs(spark, paths, line_end), config)
     orders = _finish(facts.rows, config)
     write_numbered_csv(orders, output, "order_id", facts.count, single_file=single_file)

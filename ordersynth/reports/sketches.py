@@ -75,7 +75,8 @@ def heavy_products(rows: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("_rows"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, a task that has no rows would emit an empty sketch, which Spark rejects.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
         F.sum("_rows").alias("total_rows"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -82,3 +83,11 @@ class StoragePath:
     @property
     def _qualified(self) -> str:
         return self._system.makeQualified(self._path).toString().rstrip("/") + "/"
+
+
+def refuse_to_replace(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Fail if one of the inputs lies in a folder that is about to be written."""
+    folder = StoragePath(spark, output)
+    for path in inputs:
+        if folder.contains(StoragePath(spark, path)):
+            raise ValueError(f"writing to {output} would replace the input {path}")
