@@ -52,7 +52,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`ordersynth.queries`, by name."""
     jobs = {}
     for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             if job.__module__ == found.name and not name.startswith("_"):
                 jobs[name] = job
     return jobs
@@ -61,7 +62,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _generate(options: argparse.Namespace) -> None:
     given = {name: value for name, value in vars(options).items() if value is not None}
     settings = json.loads(options.config.read_text()) if options.config else {}
-    config = ShopConfig.from_settings(settings | {k: given[k] for k in _SETTING_OPTIONS if k in given})
+    settings |= {name: given[name] for name in _SETTING_OPTIONS if name in given}
+    config = ShopConfig.from_settings(settings)
     paths = InputPaths(*(given[name] for name in InputPaths._fields))
 
     spark = build_session(options.master)
@@ -95,7 +97,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ordersynth", description="Synthetic retail orders on Spark.")
+    parser = argparse.ArgumentParser(prog="ordersynth", description="Synthetic retail orders.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")
     commands = parser.add_subparsers(required=True)
 
@@ -103,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.set_defaults(command=_generate)
     for name, description in _INPUT_HELP._asdict().items():
         generate.add_argument(_flag(name), required=True, metavar="PATH", help=description)
-    generate.add_argument("--output", required=True, help="folder to write; its content is replaced")
+    generate.add_argument("--output", required=True, help="folder; an earlier export is replaced")
     generate.add_argument("--config", type=Path, help="JSON file with any fields of ShopConfig")
     for name, (kind, description) in _SETTING_OPTIONS.items():
         generate.add_argument(_flag(name), type=kind, help=description)

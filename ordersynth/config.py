@@ -55,7 +55,7 @@ PAYMENT_MIX = {"Card": 0.4, "Internet Banking": 0.1, "UPI": 0.4, "Wallet": 0.1}
 PAID, FAILED = "Y", "N"
 FAILURE_REASONS = ("Insufficient Funds", "Invalid Payment Details", "Transaction Timedout")
 
-# Whole-number weights of the hours 0 to 23. Weekdays peak from 18:00 to 21:59.
+# Weights of the hours 0 to 23. Weekdays peak from 18:00 to 21:59.
 WEEKDAY_HOURS = tuple(5 if 18 <= hour <= 21 else 1 for hour in range(24))
 WEEKEND_HOURS = (1,) * 24
 
@@ -112,8 +112,8 @@ class ShopConfig:
     repeat_every_days: int = 14
     repeats: int = 4
 
-    weekday_hours: Sequence[int] = WEEKDAY_HOURS
-    weekend_hours: Sequence[int] = WEEKEND_HOURS
+    weekday_hours: Sequence[float] = WEEKDAY_HOURS
+    weekend_hours: Sequence[float] = WEEKEND_HOURS
     qty_range: Sequence[int] = (1, 5)
     payment_mix: Mapping[str, float] = field(default_factory=PAYMENT_MIX.copy)
     failure_rate: float = 0.2
@@ -139,7 +139,7 @@ class ShopConfig:
         }
         if unknown := sorted(set(settings) - set(cls.__dataclass_fields__)):
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
-        converted = {key: read(settings[key]) for key, read in converters.items() if key in settings}
+        converted = {key: converters[key](settings[key]) for key in converters if key in settings}
         return cls(**{**settings, **converted})
 
     @property

@@ -12,7 +12,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column
@@ -22,7 +21,7 @@ from ordersynth.functions.constants import constant_array
 from ordersynth.functions.values import ColumnOrName
 
 _UNIFORM_BITS = 53
-_MAX_CASE_BRANCHES = 48
+_VALUE_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
 
 
 @dataclass(frozen=True)
@@ -98,35 +97,33 @@ class Draws:
             raise ValueError(f"no integer lies between {low} and {high}")
         return self.below(stream, high - low + 1) + low
 
-    def pick(self, stream: str, values: Sequence[Any], value_type: str = "string") -> Column:
-        """One entry of a list, each equally likely."""
-        index = self.integer(stream, 0, len(values) - 1).cast("int")
-        return constant_array(values, value_type)[index]
-
     def choice(self, stream: str, weights: Mapping[Any, float]) -> Column:
-        """One of a few values, each in proportion to its weight."""
-        bounds = _upper_bounds(list(weights.values()))
-        uniform = self.uniform(stream)
-        (first, first_bound), *others = zip(weights, bounds, strict=True)
-        chosen = F.when(uniform < first_bound, first)
-        for value, bound in others:
-            chosen = chosen.when(uniform < bound, value)
-        return chosen
-
-    def count(self, stream: str, distribution: Poisson) -> Column:
-        """A count from a Poisson distribution."""
-        weights = distribution.weights
-        if len(weights) <= _MAX_CASE_BRANCHES:
-            return self.choice(stream, weights)
-        # The bounds grow with the square root of the mean: scanning them costs less than the copies.
-        bounds = constant_array(_upper_bounds(list(weights.values())), "double")
-        uniform = self.uniform(stream)
-        return F.size(F.filter(bounds, lambda bound: bound <= uniform)).cast("long") + min(weights)
-
-
-def _upper_bounds(weights: Sequence[float]) -> list[float]:
-    """Cut [0, 1) into one interval per weight. The last bound is exactly 1."""
-    if not weights or min(weights) < 0 or not any(weights):
+        """One of the keys, all text or all numbers, in proportion to its weight.
+
+        A draw takes the same short time for any number of keys (Walker's alias method).
+        """
+        values, shares, aliases = _alias_table(weights)
+        kind = _VALUE_TYPES[type(values[0])]
+        slot = self.below(stream, len(values)).cast("int")
+        stays = self.uniform(f"{stream}.alias") < constant_array(shares, "double")[slot]
+        chosen = F.when(stays, constant_array(values, kind)[slot])
+        return chosen.otherwise(constant_array(aliases, kind)[slot])
+
+
+def _alias_table(weights: Mapping[Any, float]) -> tuple[list[Any], list[float], list[Any]]:
+    """Equally likely slots, each split between its own value and one that has weight to spare."""
+    if not any(weights.values()) or min(weights.values()) < 0:
         raise ValueError("weights must not be negative, and one must be positive")
-    running = list(accumulate(weights))
-    return [reached / running[-1] for reached in running]
+    values = [value for value, weight in weights.items() if weight]
+    per_slot = sum(weights.values()) / len(values)
+    shares = [weights[value] / per_slot for value in values]
+    aliases = values.copy()
+    light = [slot for slot, share in enumerate(shares) if share < 1]
+    heavy = [slot for slot, share in enumerate(shares) if share >= 1]
+    while light and heavy:
+        taker, giver = light.pop(), heavy[-1]
+        aliases[taker] = values[giver]
+        shares[giver] -= 1 - shares[taker]
+        if shares[giver] < 1:
+            light.append(heavy.pop())
+    return values, shares, aliases

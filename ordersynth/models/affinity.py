@@ -44,7 +44,7 @@ def estimate_pool_mix(
     even = constant_array((1 / filled if size else 0.0 for size in sizes), "double")
     steps = F.array_repeat(F.lit(0), iterations)
     fitted = F.aggregate(steps, even, lambda weights, _: _improve(weights, sizes))
-    weights = countries.select("country", "order_count", F.posexplode(fitted).alias("_pool", "_mix"))
+    weights = countries.select("*", F.posexplode(fitted).alias("_pool", "_mix"))
     pool = F.col("_pool")
     return weights.where(constant_array(sizes, "bigint")[pool] > 0).select(
         "country",

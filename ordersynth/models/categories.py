@@ -15,6 +15,7 @@ from ordersynth.functions.constants import constant_array
 from ordersynth.functions.text import words
 from ordersynth.operators.joins import lookup
 from ordersynth.plans.catalog import shelf_category
+from ordersynth.sources.scratch import materialize
 
 # Words are hashed into this many features, which fixes the model's size for any vocabulary.
 _FEATURES = 1 << 16
@@ -22,23 +23,24 @@ _SMOOTHING = 0.1
 
 
 def predict_categories(scrape: DataFrame, cutoff: date, config: ShopConfig = PRESET) -> DataFrame:
-    """Add ``rule_category``, ``held_out`` and ``predicted_category`` to every scraped row.
+    """Give every scraped row its ``rule_category``, ``held_out`` and ``predicted_category``.
 
     Naive Bayes learns from the words in the names and descriptions of the rows that the keyword
     rules labelled before ``cutoff``. Labelled rows from then on are held out if their sku is new,
     so the agreement of the two categories on them measures the accuracy on unseen products.
     """
-    rows = scrape.withColumn("rule_category", shelf_category(config))
+    kept = "sku", "name", "scraped_at", "rule_category"
+    described = _with_features(scrape).withColumn("rule_category", shelf_category(config))
+    rows = materialize(described.select(*kept, "features"), "product-features")
     labelled = F.col("rule_category") != UNCATEGORIZED
     early = F.col("scraped_at") < wall_clock(cutoff)
     training = rows.where(labelled & early)
 
-    predicted = _with_prediction(rows, training)
-    trained_on = training.select("sku", F.lit(True).alias("_trained_on")).distinct()
+    predicted = _with_prediction(rows, training).select(*kept, "predicted_category")
+    trained_on = training.select("sku").distinct().withColumn("_trained_on", F.lit(True))
     held_out = labelled & ~early & F.isnotnull("sku") & F.isnull("_trained_on")
-    return lookup(predicted.drop("description"), trained_on, ["sku"], like=scrape).select(
-        "sku", "name", "scraped_at", "rule_category", held_out.alias("held_out"), "predicted_category"
-    )
+    marked = lookup(predicted, trained_on, ["sku"])
+    return marked.select(*kept, held_out.alias("held_out"), "predicted_category")
 
 
 def _with_prediction(rows: DataFrame, training: DataFrame) -> DataFrame:
@@ -48,9 +50,8 @@ def _with_prediction(rows: DataFrame, training: DataFrame) -> DataFrame:
     listed = constant_array(labels, "string")
     label = (F.array_position(listed, F.col("rule_category")) - 1).cast("double")
     learner = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-    model = learner.fit(_with_features(training).withColumn("label", label))
-    category = listed[F.col("prediction").cast("int")].alias("predicted_category")
-    return model.transform(_with_features(rows)).select(*rows.columns, category)
+    predicted = learner.fit(training.withColumn("label", label)).transform(rows)
+    return predicted.withColumn("predicted_category", listed[F.col("prediction").cast("int")])
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

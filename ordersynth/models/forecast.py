@@ -43,7 +43,8 @@ def forecast_hourly_orders(orders: DataFrame, start: date, cutoff: date, end: da
     training = hourly.where(day < cutoff)
 
     past, future = _days(start, cutoff), _days(cutoff, end)
-    totals = _forecast_days(dict(training.groupBy(day).sum("actual_orders").collect()), past, future)
+    daily = dict(training.groupBy(day).sum("actual_orders").collect())
+    totals = _forecast_days(daily, past, future)
     weekend_days = sum(map(_is_weekend, past))
     like_days = {True: weekend_days, False: len(past) - weekend_days}
     grid = constant_table(

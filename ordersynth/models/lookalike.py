@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from ordersynth.functions.calendar import day_of, day_type
 from ordersynth.functions.draws import Draws
 from ordersynth.functions.values import all_of
 from ordersynth.operators.assign import WeightedUrn
-from ordersynth.operators.temporal import moment_in_hour
+from ordersynth.operators.joins import lookup
+from ordersynth.operators.temporal import busy_hour, moment_in_hour
 from ordersynth.session import concurrently
-from ordersynth.sources.scratch import store
+from ordersynth.sources.tables import store
 
 HABIT_COLUMNS = (
     "country",
@@ -29,26 +32,27 @@ _HABIT_SCHEMA = "habit string, given string, value string, count bigint"
 def learn_habits(orders: DataFrame, path: str, config: ShopConfig = PRESET) -> DataFrame:
     """Count, in one pass over the sound orders, each ``habit``'s values under each condition.
 
-    The counts are stored at ``path``, where :func:`read_habits` finds them for later runs.
+    ``given`` is the condition, or null for counts over all orders. The counts are stored in a new
+    table at ``path``, where :func:`read_habits` finds them for later runs.
     """
-    always = F.lit("")
-    habits = {
-        "category_by_country": (F.lower("country"), F.col("product_category")),
-        "category": (always, F.col("product_category")),
-        "product_id": (F.col("product_category"), F.col("product_id")),
-        "date": (always, day_of("datetime")),
-        "hour": (day_type("datetime"), F.hour("datetime")),
-        "qty": (always, F.col("qty")),
-        "payment_type": (always, F.col("payment_type")),
-        "payment_txn_success": (F.col("payment_type"), F.col("payment_txn_success")),
-    }
-    observations = (
-        F.struct(F.lit(habit).alias("habit"), given.alias("given"), value.cast("string").alias("value"))
-        for habit, (given, value) in habits.items()
+
+    def seen(habit: str, value: Column, given: Column | None = None) -> Column:
+        parts = {"habit": F.lit(habit), "given": F.lit(given), "value": value}
+        return F.struct(*(part.cast("string").alias(name) for name, part in parts.items()))
+
+    category = F.col("product_category")
+    observations = F.array(
+        seen("category", category),
+        F.when(F.isnotnull("country"), seen("category", category, F.lower("country"))),
+        seen("product", F.col("product_id"), category),
+        seen("day", F.unix_date(day_of("datetime"))),
+        seen("hour", F.hour("datetime"), day_type("datetime")),
+        seen("qty", F.col("qty")),
+        seen("outcome", F.col("payment_txn_success"), F.col("payment_type")),
     )
-    filled = all_of(F.col(name) != "" for name in ("product_id", "product_category", "payment_type"))
-    sound = orders.where(filled & F.col("qty").between(*config.qty_range))
-    observed = sound.select(F.inline(F.array(*observations))).where(F.isnotnull("given"))
+    named = all_of(F.col(name) != "" for name in ("product_id", "product_category", "payment_type"))
+    sound = orders.where(named & F.col("qty").between(*config.qty_range))
+    observed = sound.select(F.inline(observations)).where(F.isnotnull("habit"))
     return store(observed.groupBy("habit", "given", "value").count(), path)
 
 
@@ -60,38 +64,45 @@ def read_habits(spark: SparkSession, path: str) -> DataFrame:
 def draw_lookalikes(customers: DataFrame, habits: DataFrame, seed: int = 1) -> DataFrame:
     """Draw one order per customer, each value in proportion to its count under its condition.
 
-    A customer from a country without orders takes the category from all orders. Products have an
-    urn of their own, so that the other habits can be broadcast however large the catalog is.
+    A customer from a country without orders takes the category from all orders. Payment method and
+    outcome are drawn as a pair. Without any habits, everything drawn is null.
     """
-    draws, always = Draws(seed, ["customer_id"], "lookalike"), F.lit("")
-    is_product = F.col("habit") == "product_id"
-    products, others = concurrently(
+
+    def counts(habit: str, given: str, value: str) -> DataFrame:
+        return habits.where(F.col("habit") == habit).drop("habit").toDF(given, value, "count")
+
+    tastes = counts("category", "_market", "product_category")
+    shelves = counts("product", "product_category", "product_id")
+    payments = counts("outcome", "payment_type", "payment_txn_success")
+    draws = Draws(seed, ["customer_id"], "lookalike")
+    category, product, payment, time_and_qty = concurrently(
         customers.sparkSession,
-        lambda: WeightedUrn(habits.where(is_product), ["value"], "count", ["habit", "given"]),
-        lambda: WeightedUrn(habits.where(~is_product), ["value"], "count", ["habit", "given"]),
+        lambda: WeightedUrn(tastes, ["product_category"], "count", ["_market"]),
+        lambda: WeightedUrn(shelves, ["product_id"], "count", ["product_category"]),
+        lambda: WeightedUrn(payments, ["payment_type", "payment_txn_success"], "count"),
+        lambda: _time_and_qty(habits, draws),
     )
+    markets = tastes.select("_market", F.col("_market").alias("_country")).distinct()
+    buyers = customers.select("customer_id", "country", F.lower("country").alias("_country"))
+    orders = category.draw(lookup(buyers, markets, ["_country"]), draws, "category")
+    orders = payment.draw(product.draw(orders, draws, "product"), draws, "payment")
+    return orders.withColumns(time_and_qty).select("customer_id", *HABIT_COLUMNS)
 
-    def draw(rows: DataFrame, habit: str, given: Column, urn: WeightedUrn = others) -> DataFrame:
-        asked = rows.withColumns({"habit": F.lit(habit), "given": given})
-        return urn.draw(asked, draws, habit).drop("habit", "given").withColumnRenamed("value", habit)
-
-    category, day = F.coalesce("category_by_country", "category"), day_of("date")
-    orders = customers.select("customer_id", "country")
-    orders = draw(orders, "category_by_country", F.lower("country"))
-    orders = draw(orders, "category", always)
-    orders = draw(orders, "product_id", category, products)
-    orders = draw(orders, "date", always)
-    orders = draw(orders, "hour", day_type(day))
-    orders = draw(orders, "qty", always)
-    orders = draw(orders, "payment_type", always)
-    orders = draw(orders, "payment_txn_success", F.col("payment_type"))
-    return orders.select(
-        "customer_id",
-        "country",
-        category.alias("product_category"),
-        "product_id",
-        moment_in_hour(day, F.col("hour"), draws).alias("datetime"),
-        F.col("qty").cast("long").alias("qty"),
-        "payment_type",
-        "payment_txn_success",
-    )
+
+def _time_and_qty(habits: DataFrame, draws: Draws) -> dict[str, Column]:
+    """Draw without a join what the calendar and the range of quantities keep small."""
+    weights: dict[str, dict[int, int]] = defaultdict(dict)
+    rows = habits.where(F.col("habit").isin("day", "hour", "qty")).collect()
+    for habit, given, value, count in sorted(rows, key=lambda row: row.value):
+        weights[given or habit][int(value)] = count
+    if not weights:
+        return {"datetime": F.lit(None).cast("timestamp_ntz"), "qty": F.lit(None).cast("long")}
+
+    def hours(kind: str) -> list[int]:
+        # A kind of day without orders is never drawn, so any weights will do for it.
+        return [weights[kind].get(hour, 0) if weights[kind] else 1 for hour in range(24)]
+
+    day = F.date_from_unix_date(draws.choice("day", weights["day"]).cast("int"))
+    hour = busy_hour(day, hours("weekday"), hours("weekend"), draws)
+    time = moment_in_hour(day, hour, draws)
+    return {"datetime": time, "qty": draws.choice("qty", weights["qty"])}

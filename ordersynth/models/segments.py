@@ -40,7 +40,8 @@ def taste_segments(orders: DataFrame, segments: int = 6, seed: int = 1) -> DataF
     learner = KMeans(
         k=segments, seed=seed, maxIter=_MAX_ITERATIONS, weightCol="count", predictionCol="segment"
     )
-    return learner.fit(distinct).transform(customers).select("customer_id", "order_count", "segment")
+    segmented = learner.fit(distinct).transform(customers)
+    return segmented.select("customer_id", "order_count", "segment")
 
 
 def _profiles(orders: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def _profiles(orders: DataFrame) -> DataFrame:
 
     placed = bought.withColumn("_axis", F.array_position(categories, F.col("product_category")))
     shares = (
-        F.expr(f"sum(if(_axis = {axis}, count, 0)) / sum(count)") for axis in range(len(commonest) + 1)
+        F.sum(F.when(F.col("_axis") == axis, F.col("count")).otherwise(0)) / F.sum("count")
+        for axis in range(len(commonest) + 1)
     )
     return placed.groupBy("customer_id").agg(
         F.sum("count").alias("order_count"), F.array(*shares).alias("_shares")

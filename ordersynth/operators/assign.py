@@ -61,12 +61,12 @@ class WeightedUrn:
         order = ["_hash", *values]
         if given:
             grouped = number_within(weighted, "_start", given, order, "_weight")
-            groups = materialize(grouped.groups, "urn-groups")
-            self._with_totals = Dimension(groups, given, null_safe=True).lookup
+            self._with_totals = Dimension(grouped.groups, given, null_safe=True).lookup
             laid_out, most_cells = grouped.rows, None
         else:
             numbered = number_rows(weighted, "_start", order, "_weight")
             totals = {
+                "group_start": F.lit(0),
                 "group_rows": F.lit(max(numbered.count, 1)).cast("long"),
                 "group_total": F.lit(max(numbered.total, 1)).cast("long"),
             }
@@ -76,9 +76,8 @@ class WeightedUrn:
         start, end = F.col("_start"), F.col("_start") + F.col("_weight")
         listed = repeat_rows(laid_out, _cell(end - 1) - _cell(start) + 1, "_nth", most_cells)
         cell = (_cell(start) + F.col("_nth") - 1).alias("_cell")
-        cells = listed.select(*given, cell, start, end.alias("_end"), *values)
-        cells = materialize(cells, "urn") if given else cells
-        self._cells = Dimension(cells, [*given, "_cell"], null_safe=bool(given))
+        cells = listed.select(cell, start, end.alias("_end"), *values)
+        self._cells = Dimension(materialize(cells, "urn") if given else cells, ["_cell"])
 
     def draw(self, df: DataFrame, draws: Draws, stream: str) -> DataFrame:
         """Add the values of one drawn row to each row of ``df``; nulls if it has none to draw."""
@@ -94,8 +93,9 @@ class WeightedUrn:
 
 
 def _cell(ticket: Column) -> Column:
+    """The number of a ticket's cell. A group has no more cells than tickets, so none is shared."""
     width = F.expr("(group_total - 1) div group_rows + 1")
-    return F.call_function("div", ticket, width)
+    return F.col("group_start") + F.call_function("div", ticket, width)
 
 
 @dataclass(frozen=True, eq=False)

@@ -12,7 +12,7 @@ from ordersynth.functions.draws import Draws
 from ordersynth.operators.joins import lookup
 from ordersynth.sources.scratch import materialize
 
-MAX_LINKS_IN_ONE_TASK = 250_000
+MAX_LINKS_IN_ONE_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:

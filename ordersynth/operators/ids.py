@@ -42,7 +42,11 @@ class Numbered:
 
 @dataclass(frozen=True)
 class NumberedGroups:
-    """Rows numbered within groups, and the groups; both have ``group_rows`` and ``group_total``."""
+    """Rows numbered within groups, and one row per group.
+
+    Both have ``group_rows``, the group's weight ``group_total``, and ``group_start``, which is the
+    weight of all groups before it.
+    """
 
     rows: DataFrame
     groups: DataFrame
@@ -104,13 +108,12 @@ def number_within(
     """:func:`number_rows`, starting from 0 in each group. A group may span any number of tasks."""
     rows = number_rows(df, name, [*within, *order_by], weight).rows
     groups = rows.groupBy(*within).agg(
-        F.min(name).alias("_first"),
+        F.min(name).alias("group_start"),
         F.count("*").alias("group_rows"),
         F.sum(weight or F.lit(1)).alias("group_total"),
     )
     joined = Dimension(groups, within, null_safe=True).lookup(rows)
-    restarted = joined.withColumn(name, F.col(name) - F.col("_first"))
-    return NumberedGroups(restarted.drop("_first"), groups.drop("_first"))
+    return NumberedGroups(joined.withColumn(name, F.col(name) - F.col("group_start")), groups)
 
 
 def number_arbitrarily(df: DataFrame, name: str) -> Numbered:

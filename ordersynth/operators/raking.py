@@ -32,7 +32,9 @@ def rake(df: DataFrame, model: DataFrame, margins: Sequence[str], sweeps: int) -
     if others := margins[1:]:
         combinations = _with_targets(cells.groupBy(*others).agg(_row_sum()), model, others)
         collected = combinations.limit(MAX_COLLECTED_COMBINATIONS + 1).toArrow()
-        if 0 < collected.num_rows <= MAX_COLLECTED_COMBINATIONS:
+        if collected.num_rows == 0:
+            return df.withColumn("weight", F.lit(1.0))
+        if collected.num_rows <= MAX_COLLECTED_COMBINATIONS:
             return _rake_by_factors(df, cells, model, margins, collected, sweeps)
     weights = _rake_by_joins(_with_targets(cells, model, margins), margins, sweeps)
     return lookup(df, weights, margins, null_safe=True)

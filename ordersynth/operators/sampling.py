@@ -70,7 +70,8 @@ def resample(df: DataFrame, mean: float, draws: Draws, name: str = "copy_no") ->
     distribution = Poisson(mean)
     if mean > _LARGE_GROWTH:
         df = df.repartition(shuffle_partitions(df.sparkSession), *draws.key)
-    copies = repeat_rows(df, draws.count("sample.copies", distribution), name, distribution.largest)
+    times = draws.choice("sample.copies", distribution.weights)
+    copies = repeat_rows(df, times, name, distribution.largest)
     if distribution.largest > _LARGEST_INT:
         return copies
     return copies.withColumn(name, F.col(name).cast("int"))

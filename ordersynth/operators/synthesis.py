@@ -5,6 +5,7 @@ A column's name is also the name of its random stream, so different columns are
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -60,7 +61,7 @@ def with_outcome(
     return df.withColumns(
         {
             flag: F.when(fails, failure).otherwise(success),
-            reason: F.when(fails, draws.pick(reason, reasons)).otherwise(""),
+            reason: F.when(fails, draws.choice(reason, Counter(reasons))).otherwise(""),
         }
     )
 

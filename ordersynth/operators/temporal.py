@@ -36,34 +36,30 @@ def seasonal_adjust(
 def retime(
     df: DataFrame,
     time: str,
-    weekday_hours: Sequence[int],
-    weekend_hours: Sequence[int],
+    weekday_hours: Sequence[float],
+    weekend_hours: Sequence[float],
     draws: Draws,
 ) -> DataFrame:
     """Redraw the clock time, keeping the date and the fraction of the second.
 
-    The hour follows the whole-number weights for that kind of day; minute and second are uniform.
+    The hour follows the weights for that kind of day; minute and second are uniform.
     """
     hour = busy_hour(F.col(time), weekday_hours, weekend_hours, draws)
-    seconds = hour.cast("long") * 3600 + draws.below("clock.second", 3600)
+    seconds = hour * 3600 + draws.below("clock.second", 3600)
     micros = seconds * calendar.MICROS_PER_SECOND + calendar.micros_of_second(time)
     return df.withColumn(time, calendar.plus_micros(calendar.day_of(time), micros))
 
 
 def busy_hour(
-    day: Column, weekday_hours: Sequence[int], weekend_hours: Sequence[int], draws: Draws
+    day: Column, weekday_hours: Sequence[float], weekend_hours: Sequence[float], draws: Draws
 ) -> Column:
-    """An hour of the day, drawn by the whole-number weights for that kind of day."""
-
-    def by_weight(weights: Sequence[int]) -> Column:
-        hours = [hour for hour, weight in enumerate(weights) for _ in range(weight)]
-        return draws.pick("clock.hour", hours, "int")
-
-    weekend = F.when(calendar.is_weekend(day), by_weight(weekend_hours))
-    return weekend.otherwise(by_weight(weekday_hours))
+    """An hour of the day, drawn by the 24 weights for that kind of day."""
+    on_weekday = draws.choice("clock.hour", dict(enumerate(weekday_hours)))
+    on_weekend = draws.choice("clock.hour", dict(enumerate(weekend_hours)))
+    return F.when(calendar.is_weekend(day), on_weekend).otherwise(on_weekday)
 
 
 def moment_in_hour(day: Column, hour: Column, draws: Draws) -> Column:
     """A time that is uniform, to the microsecond, within one hour of a date."""
     within = draws.below("clock.microsecond", calendar.MICROS_PER_HOUR)
-    return calendar.plus_micros(day, hour.cast("long") * calendar.MICROS_PER_HOUR + within)
+    return calendar.plus_micros(day, hour * calendar.MICROS_PER_HOUR + within)

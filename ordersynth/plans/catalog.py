@@ -38,7 +38,8 @@ def product_catalog(scrape: DataFrame, config: ShopConfig = PRESET) -> DataFrame
 def distinct_products(catalog: DataFrame) -> DataFrame:
     """One row per product id, so that a sku scraped several times never multiplies orders."""
     listed = catalog.where(F.isnotnull("product_id"))
-    products = smallest_versions(listed, "product_id", ["product_name", "price", "product_category"])
+    tiebreak = ["product_name", "price", "product_category"]
+    products = smallest_versions(listed, "product_id", tiebreak)
     return products.select(*PRODUCT_COLUMNS)
 
 

@@ -16,10 +16,9 @@ from ordersynth.plans.orders import OrderGenerator, number_by_time, one_time_mea
 from ordersynth.schemas import ORDER, ORDER_COLUMNS, ddl
 from ordersynth.session import concurrently
 from ordersynth.sources.files import StoragePath
-from ordersynth.sources.scratch import store
+from ordersynth.sources.tables import store_once
 
 _ID_COLUMNS = ("order_id", "payment_txn_id")
-_COMPLETE = "_COMPLETE"
 
 
 def extend_dataset(
@@ -40,20 +39,18 @@ def extend_dataset(
     spark = delivered.sparkSession
     root, name = StoragePath(spark, additions), f"period={start}_{end}"
     reader = spark.read.schema(ddl(ORDER))
-    complete = [period for period in root.names() if (root / period / _COMPLETE).exists()]
-    if name in complete:
+    stored = root.names()
+    if name in stored:
         return reader.parquet(str(root / name))
 
-    used_ids = delivered.select(*_ID_COLUMNS)
-    for period in complete:
+    for period in stored:
         first, last = map(date.fromisoformat, period.removeprefix("period=").split("_"))
         if start < last and first < end:
             raise ValueError(f"{start} to {end} overlaps the stored {period}")
-        used_ids = used_ids.unionByName(reader.parquet(str(root / period)).select(*_ID_COLUMNS))
-
-    orders = store(period_orders(used_ids, customers, catalog, start, end, config), str(root / name))
-    (root / name / _COMPLETE).publish_text("")
-    return orders
+    used_ids = delivered.select(*_ID_COLUMNS)
+    if stored:
+        used_ids = used_ids.unionByName(reader.parquet(additions).select(*_ID_COLUMNS))
+    return store_once(period_orders(used_ids, customers, catalog, start, end, config), root, name)
 
 
 def period_orders(

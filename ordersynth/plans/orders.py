@@ -64,7 +64,9 @@ class OrderGenerator:
         days = purchases.withColumns({"datetime": day, "occurrence": F.lit(0)})
         return _with_clock_time(days, self._per_order, self._config)
 
-    def complete(self, schedule: DataFrame, assortment: Assortment, payment_id: Column) -> DataFrame:
+    def complete(
+        self, schedule: DataFrame, assortment: Assortment, payment_id: Column
+    ) -> DataFrame:
         """Give scheduled orders their product, quantity and payment."""
         with_products = assortment.assign(schedule, self._per_purchase)
         return _with_payment(
@@ -136,9 +138,10 @@ def _reserve_payment_ids(customers: DataFrame, each: int) -> DataFrame:
     The blocks follow from the customer id without a shuffle, unless the ids lie so far apart that
     the blocks would not fit 64 bits.
     """
-    low, high = (end or 0 for end in customers.agg(F.min("customer_id"), F.max("customer_id")).first())
+    ids = F.col("customer_id").cast("long")
+    low, high = (end or 0 for end in customers.agg(F.min(ids), F.max(ids)).first())
     if (high - low + 1) * each <= LARGEST_ID:
-        return customers.withColumn("_first_payment", (F.col("customer_id").cast("long") - low) * each)
+        return customers.withColumn("_first_payment", (ids - low) * each)
     ranked = with_ordered_id(customers, "_first_payment", ["customer_id"])
     return ranked.withColumn("_first_payment", F.col("_first_payment") * each)
 
@@ -159,7 +162,8 @@ def _with_payment(
 ) -> DataFrame:
     df = with_random_int(df, "qty", *config.qty_range, per_purchase)
     df = with_choice(df, "payment_type", config.payment_mix, per_order)
-    df = df.withColumns({"ecommerce_website_name": F.lit(config.site), "payment_txn_id": payment_id})
+    site = F.lit(config.site)
+    df = df.withColumns({"ecommerce_website_name": site, "payment_txn_id": payment_id})
     return with_outcome(
         df,
         "payment_txn_success",

@@ -20,7 +20,7 @@ from ordersynth.plans.catalog import shelf_category
 from ordersynth.schemas import TABLES, ddl
 from ordersynth.sources.files import StoragePath
 from ordersynth.sources.merged_table import MergedTable, batch_folder
-from ordersynth.sources.scratch import store
+from ordersynth.sources.tables import store_once
 
 _LISTING = ("name", "price", "breadcrumb")
 _STORED_PRODUCT = dict.fromkeys(("sku", *_LISTING), "string") | {
@@ -41,7 +41,7 @@ class CatalogStore:
         """Insert new products and update known ones, unless this batch was applied before."""
         if self._table.has_batch(batch_id):
             return
-        store(scrape.where(F.isnull("sku")), str(self.rejects / batch_folder(batch_id)))
+        store_once(scrape.where(F.isnull("sku")), self.rejects, batch_folder(batch_id))
         seen = scrape.withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("scraped_at")))
         self._table.apply(seen.where(F.isnotnull("sku")).select(*_STORED_PRODUCT), batch_id)
 

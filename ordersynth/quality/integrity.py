@@ -55,6 +55,10 @@ def orphaned_orders(
 
 
 def late_news(log: DataFrame) -> DataFrame:
-    """The distinct late records that equal no promptly delivered one."""
-    late, prompt = log.where(is_late()), log.where(~is_late())
-    return late.select(*ORDER_COLUMNS).distinct().subtract(prompt.select(*ORDER_COLUMNS).distinct())
+    """The distinct late records that equal no promptly delivered one.
+
+    This is ``late.subtract(prompt)`` as one aggregate, which reads the log once and merges copies
+    before the shuffle; the anti-join behind ``subtract`` would send all copies to one task.
+    """
+    records = log.groupBy(*ORDER_COLUMNS).agg(F.bool_and(is_late()).alias("_only_late"))
+    return records.where("_only_late").drop("_only_late")

@@ -63,13 +63,14 @@ def check_distributions(orders: DataFrame, config: ShopConfig = PRESET) -> DataF
 
 
 def _measures(config: ShopConfig) -> dict[str, tuple[Column, Mapping[object, float]]]:
-    outcome, hour, weekend = F.col("payment_txn_success"), F.hour("datetime"), is_weekend("datetime")
+    hour, weekend = F.hour("datetime"), is_weekend("datetime")
+    outcome, failure_rate = F.col("payment_txn_success"), config.failure_rate
     reason = F.when(outcome == FAILED, F.col("failure_reason"))
     least, most = config.qty_range
     return {
         "payment_type": (F.col("payment_type"), config.payment_mix),
         "qty": (F.col("qty"), dict.fromkeys(range(least, most + 1), 1)),
-        "payment_txn_success": (outcome, {PAID: 1 - config.failure_rate, FAILED: config.failure_rate}),
+        "payment_txn_success": (outcome, {PAID: 1 - failure_rate, FAILED: failure_rate}),
         "failure_reason": (reason, dict.fromkeys(config.failure_reasons, 1)),
         "weekday_hour": (F.when(~weekend, hour), dict(enumerate(config.weekday_hours))),
         "weekend_hour": (F.when(weekend, hour), dict(enumerate(config.weekend_hours))),

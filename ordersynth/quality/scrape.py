@@ -13,7 +13,8 @@ from ordersynth.operators.components import connected_components
 from ordersynth.operators.joins import lookup
 from ordersynth.plans.catalog import shelf_category
 from ordersynth.session import concurrently
-from ordersynth.sources.scratch import materialize, store
+from ordersynth.sources.scratch import materialize
+from ordersynth.sources.tables import store
 
 SCRAPE_FLAGS = (
     "missing_sku",
@@ -76,14 +77,15 @@ def keyword_coverage(scrape: DataFrame, config: ShopConfig = PRESET) -> DataFram
         for number, (keyword, _, _) in enumerate(rules)
     ]
     paths = scrape.groupBy("breadcrumb").count()
+    # From a plain explode Spark would infer a filter, and repeat the search on every scanned row.
     matches = (
         paths.groupBy(F.array_compact(F.array(*hits)).alias("_hits"))
         .agg(F.sum("count").alias("_rows"))
-        .withColumn("_rule", F.explode("_hits"))
+        .withColumn("_rule", F.explode_outer("_hits"))
     )
     priorities = constant_array((priority for _, _, priority in rules), "int")
     rows, winner = F.col("_rows"), F.col("_winner")
-    by_winner = matches.groupBy("_rule", priorities[F.col("_hits")[0]].alias("_winner")).agg(
+    by_winner = matches.groupBy("_rule", priorities[F.get("_hits", 0)].alias("_winner")).agg(
         F.sum(rows).alias("_rows"), F.sum(F.when(F.size("_hits") == 1, rows)).alias("_sole")
     )
     won = winner == priorities[F.col("_rule")]

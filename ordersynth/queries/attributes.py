@@ -66,7 +66,8 @@ SELECT payment_txn_id, price AS price_text, {PRICE_NUMBER_SQL} AS price FROM bas
 def discounted_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Each base order's list price beside its price after the year-end discount."""
     orders = clean_number(read_table(spark, tables, "base_orders"), "price")
-    listed = orders.select("payment_txn_id", "datetime", F.col("price").alias("list_price"), "price")
+    list_price = F.col("price").alias("list_price")
+    listed = orders.select("payment_txn_id", "datetime", list_price, "price")
     return seasonal_adjust(listed, "price", "datetime", PRESET.seasonal_factors)
 
 

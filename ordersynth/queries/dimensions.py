@@ -34,7 +34,8 @@ FROM ({CATEGORIZED_SCRAPE_SQL})
 DISTINCT_PRODUCTS_SQL = f"""
 SELECT * FROM ({PRODUCT_CATALOG_SQL}) WHERE product_id IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY product_id ORDER BY product_name NULLS LAST, price NULLS LAST, product_category) = 1
+    PARTITION BY product_id
+    ORDER BY product_name NULLS LAST, price NULLS LAST, product_category) = 1
 """
 
 

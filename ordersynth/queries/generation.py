@@ -45,7 +45,9 @@ def order_dataset(spark: SparkSession, tables: str) -> DataFrame:
     return dataset.order_dataset(read_input_tables(spark, tables))
 
 
-def finished_subscriptions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def finished_subscriptions(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Repeat, number and price the base orders, and export them as CSV."""
     output = output or scratch_path(spark, "subscriptions")
     return finish_subscriptions(read_table(spark, tables, "base_orders"), output)

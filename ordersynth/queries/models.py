@@ -61,7 +61,7 @@ def order_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dataset_discriminator(spark: SparkSession, tables: str) -> DataFrame:
-    """For the orders of every fifth day, the belief that they are logged rather than base orders."""
+    """For the orders of every fifth day, the belief that they come from the log, not the batch."""
     columns = "payment_txn_id", *scorecards.LIKENESS_COLUMNS
     datasets = {
         "log": read_current_orders(spark, tables, *columns),

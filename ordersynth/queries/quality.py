@@ -120,7 +120,8 @@ def defect_repair(spark: SparkSession, tables: str, output: str | None = None) -
     output = output or scratch_path(spark, "repair")
     orders = read_current_orders(spark, tables)
     repaired = defects.repair_and_store(orders, f"{output}/orders", f"{output}/quarantine")
-    return repaired.select("order_id", "country", "product_category", "payment_type", "qty", "status")
+    reported = "order_id", "country", "product_category", "payment_type", "qty", "status"
+    return repaired.select(*reported)
 
 
 DEFECT_REPAIR_SQL = f"""
@@ -195,7 +196,8 @@ FROM order_log GROUP BY payment_txn_id HAVING order_count > 1
 
 def orphan_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The current orders whose product, customer or place is missing from the source tables."""
-    sources = (read_table(spark, tables, name) for name in ("order_log", "product_scrape", "shoppers"))
+    names = "order_log", "product_scrape", "shoppers"
+    sources = (read_table(spark, tables, name) for name in names)
     return integrity.orphaned_orders(*sources, stacked_cities(spark, tables))
 
 
@@ -252,7 +254,8 @@ WITH compared AS (
     FROM (SELECT DISTINCT * FROM order_log)
     WINDOW history AS (PARTITION BY order_id ORDER BY received_at))
 SELECT * FROM (
-    SELECT order_id, received_at, unnest(changed) AS column_name, previous_received_at FROM compared)
+    SELECT order_id, received_at, unnest(changed) AS column_name, previous_received_at
+    FROM compared)
 WHERE column_name IS NOT NULL AND previous_received_at IS NOT NULL
 """
 

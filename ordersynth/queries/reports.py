@@ -49,7 +49,7 @@ WITH places AS (
     FROM ({LOCATION_DIMENSION_SQL}) WHERE city IS NOT NULL GROUP BY city, country)
 SELECT p.city, p.country, p.population, count(order_id) AS order_count,
        count(DISTINCT customer_id) AS buyers,
-       CASE WHEN p.population > 0 THEN count(order_id) * 100000 / p.population END AS orders_per_100k
+       if(p.population > 0, count(order_id) * 100000 / p.population, NULL) AS orders_per_100k
 FROM places p LEFT JOIN ({CURRENT_ORDERS_SQL}) o
   ON o.city = p.city AND lower(o.country) = lower(p.country)
 GROUP BY p.city, p.country, p.population
@@ -145,7 +145,8 @@ WITH attempts AS (
            payment_txn_success = 'N' AS failed, failure_reason, price, qty
     FROM ({CURRENT_ORDERS_SQL})),
 totals AS (
-    SELECT country, payment_type, count(*) AS order_count, count(*) FILTER (failed) AS failed_orders,
+    SELECT country, payment_type, count(*) AS order_count,
+           count(*) FILTER (failed) AS failed_orders,
            failed_orders / order_count AS failure_rate,
            coalesce(sum(price * qty) FILTER (failed AND isfinite(price)), 0) AS lost_revenue
     FROM attempts GROUP BY CUBE (country, payment_type) HAVING order_count > 0)
@@ -203,7 +204,8 @@ WHERE n >= 5 AND median_price > 0 AND (price > median_price * 10 OR price < medi
 
 def seasonal_price_ratio(spark: SparkSession, tables: str) -> DataFrame:
     """The seasonal discount as the orders show it: prices over their product's yearly median."""
-    orders = read_current_orders(spark, tables, "product_id", "product_category", "datetime", "price")
+    columns = "product_id", "product_category", "datetime", "price"
+    orders = read_current_orders(spark, tables, *columns)
     return prices.seasonal_price_ratios(orders)
 
 

@@ -60,7 +60,8 @@ def shoppers_with_products(spark: SparkSession, tables: str) -> DataFrame:
 
 def customer_extract(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store a tenth of each country's shoppers with their orders and products, and count those."""
-    sources = (read_table(spark, tables, name) for name in ("shoppers", "order_log", "product_scrape"))
+    names = "shoppers", "order_log", "product_scrape"
+    sources = (read_table(spark, tables, name) for name in names)
     return extract_customers(*sources, output or scratch_path(spark, "extract")).summary()
 
 

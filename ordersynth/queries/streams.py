@@ -18,7 +18,9 @@ from ordersynth.streaming.orders import OrderDedup, OrderSynthesis
 from ordersynth.streaming.summaries import DailyRevenue, PaymentFailureWatch, RecurrenceSchedule
 
 
-def stream_order_synthesis(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_order_synthesis(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Turn the picks into finished, priced orders as they arrive."""
     folder = output or scratch_path(spark, "synthesis")
     shoppers, catalog = read_table(spark, tables, "shoppers"), product_catalog(spark, tables)

@@ -68,7 +68,7 @@ def search_patterns(
     deviance = F.greatest(2 * (seen * F.log(seen / expected) - (seen - expected)), F.lit(0.0))
     by_chance = 2 * F.log(F.lit(max(counts.count(), 1) / _FALSE_ALARM_RATE))
     surprising = patterns.where(deviance > by_chance).select(
-        F.array_join(F.transform(items, lambda i: F.substring_index(i, "=", 1)), ", ").alias("facets"),
+        F.expr("array_join(transform(_items, item -> split(item, '=')[0]), ', ')").alias("facets"),
         F.array_join(items, ", ").alias("pattern"),
         seen,
         expected,

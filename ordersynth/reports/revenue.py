@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ordersynth.config import FAILED, PAID, PRESET, ShopConfig
 from ordersynth.functions.calendar import month_factor, start_of
 from ordersynth.functions.values import commonest, is_finite, or_unknown
-from ordersynth.operators.joins import lookup
 from ordersynth.operators.prepare import clean_number
 from ordersynth.plans.catalog import distinct_products
 from ordersynth.sources.scratch import materialize
@@ -51,7 +50,9 @@ def payment_outcomes(orders: DataFrame) -> DataFrame:
         or_unknown("payment_type").alias("payment_type"),
         reason.alias("_reason"),
     ).agg(
-        F.count("*").alias("_orders"), F.count_if(failed).alias("_failed"), F.sum(lost).alias("_lost")
+        F.count("*").alias("_orders"),
+        F.count_if(failed).alias("_failed"),
+        F.sum(lost).alias("_lost"),
     )
     levels = [["country", "payment_type"], ["country"], ["payment_type"], []]
     by_reason = cells.groupingSets(

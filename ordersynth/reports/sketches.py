@@ -63,7 +63,7 @@ def heavy_products(rows: DataFrame, share: float = 0.002) -> DataFrame:
     """Find every product that holds ``share`` of the rows, and none with less than half of that.
 
     The frequent-items sketch is sized to miscount by less than a quarter of ``share``, and the cut
-    lies halfway between the two limits. Only sketches are shuffled, however many products there are.
+    lies halfway between the two limits. Only sketches are shuffled, never the products.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     partial = (
@@ -75,7 +75,7 @@ def heavy_products(rows: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("_rows"),
         )
     )
-    # Without a grouping key, a task that has no rows would emit an empty sketch, which Spark rejects.
+    # Without a grouping key, a task with no rows would emit an empty sketch, which Spark rejects.
     merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
         F.sum("_rows").alias("total_rows"),

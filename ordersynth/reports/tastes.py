@@ -22,7 +22,8 @@ def regional_lift(orders: DataFrame) -> DataFrame:
         with_totals = lookup(with_totals, totals, [margin], like=cells)
     share = F.col("order_count") / F.col("_country")
     usual_share = F.col("_product_category") / cells.agg(F.sum("order_count")).scalar()
-    return with_totals.select(*cells.columns, share.alias("share"), (share / usual_share).alias("lift"))
+    lift = (share / usual_share).alias("lift")
+    return with_totals.select(*cells.columns, share.alias("share"), lift)
 
 
 def best_sellers_by_country(

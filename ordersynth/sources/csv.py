@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from ordersynth.operators.ids import sort_by_dense_id, sort_evenly
+from ordersynth.sources.files import StoragePath
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -76,11 +77,12 @@ def write_csv(
     single_file: bool = False,
     header: bool = True,
 ) -> None:
-    """Write a folder of CSV files in place of whatever an earlier export left there.
+    """Write a folder of CSV files in place of whatever an earlier or stopped export left there.
 
     With ``order_by``, the files taken in name order hold the rows in that order. ``single_file``
     has one task write everything, which suits small deliveries only.
     """
+    StoragePath(df.sparkSession, path).require_replaceable()
     if single_file:
         df = df.repartition(1)
         df = df.sortWithinPartitions(*order_by) if order_by else df

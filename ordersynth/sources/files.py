@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = "{part-*,_*}"
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -50,16 +53,27 @@ class StoragePath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        draft = self._hadoop.Path(self._path.getParent(), f"_{self._path.getName()}.draft")
-        stream = self._system.create(draft, True)
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file in this folder that readers see either whole or not at all."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(draft._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self.location)
+        draft.rename(self / name)
+
+    def rename(self, target: StoragePath) -> None:
+        """Move the file or folder to a path that does not exist yet."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self} to {target}")
+
+    def require_replaceable(self) -> None:
+        """Fail unless the path is absent or a folder with only such files as Spark writes."""
+        if self.exists():
+            written = self._system.globStatus((self / _SPARK_OUTPUT)._path) or ()
+            if len(self._system.listStatus(self._path)) > len(written):
+                raise FileExistsError(f"{self} holds more than an earlier output; not replacing it")
 
     def create_temporary_folder(self) -> None:
         """Make a new folder here that is removed when the application ends."""

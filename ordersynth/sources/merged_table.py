@@ -52,8 +52,8 @@ class MergedTable:
 
         sizes = {name: size for name, size in self._part_sizes.items() if name not in absorbed}
         sizes[part] = (self._data / part).size()
-        commit = self._log / f"{len(self._applied):012d}-{batch_folder(batch_id)}"
-        commit.publish_text(json.dumps(sizes))
+        commit = f"{len(self._applied):012d}-{batch_folder(batch_id)}"
+        self._log.publish_text(commit, json.dumps(sizes))
         self._part_sizes = sizes
         self._applied.add(batch_folder(batch_id))
 
@@ -65,7 +65,8 @@ class MergedTable:
 
     def unused_parts(self) -> list[str]:
         """Folders of absorbed or uncommitted parts, for a retention job to clear between writes."""
-        return [str(self._data / name) for name in self._data.names() if name not in self._part_sizes]
+        unused = (name for name in self._data.names() if name not in self._part_sizes)
+        return [str(self._data / name) for name in unused]
 
     def _scan(self, parts: list[str]) -> DataFrame:
         paths = [str(self._data / part) for part in parts]

@@ -10,8 +10,8 @@ from ordersynth.operators.versions import latest_versions
 from ordersynth.schemas import ORDER, ORDER_COLUMNS, ddl
 from ordersynth.session import concurrently
 from ordersynth.sources.csv import read_csv, write_csv
-from ordersynth.sources.scratch import materialize, store
-from ordersynth.sources.tables import read_table
+from ordersynth.sources.scratch import materialize
+from ordersynth.sources.tables import read_table, store_again
 
 LATE_AFTER_HOURS = 24
 
@@ -92,12 +92,15 @@ def load_order_lines(
     only of the malformed ones.
     """
     malformed = F.col("status").isin("bad_shape", "bad_value")
-    parsed = parse_order_lines(lines, fraction_digits)
-    parsed = materialize(parsed.withColumn("raw_line", F.when(malformed, F.col("raw_line"))), "lines")
+    raw_line = F.when(malformed, F.col("raw_line"))
+    parsed = parse_order_lines(lines, fraction_digits).withColumn("raw_line", raw_line)
+    parsed = materialize(parsed, "order-lines")
+    orders = parsed.where(F.col("status") == "ok").select(*ORDER_COLUMNS)
+    rejects = parsed.where(malformed).select(*lines.columns, "status")
     concurrently(
         lines.sparkSession,
-        lambda: store(parsed.where(F.col("status") == "ok").select(*ORDER_COLUMNS), table_path),
-        lambda: store(parsed.where(malformed).select(*lines.columns, "status"), quarantine_path),
+        lambda: store_again(orders, table_path),
+        lambda: store_again(rejects, quarantine_path),
     )
     return parsed
 

@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersynth.sources.files import StoragePath
+from ordersynth.sources.tables import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,12 +34,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return str(folder / label)
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier run's, and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a DataFrame once and cut its lineage.
 

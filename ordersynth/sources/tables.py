@@ -1,17 +1,50 @@
-"""A folder that holds the shop's Parquet tables, each as ``<name>.parquet``."""
+"""Reading the shop's Parquet tables, and three ways of writing one."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersynth.schemas import TABLES, ddl
+from ordersynth.sources.files import StoragePath
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where the table lies; this may be one file or a folder of files."""
+    """Where a table lies in a folder of tables; this may be one file or a folder of files."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read one of the shop's tables with its declared schema."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return the stored rows. Fails if the path exists."""
+    df.write.parquet(path)
+    return _stored(df, path)
+
+
+def store_again(df: DataFrame, path: str) -> DataFrame:
+    """:func:`store` in place of what an earlier or stopped run wrote, but of nothing else."""
+    StoragePath(df.sparkSession, path).require_replaceable()
+    df.write.parquet(path, mode="overwrite")
+    return _stored(df, path)
+
+
+def store_once(df: DataFrame, folder: StoragePath, name: str, rows_per_file: int = 0) -> DataFrame:
+    """:func:`store` as ``name`` in a folder, unless an earlier run did.
+
+    The table is written under a hidden name and then renamed, so a stopped run leaves nothing that
+    a reader would see. Like Spark's streaming checkpoints, this relies on atomic renames.
+    """
+    if not (folder / name).exists():
+        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        df.write.option("maxRecordsPerFile", rows_per_file).parquet(str(draft))
+        draft.rename(folder / name)
+    return _stored(df, str(folder / name))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersynth.sources.files import StoragePath
+from ordersynth.sources.tables import store_once
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +25,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STAGED = "_STAGED"
+_MAX_FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
@@ -58,13 +59,10 @@ class StreamJob(ABC):
         table = self.spark.read.schema(schema).parquet(path)
         files = len(table.inputFiles())
         if files < batches:
-            inbox = self.folder / "inbox"
-            if not (inbox / _STAGED).exists():
-                writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-                writer.parquet(str(inbox), mode="overwrite")
-                (inbox / _STAGED).publish_text("")
-            path, files = str(inbox), len(inbox.names())
-        return self.catch_up(watch_folder(self.spark, path, schema, math.ceil(files / batches)))
+            inbox = store_once(table, self.folder, "inbox", math.ceil(table.count() / batches))
+            path, files = str(self.folder / "inbox"), len(inbox.inputFiles())
+        files_per_batch = min(max(files // batches, 1), _MAX_FILES_PER_BATCH)
+        return self.catch_up(watch_folder(self.spark, path, schema, files_per_batch))
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -14,7 +14,8 @@ from ordersynth.plans.catalog import distinct_products
 from ordersynth.plans.orders import ATTRIBUTE_COLUMNS, order_attributes
 from ordersynth.schemas import ORDER, ORDER_COLUMNS, TABLES, ddl
 from ordersynth.sources.merged_table import batch_folder
-from ordersynth.sources.scratch import materialize, store
+from ordersynth.sources.scratch import materialize
+from ordersynth.sources.tables import store_once
 from ordersynth.streaming.job import StreamJob, first_arrivals
 
 _BUYER = ("customer_name", "city", "country")
@@ -29,8 +30,8 @@ _PRICED_ORDER = (
 class OrderSynthesis(StreamJob):
     """Turn picks into finished, priced orders; an unknown customer or product gives nulls.
 
-    Every value follows from the pick's id, and each batch has an output folder of its own, so a
-    batch that is run again only writes the same orders over its first attempt.
+    Every drawn value follows from the pick's id, so batching does not matter. Each batch is
+    published whole as a folder of its own, and skipped if it is replayed.
     """
 
     def __init__(
@@ -61,7 +62,7 @@ class OrderSynthesis(StreamJob):
         listed = known.withColumn("list_price", F.col("price"))
         orders = order_attributes(listed, "pick_id", self._config)
         orders = seasonal_adjust(orders, "price", "datetime", self._config.seasonal_factors)
-        store(orders.select(*_PRICED_ORDER), str(self._output / batch_folder(batch_id)))
+        store_once(orders.select(*_PRICED_ORDER), self._output, batch_folder(batch_id))
 
 
 class OrderDedup(StreamJob):

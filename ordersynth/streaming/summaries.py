@@ -21,7 +21,9 @@ from ordersynth.streaming.job import StreamJob, first_arrivals
 class RecurrenceSchedule(StreamJob):
     """The repeats and units that paid recurring orders will need, by product and week."""
 
-    _SCHEMA = "product_id string, week_start date, repeats long, units long, first_due timestamp_ntz"
+    _SCHEMA = (
+        "product_id string, week_start date, repeats long, units long, first_due timestamp_ntz"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, config: ShopConfig = PRESET) -> None:
         super().__init__(spark, folder)
@@ -174,7 +176,8 @@ class DailyRevenue(StreamJob):
             counts = ((F.col(name) * sign).alias(name) for name in self._COUNTS)
             return F.struct(*self._GROUP, "magnitude", *counts)
 
-        old = known.select("order_id", F.col("received_at").alias("_known"), signed(-1).alias("_old"))
+        known_since = F.col("received_at").alias("_known")
+        old = known.select("order_id", known_since, signed(-1).alias("_old"))
         newer = ~holds(F.col("received_at") <= F.col("_known"))
         replacing = arrived.join(old, "order_id", "left").where(newer)
         changes = replacing.select(F.inline(F.array(signed(1), "_old")))

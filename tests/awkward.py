@@ -24,12 +24,12 @@ TEXTS = [
     "null",
     "007",
     "Zoë",
-    "Zoë",
+    "Zoe\u0308",
     "\U0001f43e",
     "ｚ",
 ]
 SKUS = [None, "", " ", "007", "7", "7 ", "a", "A", *(f"{number:05d}" for number in range(40))]
-PRICES = [None, "", "$12.99", "$1,299.00", "-5.00", "12,99", "5.", "$.89", ".", "N/A", "$1.5 - $2.5"]
+PRICES = [None, "", "$12.99", "$1,299.00", "-5.00", "12,99", "5.", "$.89", ".", "N/A", "1.5 - 2.5"]
 SHELVES = [
     None,
     "",
@@ -48,7 +48,7 @@ SHELVES = [
     "Bird Cages > Feeders",
     "Reptile > Health > Pills",
 ]
-KEYWORDS = [None, "", "wool", "WOOL", "wool ball", "ball", "3.5 lb", "(2 pack)", ".*", "vita+", "crème"]
+KEYWORDS = [None, "", "wool", "WOOL", "wool ball", "3.5 lb", "(2 pack)", ".*", "vita+", "crème"]
 NAME_PARTS = ["Wool", "ball", "3x5 lb", "3.5 lb", "(2 pack)", "x(2 pack)", "Vita+", "CRÈME", ".*"]
 COUNTRIES = ["USA", "USA", "usa", "Canada", "CANADA", "Mexico", " Mexico", "Australia", "", None]
 CITIES = [None, "", "Alder", "Alder", "alder", "Birch ", "Birch", "Cèdre", 'Elm, "Old" Town']
@@ -67,7 +67,7 @@ MOMENTS = [
     datetime(2024, 12, 31),
 ]
 
-SOUND_FIELDS = '1,007,"Lee, A",Alder,USA,2,"18"" bed",beds,4.5,2023-03-12T02:30:00.120,3,UPI,s,4,Y,""'
+SOUND_FIELDS = '1,007,"Li, A",Alder,USA,2,"8"" bed",beds,4.5,2023-03-12T02:30:00.120,3,UPI,s,4,Y,""'
 FIELD_SWAPS = [
     ("1,007", '"1",'),
     ("1,007", "+1,007"),
@@ -115,10 +115,11 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
 
     def city(**more: object) -> dict:
         population = pick([None, 0, -4, 5, 5, 900, 2**31 - 1, 2**31, rng.randrange(10**6)])
-        return {"city_ascii": pick(CITIES), "lat": 1.5, "lng": None, "population": population, **more}
+        return {"city_ascii": pick(CITIES), "lat": 1.5, "population": population, **more}
 
     def order() -> dict:
-        moment = pick(MOMENTS) + timedelta(days=pick([0, 0, 0, 14, 28, 42, 3, rng.randrange(-300, 0)]))
+        days = pick([0, 0, 0, 14, 28, 42, 3, rng.randrange(-300, 0)])
+        moment = pick(MOMENTS) + timedelta(days=days)
         return {
             "product_id": pick(["00001", pick(SKUS), pick([*SKUS[:12], "delisted"])]),
             "customer_name": pick(TEXTS),
@@ -141,7 +142,8 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     for order_id in range(2**40, 2**40 + 600):
         version = order()
         for _ in range(150 if order_id == 2**40 else pick([1, 1, 1, 2, 4])):
-            delay = timedelta(hours=pick([0, 24, 24 + 1e-9, rng.uniform(0, 24), rng.uniform(0, 900)]))
+            hours = pick([0, 24, 24 + 1e-9, rng.uniform(0, 24), rng.uniform(0, 900)])
+            delay = timedelta(hours=hours)
             stamp = {"order_id": order_id, "received_at": version["datetime"] + delay}
             deliveries[tuple(stamp.values())] = version | stamp
             version = version | dict(rng.sample(sorted(order().items()), pick([0, 1, 5])))
@@ -171,12 +173,13 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
         "world_cities": repeated([city(country=pick(COUNTRIES)) for _ in range(900)]),
         "customer_names": repeated([{"customer_name": pick(TEXTS)} for _ in range(200)]),
         "keyword_rules": repeated(
-            [{"priority": pick([1, 2]), "label": pick("abZ"), "keyword": word} for word in KEYWORDS * 2]
+            [{"priority": pick([1, 2]), "label": pick("abZ"), "keyword": k} for k in KEYWORDS * 2]
         ),
         "shoppers": [order() | {"customer_id": customer_id} for customer_id in customer_ids],
         "product_picks": [order() | {"pick_id": pick_id} for pick_id in range(-5, 200)],
         "base_orders": [
-            order() | {"payment_txn_id": txn_id, "price": pick(PRICES), "payment_type": pick(METHODS)}
+            order()
+            | {"payment_txn_id": txn_id, "price": pick(PRICES), "payment_type": pick(METHODS)}
             for txn_id in rng.sample(range(-(2**40), 2**40), 300)
         ],
         "order_log": repeated(list(deliveries.values())),
