@@ -67,7 +67,8 @@ def _generate(options: argparse.Namespace) -> None:
     paths = InputPaths(*(given[name] for name in InputPaths._fields))
 
     spark = build_session(options.master)
-    count = deliver_dataset(spark, paths, options.output, config, single_file=options.single_file)
+    files = {"single_file": options.single_file, "multiline": not options.split_inputs}
+    count = deliver_dataset(spark, paths, options.output, config, **files)
     if options.show:
         read_order_export(spark, options.output).show(options.show)
     print(f"wrote {count} orders to {options.output}")
@@ -109,6 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--config", type=Path, help="JSON file with any fields of ShopConfig")
     for name, (kind, description) in _SETTING_OPTIONS.items():
         generate.add_argument(_flag(name), type=kind, help=description)
+    generate.add_argument(
+        "--split-inputs",
+        action="store_true",
+        help="read each input file with many tasks; no value may then hold a line break",
+    )
     generate.add_argument("--single-file", action="store_true", help="write one file, by one task")
     generate.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some orders")
 

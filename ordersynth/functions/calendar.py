@@ -40,6 +40,11 @@ def plus_micros(time: Column, micros: Column) -> Column:
     return time.cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * micros
 
 
+def days_since(time: ColumnOrName, start: date) -> Column:
+    """The days from ``start`` to the time, with a fraction that counts whole seconds."""
+    return (as_column(time) - wall_clock(start)).cast("long") / (24 * 3600)
+
+
 def micros_of_second(time: ColumnOrName) -> Column:
     """The fraction of the second, in microseconds."""
     return (F.extract(F.lit("SECOND"), time) * MICROS_PER_SECOND).cast("long") % MICROS_PER_SECOND

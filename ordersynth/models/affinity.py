@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ordersynth.config import PRESET, ShopConfig
 from ordersynth.functions.constants import constant_array
-from ordersynth.operators.joins import lookup
 from ordersynth.plans.catalog import pool_conditions
 from ordersynth.sources.scratch import materialize
 
@@ -31,7 +30,7 @@ def estimate_pool_mix(
 
     sales = orders.groupBy(F.lower("country").alias("country"), "product_id").count()
     countries = (
-        lookup(sales, products, ["product_id"], "inner")
+        sales.join(products, "product_id")
         .groupBy("country", "_pools")
         .agg(F.sum("count").alias("_orders"))
         .groupBy("country")

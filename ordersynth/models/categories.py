@@ -19,15 +19,16 @@ from ordersynth.sources.scratch import materialize
 
 # Words are hashed into this many features, which fixes the model's size for any vocabulary.
 _FEATURES = 1 << 16
-_SMOOTHING = 0.1
+_SMOOTHING = 0.03
 
 
 def predict_categories(scrape: DataFrame, cutoff: date, config: ShopConfig = PRESET) -> DataFrame:
     """Give every scraped row its ``rule_category``, ``held_out`` and ``predicted_category``.
 
-    Naive Bayes learns from the words in the names and descriptions of the rows that the keyword
-    rules labelled before ``cutoff``. Labelled rows from then on are held out if their sku is new,
-    so the agreement of the two categories on them measures the accuracy on unseen products.
+    Complement naive Bayes, which suits categories of very unequal size, learns in one pass from the
+    words in the names and descriptions of the rows that the keyword rules labelled before
+    ``cutoff``. Labelled rows from then on are held out if their sku is new, so the agreement of the
+    two categories on them measures the accuracy on unseen products.
     """
     kept = "sku", "name", "scraped_at", "rule_category"
     described = _with_features(scrape).withColumn("rule_category", shelf_category(config))
@@ -49,14 +50,16 @@ def _with_prediction(rows: DataFrame, training: DataFrame) -> DataFrame:
         return rows.withColumn("predicted_category", F.lit(labels[0] if labels else UNCATEGORIZED))
     listed = constant_array(labels, "string")
     label = (F.array_position(listed, F.col("rule_category")) - 1).cast("double")
-    learner = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
+    learner = NaiveBayes(
+        modelType="complement", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
+    )
     predicted = learner.fit(training.withColumn("label", label)).transform(rows)
     return predicted.withColumn("predicted_category", listed[F.col("prediction").cast("int")])
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Count a word once per field, so that a long description cannot drown the name."""
-    fields = (words(F.coalesce(field, F.lit(""))) for field in ("name", "description"))
-    worded = rows.withColumn("_words", F.concat(*map(F.array_distinct, fields)))
-    hashing = HashingTF(numFeatures=_FEATURES, inputCol="_words", outputCol="features")
-    return hashing.transform(worded)
+    """Note which words occur, keeping those of the name apart from the far noisier description."""
+    name, description = (words(F.coalesce(field, F.lit(""))) for field in ("name", "description"))
+    marked = F.transform(name, lambda word: F.concat(F.lit("name:"), word))
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="_words", outputCol="features")
+    return hashing.transform(rows.withColumn("_words", F.concat(marked, description)))

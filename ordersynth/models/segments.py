@@ -1,61 +1,82 @@
-"""Clustering customers by the categories that they buy."""
+"""Clustering customers by the categories that they buy.
+
+This is k-means with a fixed start: one centre on the average customer and one on each of the
+favourite categories. MLlib's k-means cannot be given a start, and the one that it samples depends
+on the partitioning and ignores that most customers share a handful of profiles.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
 from ordersynth.operators.prepare import top_k
-from ordersynth.session import shuffle_partitions
 from ordersynth.sources.scratch import materialize
 
 # The commonest categories get an axis each. Any others share one, which bounds the model's size.
 MAX_CATEGORY_AXES = 64
 
+# Shares are whole numbers of this many parts, so that their sums do not depend on row order.
+_SHARE_PARTS = 1_000_000
+
+# The fit ends when no centre moves by more than this share on any axis.
+_TOLERANCE = 0.02
 _MAX_ITERATIONS = 10
 
 
-def taste_segments(orders: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
-    """Give each customer with categorised orders a ``segment``, by k-means on category shares.
+def taste_segments(orders: DataFrame, segments: int = 6) -> DataFrame:
+    """Give each customer with categorised orders an ``order_count`` and a ``segment``.
 
-    Most customers share their profile with many others, so the model is fitted to the distinct
-    profiles, weighted by their customers. ``orders`` has one row per order.
+    The iterations read only the distinct profiles, weighted by their customers. Nothing is random,
+    so the same orders always give the same segments. ``orders`` has one row per order.
     """
-    profiles = materialize(_profiles(orders), "taste-profiles")
-    customers = profiles.withColumn("features", array_to_vector("_shares"))
-    if profiles.isEmpty():
-        return customers.select("customer_id", "order_count", F.lit(0).alias("segment"))
-
-    # The starting centres are sampled by position, so the layout of the profiles is pinned.
-    distinct = (
-        profiles.groupBy("_shares")
-        .count()
-        .repartition(shuffle_partitions(orders.sparkSession), "_shares")
-        .sortWithinPartitions("_shares")
-        .withColumn("features", array_to_vector("_shares"))
-    )
-    learner = KMeans(
-        k=segments, seed=seed, maxIter=_MAX_ITERATIONS, weightCol="count", predictionCol="segment"
-    )
-    segmented = learner.fit(distinct).transform(customers)
-    return segmented.select("customer_id", "order_count", "segment")
+    customers, axes = _profiles(orders)
+    profiles = materialize(customers.groupBy("_shares").count(), "distinct-profiles")
+    average = _moved(np.zeros((1, axes)), profiles)
+    favourites = np.argsort(-average[0], kind="stable")[: segments - 1]
+    centres = np.vstack([average, _SHARE_PARTS * np.eye(axes)[favourites]])
+    for _ in range(_MAX_ITERATIONS):
+        centres, before = _moved(centres, profiles), centres
+        if np.abs(centres - before).max() <= _TOLERANCE * _SHARE_PARTS:
+            break
+    return customers.select("customer_id", "order_count", _nearest(centres).alias("segment"))
 
 
-def _profiles(orders: DataFrame) -> DataFrame:
-    known = orders.where(F.col("product_category") != "")
-    bought = materialize(known.groupBy("customer_id", "product_category").count(), "purchases")
-    totals = bought.groupBy("product_category").agg(F.sum("count").alias("_orders"))
-    commonest = top_k(totals, "_orders", MAX_CATEGORY_AXES, ["product_category"]).collect()
+def _profiles(orders: DataFrame) -> tuple[DataFrame, int]:
+    """Each customer's share of orders on every axis, and the number of axes."""
+    known = orders.where(F.col("product_category") != "").select("customer_id", "product_category")
+    known = materialize(known, "purchases")
+    totals = known.groupBy("product_category").count()
+    commonest = top_k(totals, "count", MAX_CATEGORY_AXES, ["product_category"]).collect()
     categories = constant_array((row.product_category for row in commonest), "string")
+    axes = len(commonest) + 1
 
-    placed = bought.withColumn("_axis", F.array_position(categories, F.col("product_category")))
-    shares = (
-        F.sum(F.when(F.col("_axis") == axis, F.col("count")).otherwise(0)) / F.sum("count")
-        for axis in range(len(commonest) + 1)
-    )
-    return placed.groupBy("customer_id").agg(
-        F.sum("count").alias("order_count"), F.array(*shares).alias("_shares")
+    placed = known.withColumn("_axis", F.array_position(categories, F.col("product_category")))
+    shares = (f"count_if(_axis = {axis}) * {_SHARE_PARTS} div count(*)" for axis in range(axes))
+    customers = placed.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"), F.array(*map(F.expr, shares)).alias("_shares")
     )
+    return materialize(customers, "taste-profiles"), axes
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    def distance(centre: Column) -> Column:
+        gaps = F.zip_with(centre, "_shares", lambda wanted, share: wanted - share)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    distances = F.transform(constant_array(centres.tolist(), "array<double>"), distance)
+    numbered = F.transform(distances, lambda far, number: F.struct(far, number.alias("segment")))
+    return F.array_min(numbered)["segment"]
+
+
+def _moved(centres: np.ndarray, profiles: DataFrame) -> np.ndarray:
+    """Move each centre to the mean of the customers nearest to it; one without any stays."""
+    members = profiles.withColumn("_segment", _nearest(centres))
+    shares = members.select("_segment", "count", F.posexplode("_shares").alias("_axis", "_share"))
+    means = shares.groupBy("_segment", "_axis").agg(F.expr("sum(_share * count) / sum(count)"))
+    moved = centres.copy()
+    for segment, axis, mean in means.collect():
+        moved[segment, axis] = mean
+    return moved

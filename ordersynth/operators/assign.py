@@ -134,6 +134,11 @@ class CandidatePools:
         self.sizes = {pool: counts.get(number, 0) for number, pool in enumerate(pools)}
         self._starts = dict(zip(pools, accumulate(self.sizes.values(), initial=0), strict=False))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the pools are broadcast, so that drawing leaves the rows where they are."""
+        return self._by_ticket.is_small
+
     def listing(self) -> DataFrame:
         """One row per pool and item: ``pool``, the item's columns, ``idx`` and ``pool_size``."""
         pool = F.col("_pool")

@@ -1,17 +1,17 @@
 """Dense row numbers and running totals, without a window over a whole table or group.
 
-Rows are sorted into ranges, numbered inside each range and stored. Only the size of each range is
-collected, to work out where its numbers begin. Storing comes first because Spark picks range bounds
-anew on every evaluation; it also makes the numbers safe from executor loss.
+Rows are sorted into ranges and numbered inside each range. Only the sizes of the ranges are
+collected, to work out where the numbers of each begin.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
@@ -25,15 +25,13 @@ LARGEST_ID = 2**63 - 1
 # monotonically_increasing_id counts rows in its low 33 bits and partitions in the rest.
 _ROW_BITS = 33
 
-_SORTED_PARTITION_ROWS = (10_000, 2_000_000)
-
-# Part files are numbered with five digits; more of them would not sort by name.
-_MAX_SORTED_PARTITIONS = 100_000
+_SLICES_PER_RANGE = 16
+_MIN_RANGE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class Numbered:
-    """Stored, numbered rows, how many they are, and their total weight."""
+    """Numbered rows, how many they are, and their total weight."""
 
     rows: DataFrame
     count: int
@@ -58,22 +56,14 @@ def sort_evenly(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     return origin.orderBy(*order_by, "_origin").drop("_origin")
 
 
-def sort_by_dense_id(df: DataFrame, name: str, count: int) -> DataFrame:
-    """Sort by an id that runs from 0 to ``count - 1``, into partitions of equal size.
-
-    The ranges are known in advance, so ``df`` is not computed a second time to sample them.
-    """
-    least, most = _SORTED_PARTITION_ROWS
-    parts = max(min(shuffle_partitions(df.sparkSession), count // least), count // most, 1)
-    parts = min(parts, _MAX_SORTED_PARTITIONS)
-    part = F.call_function("div", F.col(name), F.lit(count // parts + 1)).cast("int")
-    return df.repartitionById(parts, part).sortWithinPartitions(name)
-
-
 def number_rows(
     df: DataFrame, name: str, order_by: Sequence[ColumnOrName], weight: str | None = None
 ) -> Numbered:
-    """Add ``name``: the number of rows that sort before each row, or their total integer weight."""
+    """Add ``name``: the number of rows that sort before each row, or their total integer weight.
+
+    Spark samples the range bounds anew on every evaluation, so the ranges are stored before they
+    are counted. That also makes the numbers safe from executor loss.
+    """
     if weight is None:
         serial = sort_evenly(df, order_by).withColumn(name, F.monotonically_increasing_id())
         ranges = serial.withColumns(
@@ -98,6 +88,35 @@ def number_rows(
     return Numbered(stored.withColumn(name, position).drop("_range"), count, total)
 
 
+def number_by_place(
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    place: Column,
+    counted: DataFrame | None = None,
+) -> Numbered:
+    """Number rows whose distribution is known, with one shuffle and no sample or stored copy.
+
+    ``order_by`` must be a key. ``place`` lies in [0, 1), never falls in that order, and is spread
+    fairly evenly. The rows come back sorted, in partitions of about equal size. ``counted`` may be
+    a cheaper table that has exactly the same places.
+    """
+    slices = _SLICES_PER_RANGE * shuffle_partitions(df.sparkSession)
+    own_slice = (place * slices).cast("int")
+    sizes = dict((df if counted is None else counted).groupBy(own_slice).count().collect())
+    *before, count = accumulate((sizes.get(index, 0) for index in range(slices)), initial=0)
+    if count != sum(sizes.values()):
+        raise ValueError("every row needs a place from 0 up to, but excluding, 1")
+
+    per_range = max(count * _SLICES_PER_RANGE // slices + 1, _MIN_RANGE_ROWS)
+    starts = [min(rows) for _, rows in groupby(before, key=lambda rows: rows // per_range)]
+    ranges = constant_array((bisect_right(starts, rows) - 1 for rows in before), "int")
+    ordered = df.repartitionById(len(starts), ranges[own_slice]).sortWithinPartitions(*order_by)
+    within = F.monotonically_increasing_id() % 2**_ROW_BITS
+    position = constant_array(starts, "bigint")[ranges[own_slice]] + within
+    return Numbered(ordered.withColumn(name, position), count, count)
+
+
 def number_within(
     df: DataFrame,
     name: str,

@@ -78,6 +78,11 @@ class Assortment:
             for rule in config.affinity_rules
         ]
 
+    @property
+    def keeps_row_order(self) -> bool:
+        """Whether :meth:`assign` works without a shuffle."""
+        return self._pools.is_small
+
     def assign(self, buyers: DataFrame, draws: Draws) -> DataFrame:
         """Add one product to each row, favouring the tastes of its ``country``."""
         return self._pools.draw(buyers, [*self._rules, PoolRule(FULL_POOL)], draws)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +10,17 @@ from pyspark.sql import functions as F
 from ordersynth.config import PRESET, ShopConfig
 from ordersynth.functions.draws import Draws
 from ordersynth.operators.ids import Numbered
-from ordersynth.operators.prepare import clean_number
 from ordersynth.operators.sampling import sample_fraction
 from ordersynth.operators.synthesis import Defect, inject_defects
 from ordersynth.operators.temporal import seasonal_adjust
 from ordersynth.plans.catalog import Assortment, product_catalog
 from ordersynth.plans.customers import customer_dimension, location_dimension
-from ordersynth.plans.orders import OrderGenerator, number_by_time, one_time_mean
-from ordersynth.schemas import ORDER_COLUMNS
+from ordersynth.plans.orders import OrderGenerator, one_time_mean
 from ordersynth.session import concurrently
-from ordersynth.sources.csv import write_numbered_csv
+from ordersynth.sources.csv import write_csv
 from ordersynth.sources.files import refuse_to_replace
 from ordersynth.sources.inputs import InputPaths, RawInputs, read_inputs
 
-# Payment ids start far from the order ids, so that nobody takes one for the other.
-FIRST_PAYMENT_ID = 10**15
-
 
 def repeat_buyers(customers: DataFrame, config: ShopConfig = PRESET) -> DataFrame:
     """The customers who also place a recurring order."""
@@ -63,37 +58,33 @@ def deliver_dataset(
     config: ShopConfig = PRESET,
     *,
     single_file: bool = False,
-    line_end: str | None = None,
+    **layout: Any,
 ) -> int:
     """Generate the dataset, write it as headed CSV by ``order_id``, and return its size.
 
-    The export replaces whatever an earlier or stopped run left in ``output``.
+    The export replaces whatever an earlier or stopped run left in ``output``. ``layout`` describes
+    the input files, as in :mod:`ordersynth.sources.inputs`.
     """
     refuse_to_replace(spark, output, paths)
-    facts = _numbered_facts(read_inputs(spark, paths, line_end), config)
-    orders = _finish(facts.rows, config)
-    write_numbered_csv(orders, output, "order_id", facts.count, single_file=single_file)
+    facts = _numbered_facts(read_inputs(spark, paths, **layout), config)
+    # The orders are sorted already; only gathering them into one file would mix them up again.
+    order_by = ["order_id"] if single_file else []
+    write_csv(_finish(facts.rows, config), output, order_by=order_by, single_file=single_file)
     return facts.count
 
 
 def _numbered_facts(inputs: RawInputs, config: ShopConfig) -> Numbered:
-    generator = OrderGenerator(config)
-
-    def numbered_schedule() -> Numbered:
-        cities = inputs.us_cities, inputs.canada_cities, inputs.world_cities
-        locations = location_dimension(*cities, config)
-        customers = customer_dimension(inputs.customer_names, locations, config)
-        series = generator.series(repeat_buyers(customers, config))
-        one_offs = generator.one_offs(customers, one_time_mean(customers, config))
-        return number_by_time(series.unionByName(one_offs))
-
-    schedule, assortment = concurrently(
-        inputs.product_scrape.sparkSession,
-        numbered_schedule,
+    cities = inputs.us_cities, inputs.canada_cities, inputs.world_cities
+    locations = location_dimension(*cities, config)
+    customers, products = concurrently(
+        locations.sparkSession,
+        lambda: customer_dimension(inputs.customer_names, locations, config),
         lambda: Assortment(product_catalog(inputs.product_scrape, config), config),
     )
-    orders = generator.complete(schedule.rows, assortment, F.col("order_id") + FIRST_PAYMENT_ID)
-    return replace(schedule, rows=clean_number(orders, "price").select(*ORDER_COLUMNS))
+    generator = OrderGenerator(config)
+    series = generator.series(repeat_buyers(customers, config))
+    one_offs = generator.one_offs(customers, one_time_mean(customers, config))
+    return generator.complete_in_order(series.unionByName(one_offs), products)
 
 
 def _finish(facts: DataFrame, config: ShopConfig) -> DataFrame:

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.config import PRESET, ShopConfig
-from ordersynth.operators.ids import LARGEST_ID
-from ordersynth.operators.prepare import clean_number
 from ordersynth.plans.catalog import Assortment
-from ordersynth.plans.orders import OrderGenerator, number_by_time, one_time_mean
-from ordersynth.schemas import ORDER, ORDER_COLUMNS, ddl
+from ordersynth.plans.orders import OrderGenerator, one_time_mean
+from ordersynth.schemas import ORDER, ddl
 from ordersynth.session import concurrently
 from ordersynth.sources.files import StoragePath
 from ordersynth.sources.tables import store_once
@@ -65,15 +63,11 @@ def period_orders(
     period = replace(config, start=start, end=end)
     generator = OrderGenerator(period, scope=f"{start}/{end}")
     mean = one_time_mean(customers, config) * period.days / config.days
-    schedule, assortment, highest = concurrently(
+    products, highest = concurrently(
         customers.sparkSession,
-        lambda: number_by_time(generator.one_offs(customers, mean)),
         lambda: Assortment(catalog, config),
         lambda: earlier.agg(*map(F.max, _ID_COLUMNS)).first(),
     )
-    first_order, first_payment = (0 if used is None else used + 1 for used in highest)
-    if max(first_order, first_payment) + schedule.count > LARGEST_ID:
-        raise OverflowError("the ids in use leave no room above them for the new orders")
-    orders = generator.complete(schedule.rows, assortment, F.col("order_id") + first_payment)
-    orders = orders.withColumn("order_id", F.col("order_id") + first_order)
-    return clean_number(orders, "price").select(*ORDER_COLUMNS)
+    first_ids = [0 if used is None else used + 1 for used in highest]
+    schedule = generator.one_offs(customers, mean)
+    return generator.complete_in_order(schedule, products, *first_ids).rows

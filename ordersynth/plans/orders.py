@@ -5,12 +5,13 @@ apart: 0 is the recurring one, and one-time purchases count from 1. ``occurrence
 repeats of a purchase. Product, quantity and outcome are drawn per purchase, so they hold for a
 whole series; clock time and payment method are drawn per order.
 
-Jobs first build a narrow schedule (the key and a time), and complete it afterwards. A job that has
-to number orders by time can thus sort the schedule instead of the finished rows.
+Jobs first build a narrow schedule (the customer, the key and a time), and complete it afterwards.
+Numbering by time can thus sort the schedule instead of the finished rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,18 @@ from pyspark.sql import functions as F
 from ordersynth.config import FAILED, PAID, PRESET, ShopConfig
 from ordersynth.functions import calendar
 from ordersynth.functions.draws import Draws, Poisson
-from ordersynth.operators.ids import LARGEST_ID, Numbered, number_rows, with_ordered_id
+from ordersynth.operators.ids import LARGEST_ID, Numbered, number_by_place, with_ordered_id
+from ordersynth.operators.prepare import clean_number
 from ordersynth.operators.sampling import resample
 from ordersynth.operators.synthesis import with_choice, with_outcome, with_random_int
 from ordersynth.operators.temporal import busy_hour, moment_in_hour, recur
 from ordersynth.plans.catalog import Assortment
-from ordersynth.schemas import RAW_ORDER
+from ordersynth.schemas import ORDER_COLUMNS, RAW_ORDER
 from ordersynth.session import concurrently
 
+# Payment ids start far from the order ids, so that nobody takes one for the other.
+FIRST_PAYMENT_ID = 10**15
+
 ORDER_KEY = ("customer_id", "copy_no", "occurrence")
 ATTRIBUTE_COLUMNS = (
     "datetime",
@@ -64,19 +69,38 @@ class OrderGenerator:
         days = purchases.withColumns({"datetime": day, "occurrence": F.lit(0)})
         return _with_clock_time(days, self._per_order, self._config)
 
-    def complete(
-        self, schedule: DataFrame, assortment: Assortment, payment_id: Column
-    ) -> DataFrame:
+    def complete(self, schedule: DataFrame, products: Assortment, payment_id: Column) -> DataFrame:
         """Give scheduled orders their product, quantity and payment."""
-        with_products = assortment.assign(schedule, self._per_purchase)
-        return _with_payment(
-            with_products, payment_id, self._per_purchase, self._per_order, self._config
-        )
-
-
-def number_by_time(schedule: DataFrame) -> Numbered:
-    """Add an ``order_id`` that runs from 0 and rises with the time."""
-    return number_rows(schedule, "order_id", ["datetime", *ORDER_KEY])
+        return self._paid(products.assign(schedule, self._per_purchase), payment_id)
+
+    def complete_in_order(
+        self,
+        schedule: DataFrame,
+        products: Assortment,
+        first_order_id: int = 0,
+        first_payment_id: int = FIRST_PAYMENT_ID,
+    ) -> Numbered:
+        """Complete the orders with numeric prices, numbered and sorted by time.
+
+        Drawn times are spread evenly over the period, so the sort needs no sample. A catalog that
+        is too large to broadcast is joined before the sort, which it would otherwise undo.
+        """
+        rows = schedule
+        if not products.keeps_row_order:
+            rows = products.assign(rows, self._per_purchase)
+        elapsed = calendar.days_since("datetime", self._config.start) / self._config.days
+        numbered = number_by_place(rows, "_rank", ["datetime", *ORDER_KEY], elapsed, schedule)
+        if max(first_order_id, first_payment_id) + numbered.count > LARGEST_ID:
+            raise OverflowError(f"there is no room for {numbered.count} more 64-bit ids")
+        rows = numbered.rows
+        if products.keeps_row_order:
+            rows = products.assign(rows, self._per_purchase)
+        orders = self._paid(rows, F.col("_rank") + first_payment_id)
+        orders = orders.withColumn("order_id", F.col("_rank") + first_order_id)
+        return replace(numbered, rows=clean_number(orders, "price").select(*ORDER_COLUMNS))
+
+    def _paid(self, orders: DataFrame, payment_id: Column) -> DataFrame:
+        return _with_payment(orders, payment_id, self._per_purchase, self._per_order, self._config)
 
 
 def one_time_mean(customers: DataFrame, config: ShopConfig) -> float:

@@ -54,7 +54,7 @@ def finished_subscriptions(
 
 
 FINISHED_SUBSCRIPTIONS_SQL = f"""
-SELECT *, order_id + {dataset.FIRST_PAYMENT_ID} AS payment_txn_id FROM (
+SELECT *, order_id + {orders.FIRST_PAYMENT_ID} AS payment_txn_id FROM (
     SELECT row_number() OVER (ORDER BY datetime, payment_txn_id) - 1 AS order_id,
            payment_txn_id AS base_txn_id, occurrence, customer_id, product_id, qty, datetime,
            {PRICE_NUMBER_SQL} * {SEASON_FACTOR_SQL} AS price

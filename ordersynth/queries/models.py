@@ -50,7 +50,7 @@ def order_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def customer_taste_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Every buyer in one of six segments, by the categories that they buy."""
     orders = read_current_orders(spark, tables, "customer_id", "product_category")
-    return segments.taste_segments(orders, seed=PRESET.seed)
+    return segments.taste_segments(orders)
 
 
 def order_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ordersynth.sources.scratch import materialize
 _FALSE_ALARM_RATE = 0.05
 
 
-def search_order_patterns(orders: DataFrame, per_facets: int = 8) -> DataFrame:
+def search_order_patterns(orders: DataFrame, top: int = 8) -> DataFrame:
     """Search place, category, payment and time. ``orders`` has one row per order."""
     facets = {
         "country": F.lower("country"),
@@ -31,7 +31,7 @@ def search_order_patterns(orders: DataFrame, per_facets: int = 8) -> DataFrame:
         "month": F.month("datetime"),
         "week": start_of("week", "datetime"),
     }
-    return search_patterns(orders, facets, periods, per_facets=per_facets)
+    return search_patterns(orders, facets, periods, top=top)
 
 
 def search_patterns(
@@ -39,9 +39,9 @@ def search_patterns(
     facets: Mapping[str, Column],
     periods: Mapping[str, Column],
     max_size: int = 3,
-    per_facets: int = 8,
+    top: int = 8,
 ) -> DataFrame:
-    """Report the most surprising patterns of each combination of facets, strongest first.
+    """Report, for each combination of facets, the ``top`` too frequent and too rare patterns.
 
     A pattern fixes two to ``max_size`` facets, at most one of them from ``periods``, which would
     only explain each other. Its expected count follows from the counts of its parts: independence
@@ -76,9 +76,9 @@ def search_patterns(
         (F.signum(seen - expected) * F.sqrt(deviance)).alias("surprise"),
     )
     strongest = F.round(F.abs("surprise"), 6).desc(), "pattern"
-    rank = F.row_number().over(Window.partitionBy("facets").orderBy(*strongest))
-    ranked = surprising.withColumn("facet_rank", rank).where(F.col("facet_rank") <= per_facets)
-    return ranked.orderBy(*strongest)
+    alike = Window.partitionBy("facets", F.col("surprise") > 0).orderBy(*strongest)
+    ranked = surprising.withColumn("_rank", F.row_number().over(alike))
+    return ranked.where(F.col("_rank") <= top).drop("_rank").orderBy(*strongest)
 
 
 def _pattern_counts(

@@ -1,11 +1,14 @@
-"""One-pass estimates over all delivered rows, from mergeable sketches of a fixed size."""
+"""One-pass estimates over all delivered rows, from mergeable sketches of a fixed size.
+
+Sketches are merged in two steps, so that no task has to merge one from every input partition.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordersynth.functions.calendar import start_of
@@ -15,10 +18,9 @@ from ordersynth.functions.values import is_finite, or_unknown
 # A theta sketch of 2^14 entries is exact up to that many values, and has a standard error of 0.8%.
 _THETA_LOG_ENTRIES = 14
 
-# The rank of an approximate percentile is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# A KLL sketch of this size misses a rank by less than 0.02% of the rows, 99 times in 100.
+_KLL_SIZE = 16_384
 
-# Frequent-item sketches are merged in this many groups before those are merged into one.
 _MERGE_GROUPS = 256
 
 
@@ -28,7 +30,8 @@ def distinct_buyers(rows: DataFrame) -> DataFrame:
     Totals are unions of the cells' sketches, so the rows are read once. A theta sketch depends
     only on the set of values, not on their order or repeats.
     """
-    cells = rows.groupBy(
+    cells = _in_merge_groups(
+        rows,
         or_unknown("product_category").alias("product_category"),
         start_of("month", "datetime").alias("month_start"),
     ).agg(
@@ -45,13 +48,17 @@ def order_value_quantiles(
     rows: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimate percentiles of price times quantity for each lower-cased country."""
-    shares = [percentile / 100 for percentile in percentiles]
-    quantiles = F.percentile_approx(F.col("price") * F.col("qty"), shares, _RANK_ACCURACY)
-    countries = (
-        rows.where(is_finite("price"))
-        .groupBy(F.lower("country").alias("country"))
-        .agg(F.count("*").alias("row_count"), quantiles.alias("order_value"))
-        .withColumn("percentile", constant_array(percentiles, "int"))
+    priced = rows.where(is_finite("price"))
+    partial = _in_merge_groups(priced, F.lower("country").alias("country")).agg(
+        F.count("*").alias("_rows"),
+        F.kll_sketch_agg_double(F.col("price") * F.col("qty"), _KLL_SIZE).alias("_sketch"),
+    )
+    merged = F.kll_merge_agg_double("_sketch", _KLL_SIZE)
+    ranks = constant_array((percentile / 100 for percentile in percentiles), "double")
+    countries = partial.groupBy("country").agg(
+        F.sum("_rows").alias("row_count"),
+        constant_array(percentiles, "int").alias("percentile"),
+        F.kll_sketch_get_quantile_double(merged, ranks).alias("order_value"),
     )
     listed = countries.select(
         "country", "row_count", F.inline(F.arrays_zip("percentile", "order_value"))
@@ -66,14 +73,9 @@ def heavy_products(rows: DataFrame, share: float = 0.002) -> DataFrame:
     lies halfway between the two limits. Only sketches are shuffled, never the products.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    partial = (
-        rows.where(F.isnotnull("product_id"))
-        .select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
-        .groupBy("_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("_sketch"),
-            F.count("*").alias("_rows"),
-        )
+    partial = _in_merge_groups(rows.where(F.isnotnull("product_id"))).agg(
+        F.count("*").alias("_rows"),
+        F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("_sketch"),
     )
     # Without a grouping key, a task with no rows would emit an empty sketch, which Spark rejects.
     merged = partial.groupBy(F.lit("all")).agg(
@@ -83,3 +85,9 @@ def heavy_products(rows: DataFrame, share: float = 0.002) -> DataFrame:
     items = merged.selectExpr(f"inline(approx_top_k_estimate(_sketch, {reported}))", "total_rows")
     heavy = items.where(F.col("count") >= F.col("total_rows") * (0.75 * share))
     return heavy.toDF("product_id", "estimated_rows", "total_rows")
+
+
+def _in_merge_groups(rows: DataFrame, *keys: Column) -> GroupedData:
+    """Group by the keys and by a share of the input partitions."""
+    group = F.spark_partition_id() % _MERGE_GROUPS
+    return rows.withColumn("_group", group).groupBy(*keys, "_group")

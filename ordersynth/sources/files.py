@@ -82,13 +82,9 @@ class StoragePath:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
-    @cached_property
-    def _hadoop(self) -> Any:
-        return self.spark._jvm.org.apache.hadoop.fs
-
     @cached_property
     def _path(self) -> Any:
-        return self._hadoop.Path(self.location)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
 
     @cached_property
     def _system(self) -> Any:

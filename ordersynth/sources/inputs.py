@@ -1,13 +1,14 @@
 """The five raw inputs of the generator: a product scrape, three city lists and a name list.
 
-Each is a CSV file or a folder of them, or a Parquet table if its path ends in ``.parquet``.
+Each is a CSV file or a folder of them, or a Parquet table if its path ends in ``.parquet``. The
+``layout`` options of the readers are ``multiline`` and ``line_end``, as in ``read_csv``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,16 +42,16 @@ class RawInputs:
     customer_names: DataFrame
 
 
-def read_inputs(spark: SparkSession, paths: InputPaths, line_end: str | None = None) -> RawInputs:
+def read_inputs(spark: SparkSession, paths: InputPaths, **layout: Any) -> RawInputs:
     """Open all five inputs, failing before any work is done if one lacks a file or a column."""
     return RawInputs(
         *concurrently(
             spark,
-            lambda: read_scrape(spark, paths.product_scrape, line_end),
-            lambda: read_cities(spark, paths.us_cities, (), line_end),
-            lambda: read_cities(spark, paths.canada_cities, ["postal"], line_end),
-            lambda: read_cities(spark, paths.world_cities, ["country"], line_end),
-            lambda: read_names(spark, paths.customer_names, line_end),
+            lambda: read_scrape(spark, paths.product_scrape, **layout),
+            lambda: read_cities(spark, paths.us_cities, **layout),
+            lambda: read_cities(spark, paths.canada_cities, ["postal"], **layout),
+            lambda: read_cities(spark, paths.world_cities, ["country"], **layout),
+            lambda: read_names(spark, paths.customer_names, **layout),
         )
     )
 
@@ -60,39 +61,39 @@ def read_input_tables(spark: SparkSession, folder: str) -> RawInputs:
     return RawInputs(*(read_table(spark, folder, name) for name in InputPaths._fields))
 
 
-def read_scrape(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_scrape(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     """A product scrape: headed CSV whose values may span lines, every column as text."""
-    scrape = _read_headed(spark, path, line_end)
+    scrape = _read_headed(spark, path, **layout)
     require_columns(scrape, SCRAPE_COLUMNS, f"the product scrape at {path}")
     return scrape
 
 
 def read_cities(
-    spark: SparkSession, path: str, extra: Sequence[str] = (), line_end: str | None = None
+    spark: SparkSession, path: str, extra: Sequence[str] = (), **layout: Any
 ) -> DataFrame:
     """A city list's name, numeric population and ``extra`` columns, wherever the header has them.
 
     The types are known, so no pass is spent on inferring them.
     """
-    cities = _read_headed(spark, path, line_end)
+    cities = _read_headed(spark, path, **layout)
     require_columns(cities, ["city_ascii", "population", *extra], f"the city list at {path}")
     population = F.col("population").try_cast("double").alias("population")
     return cities.select("city_ascii", population, *extra)
 
 
-def read_names(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_names(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     """A name list: CSV without a header, whose first column is the name."""
     if _is_parquet(path):
         names = spark.read.parquet(path)
         require_columns(names, ["customer_name"], f"the name list at {path}")
         return names.select("customer_name")
-    return read_csv(spark, path, names=["customer_name"], line_end=line_end)
+    return read_csv(spark, path, names=["customer_name"], **layout)
 
 
-def _read_headed(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
+def _read_headed(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     if _is_parquet(path):
         return spark.read.parquet(path)
-    return read_csv(spark, path, line_end=line_end)
+    return read_csv(spark, path, **layout)
 
 
 def _is_parquet(path: str) -> bool:

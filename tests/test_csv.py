@@ -71,7 +71,7 @@ def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-def test_export_is_ordered_across_files_and_replaces_the_last(spark, awkward, tmp_path, as_if_large):
+def test_export_is_ordered_and_replaces_the_last(spark, awkward, tmp_path, as_if_large):
     log = read_table(spark, awkward, "order_log")
     (tmp_path / "_temporary").mkdir()
     write_file(tmp_path / "part-00099-of-a-stopped-export.csv", [("stale",)])

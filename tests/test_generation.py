@@ -23,7 +23,6 @@ from ordersynth.sources.tables import read_table
 from tests.support import (
     assert_count_near,
     assert_distributed,
-    bag,
     database,
     physical_plan,
     table_rows,
@@ -128,8 +127,10 @@ def test_retiming_keeps_the_date_and_the_fraction(spark, medium, awkward):
 
 def test_repeats_stop_at_the_end_and_take_their_own_season(spark):
     starts = [datetime(2023, 9, 10), datetime(2024, 11, 5), datetime(2024, 11, 5, 0, 0, 0, 1)]
-    rows = [(number, start, 100.0) for number, start in enumerate([*starts, END, END + timedelta(1)])]
-    series = with_repeats(spark.createDataFrame(rows, "n int, datetime timestamp_ntz, price double"))
+    starts += [END, END + timedelta(days=1)]
+    rows = [(number, start, 100.0) for number, start in enumerate(starts)]
+    schema = "n int, datetime timestamp_ntz, price double"
+    series = with_repeats(spark.createDataFrame(rows, schema))
     prices = defaultdict(list)
     for row in sorted(seasonal_adjust(series, "price", "datetime", {10: 0.75, 11: 0.5}).collect()):
         prices[row.n].append(row.price)
@@ -164,7 +165,8 @@ def test_recurring_orders_are_gapless_fortnightly_series(spark, medium):
         dates = [run[0].datetime.date() + timedelta(days=14 * repeat) for repeat in range(5)]
         due = list(enumerate(day for day in dates if day < END.date()))
         assert [(order.occurrence, order.datetime.date()) for order in run] == due
-        assert len({(o.product_id, o.qty, o.payment_txn_success, o.failure_reason) for o in run}) == 1
+        constant = {(o.product_id, o.qty, o.payment_txn_success, o.failure_reason) for o in run}
+        assert len(constant) == 1
     assert_planted_attributes([run[0] for run in series.values()])
     assert_unique(orders, "payment_txn_id")
 
@@ -220,11 +222,13 @@ def test_dataset_differs_from_the_facts_only_by_defects_and_discount(spark, medi
 
 def test_dataset_depends_on_the_seed_but_not_on_layout_or_join_strategy(spark, awkward, request):
     inputs = read_input_tables(spark, awkward)
-    first = bag(dataset.order_dataset(inputs))
-    assert not first & bag(dataset.order_dataset(inputs, replace(PRESET, seed=2)))
+    config = replace(PRESET, one_time_orders=30_000)
+    first = dataset.order_dataset(inputs, config).collect()
+    assert [order.order_id for order in first] == list(range(len(first)))
+    assert not set(first) & set(dataset.order_dataset(inputs, replace(config, seed=2)).collect())
     request.getfixturevalue("as_if_large")
     scattered = RawInputs(*(table.repartition(7) for table in vars(inputs).values()))
-    assert bag(dataset.order_dataset(scattered)) == first
+    assert dataset.order_dataset(scattered, config).collect() == first
 
 
 def test_next_quarter_reuses_no_id(spark, medium):

@@ -14,9 +14,9 @@ from ordersynth.operators import joins, raking
 from ordersynth.operators.components import connected_components
 from ordersynth.operators.copies import number_copies, repeat_rows
 from ordersynth.operators.ids import (
+    number_by_place,
     number_rows,
     number_within,
-    sort_by_dense_id,
     sort_evenly,
     with_surrogate_id,
 )
@@ -111,10 +111,16 @@ def test_sorting_splits_a_long_run_of_ties(facts, as_if_large):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
 
 
-def test_dense_ids_sort_into_even_partitions(spark):
-    ordered = sort_by_dense_id(spark.range(50_001).repartition(5), "id", 50_001)
-    assert [row.id for row in ordered.collect()] == list(range(50_001))
-    assert largest_share(ordered) < 0.26
+def test_known_places_number_rows_with_one_shuffle(spark):
+    rows = spark.range(60_000, 0, -1, 5)
+    place = (F.col("id") / 60_001) ** 2
+    numbered = number_by_place(rows, "n", ["id"], place).rows
+    assert physical_plan(numbered).count("Exchange") == 1
+    assert numbered.collect() == [(n + 1, n) for n in range(60_000)]
+    assert largest_share(numbered) < 0.3
+    assert numbered.where("id = 777").orderBy(F.desc("id")).first() == (777, 776)
+    with pytest.raises(ValueError, match="place"):
+        number_by_place(rows, "n", ["id"], place * 2)
 
 
 def test_rows_are_repeated_any_number_of_times(spark, either_size):
@@ -149,7 +155,8 @@ def test_components_follow_long_chains_and_large_hubs(spark, either_size):
     chain, hub, ring = range(120), range(200, 300), [400, 401, 402]
     links = [*pairwise(chain), *((299, node) for node in hub), *pairwise(ring * 2), (500, 500)]
     members = defaultdict(list)
-    for node, root in connected_components(spark.createDataFrame(links, "a long, b long")).collect():
+    table = spark.createDataFrame(links, "a long, b long")
+    for node, root in connected_components(table).collect():
         members[root].append(node)
     assert sorted(map(sorted, members.values())) == [list(chain), list(hub), ring]
 

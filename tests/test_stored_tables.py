@@ -15,7 +15,7 @@ from ordersynth.sources.files import StoragePath
 from ordersynth.sources.merged_table import MergedTable
 from ordersynth.sources.scratch import materialize, shared_folder
 from ordersynth.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, bag, latest_orders, table_rows
+from tests.support import assert_matches_sql, assert_same_rows, bag, latest_orders
 
 
 def scrambled_batches(rows, time):
