@@ -54,6 +54,15 @@ class Dimension:
         left, right = _scatter(df, salts, "_salt"), _copy(self._rows, salts, "_salt")
         return self._join(left, right, how, ["_salt"])
 
+    def narrowed_to(self, batch: DataFrame) -> Dimension:
+        """Only the rows that a small batch needs, so that a large dimension is not shuffled."""
+        if self.is_small:
+            return self
+        keys = Dimension(batch.select(*self._on).distinct(), self._on, null_safe=self._null_safe)
+        if not keys.is_small:
+            return self
+        return Dimension(keys.lookup(self._rows, "semi"), self._on, null_safe=self._null_safe)
+
     def match_all(self, df: DataFrame) -> DataFrame:
         """Left-join ``df`` to a dimension in which one key may itself hold many of the rows."""
         own_salts = None if self.is_small else _salt_counts(self._rows, self._on)

@@ -26,6 +26,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MAX_FILES_PER_BATCH = 10_000
+_BYTES_PER_PARTITION = 1 << 30
 
 
 class StreamJob(ABC):
@@ -54,7 +55,9 @@ class StreamJob(ABC):
     def backfill(self, path: str, schema: str, batches: int = 3) -> DataFrame:
         """Feed a stored Parquet table through the job in several batches, and return the result.
 
-        A table with too few files for that is first copied into smaller ones, once.
+        A table with too few files for that is first copied into smaller ones, once. The first run
+        fixes the number of state partitions for good, so unless the session chooses that number,
+        it follows from the table's size.
         """
         table = self.spark.read.schema(schema).parquet(path)
         files = len(table.inputFiles())
@@ -62,7 +65,12 @@ class StreamJob(ABC):
             inbox = store_once(table, self.folder, "inbox", math.ceil(table.count() / batches))
             path, files = str(self.folder / "inbox"), len(inbox.inputFiles())
         files_per_batch = min(max(files // batches, 1), _MAX_FILES_PER_BATCH)
-        return self.catch_up(watch_folder(self.spark, path, schema, files_per_batch))
+        by_size = StoragePath(self.spark, path).size() // _BYTES_PER_PARTITION
+        partitions = max(by_size, self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = self.start(watch_folder(self.spark, path, schema, files_per_batch))
+        query.awaitTermination()
+        return self.result()
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -58,7 +58,9 @@ class OrderSynthesis(StreamJob):
         return stream.writeStream.foreachBatch(self._write_batch)
 
     def _write_batch(self, picks: DataFrame, batch_id: int) -> None:
-        known = self._products.lookup(self._customers.lookup(picks), like=picks)
+        known = picks
+        for dimension in (self._customers, self._products):
+            known = dimension.narrowed_to(picks).lookup(known, like=picks)
         listed = known.withColumn("list_price", F.col("price"))
         orders = order_attributes(listed, "pick_id", self._config)
         orders = seasonal_adjust(orders, "price", "datetime", self._config.seasonal_factors)
@@ -75,6 +77,7 @@ class OrderDedup(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # State keys are compared as bytes, in which zero has two spellings and NaN has many.
         price = F.nanvl(F.col("price") + 0.0, F.lit(float("nan")))
-        records = stream.withColumn("price", price).select(*ORDER_COLUMNS)
-        writer = first_arrivals(records, ORDER_COLUMNS).writeStream
+        records = stream.select(*ORDER_COLUMNS, price.alias("_price"))
+        key = [name for name in records.columns if name != "price"]
+        writer = first_arrivals(records, key).drop("_price").writeStream
         return writer.format("parquet").option("path", str(self.folder / "orders"))

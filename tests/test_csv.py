@@ -56,6 +56,12 @@ def test_foreign_files_are_read_with_either_line_end(spark, tmp_path, line_end):
     assert [tuple(table.columns), *table.collect()] == rows
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, multiline):
+    path = write_file(tmp_path / "a.csv", [("\ufeffsku", "name"), ("007", "ball")])
+    assert read_csv(spark, path, multiline=multiline).select("sku").collect() == [("007",)]
+
+
 def test_types_are_inferred_from_all_files(spark, tmp_path):
     header = ("small", "large", "mixed", "day", "flag", "nothing")
     write_file(tmp_path / "a.csv", [header, (1, 2, 3, "2024-01-31", "true", None)])

@@ -72,6 +72,16 @@ def test_broadcast_depends_on_the_measured_size(spark, monkeypatch):
         assert not fits_broadcast(wide.where("id < 30"))
 
 
+def test_a_large_dimension_is_narrowed_to_a_small_batch(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    squares = Dimension(spark.range(5000).withColumn("square", F.col("id") ** 2), ["id"])
+    batch = spark.range(-1, 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        narrowed = squares.narrowed_to(batch)
+        assert narrowed.is_small and not squares.is_small
+        assert dict(narrowed.lookup(batch).collect()) == {-1: None, 0: 0, 1: 1, 2: 4}
+
+
 def test_rows_are_numbered_densely_in_order(facts, as_if_large):
     numbered = number_rows(facts, "n", [F.col("key").asc_nulls_last(), "id"])
     ordered = sorted(facts.collect(), key=lambda row: (row.key is None, row.key, row.id))
