@@ -14,6 +14,7 @@ from ordersynth.functions.calendar import wall_clock
 from ordersynth.functions.constants import constant_array
 from ordersynth.functions.text import words
 from ordersynth.operators.joins import lookup
+from ordersynth.operators.sizing import spread_if_small
 from ordersynth.plans.catalog import shelf_category
 from ordersynth.sources.scratch import materialize
 
@@ -31,7 +32,8 @@ def predict_categories(scrape: DataFrame, cutoff: date, config: ShopConfig = PRE
     two categories on them measures the accuracy on unseen products.
     """
     kept = "sku", "name", "scraped_at", "rule_category"
-    described = _with_features(scrape).withColumn("rule_category", shelf_category(config))
+    texts = spread_if_small(scrape.select("sku", "name", "scraped_at", "breadcrumb", "description"))
+    described = _with_features(texts).withColumn("rule_category", shelf_category(config))
     rows = materialize(described.select(*kept, "features"), "product-features")
     labelled = F.col("rule_category") != UNCATEGORIZED
     early = F.col("scraped_at") < wall_clock(cutoff)

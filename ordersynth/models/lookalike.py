@@ -15,7 +15,7 @@ from ordersynth.operators.assign import WeightedUrn
 from ordersynth.operators.joins import lookup
 from ordersynth.operators.temporal import busy_hour, moment_in_hour
 from ordersynth.session import concurrently
-from ordersynth.sources.tables import store
+from ordersynth.sources.parquet import store
 
 HABIT_COLUMNS = (
     "country",

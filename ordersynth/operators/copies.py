@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersynth.session import shuffle_partitions
 
-COPIES_PER_BLOCK = 1 << 16
+COPIES_PER_BLOCK = 1 << 18
 
 
 def repeat_rows(df: DataFrame, times: Column, name: str, at_most: int | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def repeat_rows(df: DataFrame, times: Column, name: str, at_most: int | None = N
     return few.unionByName(copies(blocks, first, F.least(first + (COPIES_PER_BLOCK - 1), wanted)))
 
 
-def number_copies(df: DataFrame, name: str) -> DataFrame:
+def number_copies(df: DataFrame, name: str, at_most: int | None = None) -> DataFrame:
     """Number identical rows from 1, so that the columns and ``name`` together are a key."""
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    return repeat_rows(counted, F.col("_copies"), name).drop("_copies")
+    return repeat_rows(counted, F.col("_copies"), name, at_most).drop("_copies")

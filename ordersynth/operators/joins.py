@@ -14,14 +14,13 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, MapType, StringType, StructField
+from pyspark.sql.types import MapType
 
 from ordersynth.functions.constants import constant_array
+from ordersynth.operators.sizing import fits_broadcast
 from ordersynth.session import shuffle_partitions
 
-BROADCAST_BYTES = 64 << 20
 _SLOTS = 4096
-_FIELD_BYTES = 8
 
 
 class Dimension:
@@ -103,30 +102,6 @@ def lookup(
     return Dimension(dimension, on, null_safe=null_safe).lookup(df, how, like)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table may be sent to every executor. Never, if the session forbids broadcasts.
-
-    A table that Spark would broadcast on its own passes at once. Any other is measured, since
-    estimates for filtered, grouped or joined rows are far too high.
-    """
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold <= 0:
-        return False
-    if int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
-        return True
-    fixed_bytes = F.lit(_FIELD_BYTES * (len(df.columns) + 1)).cast("long")
-    row_bytes = sum(map(_variable_bytes, df.schema), fixed_bytes)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max(threshold, BROADCAST_BYTES)
-
-
-def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, AtomicType):
-        return 0
-    return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-
-
 def _salt_counts(df: DataFrame, on: Sequence[str]) -> Column | None:
     """An expression for the number of salts that a row's key needs; None if one is enough for all.
 

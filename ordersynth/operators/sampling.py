@@ -48,7 +48,8 @@ def sample_n(
     total = df.count() if total is None else total
     share = (n + 1 + SHORTLIST_MARGIN * math.sqrt(n + 1)) / max(total, 1)
     while True:
-        drawn = number_rows(_shortlist(df, share, seed), "_position", ["_ticket", *df.columns])
+        shortlist = _shortlist(df, total, share, seed)
+        drawn = number_rows(shortlist, "_position", ["_ticket", *df.columns])
         if drawn.count >= n or share >= 1:
             break
         share *= 2
@@ -83,12 +84,12 @@ def resample_to(df: DataFrame, size: int, draws: Draws, name: str = "copy_no") -
     return resample(df, size / rows if rows else 0.0, draws, name)
 
 
-def _shortlist(df: DataFrame, share: float, seed: int) -> DataFrame:
+def _shortlist(df: DataFrame, total: int, share: float, seed: int) -> DataFrame:
     """The rows whose ticket, a uniform draw in ``_ticket``, is below ``share``."""
     ticket = Draws(seed, ["_hash", "_copy"]).uniform("sample.ticket")
 
     def low_tickets(rows: DataFrame) -> DataFrame:
-        ticketed = number_copies(rows, "_copy").withColumn("_ticket", ticket)
+        ticketed = number_copies(rows, "_copy", total).withColumn("_ticket", ticket)
         return ticketed.where(F.col("_ticket") < share)
 
     hashed = df.withColumn("_hash", fingerprint(*df.columns))

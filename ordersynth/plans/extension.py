@@ -14,7 +14,7 @@ from ordersynth.plans.orders import OrderGenerator, one_time_mean
 from ordersynth.schemas import ORDER, ddl
 from ordersynth.session import concurrently
 from ordersynth.sources.files import StoragePath
-from ordersynth.sources.tables import store_once
+from ordersynth.sources.parquet import store_once
 
 _ID_COLUMNS = ("order_id", "payment_txn_id")
 

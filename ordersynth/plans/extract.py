@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ordersynth.functions.draws import Draws
 from ordersynth.operators.joins import lookup
 from ordersynth.operators.sampling import sample_strata
-from ordersynth.sources.tables import store, table_path
+from ordersynth.sources.parquet import store
+from ordersynth.sources.tables import table_path
 
 
 @dataclass(frozen=True)

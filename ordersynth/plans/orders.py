@@ -23,6 +23,7 @@ from ordersynth.functions.draws import Draws, Poisson
 from ordersynth.operators.ids import LARGEST_ID, Numbered, number_by_place, with_ordered_id
 from ordersynth.operators.prepare import clean_number
 from ordersynth.operators.sampling import resample
+from ordersynth.operators.sizing import spread_if_small
 from ordersynth.operators.synthesis import with_choice, with_outcome, with_random_int
 from ordersynth.operators.temporal import busy_hour, moment_in_hour, recur
 from ordersynth.plans.catalog import Assortment
@@ -153,7 +154,7 @@ def _prepare(
         lambda: Assortment(catalog, config),
         lambda: _reserve_payment_ids(customers, payments_each),
     )
-    return assortment, payers
+    return assortment, spread_if_small(payers)
 
 
 def _reserve_payment_ids(customers: DataFrame, each: int) -> DataFrame:

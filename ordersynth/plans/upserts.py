@@ -20,7 +20,7 @@ from ordersynth.plans.catalog import shelf_category
 from ordersynth.schemas import TABLES, ddl
 from ordersynth.sources.files import StoragePath
 from ordersynth.sources.merged_table import MergedTable, batch_folder
-from ordersynth.sources.tables import store_once
+from ordersynth.sources.parquet import store_once
 
 _LISTING = ("name", "price", "breadcrumb")
 _STORED_PRODUCT = dict.fromkeys(("sku", *_LISTING), "string") | {

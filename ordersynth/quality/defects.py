@@ -11,8 +11,8 @@ from ordersynth.functions.values import any_of, commonest, holds, is_blank, is_f
 from ordersynth.operators.joins import lookup
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.session import concurrently
+from ordersynth.sources.parquet import store
 from ordersynth.sources.scratch import materialize
-from ordersynth.sources.tables import store
 
 
 def has_planted_defect(config: ShopConfig = PRESET) -> Column:

@@ -13,8 +13,8 @@ from ordersynth.operators.components import connected_components
 from ordersynth.operators.joins import lookup
 from ordersynth.plans.catalog import shelf_category
 from ordersynth.session import concurrently
+from ordersynth.sources.parquet import store
 from ordersynth.sources.scratch import materialize
-from ordersynth.sources.tables import store
 
 SCRAPE_FLAGS = (
     "missing_sku",

@@ -11,9 +11,8 @@ from ordersynth.plans.extension import extend_dataset
 from ordersynth.plans.subscriptions import finish_subscriptions
 from ordersynth.queries.attributes import PRICE_NUMBER_SQL, REPEATED_ORDERS_SQL, SEASON_FACTOR_SQL
 from ordersynth.queries.dimensions import product_catalog
-from ordersynth.sources.inputs import read_input_tables
 from ordersynth.sources.scratch import scratch_path
-from ordersynth.sources.tables import read_table
+from ordersynth.sources.tables import read_input_tables, read_table
 
 _NEXT_QUARTER = date(2025, 1, 1), date(2025, 4, 1)
 

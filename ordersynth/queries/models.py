@@ -12,9 +12,8 @@ from ordersynth.models import affinity, categories, forecast, lookalike, scoreca
 from ordersynth.operators.raking import rake
 from ordersynth.quality.defects import has_planted_defect
 from ordersynth.queries.dimensions import product_catalog
-from ordersynth.sources.orders import read_current_orders
 from ordersynth.sources.scratch import scratch_path
-from ordersynth.sources.tables import read_table
+from ordersynth.sources.tables import read_current_orders, read_table
 
 _SCRAPE_HELD_OUT_FROM = date(2024, 12, 10)
 _LAST_QUARTER = date(2024, 10, 1)

@@ -10,9 +10,8 @@ from ordersynth.quality import defects, integrity, profile, scrape
 from ordersynth.queries.deliveries import CURRENT_ORDERS_SQL
 from ordersynth.queries.dimensions import CATEGORIZED_SCRAPE_SQL, STACKED_CITIES_SQL, stacked_cities
 from ordersynth.schemas import ORDER_COLUMNS, TABLES
-from ordersynth.sources.orders import read_current_orders
 from ordersynth.sources.scratch import scratch_path
-from ordersynth.sources.tables import read_table
+from ordersynth.sources.tables import read_current_orders, read_table
 
 _PAYMENT_COLUMNS = ("payment_type", "payment_txn_success", "failure_reason")
 
@@ -51,11 +50,12 @@ _RULE_ROWS = ", ".join(
 KEYWORD_RULE_COVERAGE_SQL = rf"""
 WITH rules(keyword, label, priority) AS (VALUES {_RULE_ROWS}),
 paths AS (SELECT breadcrumb, count(*) AS n FROM product_scrape GROUP BY ALL),
+candidates AS MATERIALIZED (FROM paths JOIN rules ON contains(lower(breadcrumb), keyword)),
 hits AS (
     SELECT *, count(*) OVER path AS keywords, min(priority) OVER path AS best,
            arg_min(label, priority) OVER path AS winner
-    FROM paths JOIN rules
-      ON regexp_matches(lower(breadcrumb), '(^|[^\pL\pN_])' || keyword || '($|[^\pL\pN_])')
+    FROM candidates
+    WHERE regexp_matches(lower(breadcrumb), '(^|[^\pL\pN_])' || keyword || '($|[^\pL\pN_])')
     WINDOW path AS (PARTITION BY breadcrumb)),
 rivals AS (
     SELECT keyword, winner AS overruled_by FROM hits WHERE winner <> label

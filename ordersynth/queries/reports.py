@@ -13,8 +13,7 @@ from ordersynth.queries.dimensions import (
     product_catalog,
 )
 from ordersynth.reports import patterns, prices, revenue, sketches, tastes, traffic
-from ordersynth.sources.orders import read_current_orders
-from ordersynth.sources.tables import read_table
+from ordersynth.sources.tables import read_current_orders, read_table
 
 
 def hourly_traffic_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,4 +67,5 @@ def customer_extract(spark: SparkSession, tables: str, output: str | None = None
 
 def _world_places(spark: SparkSession, tables: str) -> DataFrame:
     cities = read_table(spark, tables, "world_cities")
-    return cities.select(F.col("city_ascii").alias("city"), "country", "population")
+    population = F.col("population").try_cast("long").alias("population")
+    return cities.select(F.col("city_ascii").alias("city"), "country", population)

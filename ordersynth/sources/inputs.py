@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from ordersynth.operators.prepare import require_columns
 from ordersynth.session import concurrently
 from ordersynth.sources.csv import read_csv
-from ordersynth.sources.tables import read_table
 
 SCRAPE_COLUMNS = ("name", "price", "sku", "breadcrumb")
 
@@ -44,21 +44,11 @@ class RawInputs:
 
 def read_inputs(spark: SparkSession, paths: InputPaths, **layout: Any) -> RawInputs:
     """Open all five inputs, failing before any work is done if one lacks a file or a column."""
-    return RawInputs(
-        *concurrently(
-            spark,
-            lambda: read_scrape(spark, paths.product_scrape, **layout),
-            lambda: read_cities(spark, paths.us_cities, **layout),
-            lambda: read_cities(spark, paths.canada_cities, ["postal"], **layout),
-            lambda: read_cities(spark, paths.world_cities, ["country"], **layout),
-            lambda: read_names(spark, paths.customer_names, **layout),
-        )
+    steps = (
+        partial(INPUT_READERS[name], spark, path, **layout)
+        for name, path in paths._asdict().items()
     )
-
-
-def read_input_tables(spark: SparkSession, folder: str) -> RawInputs:
-    """Take all five inputs from a folder of the shop's Parquet tables."""
-    return RawInputs(*(read_table(spark, folder, name) for name in InputPaths._fields))
+    return RawInputs(*concurrently(spark, *steps))
 
 
 def read_scrape(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
@@ -90,6 +80,15 @@ def read_names(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     return read_csv(spark, path, names=["customer_name"], **layout)
 
 
+INPUT_READERS = {
+    "product_scrape": read_scrape,
+    "us_cities": read_cities,
+    "canada_cities": partial(read_cities, extra=["postal"]),
+    "world_cities": partial(read_cities, extra=["country"]),
+    "customer_names": read_names,
+}
+
+
 def _read_headed(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     if _is_parquet(path):
         return spark.read.parquet(path)

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersynth.functions.values import all_of, is_blank
+from ordersynth.operators.sizing import spread_if_small
 from ordersynth.operators.versions import latest_versions
 from ordersynth.schemas import ORDER, ORDER_COLUMNS, ddl
 from ordersynth.session import concurrently
 from ordersynth.sources.csv import read_csv, write_csv
+from ordersynth.sources.parquet import store_again
 from ordersynth.sources.scratch import materialize
-from ordersynth.sources.tables import read_table, store_again
 
 LATE_AFTER_HOURS = 24
 
@@ -37,11 +38,6 @@ def current_orders(log: DataFrame, *columns: str) -> DataFrame:
     return latest_versions(deliveries, "order_id", "received_at").drop("received_at")
 
 
-def read_current_orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """:func:`current_orders` of the delivery log in a folder of the shop's tables."""
-    return current_orders(read_table(spark, folder, "order_log"), *columns)
-
-
 def is_late() -> Column:
     """True for a delivery that was received more than a day after the order was placed."""
     return F.expr(f"received_at > datetime + INTERVAL {LATE_AFTER_HOURS} HOURS")
@@ -93,8 +89,8 @@ def load_order_lines(
     """
     malformed = F.col("status").isin("bad_shape", "bad_value")
     raw_line = F.when(malformed, F.col("raw_line"))
-    parsed = parse_order_lines(lines, fraction_digits).withColumn("raw_line", raw_line)
-    parsed = materialize(parsed, "order-lines")
+    parsed = parse_order_lines(spread_if_small(lines), fraction_digits)
+    parsed = materialize(parsed.withColumn("raw_line", raw_line), "order-lines")
     orders = parsed.where(F.col("status") == "ok").select(*ORDER_COLUMNS)
     rejects = parsed.where(malformed).select(*lines.columns, "status")
     concurrently(

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersynth.sources.files import StoragePath
-from ordersynth.sources.tables import store
+from ordersynth.sources.parquet import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

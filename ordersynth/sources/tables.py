@@ -1,50 +1,44 @@
-"""Reading the shop's Parquet tables, and three ways of writing one."""
+"""A folder of the shop's tables.
 
-from __future__ import annotations
+Each table is ``<name>.parquet``. The five raw inputs may be ``<name>.csv`` instead, and an export
+of the generator may stand in for the delivery log as ``order_log.csv``. Any of these can be one
+file or a folder of files.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersynth.schemas import TABLES, ddl
 from ordersynth.sources.files import StoragePath
+from ordersynth.sources.inputs import INPUT_READERS, RawInputs
+from ordersynth.sources.orders import current_orders, read_order_export
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a folder of tables; this may be one file or a folder of files."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, suffix: str = "parquet") -> str:
+    """Where a table lies in the folder."""
+    return f"{folder.rstrip('/')}/{name}.{suffix}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the shop's tables with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
-
-
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write a new table and return the stored rows. Fails if the path exists."""
-    df.write.parquet(path)
-    return _stored(df, path)
-
+    """Read one table; Parquet is read with its declared schema."""
+    parquet, csv = (StoragePath(spark, table_path(folder, name, end)) for end in ("parquet", "csv"))
+    read_from_csv = {**INPUT_READERS, "order_log": _export_as_log}.get(name)
+    if read_from_csv and not parquet.exists() and csv.exists():
+        return read_from_csv(spark, str(csv))
+    return spark.read.schema(ddl(TABLES[name])).parquet(str(parquet))
 
-def store_again(df: DataFrame, path: str) -> DataFrame:
-    """:func:`store` in place of what an earlier or stopped run wrote, but of nothing else."""
-    StoragePath(df.sparkSession, path).require_replaceable()
-    df.write.parquet(path, mode="overwrite")
-    return _stored(df, path)
 
+def read_input_tables(spark: SparkSession, folder: str) -> RawInputs:
+    """The generator's five raw inputs."""
+    return RawInputs(**{name: read_table(spark, folder, name) for name in INPUT_READERS})
 
-def store_once(df: DataFrame, folder: StoragePath, name: str, rows_per_file: int = 0) -> DataFrame:
-    """:func:`store` as ``name`` in a folder, unless an earlier run did.
 
-    The table is written under a hidden name and then renamed, so a stopped run leaves nothing that
-    a reader would see. Like Spark's streaming checkpoints, this relies on atomic renames.
-    """
-    if not (folder / name).exists():
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
-        df.write.option("maxRecordsPerFile", rows_per_file).parquet(str(draft))
-        draft.rename(folder / name)
-    return _stored(df, str(folder / name))
+def read_current_orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``order_id`` and the given columns (by default all) from each order's latest delivery."""
+    return current_orders(read_table(spark, folder, "order_log"), *columns)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _export_as_log(spark: SparkSession, path: str) -> DataFrame:
+    return read_order_export(spark, path).withColumn("received_at", F.col("datetime"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersynth.sources.files import StoragePath
-from ordersynth.sources.tables import store_once
+from ordersynth.sources.parquet import store_once
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -14,8 +14,8 @@ from ordersynth.plans.catalog import distinct_products
 from ordersynth.plans.orders import ATTRIBUTE_COLUMNS, order_attributes
 from ordersynth.schemas import ORDER, ORDER_COLUMNS, TABLES, ddl
 from ordersynth.sources.merged_table import batch_folder
+from ordersynth.sources.parquet import store_once
 from ordersynth.sources.scratch import materialize
-from ordersynth.sources.tables import store_once
 from ordersynth.streaming.job import StreamJob, first_arrivals
 
 _BUYER = ("customer_name", "city", "country")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordersynth.config import FAILED, PAID, PRESET, ShopConfig
 from ordersynth.functions.calendar import day_of, start_of
-from ordersynth.functions.values import holds, is_finite, or_unknown
+from ordersynth.functions.values import any_of, holds, is_finite, or_unknown
 from ordersynth.operators.versions import latest_versions
 from ordersynth.plans.subscriptions import with_repeats
 from ordersynth.sources.merged_table import MergedTable
@@ -189,7 +189,8 @@ class DailyRevenue(StreamJob):
 
     @classmethod
     def _merge(cls, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*cls._GROUP, "magnitude").agg(*_sums(cls._COUNTS))
+        merged = rows.groupBy(*cls._GROUP, "magnitude").agg(*_sums(cls._COUNTS))
+        return merged.where(any_of(F.col(name) != 0 for name in cls._COUNTS))
 
 
 def _sums(columns: Sequence[str]) -> list[Column]:

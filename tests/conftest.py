@@ -12,6 +12,7 @@ from tests.support import data_folder, session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """Four cores, on which a failed task gets a second attempt."""
     settings = {
         "spark.sql.shuffle.partitions": 4,
         "spark.driver.memory": "6g",
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any time that is not handled as wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -45,6 +46,12 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["medium", "awkward"])
+def tables(request) -> str:
+    """Run a test once on realistic tables and once on awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, and work in many tasks."""

@@ -11,11 +11,11 @@ from pathlib import Path
 import pytest
 
 from ordersynth import cli
-from ordersynth.queries import deliveries, generation
+from ordersynth.queries import deliveries, dimensions, generation
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.sources.csv import read_csv, write_csv
 from ordersynth.sources.orders import export_orders, parse_order_lines, read_order_export
-from ordersynth.sources.tables import read_table
+from ordersynth.sources.tables import read_current_orders, read_table
 from tests.support import bag, table_rows
 
 # Every text of up to three characters that mean something to a CSV parser.
@@ -129,17 +129,18 @@ def test_finished_subscriptions_are_exported_in_order(spark, small, medium, tmp_
 def generate(spark, tmp_path):
     """A command line for five small CSV inputs, whose names and places are made up."""
     files = {
-        "product-scrape": [
+        "product_scrape": [
             ("brand", "breadcrumb", "sku", "price", "name"),
             ("x", "Cat > Games", "007", "$1,000.00", 'Ball, 2"\nwide'),
         ],
-        "us-cities": [("population", "city_ascii"), (12, "Alder")],
-        "canada-cities": [("postal", "city_ascii", "population"), ("M5V", "Birch", 7.5)],
-        "world-cities": [("city_ascii", "country", "population"), ("Cedar", "Atlantis", 9)],
-        "customer-names": [(f"Name, {number}", "ignored") for number in range(50)],
+        "us_cities": [("population", "city_ascii"), (12, "Alder")],
+        "canada_cities": [("postal", "city_ascii", "population"), ("M5V", "Birch", 7.5)],
+        "world_cities": [("city_ascii", "country", "population"), ("Cedar", "Atlantis", 9)],
+        "customer_names": [(f"Name, {number}", "ignored") for number in range(50)],
     }
-    paths = (f"--{name}={write_file(tmp_path / name, rows)}" for name, rows in files.items())
-    return ["generate", *paths, f"--output={tmp_path / 'orders'}"]
+    paths = {name: write_file(tmp_path / f"{name}.csv", rows) for name, rows in files.items()}
+    inputs = (f"--{name.replace('_', '-')}={path}" for name, path in paths.items())
+    return ["generate", *inputs, f"--output={tmp_path / 'orders'}"]
 
 
 def test_generate_delivers_the_configured_dataset(spark, generate, tmp_path, capsys):
@@ -162,7 +163,7 @@ def test_generate_delivers_the_configured_dataset(spark, generate, tmp_path, cap
     ("option", "complaint"),
     [
         ("--us-cities={}/absent", "PATH_NOT_FOUND"),
-        ("--canada-cities={}/us-cities", "lacks the columns postal"),
+        ("--canada-cities={}/us_cities.csv", "lacks the columns postal"),
         ("--output={}", "would replace the input"),
         ("--end=2001-01-01", "start first"),
     ],
@@ -180,3 +181,13 @@ def test_run_keeps_the_result_of_a_listed_job(spark, small, tmp_path, capsys):
     cli.main(["run", "delivery_count", f"--tables={small}", f"--result={tmp_path / 'count'}"])
     count = spark.read.parquet(str(tmp_path / "count")).first().row_count
     assert count == len(table_rows(small, "order_log"))
+
+
+def test_table_jobs_accept_csv_inputs_and_a_generated_export(spark, generate, tmp_path):
+    cli.main([*generate, f"--output={tmp_path / 'order_log.csv'}"])
+    folder = str(tmp_path)
+    catalog = dimensions.product_catalog(spark, folder).collect()
+    assert catalog == [('Ball, 2"\nwide', "$1,000.00", "007", "toys")]
+    locations = dimensions.location_dimension(spark, folder).collect()
+    assert locations == [("Alder", 12, "USA"), ("Birch", 7, "Canada")]
+    assert bag(read_current_orders(spark, folder)) == bag(generation.order_dataset(spark, folder))

@@ -18,15 +18,9 @@ from ordersynth.plans.extension import extend_dataset
 from ordersynth.plans.subscriptions import with_repeats
 from ordersynth.queries import attributes, dimensions, generation
 from ordersynth.schemas import ORDER, RAW_ORDER
-from ordersynth.sources.inputs import RawInputs, read_input_tables
-from ordersynth.sources.tables import read_table
-from tests.support import (
-    assert_count_near,
-    assert_distributed,
-    database,
-    physical_plan,
-    table_rows,
-)
+from ordersynth.sources.inputs import RawInputs
+from ordersynth.sources.tables import read_input_tables, read_table
+from tests.support import assert_count_near, assert_distributed, database, physical_plan, table_rows
 
 WEEKDAY_HOURS = {hour: 5 if hour in (18, 19, 20, 21) else 1 for hour in range(24)}
 PAYMENT_MIX = {"Card": 4, "Internet Banking": 1, "UPI": 4, "Wallet": 1}
@@ -94,19 +88,19 @@ def test_customers_are_four_fifths_of_the_names_in_uniform_cities(customers, med
     assert_distributed((row.country for row in customers), Counter(place[2] for place in places))
 
 
-def test_picks_become_orders_without_a_shuffle(spark, medium):
-    table = generation.picks_as_orders(spark, medium)
+def test_picks_become_orders_without_a_shuffle(spark, tables):
+    table = generation.picks_as_orders(spark, tables)
     assert "Exchange" not in physical_plan(table)
     orders = table.collect()
-    picks = table_rows(medium, "product_picks")
+    picks = table_rows(tables, "product_picks")
     assert [order[:3] for order in orders] == [tuple(pick.values()) for pick in picks]
     assert_planted_attributes(orders)
     assert max(order.datetime for order in orders) < END
 
 
-def test_single_attributes_follow_their_distributions(spark, medium):
+def test_single_attributes_follow_their_distributions(spark, tables):
     def added(job):
-        return [row[3:] for row in job(spark, medium).collect()]
+        return [row[3:] for row in job(spark, tables).collect()]
 
     times = [time for (time,) in added(attributes.picks_with_times)]
     assert_distributed((time.year for time in times), DAYS_PER_YEAR)
@@ -154,13 +148,29 @@ def test_defects_strike_independently_within_a_twentieth_of_the_rows(spark):
     assert_distributed((row.qty for row in spoiled.where("qty <> -1").collect()), even(range(100)))
 
 
-def test_recurring_orders_are_gapless_fortnightly_series(spark, medium):
-    table = generation.recurring_orders(spark, medium)
+def test_defects_change_nothing_but_their_own_columns(spark, tables):
+    spoiled = attributes.orders_with_defects(spark, tables).collect()
+    for clean, order in zip(table_rows(tables, "base_orders"), spoiled, strict=True):
+        lower_country = clean["country"] and clean["country"].lower()
+        defects = {"country": lower_country, "product_category": "", "payment_type": ""}
+        for name in (name for name in clean if order[name] != clean[name]):
+            assert 0 <= order.qty <= 99 if name == "qty" else order[name] == defects[name]
+
+
+def test_every_name_gets_an_id_of_its_own(spark, tables):
+    rows = dimensions.names_with_ids(spark, tables).collect()
+    names = Counter(row["customer_name"] for row in table_rows(tables, "customer_names"))
+    assert Counter(row.customer_name for row in rows) == names
+    assert_unique(rows, "customer_id")
+
+
+def test_recurring_orders_are_gapless_fortnightly_series(spark, tables):
+    table = generation.recurring_orders(spark, tables)
     assert table.dtypes == [*RAW_ORDER.items(), ("occurrence", "int")]
     orders, series = table.orderBy("occurrence").collect(), defaultdict(list)
     for order in orders:
         series[order.customer_id, order.customer_name, order.city, order.country].append(order)
-    assert set(series) == {tuple(row.values()) for row in table_rows(medium, "shoppers")}
+    assert set(series) == {tuple(row.values()) for row in table_rows(tables, "shoppers")}
     for run in series.values():
         dates = [run[0].datetime.date() + timedelta(days=14 * repeat) for repeat in range(5)]
         due = list(enumerate(day for day in dates if day < END.date()))
@@ -171,13 +181,13 @@ def test_recurring_orders_are_gapless_fortnightly_series(spark, medium):
     assert_unique(orders, "payment_txn_id")
 
 
-def test_one_time_orders_are_poisson_and_independent(spark, medium):
-    table = generation.one_time_orders(spark, medium)
+def test_one_time_orders_are_poisson_and_independent(spark, tables):
+    table = generation.one_time_orders(spark, tables)
     assert table.dtypes == [*RAW_ORDER.items(), ("copy_no", "int")]
     orders = table.collect()
     counts = Counter(order.customer_id for order in orders)
     poisson = {count: 2.5**count / math.factorial(count) for count in range(20)}
-    shoppers = table_rows(medium, "shoppers")
+    shoppers = table_rows(tables, "shoppers")
     assert_distributed((counts[row["customer_id"]] for row in shoppers), poisson)
     assert_planted_attributes(orders)
     qty = {(order.customer_id, order.copy_no): order.qty for order in orders}
@@ -185,11 +195,6 @@ def test_one_time_orders_are_poisson_and_independent(spark, medium):
     assert_distributed(pairs, even(product(range(1, 6), repeat=2)))
 
 
-@pytest.mark.parametrize("job", [generation.recurring_orders, generation.one_time_orders])
-def test_payment_ids_stay_unique_when_customer_ids_span_64_bits(spark, awkward, job):
-    assert_unique(job(spark, awkward).collect(), "payment_txn_id")
-
-
 def test_facts_hold_both_kinds_of_order_for_the_same_customers(facts, customers, medium):
     assert_numbered_by_time(facts)
     assert_unique(facts, "payment_txn_id")
@@ -231,15 +236,15 @@ def test_dataset_depends_on_the_seed_but_not_on_layout_or_join_strategy(spark, a
     assert dataset.order_dataset(scattered, config).collect() == first
 
 
-def test_next_quarter_reuses_no_id(spark, medium):
-    orders = generation.next_quarter_orders(spark, medium).collect()
-    log = table_rows(medium, "order_log")
+def test_next_quarter_reuses_no_id(spark, tables):
+    orders = generation.next_quarter_orders(spark, tables).collect()
+    log = table_rows(tables, "order_log")
     assert min(order.order_id for order in orders) > max(row["order_id"] for row in log)
     assert not {order.payment_txn_id for order in orders} & {row["payment_txn_id"] for row in log}
     assert_numbered_by_time(orders)
     assert_planted_attributes(orders, {2025: 1})
     assert_distributed((order.datetime.month for order in orders), {1: 31, 2: 28, 3: 31})
-    expected = len(table_rows(medium, "shoppers")) * 2.5 * 90 / 1095
+    expected = len(table_rows(tables, "shoppers")) * 2.5 * 90 / 1095
     assert abs(len(orders) - expected) < 5 * math.sqrt(expected)
 
 

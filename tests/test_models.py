@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from ordersynth.models import categories, lookalike, scorecards, segments
 from ordersynth.models.forecast import forecast_hourly_orders
 from ordersynth.queries import dimensions, models
-from ordersynth.sources.orders import read_current_orders
-from ordersynth.sources.tables import read_table
+from ordersynth.sources.tables import read_current_orders, read_table
 from tests.support import (
     assert_distributed,
     assert_same_rows,
@@ -27,11 +26,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture(params=["medium", "awkward"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def chance_of_outscoring(rows, is_positive):
     positive = np.array([row.score for row in rows if is_positive(row)])
     negative = np.sort([row.score for row in rows if not is_positive(row)])
@@ -76,15 +70,19 @@ def test_calibrated_weights_meet_the_payment_targets(spark, tables):
     assert len(weights) == len(batch) and min(weights.values()) > 0
 
 
-def test_categories_of_unseen_products_are_predicted(spark, medium):
-    rows = models.learned_product_category(spark, medium).collect()
-    assert len(rows) == len(table_rows(medium, "product_scrape"))
+def test_every_product_gets_a_training_label_and_new_skus_are_held_out(spark, tables):
+    rows = models.learned_product_category(spark, tables).collect()
+    assert len(rows) == len(table_rows(tables, "product_scrape"))
     labelled = [row for row in rows if row.rule_category != "other"]
     training = [row for row in labelled if row.scraped_at < datetime(2024, 12, 10)]
     seen = {row.sku for row in training} | {None}
     held_out = [row for row in rows if row.held_out]
     assert held_out == [row for row in labelled if row.sku not in seen]
     assert {row.predicted_category for row in rows} <= {row.rule_category for row in training}
+
+
+def test_categories_of_unseen_products_are_predicted(spark, medium):
+    held_out = models.learned_product_category(spark, medium).where("held_out").collect()
     assert mean(row.predicted_category == row.rule_category for row in held_out) > 0.8
 
 
@@ -94,12 +92,10 @@ def test_without_training_rows_everything_is_uncategorized(spark, awkward):
     assert {row.predicted_category for row in rows} == {"other"}
 
 
-@pytest.mark.parametrize("size", ["small", "medium"])
-def test_forecast_is_at_least_as_good_as_the_hourly_mean(spark, request, size):
-    folder = request.getfixturevalue(size)
-    rows = sorted(models.order_volume_forecast(spark, folder).collect())
+def test_forecast_lists_every_hour_with_its_count_and_baseline(spark, tables):
+    rows = models.order_volume_forecast(spark, tables).collect()
     hours = [datetime(2022, 1, 1) + timedelta(hours=offset) for offset in range(1095 * 24)]
-    times = (order["datetime"] for order in latest_orders(folder))
+    times = (order["datetime"] for order in latest_orders(tables))
     counts = Counter(time.replace(minute=0, second=0, microsecond=0) for time in times)
     alike = defaultdict(list)
     for hour in hours[:-2184]:
@@ -107,7 +103,12 @@ def test_forecast_is_at_least_as_good_as_the_hourly_mean(spark, request, size):
     means = {kind: sum(values) / len(values) for kind, values in alike.items()}
     expected = [(h, counts[h], means[h.weekday() >= 5, h.hour]) for h in hours[-2184:]]
     assert_same_rows((row[:3] for row in rows), expected)
+    assert all(0 <= row.predicted_orders < math.inf for row in rows)
+
 
+@pytest.mark.parametrize("size", ["small", "medium"])
+def test_forecast_is_at_least_as_good_as_the_hourly_mean(spark, request, size):
+    rows = models.order_volume_forecast(spark, request.getfixturevalue(size)).collect()
     actual, baseline, predicted = np.array([row[1:] for row in rows]).T
     assert ((predicted - actual) ** 2).mean() <= 1.01 * ((baseline - actual) ** 2).mean()
     assert abs(predicted.sum() - actual.sum()) < 4 * math.sqrt(actual.sum())
@@ -169,9 +170,9 @@ def test_planted_defects_score_as_anomalies(spark, medium):
     assert chance_of_outscoring(rows, lambda row: row.defective) > 0.9
 
 
-def test_datasets_are_told_apart_on_held_out_days(spark, medium):
-    rows = models.dataset_discriminator(spark, medium).collect()
-    sources = {"log": latest_orders(medium), "base": table_rows(medium, "base_orders")}
+def test_the_orders_of_every_fifth_day_are_scored(spark, tables):
+    rows = models.dataset_discriminator(spark, tables).collect()
+    sources = {"log": latest_orders(tables), "base": table_rows(tables, "base_orders")}
     assert Counter(row[:3] for row in rows) == Counter(
         (source, order.get("order_id"), order["payment_txn_id"])
         for source, orders in sources.items()
@@ -179,6 +180,10 @@ def test_datasets_are_told_apart_on_held_out_days(spark, medium):
         if order["datetime"].day % 5 == 0
     )
     assert all(0 <= row.score <= 1 for row in rows)
+
+
+def test_datasets_are_told_apart_on_held_out_days(spark, medium):
+    rows = models.dataset_discriminator(spark, medium).collect()
     assert chance_of_outscoring(rows, lambda row: row.source == "log") > 0.65
 
 

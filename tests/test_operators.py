@@ -10,7 +10,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from ordersynth.operators import joins, raking
+from ordersynth.operators import raking, sizing
 from ordersynth.operators.components import connected_components
 from ordersynth.operators.copies import number_copies, repeat_rows
 from ordersynth.operators.ids import (
@@ -20,8 +20,9 @@ from ordersynth.operators.ids import (
     sort_evenly,
     with_surrogate_id,
 )
-from ordersynth.operators.joins import Dimension, fits_broadcast, lookup
+from ordersynth.operators.joins import Dimension, lookup
 from ordersynth.operators.medians import group_medians
+from ordersynth.operators.sizing import fits_broadcast, spread_if_small
 from tests.support import assert_same_rows, bag, physical_plan, session_settings
 
 
@@ -65,15 +66,20 @@ def test_match_all_spreads_a_key_that_is_hot_on_the_other_side(facts, labels, as
 
 
 def test_broadcast_depends_on_the_measured_size(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
     wide = spark.range(1000).withColumn("text", F.repeat(F.col("id").cast("string"), 500))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert fits_broadcast(wide.where("id < 10"))
         assert not fits_broadcast(wide.where("id < 30"))
 
 
+def test_only_tables_of_moderate_size_are_spread(spark):
+    tables = (spread_if_small(spark.range(0, rows, 1, 1)) for rows in (10, 10**6, 10**10))
+    assert ["Exchange" in physical_plan(table) for table in tables] == [False, True, False]
+
+
 def test_a_large_dimension_is_narrowed_to_a_small_batch(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1000)
     squares = Dimension(spark.range(5000).withColumn("square", F.col("id") ** 2), ["id"])
     batch = spark.range(-1, 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):

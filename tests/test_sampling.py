@@ -75,12 +75,12 @@ def test_resampling_gives_poisson_counts_numbered_without_gaps(spark):
 
 
 def test_resampling_up_has_no_limit_on_copies(spark):
-    copies = resample_to(spark.range(2), 400_000, DRAWS).groupBy("id")
+    copies = resample_to(spark.range(2), 600_000, DRAWS).groupBy("id")
     counts = copies.agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no")).collect()
     assert len(counts) == 2
     for _, rows, distinct, highest in counts:
         assert rows == distinct == highest
-        assert abs(rows - 200_000) < 5 * math.sqrt(200_000)
+        assert abs(rows - 300_000) < 5 * math.sqrt(300_000)
 
 
 def test_every_row_of_a_keyless_dimension_is_equally_likely(spark, either_size):
@@ -158,8 +158,13 @@ def test_sampling_jobs_keep_rows_whole(spark, medium):
     assert abs(resampled.total() - 10_000) < 500 and set(resampled) <= set(source("base_orders"))
 
 
-def test_shoppers_are_placed_by_row_or_by_population(spark, medium):
-    places = table_rows(medium, "world_cities")
+def test_a_sample_larger_than_the_log_is_the_whole_log(spark, awkward):
+    log = [tuple(row.values()) for row in table_rows(awkward, "order_log")]
+    assert_same_rows(jobs.sampled_deliveries(spark, awkward).collect(), log)
+
+
+def test_shoppers_are_placed_by_row_or_by_population(spark, tables):
+    places = table_rows(tables, "world_cities")
     inhabitants = Counter()
     for place in places:
         if 0 < (place["population"] or 0) < 2**31:
@@ -168,7 +173,7 @@ def test_shoppers_are_placed_by_row_or_by_population(spark, medium):
         (jobs.shoppers_in_random_cities, Counter(place["country"] for place in places)),
         (jobs.shoppers_by_population, inhabitants),
     ):
-        assert_distributed((row.country for row in job(spark, medium).collect()), weights)
+        assert_distributed((row.country for row in job(spark, tables).collect()), weights)
 
 
 def test_shoppers_get_the_smallest_listing_of_their_product(spark, awkward):
@@ -179,14 +184,14 @@ def test_shoppers_get_the_smallest_listing_of_their_product(spark, awkward):
     assert set(bag(chosen.select(*columns))) <= listings
 
 
-def test_extract_is_consistent_and_complete(spark, medium, tmp_path, either_size):
-    summary = jobs.customer_extract(spark, medium, str(tmp_path)).collect()
-    countries = Counter(row["country"] for row in table_rows(medium, "shoppers"))
+def test_extract_is_consistent_and_complete(spark, tables, tmp_path, either_size):
+    summary = jobs.customer_extract(spark, tables, str(tmp_path)).collect()
+    countries = Counter(row["country"] for row in table_rows(tables, "shoppers"))
     tenths = {country: math.ceil(count / 10) for country, count in countries.items()}
     assert Counter(row.country for row in summary) == tenths
 
     def stored(name, column, wanted):
-        rows = [row for row in table_rows(medium, name) if row[column] in wanted]
+        rows = [row for row in table_rows(tables, name) if row[column] in wanted]
         written = spark.read.parquet(str(tmp_path / f"{name}.parquet")).collect()
         assert_same_rows(written, [tuple(row.values()) for row in rows])
         return rows
