@@ -145,7 +145,7 @@ class ShopConfig:
     @property
     def countries(self) -> tuple[str, ...]:
         """The served countries, in their proper spelling."""
-        return ("USA", "Canada", *self.world_countries)
+        return tuple(dict.fromkeys(("USA", "Canada", *self.world_countries)))
 
     @property
     def days(self) -> int:

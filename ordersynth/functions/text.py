@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
-from ordersynth.functions.values import ColumnOrName, holds
+from ordersynth.functions.values import ColumnOrName, any_of, holds
 
 _WORD = r"[\p{L}\p{N}_]"
 _NON_WORD = r"[^\p{L}\p{N}_]"
@@ -55,15 +55,20 @@ def whole_word_phrases(parts: Column, length: Column) -> Column:
     return F.array_compact(F.transform(parts, phrase))
 
 
-def has_keyword(text: ColumnOrName, keyword: str) -> Column:
-    """True if the lower-case keyword stands in the text as a whole word; false for null."""
-    return holds(_searchable(text).rlike(_whole_word_pattern([keyword])))
+def has_keyword(text: ColumnOrName, *keywords: str) -> Column:
+    """True if one of the keywords stands in the text as a whole word, ignoring case.
+
+    A plain substring test comes first, since it is far cheaper and rules out most texts.
+    """
+    lowered = [keyword.lower() for keyword in keywords if keyword]
+    searched = _searchable(text)
+    return any_of(map(searched.contains, lowered)) & searched.rlike(_whole_word_pattern(lowered))
 
 
 def first_keyword(text: ColumnOrName, keywords: Sequence[str]) -> Column:
     """The index of the first of the lower-case keywords that stands in the text, or null.
 
-    "First" refers to the list, not to the text. The text is scanned once for all keywords.
+    "First" refers to the list, not to the text. One scan of the text serves hundreds of keywords.
     """
     if not any(keywords):
         return F.lit(None).cast("int")

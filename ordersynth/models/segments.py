@@ -33,7 +33,7 @@ def taste_segments(orders: DataFrame, segments: int = 6) -> DataFrame:
     so the same orders always give the same segments. ``orders`` has one row per order.
     """
     customers, axes = _profiles(orders)
-    profiles = materialize(customers.groupBy("_shares").count(), "distinct-profiles")
+    profiles = materialize(customers.groupBy("_profile").count(), "distinct-profiles")
     average = _moved(np.zeros((1, axes)), profiles)
     favourites = np.argsort(-average[0], kind="stable")[: segments - 1]
     centres = np.vstack([average, _SHARE_PARTS * np.eye(axes)[favourites]])
@@ -45,7 +45,7 @@ def taste_segments(orders: DataFrame, segments: int = 6) -> DataFrame:
 
 
 def _profiles(orders: DataFrame) -> tuple[DataFrame, int]:
-    """Each customer's share of orders on every axis, and the number of axes."""
+    """Each customer's profile, which lists its axes with their shares, and the number of axes."""
     known = orders.where(F.col("product_category") != "").select("customer_id", "product_category")
     known = materialize(known, "purchases")
     totals = known.groupBy("product_category").count()
@@ -58,25 +58,29 @@ def _profiles(orders: DataFrame) -> tuple[DataFrame, int]:
     customers = placed.groupBy("customer_id").agg(
         F.count("*").alias("order_count"), F.array(*map(F.expr, shares)).alias("_shares")
     )
-    return materialize(customers, "taste-profiles"), axes
+    profile = F.expr("filter(transform(_shares, (share, axis) -> (axis, share)), p -> p.share > 0)")
+    sparse = customers.select("customer_id", "order_count", profile.alias("_profile"))
+    return materialize(sparse, "taste-profiles"), axes
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: Column) -> Column:
-        gaps = F.zip_with(centre, "_shares", lambda wanted, share: wanted - share)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    """The number of the nearest centre. A profile's own length is the same for all, so left out."""
+    lengths = constant_array((centres**2).sum(axis=1).tolist(), "double")
+
+    def distance(centre: Column, segment: Column) -> Column:
+        overlap = F.aggregate("_profile", F.lit(0.0), lambda s, p: s + p.share * centre[p.axis])
+        return F.struct(lengths[segment] - 2 * overlap, segment.alias("segment"))
 
     distances = F.transform(constant_array(centres.tolist(), "array<double>"), distance)
-    numbered = F.transform(distances, lambda far, number: F.struct(far, number.alias("segment")))
-    return F.array_min(numbered)["segment"]
+    return F.array_min(distances)["segment"]
 
 
 def _moved(centres: np.ndarray, profiles: DataFrame) -> np.ndarray:
     """Move each centre to the mean of the customers nearest to it; one without any stays."""
-    members = profiles.withColumn("_segment", _nearest(centres))
-    shares = members.select("_segment", "count", F.posexplode("_shares").alias("_axis", "_share"))
-    means = shares.groupBy("_segment", "_axis").agg(F.expr("sum(_share * count) / sum(count)"))
-    moved = centres.copy()
-    for segment, axis, mean in means.collect():
-        moved[segment, axis] = mean
-    return moved
+    members = profiles.withColumn("segment", _nearest(centres))
+    parts = members.select("segment", "count", F.inline("_profile")).groupBy("segment", "axis")
+    sums = np.zeros_like(centres)
+    for segment, axis, total in parts.agg(F.sum(F.col("share") * F.col("count"))).collect():
+        sums[segment, axis] = total
+    customers = sums.sum(axis=1, keepdims=True) / _SHARE_PARTS
+    return np.divide(sums, customers, out=centres.copy(), where=customers > 0)

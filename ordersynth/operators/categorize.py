@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
-from ordersynth.functions.text import first_keyword, tokens, whole_word_phrases
+from ordersynth.functions.text import first_keyword, has_keyword, tokens, whole_word_phrases
 from ordersynth.functions.values import ColumnOrName, is_blank
 from ordersynth.operators.joins import lookup
+from ordersynth.operators.sizing import spread_if_small
 from ordersynth.sources.scratch import materialize
 
 MAX_COMPILED_RULES = 1000
@@ -22,10 +23,8 @@ MAX_COMPILED_RULES = 1000
 
 def category_of(text: ColumnOrName, rules: Mapping[str, Sequence[str]], default: str) -> Column:
     """The first label of ``{label: keywords}`` with a keyword in the text, or the default."""
-    keywords = [keyword.lower() for listed in rules.values() for keyword in listed]
-    labels = [label for label, listed in rules.items() for _ in listed]
-    label = constant_array(labels, "string")[first_keyword(text, keywords)]
-    return F.coalesce(label, F.lit(default))
+    labels = (F.when(has_keyword(text, *keywords), label) for label, keywords in rules.items())
+    return F.coalesce(*labels, F.lit(default))
 
 
 def categorize(
@@ -47,7 +46,7 @@ def label_by_rule_table(df: DataFrame, column: str, rules: DataFrame, default: s
     )
     best_first = usable.orderBy("priority", "label", "keyword").take(MAX_COMPILED_RULES + 1)
     if len(best_first) <= MAX_COMPILED_RULES:
-        matched = df.withColumn("_rule", _compiled_rule(column, best_first))
+        matched = spread_if_small(df).withColumn("_rule", _compiled_rule(column, best_first))
     else:
         matched = _join_rules(df, column, usable)
     label = F.coalesce("_rule.label", F.lit(default)).alias("label")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from ordersynth.functions.constants import constant_array
+from ordersynth.functions.values import holds
 from ordersynth.operators.sizing import fits_broadcast
 from ordersynth.session import shuffle_partitions
 
@@ -53,6 +54,13 @@ class Dimension:
         left, right = _scatter(df, salts, "_salt"), _copy(self._rows, salts, "_salt")
         return self._join(left, right, how, ["_salt"])
 
+    def lookup_where(self, df: DataFrame, needed: Column) -> DataFrame:
+        """Left-join at least the rows that need it. The others are kept, but never shuffled."""
+        if self.is_small:
+            return self.lookup(df)
+        joined = self.lookup(df.where(needed))
+        return joined.unionByName(df.where(~holds(needed)), allowMissingColumns=True)
+
     def narrowed_to(self, batch: DataFrame) -> Dimension:
         """Only the rows that a small batch needs, so that a large dimension is not shuffled."""
         if self.is_small:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordersynth.config import FAILED, PAID, PRESET, UNCATEGORIZED, ShopConfig
 from ordersynth.functions.calendar import start_of
 from ordersynth.functions.values import any_of, commonest, holds, is_blank, is_finite
-from ordersynth.operators.joins import lookup
+from ordersynth.operators.joins import Dimension
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.session import concurrently
 from ordersynth.sources.parquet import store
@@ -44,16 +44,16 @@ def repair_orders(orders: DataFrame, config: ShopConfig = PRESET) -> DataFrame:
 
     A served country gets its proper spelling back, and a blank category becomes the one that the
     product is most often booked under. A blank payment method or an implausible quantity cannot be
-    recovered: it becomes null and quarantines the order. Only orders without a category are joined.
+    recovered: it becomes null and quarantines the order.
     """
     uncategorized = is_blank("product_category")
     booked = orders.where(~uncategorized).groupBy("product_id", "product_category").count()
     usual = booked.groupBy("product_id").agg(commonest("product_category", "count").alias("_usual"))
-    filled = lookup(orders.where(uncategorized), materialize(usual, "categories"), ["product_id"])
-    rows = filled.unionByName(orders.where(~uncategorized), allowMissingColumns=True)
+    categories = Dimension(materialize(usual, "categories"), ["product_id"])
+    rows = categories.lookup_where(orders, uncategorized)
 
-    spellings = (F.when(F.lower("country") == name.lower(), name) for name in config.countries)
-    country = F.coalesce(*spellings, "country")
+    spellings = F.create_map(*(F.lit(s) for name in config.countries for s in (name.lower(), name)))
+    country = F.coalesce(F.try_element_at(spellings, F.lower("country")), "country")
     changed = uncategorized | ~country.eqNullSafe(F.col("country"))
     status = F.when(_is_beyond_repair(config), "quarantined").when(changed, "repaired")
     own_category = F.when(~uncategorized, F.col("product_category"))

@@ -11,6 +11,7 @@ from ordersynth.functions.text import fold_spacing, has_keyword, is_number
 from ordersynth.functions.values import commonest, is_blank
 from ordersynth.operators.components import connected_components
 from ordersynth.operators.joins import lookup
+from ordersynth.operators.sizing import spread_if_small
 from ordersynth.plans.catalog import shelf_category
 from ordersynth.session import concurrently
 from ordersynth.sources.parquet import store
@@ -45,7 +46,7 @@ def flag_scrape(scrape: DataFrame, config: ShopConfig = PRESET) -> DataFrame:
         F.isnotnull("_disagree"),
         ~(missing_sku | missing_name | bad_price),
     )
-    joined = lookup(scrape, materialize(conflicts, "conflicting-skus"), ["sku"])
+    joined = lookup(spread_if_small(scrape), materialize(conflicts, "conflicting-skus"), ["sku"])
     return joined.withColumns(dict(zip(SCRAPE_FLAGS, flags, strict=True))).drop("_disagree")
 
 

@@ -25,6 +25,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_ROWS_PER_FILE = 25_000
 _MAX_FILES_PER_BATCH = 10_000
 _BYTES_PER_PARTITION = 1 << 30
 
@@ -60,11 +61,10 @@ class StreamJob(ABC):
         it follows from the table's size.
         """
         table = self.spark.read.schema(schema).parquet(path)
-        files = len(table.inputFiles())
-        if files < batches:
-            inbox = store_once(table, self.folder, "inbox", math.ceil(table.count() / batches))
-            path, files = str(self.folder / "inbox"), len(inbox.inputFiles())
-        files_per_batch = min(max(files // batches, 1), _MAX_FILES_PER_BATCH)
+        if len(table.inputFiles()) < batches:
+            table = store_once(table, self.folder, "inbox", _rows_per_file(table, batches))
+            path = str(self.folder / "inbox")
+        files_per_batch = _files_per_batch(len(table.inputFiles()), batches)
         by_size = StoragePath(self.spark, path).size() // _BYTES_PER_PARTITION
         partitions = max(by_size, self.spark.sparkContext.defaultParallelism)
         with _defaults(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
@@ -102,6 +102,19 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
 
 
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """Give each batch a file per core, unless those files would be tiny."""
+    per_batch = math.ceil(table.count() / batches)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return min(per_batch, max(per_batch // cores, _MIN_ROWS_PER_FILE))
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """An even share of the files that still leaves some for the last batch."""
+    share = min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1))
+    return min(max(share, 1), _MAX_FILES_PER_BATCH)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those settings that the session does not make itself."""
