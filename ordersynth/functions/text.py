@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,14 +55,15 @@ def whole_word_phrases(parts: Column, length: Column) -> Column:
     return F.array_compact(F.transform(parts, phrase))
 
 
-def has_keyword(text: ColumnOrName, *keywords: str) -> Column:
-    """True if one of the keywords stands in the text as a whole word, ignoring case.
+def keyword_tests(text: ColumnOrName, groups: Iterable[Sequence[str]]) -> Iterator[Column]:
+    """For each group of keywords, whether one stands in the text as a whole word, ignoring case.
 
     A plain substring test comes first, since it is far cheaper and rules out most texts.
     """
-    lowered = [keyword.lower() for keyword in keywords if keyword]
     searched = _searchable(text)
-    return any_of(map(searched.contains, lowered)) & searched.rlike(_whole_word_pattern(lowered))
+    for keywords in groups:
+        lowered = [keyword.lower() for keyword in keywords if keyword]
+        yield any_of(map(searched.contains, lowered)) & searched.rlike(_whole_word_pattern(lowered))
 
 
 def first_keyword(text: ColumnOrName, keywords: Sequence[str]) -> Column:

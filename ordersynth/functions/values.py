@@ -21,12 +21,12 @@ def as_column(column: ColumnOrName) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is; false for none at all."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition is; true for none at all."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def holds(condition: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
-from ordersynth.functions.text import first_keyword, has_keyword, tokens, whole_word_phrases
+from ordersynth.functions.text import first_keyword, keyword_tests, tokens, whole_word_phrases
 from ordersynth.functions.values import ColumnOrName, is_blank
 from ordersynth.operators.joins import lookup
 from ordersynth.operators.sizing import spread_if_small
@@ -23,8 +23,7 @@ MAX_COMPILED_RULES = 1000
 
 def category_of(text: ColumnOrName, rules: Mapping[str, Sequence[str]], default: str) -> Column:
     """The first label of ``{label: keywords}`` with a keyword in the text, or the default."""
-    labels = (F.when(has_keyword(text, *keywords), label) for label, keywords in rules.items())
-    return F.coalesce(*labels, F.lit(default))
+    return F.coalesce(*map(F.when, keyword_tests(text, rules.values()), rules), F.lit(default))
 
 
 def categorize(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersynth.config import PRESET, UNCATEGORIZED, ShopConfig
 from ordersynth.functions.constants import constant_array, constant_table
-from ordersynth.functions.text import fold_spacing, has_keyword, is_number
+from ordersynth.functions.text import fold_spacing, is_number, keyword_tests
 from ordersynth.functions.values import commonest, is_blank
 from ordersynth.operators.components import connected_components
 from ordersynth.operators.joins import lookup
@@ -73,10 +73,8 @@ def keyword_coverage(scrape: DataFrame, config: ShopConfig = PRESET) -> DataFram
         for priority, (label, keywords) in enumerate(config.category_rules.items(), start=1)
         for keyword in keywords
     ]
-    hits = [
-        F.when(has_keyword("breadcrumb", keyword.lower()), number)
-        for number, (keyword, _, _) in enumerate(rules)
-    ]
+    tests = keyword_tests("breadcrumb", ([keyword] for keyword, _, _ in rules))
+    hits = [F.when(matched, number) for number, matched in enumerate(tests)]
     paths = scrape.groupBy("breadcrumb").count()
     # From a plain explode Spark would infer a filter, and repeat the search on every scanned row.
     matches = (
