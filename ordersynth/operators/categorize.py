@@ -23,7 +23,8 @@ MAX_COMPILED_RULES = 1000
 
 def category_of(text: ColumnOrName, rules: Mapping[str, Sequence[str]], default: str) -> Column:
     """The first label of ``{label: keywords}`` with a keyword in the text, or the default."""
-    return F.coalesce(*map(F.when, keyword_tests(text, rules.values()), rules), F.lit(default))
+    tests = zip(rules, keyword_tests(text, rules.values()), strict=True)
+    return F.coalesce(*(F.when(matches, label) for label, matches in tests), F.lit(default))
 
 
 def categorize(

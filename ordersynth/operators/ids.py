@@ -7,7 +7,7 @@ collected, to work out where the numbers of each begin.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -81,8 +81,7 @@ def number_rows(
 
     sizes = stored.groupBy("_range").agg(F.count("*"), F.sum(weight or F.lit(1))).collect()
     weights = {index: total for index, _, total in sizes}
-    in_order = (weights.get(index, 0) for index in range(max(weights, default=0) + 1))
-    *starts, total = accumulate(in_order, initial=0)
+    starts, total = _starts(weights, max(weights, default=0) + 1)
     position = constant_array(starts, "bigint")[F.col("_range")] + F.col(name)
     count = sum(rows for _, rows, _ in sizes)
     return Numbered(stored.withColumn(name, position).drop("_range"), count, total)
@@ -100,20 +99,26 @@ def number_by_place(
     ``order_by`` must be a key. ``place`` lies in [0, 1), never falls in that order, and is spread
     fairly evenly. The rows come back sorted, in partitions of about equal size. ``counted`` may be
     a cheaper table that has exactly the same places.
+
+    A range's rows and their order are fixed by the data, so a retried task numbers them the same.
     """
-    slices = _SLICES_PER_RANGE * shuffle_partitions(df.sparkSession)
+    partitions = shuffle_partitions(df.sparkSession)
+    slices = _SLICES_PER_RANGE * partitions
     own_slice = (place * slices).cast("int")
     sizes = dict((df if counted is None else counted).groupBy(own_slice).count().collect())
-    *before, count = accumulate((sizes.get(index, 0) for index in range(slices)), initial=0)
+    slice_starts, count = _starts(sizes, slices)
     if count != sum(sizes.values()):
         raise ValueError("every row needs a place from 0 up to, but excluding, 1")
 
-    per_range = max(count * _SLICES_PER_RANGE // slices + 1, _MIN_RANGE_ROWS)
-    starts = [min(rows) for _, rows in groupby(before, key=lambda rows: rows // per_range)]
-    ranges = constant_array((bisect_right(starts, rows) - 1 for rows in before), "int")
-    ordered = df.repartitionById(len(starts), ranges[own_slice]).sortWithinPartitions(*order_by)
+    # Each range takes the neighbouring slices that start within one even share of the rows.
+    share = max(count // partitions + 1, _MIN_RANGE_ROWS)
+    range_starts = [min(run) for _, run in groupby(slice_starts, key=lambda start: start // share)]
+    ranges = [bisect_right(range_starts, start) - 1 for start in slice_starts]
+    own_range = constant_array(ranges, "int")[own_slice]
+
+    ordered = df.repartitionById(len(range_starts), own_range).sortWithinPartitions(*order_by)
     within = F.monotonically_increasing_id() % 2**_ROW_BITS
-    position = constant_array(starts, "bigint")[ranges[own_slice]] + within
+    position = constant_array(range_starts, "bigint")[own_range] + within
     return Numbered(ordered.withColumn(name, position), count, count)
 
 
@@ -136,7 +141,7 @@ def number_within(
 
 
 def number_arbitrarily(df: DataFrame, name: str) -> Numbered:
-    """Number rows that need have no key, in an order that depends on their content alone.
+    """Number rows, with or without a key, in an order that depends on their content alone.
 
     Which of several identical rows gets which number makes no difference to the result.
     """
@@ -153,3 +158,9 @@ def with_ordered_id(df: DataFrame, name: str, order_by: Sequence[ColumnOrName])
 def with_surrogate_id(df: DataFrame, name: str) -> DataFrame:
     """Give every row, identical ones included, its own repeatable id. Ids cannot collide."""
     return number_arbitrarily(df, name).rows
+
+
+def _starts(sizes: Mapping[int, int], parts: int) -> tuple[list[int], int]:
+    """Where each of the numbered parts begins when they are laid end to end, and where they end."""
+    *starts, end = accumulate((sizes.get(part, 0) for part in range(parts)), initial=0)
+    return starts, end

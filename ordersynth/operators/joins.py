@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 The smaller side is broadcast if its size, checked first, allows it. Otherwise keys are hashed into
-a fixed number of slots and the rows per slot are counted. The rows of an overfull slot are spread
+a bounded number of slots and the rows per slot are counted. The rows of an overfull slot are spread
 over several salts, and the other side's rows of that slot are copied to each salt. The counts only
 steer the work: the result is that of the plain join whatever they say.
 """
@@ -21,7 +21,9 @@ from ordersynth.functions.values import holds
 from ordersynth.operators.sizing import fits_broadcast
 from ordersynth.session import shuffle_partitions
 
-_SLOTS = 4096
+_SLOTS_PER_PARTITION = 64
+_MAX_SLOTS = 1 << 16
+_SALTS_PER_PARTITION = 4
 
 
 class Dimension:
@@ -115,11 +117,13 @@ def _salt_counts(df: DataFrame, on: Sequence[str]) -> Column | None:
 
     A salt is sized at two average slots or more, so copying adds at most half to the other side.
     """
-    slot = F.pmod(F.hash(*(F.col(key).cast("string") for key in on)), F.lit(_SLOTS))
+    partitions = shuffle_partitions(df.sparkSession)
+    slots = min(_SLOTS_PER_PARTITION * partitions, _MAX_SLOTS)
+    # Keys are hashed as text, so that the two sides agree even if their integer types differ.
+    slot = F.pmod(F.hash(*(F.col(key).cast("string") for key in on)), F.lit(slots))
     rows = dict(df.groupBy(slot).count().collect())
-    pieces = min(4 * shuffle_partitions(df.sparkSession), _SLOTS // 2)
-    per_salt = max(1.0, sum(rows.values()) / pieces)
-    salts = [max(1, math.ceil(rows.get(index, 0) / per_salt)) for index in range(_SLOTS)]
+    per_salt = max(1.0, sum(rows.values()) / min(_SALTS_PER_PARTITION * partitions, slots // 2))
+    salts = [max(1, math.ceil(rows.get(index, 0) / per_salt)) for index in range(slots)]
     return constant_array(salts, "int")[slot] if max(salts) > 1 else None
 
 
@@ -134,4 +138,5 @@ def _scatter(df: DataFrame, salts: Column, name: str) -> DataFrame:
 
 
 def _copy(df: DataFrame, salts: Column, name: str) -> DataFrame:
+    """Give each row every salt of its slot."""
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))

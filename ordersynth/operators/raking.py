@@ -30,7 +30,8 @@ def rake(df: DataFrame, model: DataFrame, margins: Sequence[str], sweeps: int) -
         raise ValueError("raking needs at least one margin and one sweep")
     cells = materialize(df.groupBy(*margins).agg(F.count("*").alias("_rows")), "raking-cells")
     if others := margins[1:]:
-        combinations = _with_targets(cells.groupBy(*others).agg(_row_sum()), model, others)
+        combinations = cells.groupBy(*others).agg(F.sum("_rows").alias("_rows"))
+        combinations = _with_targets(combinations, model, others)
         collected = combinations.limit(MAX_COLLECTED_COMBINATIONS + 1).toArrow()
         if collected.num_rows == 0:
             return df.withColumn("weight", F.lit(1.0))
@@ -40,10 +41,6 @@ def rake(df: DataFrame, model: DataFrame, margins: Sequence[str], sweeps: int) -
     return lookup(df, weights, margins, null_safe=True)
 
 
-def _row_sum() -> Column:
-    return F.sum("_rows").alias("_rows")
-
-
 def _target(margin: str) -> str:
     return f"_target_{margin}"
 
@@ -88,25 +85,35 @@ def _rake_by_factors(
     by_lead = by_lead.agg(F.collect_list(F.struct("_index", "_rows")).alias("_cells"))
     by_lead = materialize(_with_targets(by_lead, model, [lead]), "raking-values")
 
-    def with_lead_factor(factors: np.ndarray) -> DataFrame:
-        known = constant_array(factors.tolist(), "double")
-        mass = F.aggregate("_cells", F.lit(0.0), lambda m, c: m + c["_rows"] * known[c["_index"]])
-        return by_lead.withColumn("_factor", F.col(_target(lead)) / mass)
-
     factors = np.ones(size)
     for _ in range(sweeps):
-        fitted = with_lead_factor(factors)
+        fitted = _meet_lead_margin(by_lead, lead, factors)
         weighted = fitted.selectExpr("_factor", "inline(_cells)").groupBy("_index")
         totals = dict(weighted.agg(F.expr("sum(_factor * _rows)")).collect())
         masses = np.array([totals[position] for position in range(size)])
         for margin in others:
-            values = combinations[margin].combine_chunks().dictionary_encode("encode")
-            value = values.indices.to_numpy()
-            reached = np.bincount(value, masses * factors)[value]
-            factors = factors * combinations[_target(margin)].to_numpy() / reached
-
+            factors = factors * _steps_to_meet(margin, combinations, masses * factors)
     factors *= combinations["_rows"].to_numpy().sum() / (masses * factors).sum()
+
     joined = lookup(df, index, others, null_safe=True)
     joined = lookup(joined, fitted.select(lead, "_factor"), [lead], null_safe=True, like=df)
     weight = F.col("_factor") * constant_array(factors.tolist(), "double")[F.col("_index")]
     return joined.select(*df.columns, weight.alias("weight"))
+
+
+def _meet_lead_margin(by_lead: DataFrame, lead: str, factors: np.ndarray) -> DataFrame:
+    """Add the ``_factor`` with which each value of the first margin reaches its target."""
+    known = constant_array(factors.tolist(), "double")
+
+    def add_weight(total: Column, cell: Column) -> Column:
+        return total + cell["_rows"] * known[cell["_index"]]
+
+    reached = F.aggregate("_cells", F.lit(0.0), add_weight)
+    return by_lead.withColumn("_factor", F.col(_target(lead)) / reached)
+
+
+def _steps_to_meet(margin: str, combinations: pa.Table, weights: np.ndarray) -> np.ndarray:
+    """For each combination, its value's target over the weight that this value has now."""
+    values = combinations[margin].combine_chunks().dictionary_encode(null_encoding="encode")
+    value = values.indices.to_numpy()
+    return combinations[_target(margin)].to_numpy() / np.bincount(value, weights)[value]

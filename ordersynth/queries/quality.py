@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersynth.config import CATEGORY_RULES
 from ordersynth.operators.versions import changed_columns
-from ordersynth.quality import defects, integrity, profile, scrape
+from ordersynth.quality import defects, drift, integrity, profile, scrape
 from ordersynth.queries.deliveries import CURRENT_ORDERS_SQL
 from ordersynth.queries.dimensions import CATEGORIZED_SCRAPE_SQL, STACKED_CITIES_SQL, stacked_cities
 from ordersynth.schemas import ORDER_COLUMNS, TABLES
@@ -270,3 +272,28 @@ SELECT * EXCLUDE (received_at) FROM order_log WHERE received_at > datetime + INT
 EXCEPT
 SELECT * EXCLUDE (received_at) FROM order_log WHERE received_at <= datetime + INTERVAL 24 HOURS
 """
+
+
+def dataset_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the base orders lie from the current logged ones, by column and pair of columns."""
+    logged = read_current_orders(spark, tables, "datetime", *drift.COMPARED_COLUMNS)
+    return drift.order_drift(logged, read_table(spark, tables, "base_orders"))
+
+
+_DRIFT_CELLS = " UNION ALL ".join(
+    f"""SELECT '{", ".join(names)}' AS features, count(logged) AS a, count(*) - a AS b
+        FROM compared GROUP BY {", ".join(names)}"""
+    for size in (1, 2)
+    for names in combinations([*drift.COMPARED_COLUMNS, "day_type", "hour_of_day"], size)
+)
+DATASET_DRIFT_SQL = f"""
+WITH compared AS MATERIALIZED (
+    SELECT *, isodow(datetime) > 5 AS day_type, hour(datetime) AS hour_of_day
+    FROM (SELECT *, true AS logged FROM ({CURRENT_ORDERS_SQL}) UNION ALL BY NAME FROM base_orders)),
+gaps AS (
+    SELECT *, abs(a / nullif(sum(a) OVER alike, 0) - b / nullif(sum(b) OVER alike, 0)) AS gap
+    FROM ({_DRIFT_CELLS}) WINDOW alike AS (PARTITION BY features))
+SELECT features, count(*) AS cell_count, count(*) FILTER (a = 0 OR b = 0) AS one_sided_cells,
+       sum(gap) / 2 AS distance
+FROM gaps GROUP BY features
+"""

@@ -10,8 +10,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT = "{part-*,_*}"
-
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -37,6 +35,10 @@ class StoragePath:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def has_match(self) -> bool:
+        """Whether anything matches the path, read as a glob."""
+        return bool(self._system.globStatus(self._path))
+
     def size(self) -> int:
         """The bytes stored under the path."""
         return self._system.getContentSummary(self._path).getLength()
@@ -70,10 +72,8 @@ class StoragePath:
 
     def require_replaceable(self) -> None:
         """Fail unless the path is absent or a folder with only such files as Spark writes."""
-        if self.exists():
-            written = self._system.globStatus((self / _SPARK_OUTPUT)._path) or ()
-            if len(self._system.listStatus(self._path)) > len(written):
-                raise FileExistsError(f"{self} holds more than an earlier output; not replacing it")
+        if not all(name.startswith("part-") for name in self.names()):
+            raise FileExistsError(f"{self} holds more than an earlier output; not replacing it")
 
     def create_temporary_folder(self) -> None:
         """Make a new folder here that is removed when the application ends."""

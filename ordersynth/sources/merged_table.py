@@ -52,8 +52,10 @@ class MergedTable:
 
         sizes = {name: size for name, size in self._part_sizes.items() if name not in absorbed}
         sizes[part] = (self._data / part).size()
-        commit = f"{len(self._applied):012d}-{batch_folder(batch_id)}"
-        self._log.publish_text(commit, json.dumps(sizes))
+        version = f"{len(self._applied):012d}"
+        if (self._log / f"{version}-*").has_match():
+            raise RuntimeError(f"another writer has committed to {self._log}; open the table again")
+        self._log.publish_text(f"{version}-{batch_folder(batch_id)}", json.dumps(sizes))
         self._part_sizes = sizes
         self._applied.add(batch_folder(batch_id))
 

@@ -66,6 +66,14 @@ def test_a_batch_stopped_before_its_commit_counts_once(spark, tmp_path, monkeypa
     assert len(table.unused_parts()) == 1
 
 
+def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
+    stale = counter_table(spark, tmp_path)
+    counter_table(spark, tmp_path).apply(ones(spark, 1), "first")
+    with pytest.raises(RuntimeError, match="another writer"):
+        stale.apply(ones(spark, 2), "second")
+    assert counter_table(spark, tmp_path).read().collect() == [(0, 1)]
+
+
 def test_small_batches_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path):
     table = counter_table(spark, tmp_path)
     table.apply(ones(spark, 100_000), "backfill")
