@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ordersynth import queries
-from ordersynth.config import ShopConfig
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.plans.dataset import deliver_dataset
 from ordersynth.session import build_session
 from ordersynth.sources.files import refuse_to_replace
@@ -60,12 +60,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _generate(options: argparse.Namespace) -> None:
-    given = {name: value for name, value in vars(options).items() if value is not None}
-    settings = json.loads(options.config.read_text()) if options.config else {}
-    settings |= {name: given[name] for name in _SETTING_OPTIONS if name in given}
-    config = ShopConfig.from_settings(settings)
-    paths = InputPaths(*(given[name] for name in InputPaths._fields))
-
+    config = _config(options) or PRESET
+    paths = InputPaths(*(getattr(options, name) for name in InputPaths._fields))
     spark = build_session(options.master)
     files = {"single_file": options.single_file, "multiline": not options.split_inputs}
     count = deliver_dataset(spark, paths, options.output, config, **files)
@@ -78,14 +74,15 @@ def _run(options: argparse.Namespace) -> None:
     job = table_jobs().get(options.job)
     if job is None:
         raise ValueError(f"there is no job {options.job}; the list command shows them all")
-    outputs = {"output": options.output} if options.output else {}
-    if outputs and "output" not in inspect.signature(job).parameters:
-        raise ValueError(f"{options.job} writes nothing itself; use --result to keep its rows")
+    offered = {"output": options.output, "config": _config(options)}
+    arguments = {name: value for name, value in offered.items() if value}
+    if refused := sorted(set(arguments) - set(inspect.signature(job).parameters)):
+        raise ValueError(f"{options.job} takes no {' and no '.join(refused)}")
 
     spark = build_session(options.master)
-    for replaced in filter(None, (options.output, options.result)):
-        refuse_to_replace(spark, replaced, [options.tables])
-    result = job(spark, options.tables, **outputs)
+    if options.output:
+        refuse_to_replace(spark, options.output, [options.tables])
+    result = job(spark, options.tables, **arguments)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -97,6 +94,15 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _config(options: argparse.Namespace) -> ShopConfig | None:
+    """The configuration file overridden by single options; None if neither is given."""
+    settings = json.loads(options.config.read_text()) if options.config else {}
+    for name in _SETTING_OPTIONS:
+        if getattr(options, name) is not None:
+            settings[name] = getattr(options, name)
+    return ShopConfig.from_settings(settings) if settings else None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordersynth", description="Synthetic retail orders.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")
@@ -107,9 +113,6 @@ def _parser() -> argparse.ArgumentParser:
     for name, description in _INPUT_HELP._asdict().items():
         generate.add_argument(_flag(name), required=True, metavar="PATH", help=description)
     generate.add_argument("--output", required=True, help="folder; an earlier export is replaced")
-    generate.add_argument("--config", type=Path, help="JSON file with any fields of ShopConfig")
-    for name, (kind, description) in _SETTING_OPTIONS.items():
-        generate.add_argument(_flag(name), type=kind, help=description)
     generate.add_argument(
         "--split-inputs",
         action="store_true",
@@ -126,6 +129,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="new Parquet folder for the returned rows (default: print)")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
+    for command in (generate, run):
+        command.add_argument("--config", type=Path, help="JSON file with any fields of ShopConfig")
+        for name, (kind, description) in _SETTING_OPTIONS.items():
+            command.add_argument(_flag(name), type=kind, help=description)
+
     commands.add_parser("list", help="list the jobs that run accepts").set_defaults(command=_list)
     return parser
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 from typing import Any
 
@@ -152,6 +152,12 @@ class ShopConfig:
         """The number of calendar days on which an order can be placed."""
         return (self.end - self.start).days
 
+    def quarter_start(self, later: int) -> date:
+        """The first day of the period's last calendar quarter, or of the one that many later."""
+        last_day = self.end - timedelta(days=1)
+        year, quarter = divmod(last_day.year * 4 + (last_day.month - 1) // 3 + later, 4)
+        return date(year, quarter * 3 + 1, 1)
+
     def customer_count(self, names: int) -> int:
         """How many customers to make from a list of this many names."""
         if self.customers is not None:

@@ -1,8 +1,9 @@
-"""Ready-made jobs over a folder of the shop's Parquet tables, with the preset configuration.
+"""Ready-made jobs over a folder of the shop's tables.
 
-Each takes ``(spark, tables)`` and returns a DataFrame. A job that also writes takes an ``output``
-folder, and without one uses scratch space that lasts as long as the application.
+Each takes ``(spark, tables)`` and returns a DataFrame. A job that depends on the seed or the shop's
+rules also takes a ``config``. A job that writes takes an ``output`` folder, and without one uses
+scratch space that lasts as long as the application.
 
-Where a result is fixed by the input, a ``*_SQL`` constant beside the job states it independently in
+Where the input fixes a result, a ``*_SQL`` constant beside the job states it for the preset in
 DuckDB's SQL, over views named like the tables. The tests hold each job to its statement.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersynth.config import PRESET
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.functions.calendar import wall_clock
 from ordersynth.functions.draws import Draws
 from ordersynth.operators import synthesis
@@ -16,39 +16,41 @@ from ordersynth.plans.dataset import plant_defects
 from ordersynth.plans.subscriptions import with_repeats
 from ordersynth.sources.tables import read_table
 
-_PER_PICK = Draws(PRESET.seed, ["pick_id"])
-
 PRICE_NUMBER_SQL = "try_cast(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE)"
 SEASON_FACTOR_SQL = "CASE WHEN month(datetime) >= 10 THEN 0.75::DOUBLE ELSE 1 END"
 
 
-def picks_with_times(spark: SparkSession, tables: str) -> DataFrame:
+def picks_with_times(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Every pick with a time that is uniform over the shop's period."""
-    picks = read_table(spark, tables, "product_picks")
-    return synthesis.with_random_timestamp(picks, "datetime", PRESET.start, PRESET.end, _PER_PICK)
+    picks, draws = read_table(spark, tables, "product_picks"), _per_pick(config)
+    return synthesis.with_random_timestamp(picks, "datetime", config.start, config.end, draws)
 
 
-def picks_with_quantities(spark: SparkSession, tables: str) -> DataFrame:
+def picks_with_quantities(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Every pick with a uniform quantity."""
     picks = read_table(spark, tables, "product_picks")
-    return synthesis.with_random_int(picks, "qty", *PRESET.qty_range, _PER_PICK)
+    return synthesis.with_random_int(picks, "qty", *config.qty_range, _per_pick(config))
 
 
-def picks_with_payment_types(spark: SparkSession, tables: str) -> DataFrame:
+def picks_with_payment_types(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Every pick with a payment method drawn by the configured mix."""
     picks = read_table(spark, tables, "product_picks")
-    return synthesis.with_choice(picks, "payment_type", PRESET.payment_mix, _PER_PICK)
+    return synthesis.with_choice(picks, "payment_type", config.payment_mix, _per_pick(config))
 
 
-def picks_with_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+def picks_with_outcomes(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Every pick with a payment outcome, and a reason if that is a failure."""
     return synthesis.with_outcome(
         read_table(spark, tables, "product_picks"),
         "payment_txn_success",
         "failure_reason",
-        PRESET.failure_rate,
-        PRESET.failure_reasons,
-        _PER_PICK,
+        config.failure_rate,
+        config.failure_reasons,
+        _per_pick(config),
     )
 
 
@@ -63,12 +65,12 @@ SELECT payment_txn_id, price AS price_text, {PRICE_NUMBER_SQL} AS price FROM bas
 """
 
 
-def discounted_prices(spark: SparkSession, tables: str) -> DataFrame:
+def discounted_prices(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Each base order's list price beside its price after the year-end discount."""
     orders = clean_number(read_table(spark, tables, "base_orders"), "price")
     list_price = F.col("price").alias("list_price")
     listed = orders.select("payment_txn_id", "datetime", list_price, "price")
-    return seasonal_adjust(listed, "price", "datetime", PRESET.seasonal_factors)
+    return seasonal_adjust(listed, "price", "datetime", config.seasonal_factors)
 
 
 DISCOUNTED_PRICES_SQL = f"""
@@ -78,9 +80,9 @@ FROM base_orders
 """
 
 
-def repeated_orders(spark: SparkSession, tables: str) -> DataFrame:
+def repeated_orders(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Each base order and its fortnightly repeats, up to the end of the period."""
-    return with_repeats(read_table(spark, tables, "base_orders"))
+    return with_repeats(read_table(spark, tables, "base_orders"), config)
 
 
 REPEATED_ORDERS_SQL = """
@@ -91,10 +93,12 @@ WHERE datetime <= TIMESTAMP '2024-12-31 00:00:00'
 """
 
 
-def orders_within_period(spark: SparkSession, tables: str) -> DataFrame:
+def orders_within_period(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """The base orders placed at or before the end of the period."""
     orders = read_table(spark, tables, "base_orders")
-    return orders.where(F.col("datetime") <= wall_clock(PRESET.end))
+    return orders.where(F.col("datetime") <= wall_clock(config.end))
 
 
 ORDERS_WITHIN_PERIOD_SQL = """
@@ -102,17 +106,17 @@ SELECT * FROM base_orders WHERE datetime <= TIMESTAMP '2024-12-31 00:00:00'
 """
 
 
-def retimed_orders(spark: SparkSession, tables: str) -> DataFrame:
+def retimed_orders(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Each base order's time beside one on the same date, redrawn so that weekday evenings peak."""
     original = F.col("datetime").alias("original_datetime")
     times = read_table(spark, tables, "base_orders").select("payment_txn_id", original, "datetime")
-    draws = Draws(PRESET.seed, ["payment_txn_id"])
-    return retime(times, "datetime", PRESET.weekday_hours, PRESET.weekend_hours, draws)
+    draws = Draws(config.seed, ["payment_txn_id"])
+    return retime(times, "datetime", config.weekday_hours, config.weekend_hours, draws)
 
 
-def orders_with_defects(spark: SparkSession, tables: str) -> DataFrame:
+def orders_with_defects(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The base orders with four kinds of dirty value planted in a small share of them."""
-    return plant_defects(read_table(spark, tables, "base_orders"), "payment_txn_id")
+    return plant_defects(read_table(spark, tables, "base_orders"), "payment_txn_id", config)
 
 
 def orders_numbered_by_time(spark: SparkSession, tables: str) -> DataFrame:
@@ -126,3 +130,7 @@ SELECT payment_txn_id, datetime,
        row_number() OVER (ORDER BY datetime, payment_txn_id) - 1 AS order_id
 FROM base_orders
 """
+
+
+def _per_pick(config: ShopConfig) -> Draws:
+    return Draws(config.seed, ["pick_id"])

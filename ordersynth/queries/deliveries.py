@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.operators.ids import sort_evenly
 from ordersynth.operators.prepare import clean_number
 from ordersynth.plans.upserts import CatalogStore, OrderStore, batches_by_time
@@ -96,13 +97,15 @@ SELECT line_id, status, {_TYPED_FIELDS} FROM judged
 """
 
 
-def upserted_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def upserted_catalog(
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
+) -> DataFrame:
     """Apply the scrape, batch by batch, to a stored catalog of one row per sku, and read that."""
     catalog = CatalogStore(spark, output or scratch_path(spark, "catalog"))
     scrape = read_table(spark, tables, "product_scrape")
     for batch_id, batch in batches_by_time(scrape, "scraped_at", _BATCHES):
         catalog.apply(batch, batch_id)
-    return catalog.read()
+    return catalog.read(config)
 
 
 UPSERTED_CATALOG_SQL = f"""

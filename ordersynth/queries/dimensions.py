@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersynth.config import CATEGORY_RULES, PRESET, UNCATEGORIZED
+from ordersynth.config import CATEGORY_RULES, PRESET, UNCATEGORIZED, ShopConfig
 from ordersynth.operators.categorize import label_by_rule_table
 from ordersynth.operators.ids import with_surrogate_id
 from ordersynth.operators.prepare import filter_prefix, top_k
@@ -22,9 +22,9 @@ SELECT *, CASE {_CATEGORY_CASES} ELSE 'other' END AS product_category FROM produ
 """
 
 
-def product_catalog(spark: SparkSession, tables: str) -> DataFrame:
+def product_catalog(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The scrape as a four-column catalog, with a category derived from each shelf path."""
-    return catalog.product_catalog(read_table(spark, tables, "product_scrape"))
+    return catalog.product_catalog(read_table(spark, tables, "product_scrape"), config)
 
 
 PRODUCT_CATALOG_SQL = f"""
@@ -39,10 +39,10 @@ QUALIFY row_number() OVER (
 """
 
 
-def picks_with_listings(spark: SparkSession, tables: str) -> DataFrame:
+def picks_with_listings(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Every pick with each catalog row of its product; a pick that finds none is kept."""
     picks = read_table(spark, tables, "product_picks")
-    return catalog.with_listings(picks, product_catalog(spark, tables))
+    return catalog.with_listings(picks, product_catalog(spark, tables, config))
 
 
 PICKS_WITH_LISTINGS_SQL = f"""
@@ -51,9 +51,9 @@ FROM product_picks LEFT JOIN ({PRODUCT_CATALOG_SQL}) USING (product_id)
 """
 
 
-def candidate_pools(spark: SparkSession, tables: str) -> DataFrame:
+def candidate_pools(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The distinct products of each taste pool, indexed and counted."""
-    return catalog.pool_listing(product_catalog(spark, tables))
+    return catalog.pool_listing(product_catalog(spark, tables, config), config)
 
 
 CANDIDATE_POOLS_SQL = f"""
@@ -124,10 +124,10 @@ STACKED_CITIES_SQL = " UNION ALL ".join(
 )
 
 
-def served_world_cities(spark: SparkSession, tables: str) -> DataFrame:
+def served_world_cities(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The world list's places in the countries that the shop serves."""
     cities = conformed_world_cities(spark, tables)
-    return cities.where(F.col("country").isin(*PRESET.world_countries))
+    return cities.where(F.col("country").isin(*config.world_countries))
 
 
 SERVED_WORLD_CITIES_SQL = _conformed_sql(
@@ -145,18 +145,20 @@ SELECT * FROM world_cities WHERE substr(city_ascii, 1, 1) IN ('L', 'M', 'K', 'N'
 """
 
 
-def largest_world_cities(spark: SparkSession, tables: str) -> DataFrame:
+def largest_world_cities(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """The most populous places of the whole world list."""
     cities = conformed_world_cities(spark, tables)
-    return top_k(cities, "population", PRESET.world_city_limit, ["city", "country"])
+    return top_k(cities, "population", config.world_city_limit, ["city", "country"])
 
 
 LARGEST_WORLD_CITIES_SQL = _largest_sql(CONFORMED_WORLD_CITIES_SQL, 200)
 
 
-def location_dimension(spark: SparkSession, tables: str) -> DataFrame:
+def location_dimension(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The served cities: the largest of each market, largest first."""
-    return customers.location_dimension(*_city_lists(spark, tables))
+    return customers.location_dimension(*_city_lists(spark, tables), config)
 
 
 _SERVED_CANADA_SQL = _conformed_sql(
@@ -169,10 +171,10 @@ UNION ALL ({_largest_sql(SERVED_WORLD_CITIES_SQL, 200)})
 """
 
 
-def customer_dimension(spark: SparkSession, tables: str) -> DataFrame:
+def customer_dimension(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Four fifths of the names as customers, each with a random served city and an id."""
     names = read_table(spark, tables, "customer_names")
-    return customers.customer_dimension(names, location_dimension(spark, tables))
+    return customers.customer_dimension(names, location_dimension(spark, tables, config), config)
 
 
 def names_with_ids(spark: SparkSession, tables: str) -> DataFrame:

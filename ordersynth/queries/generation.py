@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.plans import dataset, orders
 from ordersynth.plans.extension import extend_dataset
 from ordersynth.plans.subscriptions import finish_subscriptions
@@ -14,42 +13,40 @@ from ordersynth.queries.dimensions import product_catalog
 from ordersynth.sources.scratch import scratch_path
 from ordersynth.sources.tables import read_input_tables, read_table
 
-_NEXT_QUARTER = date(2025, 1, 1), date(2025, 4, 1)
-
 
-def picks_as_orders(spark: SparkSession, tables: str) -> DataFrame:
+def picks_as_orders(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """Every pick with a time, quantity, payment method, site, payment id and outcome."""
-    return orders.order_attributes(read_table(spark, tables, "product_picks"), "pick_id")
+    return orders.order_attributes(read_table(spark, tables, "product_picks"), "pick_id", config)
 
 
-def recurring_orders(spark: SparkSession, tables: str) -> DataFrame:
+def recurring_orders(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """For every shopper, one product ordered once and then every two weeks, up to four times."""
     shoppers = read_table(spark, tables, "shoppers")
-    return orders.recurring_orders(shoppers, product_catalog(spark, tables))
+    return orders.recurring_orders(shoppers, product_catalog(spark, tables, config), config)
 
 
-def one_time_orders(spark: SparkSession, tables: str) -> DataFrame:
+def one_time_orders(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """For every shopper, a Poisson number of unrelated orders."""
     shoppers = read_table(spark, tables, "shoppers")
-    return orders.one_time_orders(shoppers, product_catalog(spark, tables))
+    return orders.one_time_orders(shoppers, product_catalog(spark, tables, config), config)
 
 
-def order_facts(spark: SparkSession, tables: str) -> DataFrame:
+def order_facts(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The clean orders made from the five raw lists, numbered by time and with numeric prices."""
-    return dataset.order_facts(read_input_tables(spark, tables))
+    return dataset.order_facts(read_input_tables(spark, tables), config)
 
 
-def order_dataset(spark: SparkSession, tables: str) -> DataFrame:
+def order_dataset(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The finished orders made from the five raw lists, with their defects and discounts."""
-    return dataset.order_dataset(read_input_tables(spark, tables))
+    return dataset.order_dataset(read_input_tables(spark, tables), config)
 
 
 def finished_subscriptions(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
 ) -> DataFrame:
     """Repeat, number and price the base orders, and export them as CSV."""
     output = output or scratch_path(spark, "subscriptions")
-    return finish_subscriptions(read_table(spark, tables, "base_orders"), output)
+    return finish_subscriptions(read_table(spark, tables, "base_orders"), output, config)
 
 
 FINISHED_SUBSCRIPTIONS_SQL = f"""
@@ -61,12 +58,16 @@ SELECT *, order_id + {orders.FIRST_PAYMENT_ID} AS payment_txn_id FROM (
 """
 
 
-def next_quarter_orders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Add the first quarter of 2025 to the logged orders, with fresh ids; return the addition."""
+def next_quarter_orders(
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
+) -> DataFrame:
+    """Add the calendar quarter after the period to the logged orders, and return the addition."""
     return extend_dataset(
         read_table(spark, tables, "order_log"),
         read_table(spark, tables, "shoppers"),
-        product_catalog(spark, tables),
+        product_catalog(spark, tables, config),
         output or scratch_path(spark, "additions"),
-        *_NEXT_QUARTER,
+        config.quarter_start(1),
+        config.quarter_start(2),
+        config,
     )

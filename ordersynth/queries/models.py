@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersynth.config import PRESET
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.models import affinity, categories, forecast, lookalike, scorecards, segments
 from ordersynth.operators.raking import rake
 from ordersynth.quality.defects import has_planted_defect
@@ -16,14 +16,15 @@ from ordersynth.sources.scratch import scratch_path
 from ordersynth.sources.tables import read_current_orders, read_table
 
 _SCRAPE_HELD_OUT_FROM = date(2024, 12, 10)
-_LAST_QUARTER = date(2024, 10, 1)
 _HELD_OUT_DAYS_OF_MONTH = (5, 10, 15, 20, 25, 30)
 
 
-def affinity_mix_estimate(spark: SparkSession, tables: str) -> DataFrame:
+def affinity_mix_estimate(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """How often each country draws from each of the overlapping taste pools."""
     orders = read_current_orders(spark, tables, "country", "product_id")
-    return affinity.estimate_pool_mix(orders, product_catalog(spark, tables))
+    return affinity.estimate_pool_mix(orders, product_catalog(spark, tables, config), config=config)
 
 
 def margin_calibration(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,16 +35,21 @@ def margin_calibration(spark: SparkSession, tables: str) -> DataFrame:
     return weighted.select("payment_txn_id", "weight")
 
 
-def learned_product_category(spark: SparkSession, tables: str) -> DataFrame:
+def learned_product_category(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Every scraped row with a category learned from names and descriptions."""
     scrape = read_table(spark, tables, "product_scrape")
-    return categories.predict_categories(scrape, _SCRAPE_HELD_OUT_FROM)
+    return categories.predict_categories(scrape, _SCRAPE_HELD_OUT_FROM, config)
 
 
-def order_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
+def order_volume_forecast(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Hourly order counts for the period's last quarter, forecast from the time before it."""
     orders = read_current_orders(spark, tables, "datetime")
-    return forecast.forecast_hourly_orders(orders, PRESET.start, _LAST_QUARTER, PRESET.end)
+    cutoff = config.quarter_start(0)
+    return forecast.forecast_hourly_orders(orders, config.start, cutoff, config.end)
 
 
 def customer_taste_segments(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,11 +58,13 @@ def customer_taste_segments(spark: SparkSession, tables: str) -> DataFrame:
     return segments.taste_segments(orders)
 
 
-def order_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
+def order_anomaly_scores(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """How odd each order looks to a model that knows no rules, and whether it has a defect."""
     orders = read_current_orders(spark, tables, *scorecards.ANOMALY_COLUMNS)
     scored = scorecards.score_anomalies(orders)
-    return scored.select("order_id", has_planted_defect().alias("defective"), "score")
+    return scored.select("order_id", has_planted_defect(config).alias("defective"), "score")
 
 
 def dataset_discriminator(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,8 +79,10 @@ def dataset_discriminator(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("source", "order_id", "payment_txn_id", "score")
 
 
-def lookalike_orders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def lookalike_orders(
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
+) -> DataFrame:
     """Store the habits of the logged orders, and draw from them one new order per shopper."""
     orders = read_current_orders(spark, tables, *lookalike.HABIT_COLUMNS)
-    habits = lookalike.learn_habits(orders, output or scratch_path(spark, "habits"))
-    return lookalike.draw_lookalikes(read_table(spark, tables, "shoppers"), habits, PRESET.seed)
+    habits = lookalike.learn_habits(orders, output or scratch_path(spark, "habits"), config)
+    return lookalike.draw_lookalikes(read_table(spark, tables, "shoppers"), habits, config.seed)

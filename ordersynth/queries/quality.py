@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersynth.config import CATEGORY_RULES
+from ordersynth.config import CATEGORY_RULES, PRESET, ShopConfig
 from ordersynth.operators.versions import changed_columns
 from ordersynth.quality import defects, drift, integrity, profile, scrape
 from ordersynth.queries.deliveries import CURRENT_ORDERS_SQL
@@ -18,11 +18,13 @@ from ordersynth.sources.tables import read_current_orders, read_table
 _PAYMENT_COLUMNS = ("payment_type", "payment_txn_success", "failure_reason")
 
 
-def scrape_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def scrape_validation(
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
+) -> DataFrame:
     """Flag every scraped row, and store those without a sku, name or price apart from the rest."""
     output = output or scratch_path(spark, "scrape")
     rows = read_table(spark, tables, "product_scrape")
-    flagged = scrape.validate_scrape(rows, f"{output}/accepted", f"{output}/quarantine")
+    flagged = scrape.validate_scrape(rows, f"{output}/accepted", f"{output}/quarantine", config)
     return flagged.select("sku", "name", "price", "scraped_at", *scrape.SCRAPE_FLAGS)
 
 
@@ -39,9 +41,11 @@ FROM (SELECT *, count(DISTINCT [name, price, breadcrumb]) OVER (PARTITION BY sku
 """
 
 
-def keyword_rule_coverage(spark: SparkSession, tables: str) -> DataFrame:
+def keyword_rule_coverage(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """How often each category keyword matches, wins, decides alone and is overruled."""
-    return scrape.keyword_coverage(read_table(spark, tables, "product_scrape"))
+    return scrape.keyword_coverage(read_table(spark, tables, "product_scrape"), config)
 
 
 _RULE_ROWS = ", ".join(
@@ -91,10 +95,10 @@ SELECT sku, min(member) AS group_sku, count(*) AS group_size FROM reach GROUP BY
 """
 
 
-def defect_audit(spark: SparkSession, tables: str) -> DataFrame:
+def defect_audit(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The current orders with each kind of planted defect or broken rule, by month."""
     columns = "datetime", "country", "qty", "product_category", "price", *_PAYMENT_COLUMNS
-    return defects.audit_defects(read_current_orders(spark, tables, *columns))
+    return defects.audit_defects(read_current_orders(spark, tables, *columns), config)
 
 
 DEFECT_AUDIT_SQL = f"""
@@ -117,11 +121,13 @@ FROM flagged GROUP BY month_start
 """
 
 
-def defect_repair(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def defect_repair(
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
+) -> DataFrame:
     """Store the current orders repaired, quarantine those beyond repair, and report on each."""
     output = output or scratch_path(spark, "repair")
     orders = read_current_orders(spark, tables)
-    repaired = defects.repair_and_store(orders, f"{output}/orders", f"{output}/quarantine")
+    repaired = defects.repair_and_store(orders, f"{output}/orders", f"{output}/quarantine", config)
     reported = "order_id", "country", "product_category", "payment_type", "qty", "status"
     return repaired.select(*reported)
 
@@ -146,10 +152,10 @@ LEFT JOIN spellings ON lower(proper) = lower(o.country)
 """
 
 
-def distribution_check(spark: SparkSession, tables: str) -> DataFrame:
+def distribution_check(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """How far methods, quantities, outcomes and hours lie from their configured shares."""
     orders = read_current_orders(spark, tables, "datetime", "qty", *_PAYMENT_COLUMNS)
-    return profile.check_distributions(orders)
+    return profile.check_distributions(orders, config)
 
 
 DISTRIBUTION_CHECK_SQL = f"""

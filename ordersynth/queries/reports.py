@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.queries.attributes import PRICE_NUMBER_SQL, SEASON_FACTOR_SQL
 from ordersynth.queries.deliveries import CURRENT_ORDERS_SQL
 from ordersynth.queries.dimensions import (
@@ -36,10 +37,12 @@ FROM filled WINDOW kind AS (PARTITION BY country, day_type)
 """
 
 
-def city_orders_per_capita(spark: SparkSession, tables: str) -> DataFrame:
+def city_orders_per_capita(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """The served cities by orders and buyers, relative to their population."""
     orders = read_current_orders(spark, tables, "city", "country", "customer_id")
-    return traffic.orders_per_capita(orders, location_dimension(spark, tables))
+    return traffic.orders_per_capita(orders, location_dimension(spark, tables, config))
 
 
 CITY_ORDERS_PER_CAPITA_SQL = f"""
@@ -55,10 +58,12 @@ GROUP BY p.city, p.country, p.population
 """
 
 
-def repeat_purchase_series(spark: SparkSession, tables: str) -> DataFrame:
+def repeat_purchase_series(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """The runs of three or more dates on which a customer buys one product every fourteen days."""
     orders = read_current_orders(spark, tables, "customer_id", "product_id", "datetime")
-    return traffic.repeat_purchase_series(orders)
+    return traffic.repeat_purchase_series(orders, config.repeat_every_days)
 
 
 REPEAT_PURCHASE_SERIES_SQL = f"""
@@ -95,10 +100,13 @@ FROM cells
 """
 
 
-def top_products_by_country(spark: SparkSession, tables: str) -> DataFrame:
+def top_products_by_country(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """The ten best-selling products of each country and year."""
     columns = "country", "datetime", "product_id", "customer_id", "qty", "payment_txn_success"
-    return tastes.best_sellers_by_country(read_current_orders(spark, tables, *columns))
+    orders = read_current_orders(spark, tables, *columns)
+    return tastes.best_sellers_by_country(orders, config=config)
 
 
 TOP_PRODUCTS_BY_COUNTRY_SQL = f"""
@@ -114,10 +122,12 @@ QUALIFY sales_rank <= 10
 """
 
 
-def paid_revenue_by_category_quarter(spark: SparkSession, tables: str) -> DataFrame:
+def paid_revenue_by_category_quarter(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """The base orders' paid revenue at catalog prices, by category and quarter."""
     orders = read_table(spark, tables, "base_orders")
-    return revenue.paid_revenue_by_quarter(orders, product_catalog(spark, tables))
+    return revenue.paid_revenue_by_quarter(orders, product_catalog(spark, tables, config), config)
 
 
 PAID_REVENUE_BY_CATEGORY_QUARTER_SQL = f"""
@@ -157,10 +167,12 @@ FROM totals t
 """
 
 
-def monthly_category_trend(spark: SparkSession, tables: str) -> DataFrame:
+def monthly_category_trend(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Each category's paid revenue by month, with a moving average and the change over a year."""
     columns = "product_category", "datetime", "price", "qty", "payment_txn_success"
-    return revenue.monthly_trend(read_current_orders(spark, tables, *columns))
+    return revenue.monthly_trend(read_current_orders(spark, tables, *columns), config)
 
 
 MONTHLY_CATEGORY_TREND_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersynth.config import PRESET
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.functions.draws import Draws
 from ordersynth.operators.assign import assign_random, assign_weighted
 from ordersynth.operators.sampling import resample_to, sample_n
@@ -16,53 +16,69 @@ from ordersynth.queries.dimensions import product_catalog
 from ordersynth.sources.scratch import scratch_path
 from ordersynth.sources.tables import read_table
 
-_PER_CUSTOMER = Draws(PRESET.seed, ["customer_id"])
-
 # A larger population is taken for an error in the list.
 _LARGEST_POPULATION = 2**31 - 1
 
 
-def repeat_buyers(spark: SparkSession, tables: str) -> DataFrame:
+def repeat_buyers(spark: SparkSession, tables: str, config: ShopConfig = PRESET) -> DataFrame:
     """The shoppers who, each with the same probability, are chosen to order repeatedly."""
-    return dataset.repeat_buyers(read_table(spark, tables, "shoppers"))
+    return dataset.repeat_buyers(read_table(spark, tables, "shoppers"), config)
 
 
-def sampled_deliveries(spark: SparkSession, tables: str, size: int = 4000) -> DataFrame:
+def sampled_deliveries(
+    spark: SparkSession, tables: str, size: int = 4000, config: ShopConfig = PRESET
+) -> DataFrame:
     """Exactly ``size`` rows of the delivery log; identical rows are separate candidates."""
-    return sample_n(read_table(spark, tables, "order_log"), size, PRESET.seed)
+    return sample_n(read_table(spark, tables, "order_log"), size, config.seed)
 
 
-def resampled_orders(spark: SparkSession, tables: str, size: int = 10_000) -> DataFrame:
+def resampled_orders(
+    spark: SparkSession, tables: str, size: int = 10_000, config: ShopConfig = PRESET
+) -> DataFrame:
     """The base orders, resampled with replacement to an expected ``size``."""
-    draws = Draws(PRESET.seed, ["payment_txn_id"])
+    draws = Draws(config.seed, ["payment_txn_id"])
     return resample_to(read_table(spark, tables, "base_orders"), size, draws)
 
 
-def shoppers_in_random_cities(spark: SparkSession, tables: str) -> DataFrame:
+def shoppers_in_random_cities(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Every shopper with one row of the world list, all rows being equally likely."""
     shoppers = read_table(spark, tables, "shoppers").select("customer_id")
-    return assign_random(shoppers, _world_places(spark, tables), _PER_CUSTOMER)
+    return assign_random(shoppers, _world_places(spark, tables), _per_customer(config))
 
 
-def shoppers_by_population(spark: SparkSession, tables: str) -> DataFrame:
+def shoppers_by_population(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Every shopper with a city of the world list, drawn in proportion to its population."""
     shoppers = read_table(spark, tables, "shoppers").select("customer_id")
     places = _world_places(spark, tables).where(F.col("population") <= _LARGEST_POPULATION)
-    return assign_weighted(shoppers, places, "population", _PER_CUSTOMER)
+    return assign_weighted(shoppers, places, "population", _per_customer(config))
 
 
-def shoppers_with_products(spark: SparkSession, tables: str) -> DataFrame:
+def shoppers_with_products(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
     """Every shopper with one catalog product, favouring the categories of the shopper's country."""
     shoppers = read_table(spark, tables, "shoppers")
-    chosen = Assortment(product_catalog(spark, tables)).assign(shoppers, _PER_CUSTOMER)
+    products = Assortment(product_catalog(spark, tables, config), config)
+    chosen = products.assign(shoppers, _per_customer(config))
     return chosen.select("customer_id", "country", *PRODUCT_COLUMNS)
 
 
-def customer_extract(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def customer_extract(
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
+) -> DataFrame:
     """Store a tenth of each country's shoppers with their orders and products, and count those."""
     names = "shoppers", "order_log", "product_scrape"
     sources = (read_table(spark, tables, name) for name in names)
-    return extract_customers(*sources, output or scratch_path(spark, "extract")).summary()
+    output = output or scratch_path(spark, "extract")
+    return extract_customers(*sources, output, seed=config.seed).summary()
+
+
+def _per_customer(config: ShopConfig) -> Draws:
+    return Draws(config.seed, ["customer_id"])
 
 
 def _world_places(spark: SparkSession, tables: str) -> DataFrame:

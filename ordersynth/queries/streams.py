@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersynth.config import PRESET, ShopConfig
 from ordersynth.queries.attributes import REPEATED_ORDERS_SQL
 from ordersynth.queries.deliveries import CURRENT_ORDERS_SQL
 from ordersynth.queries.dimensions import product_catalog
@@ -19,12 +20,13 @@ from ordersynth.streaming.summaries import DailyRevenue, PaymentFailureWatch, Re
 
 
 def stream_order_synthesis(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
 ) -> DataFrame:
     """Turn the picks into finished, priced orders as they arrive."""
     folder = output or scratch_path(spark, "synthesis")
-    shoppers, catalog = read_table(spark, tables, "shoppers"), product_catalog(spark, tables)
-    return _backfill(OrderSynthesis(spark, folder, shoppers, catalog), tables, "product_picks")
+    shoppers = read_table(spark, tables, "shoppers")
+    job = OrderSynthesis(spark, folder, shoppers, product_catalog(spark, tables, config), config)
+    return _backfill(job, tables, "product_picks")
 
 
 def stream_order_dedup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -36,9 +38,11 @@ def stream_order_dedup(spark: SparkSession, tables: str, output: str | None = No
 STREAM_ORDER_DEDUP_SQL = "SELECT DISTINCT * EXCLUDE (received_at) FROM order_log"
 
 
-def stream_recurrence_due(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_recurrence_due(
+    spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
+) -> DataFrame:
     """Keep a schedule of the units that the base orders' repeats need, by product and week."""
-    job = RecurrenceSchedule(spark, output or scratch_path(spark, "schedule"))
+    job = RecurrenceSchedule(spark, output or scratch_path(spark, "schedule"), config)
     return _backfill(job, tables, "base_orders")
 
 

@@ -11,7 +11,8 @@ from pathlib import Path
 import pytest
 
 from ordersynth import cli
-from ordersynth.queries import deliveries, dimensions, generation
+from ordersynth.config import ShopConfig
+from ordersynth.queries import deliveries, dimensions, generation, sampling
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.sources.csv import read_csv, write_csv
 from ordersynth.sources.orders import export_orders, parse_order_lines, read_order_export
@@ -183,6 +184,16 @@ def test_run_keeps_the_result_of_a_listed_job(spark, small, tmp_path, capsys):
     assert count == len(table_rows(small, "order_log"))
 
 
+def test_run_passes_settings_only_to_jobs_that_use_them(spark, small, tmp_path, capsys):
+    cli.main(["run", "repeat_buyers", f"--tables={small}", "--seed=2", f"--result={tmp_path}/r"])
+    reseeded = bag(spark.read.parquet(f"{tmp_path}/r"))
+    assert reseeded == bag(sampling.repeat_buyers(spark, small, ShopConfig(seed=2)))
+    assert reseeded != bag(sampling.repeat_buyers(spark, small))
+    with pytest.raises(SystemExit):
+        cli.main(["run", "delivery_count", f"--tables={small}", "--seed=2"])
+    assert "takes no config" in capsys.readouterr().err
+
+
 def test_table_jobs_accept_csv_inputs_and_a_generated_export(spark, generate, tmp_path):
     cli.main([*generate, f"--output={tmp_path / 'order_log.csv'}"])
     folder = str(tmp_path)
