@@ -7,6 +7,7 @@ remembered is kept on disk: in RocksDB state or in a stored table.
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,9 @@ _MIN_ROWS_PER_FILE = 25_000
 _MAX_FILES_PER_BATCH = 10_000
 _BYTES_PER_PARTITION = 1 << 30
 
+# A query copies the session's settings as it starts, so jobs must not start at the same moment.
+_SETTINGS_LOCK = threading.RLock()
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and output lie together in ``folder``.
@@ -118,11 +122,12 @@ def _files_per_batch(files: int, batches: int) -> int:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those settings that the session does not make itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": 4,
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any time that is not handled as wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import inspect
-
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from ordersynth.cli import table_jobs
 from tests.support import assert_matches_sql, physical_plan
@@ -17,25 +16,40 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, medium, name):
-    result = JOBS[name](spark, medium)
-    assert_matches_sql(result, STATEMENTS[name], medium)
-    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in physical_plan(result)
+def check_all(subtests, names, check):
+    """Check several jobs at a time, since one small job keeps little of Spark busy."""
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(check, name) for name in names}
+    for name, outcome in outcomes.items():
+        with subtests.test(name):
+            outcome.result()
+
+
+def test_jobs_equal_their_statements(spark, medium, subtests):
+    def check(name):
+        result = JOBS[name](spark, medium)
+        assert_matches_sql(result, STATEMENTS[name], medium)
+        for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert unwanted not in physical_plan(result)
+
+    check_all(subtests, STATEMENTS, check)
+
+
+def test_jobs_equal_their_statements_on_awkward_rows(spark, awkward, either_size, subtests):
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, awkward), STATEMENTS[name], awkward)
 
+    check_all(subtests, STATEMENTS, check)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement_on_awkward_rows_at_scale(spark, awkward, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward), STATEMENTS[name], awkward)
 
+def test_jobs_accept_empty_tables(spark, empty, subtests):
+    def check(name):
+        result = JOBS[name](spark, empty)
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], empty)
+        elif name == "order_volume_forecast":
+            assert {row.predicted_orders for row in result.collect()} == {0.0}
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty)
-    elif name == "order_volume_forecast":
-        assert {row.predicted_orders for row in result.collect()} == {0.0}
-    else:
-        assert result.collect() == []
+    check_all(subtests, JOBS, check)
