@@ -18,7 +18,7 @@ from ordersynth.functions.constants import constant_array
 from ordersynth.functions.values import ColumnOrName, fingerprint
 from ordersynth.operators.joins import Dimension
 from ordersynth.session import shuffle_partitions
-from ordersynth.sources.scratch import materialize
+from ordersynth.sources.scratch import checkpoint, materialize
 
 LARGEST_ID = 2**63 - 1
 
@@ -57,12 +57,18 @@ def sort_evenly(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def number_rows(
-    df: DataFrame, name: str, order_by: Sequence[ColumnOrName], weight: str | None = None
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[ColumnOrName],
+    weight: str | None = None,
+    *,
+    keep_sorted: bool = False,
 ) -> Numbered:
     """Add ``name``: the number of rows that sort before each row, or their total integer weight.
 
     Spark samples the range bounds anew on every evaluation, so the ranges are stored before they
-    are counted. That also makes the numbers safe from executor loss.
+    are counted. That also makes the numbers safe from executor loss. With ``keep_sorted``,
+    unweighted rows come back in order, ready to be written without another sort.
     """
     if weight is None:
         serial = sort_evenly(df, order_by).withColumn(name, F.monotonically_increasing_id())
@@ -77,7 +83,7 @@ def number_rows(
             .withColumn("_range", F.spark_partition_id())
             .withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
         )
-    stored = materialize(ranges, "numbered")
+    stored = checkpoint(ranges) if keep_sorted else materialize(ranges, "numbered")
 
     sizes = stored.groupBy("_range").agg(F.count("*"), F.sum(weight or F.lit(1))).collect()
     weights = {index: total for index, _, total in sizes}

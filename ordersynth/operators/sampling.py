@@ -12,7 +12,7 @@ from ordersynth.functions.draws import Draws, Poisson
 from ordersynth.functions.values import fingerprint
 from ordersynth.operators.copies import number_copies, repeat_rows
 from ordersynth.operators.ids import number_rows, number_within
-from ordersynth.operators.joins import lookup
+from ordersynth.operators.joins import Dimension, lookup
 from ordersynth.session import shuffle_partitions
 from ordersynth.sources.scratch import materialize
 
@@ -22,9 +22,13 @@ SHORTLIST_MARGIN = 8
 # Below this share, the shortlist is first drawn on row hashes, to avoid shuffling whole rows.
 _SPARSE_SHARE = 0.1
 
+# Nearly all winners of a stratified sample hold a ticket below this multiple of its share.
+_LOW_TICKET_MARGIN = 1.2
+
 # Above this mean, rows are spread over all tasks before they are multiplied.
 _LARGE_GROWTH = 16
 
+_STRATUM_STREAM = "sample.stratum"
 _LARGEST_INT = 2**31 - 1
 
 
@@ -61,11 +65,26 @@ def sample_strata(df: DataFrame, strata: Sequence[str], one_in: int, draws: Draw
     """Draw exactly one in ``one_in`` rows of each stratum, rounded up, without replacement."""
     if one_in < 1:
         raise ValueError(f"cannot draw one in {one_in} rows")
-    ticketed = df.withColumn("_ticket", draws.bits("sample.stratum"))
+    ticketed = df.withColumn("_ticket", draws.uniform(_STRATUM_STREAM))
     ranked = number_within(ticketed, "_position", strata, ["_ticket", *draws.key]).rows
     return ranked.where(F.col("_position") * one_in < F.col("group_rows")).select(*df.columns)
 
 
+def follow_sample(df: DataFrame, sample: DataFrame, one_in: int, draws: Draws) -> DataFrame:
+    """Keep the rows of another table whose key :func:`sample_strata` drew with these arguments.
+
+    A key draws the same ticket in any table, and only tiny strata have winners with high tickets.
+    So if the sample is too large to broadcast, just the rows with low tickets are shuffled.
+    """
+    keys = sample.select(*draws.key)
+    winners = Dimension(keys, keys.columns)
+    if winners.is_small:
+        return winners.lookup(df, "semi")
+    low = draws.uniform(_STRATUM_STREAM) < _LOW_TICKET_MARGIN / one_in
+    usual, rare = (lookup(df.where(c), keys.where(c), keys.columns, "semi") for c in (low, ~low))
+    return usual.unionByName(rare)
+
+
 def resample(df: DataFrame, mean: float, draws: Draws, name: str = "copy_no") -> DataFrame:
     """Sample with replacement: emit each row a Poisson number of times, numbered from 1."""
     distribution = Poisson(mean)

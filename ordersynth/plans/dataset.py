@@ -17,7 +17,7 @@ from ordersynth.plans.catalog import Assortment, product_catalog
 from ordersynth.plans.customers import customer_dimension, location_dimension
 from ordersynth.plans.orders import OrderGenerator, one_time_mean
 from ordersynth.session import concurrently
-from ordersynth.sources.csv import write_csv
+from ordersynth.sources.csv import write_sorted_csv
 from ordersynth.sources.files import refuse_to_replace
 from ordersynth.sources.inputs import InputPaths, RawInputs, read_inputs
 
@@ -67,9 +67,7 @@ def deliver_dataset(
     """
     refuse_to_replace(spark, output, paths)
     facts = _numbered_facts(read_inputs(spark, paths, **layout), config)
-    # The orders are sorted already; only gathering them into one file would mix them up again.
-    order_by = ["order_id"] if single_file else []
-    write_csv(_finish(facts.rows, config), output, order_by=order_by, single_file=single_file)
+    write_sorted_csv(_finish(facts.rows, config), output, ["order_id"], single_file=single_file)
     return facts.count
 
 

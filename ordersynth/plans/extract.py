@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordersynth.functions.draws import Draws
 from ordersynth.operators.joins import lookup
-from ordersynth.operators.sampling import sample_strata
+from ordersynth.operators.sampling import follow_sample, sample_strata
 from ordersynth.sources.parquet import store
 from ordersynth.sources.tables import table_path
 
@@ -47,10 +47,10 @@ def extract_customers(
 
     The tables are named like their sources, so jobs can be pointed at ``output`` instead.
     """
-    chosen = sample_strata(customers, ["country"], one_in, Draws(seed, ["customer_id"]))
+    draws = Draws(seed, ["customer_id"])
+    chosen = sample_strata(customers, ["country"], one_in, draws)
     chosen = store(chosen, table_path(output, "shoppers"))
-    placed = lookup(orders, chosen.select("customer_id"), ["customer_id"], "semi")
-    placed = store(placed, table_path(output, "order_log"))
+    placed = store(follow_sample(orders, chosen, one_in, draws), table_path(output, "order_log"))
     skus = placed.select(F.col("product_id").alias("sku")).distinct()
     products = store(lookup(scrape, skus, ["sku"], "semi"), table_path(output, "product_scrape"))
     return Extract(chosen, placed, products)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.config import PRESET, ShopConfig
-from ordersynth.operators.ids import with_ordered_id
+from ordersynth.operators.ids import number_rows
 from ordersynth.operators.prepare import clean_number
 from ordersynth.operators.temporal import recur, seasonal_adjust
 from ordersynth.plans.orders import FIRST_PAYMENT_ID
-from ordersynth.sources.csv import write_csv
+from ordersynth.sources.csv import write_sorted_csv
 
 
 def with_repeats(orders: DataFrame, config: ShopConfig = PRESET) -> DataFrame:
@@ -29,7 +29,7 @@ def finish_subscriptions(
     base_txn_id = F.col("payment_txn_id").alias("base_txn_id")
     copied = "customer_id", "product_id", "qty", "datetime", "price"
     series = with_repeats(clean_number(orders.select(base_txn_id, *copied), "price"), config)
-    numbered = with_ordered_id(series, "order_id", ["datetime", "base_txn_id"])
+    numbered = number_rows(series, "order_id", ["datetime", "base_txn_id"], keep_sorted=True).rows
     finished = seasonal_adjust(numbered, "price", "datetime", config.seasonal_factors).select(
         "order_id",
         "base_txn_id",
@@ -37,5 +37,5 @@ def finish_subscriptions(
         *copied,
         (F.col("order_id") + FIRST_PAYMENT_ID).alias("payment_txn_id"),
     )
-    write_csv(finished, output, order_by=["order_id"], single_file=single_file)
+    write_sorted_csv(finished, output, ["order_id"], single_file=single_file)
     return finished

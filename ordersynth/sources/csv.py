@@ -92,6 +92,13 @@ def write_csv(
     writer.csv(path, mode="overwrite", header=header, lineSep="\n")
 
 
+def write_sorted_csv(
+    df: DataFrame, path: str, sorted_by: Sequence[str], *, single_file: bool = False
+) -> None:
+    """:func:`write_csv` for rows that are in order already, which only a single file disturbs."""
+    write_csv(df, path, order_by=sorted_by if single_file else (), single_file=single_file)
+
+
 def _numbers_or_text(inferred: StructType) -> StructType:
     """Keep as text what merely looks like dates, times or booleans."""
     return StructType(

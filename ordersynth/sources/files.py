@@ -70,6 +70,10 @@ class StoragePath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete a folder that this run created."""
+        self._system.delete(self._path, True)
+
     def require_replaceable(self) -> None:
         """Fail unless the path is absent or a folder with only such files as Spark writes."""
         if not all(name.startswith("part-") for name in self.names()):

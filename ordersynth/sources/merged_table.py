@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable
 from urllib.parse import quote
 
@@ -13,6 +14,9 @@ from ordersynth.sources.files import StoragePath
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# An absorbed part stays for this many commits, for readers that began before it was absorbed.
+GRACE_COMMITS = 100
+
 
 class MergedTable:
     """The rows of all applied batches, reduced by ``merge``.
@@ -37,6 +41,8 @@ class MergedTable:
         self._part_sizes: dict[str, int] = (
             json.loads((self._log / commits[-1]).read_text()) if commits else {}
         )
+        self._written_here: set[str] = set()
+        self._absorbed_by_commit: deque[list[str]] = deque()
 
     def has_batch(self, batch_id: int | str) -> bool:
         """Whether a batch of this name has been committed."""
@@ -58,6 +64,8 @@ class MergedTable:
         self._log.publish_text(f"{version}-{batch_folder(batch_id)}", json.dumps(sizes))
         self._part_sizes = sizes
         self._applied.add(batch_folder(batch_id))
+        self._written_here.add(part)
+        self._retire(absorbed)
 
     def read(self, only: Transform | None = None) -> DataFrame:
         """The table's content. ``only`` picks out whole keys before the parts are merged."""
@@ -76,6 +84,13 @@ class MergedTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _retire(self, absorbed: list[str]) -> None:
+        """Remove long-absorbed parts, but only those that this writer made itself."""
+        self._absorbed_by_commit.append(absorbed)
+        if len(self._absorbed_by_commit) > GRACE_COMMITS:
+            for part in self._written_here.intersection(self._absorbed_by_commit.popleft()):
+                (self._data / part).remove()
+
     def _parts_to_absorb(self) -> list[str]:
         parts, sizes = list(self._part_sizes), list(self._part_sizes.values())
         for oldest, size in enumerate(sizes):

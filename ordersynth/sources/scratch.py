@@ -37,6 +37,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a DataFrame once and cut its lineage.
 
-    Unlike ``checkpoint()``, a written table is read column by column and has a known size.
+    Unlike a checkpoint, a written table is read column by column and has a known size.
     """
     return store(df, scratch_path(df.sparkSession, label))
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage, but unlike :func:`materialize` keep the partitions and their order."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
+    return df.checkpoint()

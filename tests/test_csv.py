@@ -119,7 +119,7 @@ def test_loading_twice_leaves_one_table_and_one_quarantine(spark, small, awkward
     assert quarantined == Counter(line for line in lines if line[-1].startswith("bad"))
 
 
-def test_finished_subscriptions_are_exported_in_order(spark, small, medium, tmp_path):
+def test_subscriptions_are_exported_in_order(spark, small, medium, tmp_path, as_if_large):
     generation.finished_subscriptions(spark, medium, str(tmp_path))
     finished = generation.finished_subscriptions(spark, small, str(tmp_path))
     ids = [int(record[0]) for file in read_files(tmp_path) for record in file[1:]]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordersynth.plans.upserts import CatalogStore, OrderStore
 from ordersynth.queries import deliveries, quality
 from ordersynth.schemas import ORDER_COLUMNS
+from ordersynth.sources import merged_table
 from ordersynth.sources.files import StoragePath
 from ordersynth.sources.merged_table import MergedTable
 from ordersynth.sources.scratch import materialize, shared_folder
@@ -85,6 +86,17 @@ def test_small_batches_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path
     assert table.read().where("n > 1").collect() == [(0, 8)]
 
 
+def test_a_writer_removes_only_its_own_absorbed_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "GRACE_COMMITS", 0)
+    counter_table(spark, tmp_path).apply(ones(spark, 1), "earlier run")
+    earlier = list((tmp_path / "parts").iterdir())
+    table = counter_table(spark, tmp_path)
+    for batch_id in range(4):
+        table.apply(ones(spark, 1), batch_id)
+    assert table.unused_parts() == list(map(str, earlier))
+    assert table.read().collect() == [(0, 5)]
+
+
 def test_scrape_is_split_into_accepted_and_quarantined_rows(spark, awkward, tmp_path):
     quality.scrape_validation(spark, awkward, str(tmp_path))
     scrape = read_table(spark, awkward, "product_scrape")
