@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,25 +13,25 @@ from ordersynth.functions.draws import Draws
 from ordersynth.operators.joins import lookup
 from ordersynth.sources.scratch import materialize
 
-MAX_LINKS_IN_ONE_TASK = 100_000
+LINKS_PER_CHUNK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that ``links`` joins to another with some ``root`` of its component.
 
-    Each pass merges every node into the neighbour with the lowest random rank. That shrinks the
+    Each pass merges every node into the one with the lowest random rank near it. That shrinks the
     graph by a constant factor whatever its shape, so long chains and large hubs both take a
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once the remaining links are few, one task joins them up.
+    analysis", 2020). The merges are then traced back from the last to the first.
     """
     links = materialize(_simplified(links), "links")
     merges = []
-    while links.count() > MAX_LINKS_IN_ONE_TASK:
+    while not links.isEmpty():
         leaders = materialize(_leaders(links, seed=len(merges)), "leaders")
         merged = _replace(_replace(links, "low", leaders), "high", leaders)
         links = materialize(_simplified(merged), "links")
         merges.append(leaders)
-    roots = materialize(_union_find(links), "roots")
+    roots = merges.pop() if merges else links.toDF("node", "root")
     for leaders in reversed(merges):
         roots = materialize(_replace(leaders, "root", roots), "roots")
     return roots
@@ -43,39 +44,43 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(Draws(seed, [end]).bits("components.rank").alias("rank"), F.col(end).alias("root"))
-        for end in links.columns
-    ]
-    offers = links.select(
-        F.explode(F.array(*links.columns)).alias("node"), F.least(*ranked).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["root"].alias("root"))
+    """For each node, the lowest-ranked one that any single chunk of links connects it to."""
+    low_rank, high_rank = (Draws(seed, [end]).bits("components.rank") for end in links.columns)
+    ranked = links.select(low_rank.alias("low_rank"), "low", high_rank.alias("high_rank"), "high")
+    offers = _as_stars(ranked, LINKS_PER_CHUNK).groupBy(F.col("high").alias("node"))
+    return offers.agg(F.min(F.struct("low_rank", "low"))["low"].alias("root"))
 
 
-def _replace(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Put each node's root in its place; a node without one stays."""
-    joined = lookup(df, roots.toDF(column, "_root"), [column])
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+def _as_stars(ranked: DataFrame, chunk_size: int) -> DataFrame:
+    """Link each node of a chunk, as ``high``, straight to the lowest that it reaches there.
 
+    Following chains within a chunk by union-find saves passes over the whole graph.
+    """
 
-def _union_find(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[object, object] = {}
+    def stars(chunk: Iterable[tuple]) -> list[tuple]:
+        parent: dict[tuple, tuple] = {}
 
-        def root(node: object) -> object:
+        def find(node: tuple) -> tuple:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
             return node
 
-        kind = None
-        for batch in batches:
-            kind = batch["low"].type
-            for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist(), strict=True):
-                parent[root(high)] = root(low)
-        if nodes := list(parent):
-            columns = {"node": pa.array(nodes, kind), "root": pa.array(map(root, nodes), kind)}
-            yield pa.record_batch(columns)
+        for link in chunk:
+            lower, higher = sorted((find(link[:2]), find(link[2:])))
+            parent[higher] = lower
+        return [find(node) + node for node in parent]
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for schema, alike in groupby(batches, key=lambda batch: batch.schema):
+            rows = (row for batch in alike for row in zip(*batch.to_pydict().values(), strict=True))
+            for chunk in batched(rows, chunk_size):
+                yield pa.record_batch(list(zip(*stars(chunk), strict=True)), schema=schema)
 
-    return links.coalesce(1).mapInArrow(label, links.toDF("node", "root").schema)
+    return ranked.mapInArrow(rewrite, ranked.schema)
+
+
+def _replace(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Put each node's root in its place; a node without one stays."""
+    joined = lookup(df, roots.toDF(column, "_root"), [column])
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
