@@ -13,8 +13,9 @@ from ordersynth.schemas import ddl
 
 
 def constant_array(values: Iterable[Any], element_type: str) -> Column:
-    """An array that Catalyst folds into a single literal."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    """An array that Catalyst folds into a single literal. A value of another type is an error."""
+    text = F.lit(json.dumps(list(values)))
+    return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def constant_table(

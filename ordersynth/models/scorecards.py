@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -61,10 +62,9 @@ def tell_apart(datasets: Mapping[str, DataFrame], held_out: Column) -> DataFrame
 
     The closer the scores of the ``source`` values lie together, the more alike the datasets are.
     """
-    first, *others = (rows.withColumn("source", F.lit(name)) for name, rows in datasets.items())
-    for rows in others:
-        first = first.unionByName(rows, allowMissingColumns=True)
-    orders = materialize(first, "orders")
+    labelled = (rows.withColumn("source", F.lit(name)) for name, rows in datasets.items())
+    stacked = reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), labelled)
+    orders = materialize(stacked, "orders")
     is_first = F.col("source") == next(iter(datasets))
     return score_likeness(orders.where(~held_out), orders.where(held_out), is_first)
 

@@ -111,7 +111,7 @@ class DailyRevenue(StreamJob):
     """Orders and paid revenue by day and category, while orders arrive late, twice or amended.
 
     A ledger holds what each order contributes. A newer version adds its own contribution to the
-    summary and takes the old one back. Revenue is summed apart for each order of magnitude, so that
+    summary and takes the old one back. Revenues of very different size are summed apart, so that
     taking back an absurd price leaves no rounding error in the sum of the ordinary ones.
     """
 

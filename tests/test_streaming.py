@@ -28,7 +28,9 @@ class Feed:
 
     def deliver(self, rows):
         number = len(list(self._inbox.iterdir()))
-        write_table(self._inbox / f"{number}.parquet", self._table, rows)
+        draft = self._inbox.parent / "draft.parquet"
+        write_table(draft, self._table, rows)
+        draft.rename(self._inbox / f"{number}.parquet")
 
 
 def stop_after_next_commit(monkeypatch, job, stream):
@@ -72,6 +74,19 @@ def test_records_are_remembered_across_restarts(spark, awkward, tmp_path):
     assert_matches_sql(result, streams.STREAM_ORDER_DEDUP_SQL, awkward)
 
 
+def test_a_running_job_keeps_up_with_new_files(spark, awkward, tmp_path):
+    rows, feed = table_rows(awkward, "base_orders"), Feed(spark, tmp_path, "base_orders")
+    job = RecurrenceSchedule(spark, str(tmp_path))
+    query = job.start(feed.stream, every="100 milliseconds")
+    try:
+        for arrivals in (rows[::2], rows[1::2]):
+            feed.deliver(arrivals)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), streams.STREAM_RECURRENCE_DUE_SQL, awkward)
+
+
 def test_an_amendment_takes_back_all_that_the_old_version_gave(spark, tmp_path):
     def delivery(order_id, version, day, price):
         times = {"datetime": datetime(2024, 1, day), "received_at": datetime(2024, 2, version)}

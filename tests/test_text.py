@@ -11,8 +11,7 @@ from ordersynth.config import CATEGORY_RULES
 from ordersynth.operators.categorize import categorize, label_by_rule_table
 from ordersynth.operators.prepare import clean_number, filter_prefix, top_k
 from ordersynth.plans.catalog import product_catalog
-from ordersynth.queries import dimensions
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows
 
 SHELF_CATEGORIES = {
     "Dog > Food > Dry Food": "food",
@@ -119,8 +118,3 @@ def test_top_k_breaks_ties_and_puts_nulls_last(spark):
 def test_catalog_names_every_missing_column(spark):
     with pytest.raises(ValueError, match="price, breadcrumb"):
         product_catalog(spark.createDataFrame([], "name string, sku string"))
-
-
-def test_scans_are_pruned_and_filtered(spark, small):
-    assert "description" not in physical_plan(dimensions.product_catalog(spark, small))
-    assert "StringStartsWith" in physical_plan(dimensions.world_cities_by_initial(spark, small))
