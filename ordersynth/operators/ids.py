@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordersynth.functions.constants import constant_array
 from ordersynth.functions.values import ColumnOrName, fingerprint
 from ordersynth.operators.joins import Dimension
+from ordersynth.operators.sizing import task_count
 from ordersynth.session import shuffle_partitions
 from ordersynth.sources.scratch import checkpoint, materialize
 
@@ -51,30 +52,26 @@ class NumberedGroups:
 
 
 def sort_evenly(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort globally. Unlike ``orderBy`` alone, a long run of ties is split over several tasks."""
+    """Sort globally. Unlike ``orderBy``, this splits a long run of ties over several tasks.
+
+    The number of tasks is fixed: copies compress so well that Spark would merge their ranges again.
+    """
     origin = df.withColumn("_origin", F.spark_partition_id())
-    return origin.orderBy(*order_by, "_origin").drop("_origin")
+    ranges = origin.repartitionByRange(task_count(df), *order_by, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order_by)
 
 
 def number_rows(
-    df: DataFrame,
-    name: str,
-    order_by: Sequence[ColumnOrName],
-    weight: str | None = None,
-    *,
-    keep_sorted: bool = False,
+    df: DataFrame, name: str, order_by: Sequence[ColumnOrName], weight: str | None = None
 ) -> Numbered:
     """Add ``name``: the number of rows that sort before each row, or their total integer weight.
 
-    Spark samples the range bounds anew on every evaluation, so the ranges are stored before they
-    are counted. That also makes the numbers safe from executor loss. With ``keep_sorted``,
-    unweighted rows come back in order, ready to be written without another sort.
+    ``order_by`` should be a key, however many rows share its first columns. Spark samples the range
+    bounds anew on every evaluation, so the ranges are stored before they are counted. That also
+    makes the numbers safe from executor loss.
     """
     if weight is None:
-        serial = sort_evenly(df, order_by).withColumn(name, F.monotonically_increasing_id())
-        ranges = serial.withColumns(
-            {"_range": F.shiftright(name, _ROW_BITS).cast("int"), name: F.col(name) % 2**_ROW_BITS}
-        )
+        ranges = _counted_in_ranges(df.orderBy(*order_by), name)
     else:
         so_far = Window.partitionBy("_range").orderBy(*order_by)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,14 +80,12 @@ def number_rows(
             .withColumn("_range", F.spark_partition_id())
             .withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
         )
-    stored = checkpoint(ranges) if keep_sorted else materialize(ranges, "numbered")
+    return _joined_up(materialize(ranges, "numbered"), name, weight)
 
-    sizes = stored.groupBy("_range").agg(F.count("*"), F.sum(weight or F.lit(1))).collect()
-    weights = {index: total for index, _, total in sizes}
-    starts, total = _starts(weights, max(weights, default=0) + 1)
-    position = constant_array(starts, "bigint")[F.col("_range")] + F.col(name)
-    count = sum(rows for _, rows, _ in sizes)
-    return Numbered(stored.withColumn(name, position).drop("_range"), count, total)
+
+def sorted_with_id(df: DataFrame, name: str, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """:func:`with_ordered_id`, but the rows stay in order and can be written without a new sort."""
+    return _joined_up(checkpoint(_counted_in_ranges(df.orderBy(*order_by), name)), name).rows
 
 
 def number_by_place(
@@ -152,8 +147,8 @@ def number_arbitrarily(df: DataFrame, name: str) -> Numbered:
     Which of several identical rows gets which number makes no difference to the result.
     """
     hashed = df.withColumn("_hash", fingerprint(*df.columns))
-    numbered = number_rows(hashed, name, ["_hash", *df.columns])
-    return Numbered(numbered.rows.drop("_hash"), numbered.count, numbered.total)
+    ordered = sort_evenly(hashed, ["_hash", *df.columns]).drop("_hash")
+    return _joined_up(materialize(_counted_in_ranges(ordered, name), "numbered"), name)
 
 
 def with_ordered_id(df: DataFrame, name: str, order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -166,6 +161,23 @@ def with_surrogate_id(df: DataFrame, name: str) -> DataFrame:
     return number_arbitrarily(df, name).rows
 
 
+def _counted_in_ranges(ordered: DataFrame, name: str) -> DataFrame:
+    serial = ordered.withColumn(name, F.monotonically_increasing_id())
+    return serial.withColumns(
+        {"_range": F.shiftright(name, _ROW_BITS).cast("int"), name: F.col(name) % 2**_ROW_BITS}
+    )
+
+
+def _joined_up(stored: DataFrame, name: str, weight: str | None = None) -> Numbered:
+    """Shift the numbers of each ``_range`` so that they go on from the range before it."""
+    sizes = stored.groupBy("_range").agg(F.count("*"), F.sum(weight or F.lit(1))).collect()
+    weights = {index: total for index, _, total in sizes}
+    starts, total = _starts(weights, max(weights, default=0) + 1)
+    position = constant_array(starts, "bigint")[F.col("_range")] + F.col(name)
+    count = sum(rows for _, rows, _ in sizes)
+    return Numbered(stored.withColumn(name, position).drop("_range"), count, total)
+
+
 def _starts(sizes: Mapping[int, int], parts: int) -> tuple[list[int], int]:
     """Where each of the numbered parts begins when they are laid end to end, and where they end."""
     *starts, end = accumulate((sizes.get(part, 0) for part in range(parts)), initial=0)

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from ordersynth.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 << 20
 
 _FIELD_BYTES = 8
 
-# A table is spread over the cores if that gives each of them an amount between these two.
-_SPREAD_BYTES_PER_CORE = (16 << 10, 8 << 20)
+# Less than this much compressed input is not worth a task, and more than this is worth another.
+LEAST_TASK_BYTES = 16 << 10
+MOST_TASK_BYTES = 8 << 20
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -34,8 +37,15 @@ def spread_if_small(df: DataFrame) -> DataFrame:
     A large table has enough splits of its own, and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    least, most = _SPREAD_BYTES_PER_CORE
-    return df.repartition(cores) if least <= _estimated_bytes(df) // cores <= most else df
+    per_core = _estimated_bytes(df) // cores
+    return df.repartition(cores) if LEAST_TASK_BYTES <= per_core <= MOST_TASK_BYTES else df
+
+
+def task_count(df: DataFrame) -> int:
+    """How many tasks suit a scanned table: about one per core, or more if it is large."""
+    spark, size = df.sparkSession, _estimated_bytes(df)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    return min(max(busy_cores, size // MOST_TASK_BYTES, 1), shuffle_partitions(spark))
 
 
 def _estimated_bytes(df: DataFrame) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.config import PRESET, ShopConfig
-from ordersynth.operators.ids import number_rows
+from ordersynth.operators.ids import sorted_with_id
 from ordersynth.operators.prepare import clean_number
 from ordersynth.operators.temporal import recur, seasonal_adjust
 from ordersynth.plans.orders import FIRST_PAYMENT_ID
@@ -29,7 +29,7 @@ def finish_subscriptions(
     base_txn_id = F.col("payment_txn_id").alias("base_txn_id")
     copied = "customer_id", "product_id", "qty", "datetime", "price"
     series = with_repeats(clean_number(orders.select(base_txn_id, *copied), "price"), config)
-    numbered = number_rows(series, "order_id", ["datetime", "base_txn_id"], keep_sorted=True).rows
+    numbered = sorted_with_id(series, "order_id", ["datetime", "base_txn_id"])
     finished = seasonal_adjust(numbered, "price", "datetime", config.seasonal_factors).select(
         "order_id",
         "base_txn_id",

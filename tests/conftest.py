@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ordersynth.operators import categorize, components, copies, medians
+from ordersynth.operators import categorize, components, copies, medians, sizing
 from ordersynth.session import build_session
 from tests.awkward import awkward_rows
 from tests.support import data_folder, session_settings, write_tables
@@ -60,6 +60,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 8)
     monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 3)
     monkeypatch.setattr(medians, "MAX_IN_MEMORY_GROUP", 6)
+    monkeypatch.setattr(sizing, "MOST_TASK_BYTES", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
