@@ -172,16 +172,22 @@ class ShopConfig:
             "defect_row_share",
             "defect_probability",
         )
-        sizes = ("customers", "one_time_orders", "orders_per_customer", "repeats")
+        limits = ("us_city_limit", "canada_city_limit", "world_city_limit")
+        sizes = ("customers", "one_time_orders", "orders_per_customer", "repeats", *limits)
         pools = {FULL_POOL, *self.taste_pools}
         plain_dates = type(self.start) is date and type(self.end) is date
         checks = {
             "start and end must be dates, start first": plain_dates and self.start < self.end,
             "repeat_every_days must be positive": self.repeat_every_days > 0,
-            "hour profiles need 24 weights, not all zero": all(
-                len(hours) == 24 and min(hours) >= 0 and sum(hours) > 0
-                for hours in (self.weekday_hours, self.weekend_hours)
+            "hours need 24 weights": len(self.weekday_hours) == len(self.weekend_hours) == 24,
+            "weights must not be negative or all zero": all(
+                any(weights) and min(weights) >= 0
+                for weights in (self.weekday_hours, self.weekend_hours, self.payment_mix.values())
             ),
+            "a quantity range runs from low to high": all(
+                low <= high for low, high in (self.qty_range, self.defect_qty_range)
+            ),
+            "months must lie in 1..12": all(1 <= month <= 12 for month in self.seasonal_factors),
             "affinity rules need a known pool and a probability": all(
                 rule.pool in pools and 0 <= rule.probability <= 1 for rule in self.affinity_rules
             ),

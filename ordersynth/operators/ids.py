@@ -29,6 +29,9 @@ _ROW_BITS = 33
 _SLICES_PER_RANGE = 16
 _MIN_RANGE_ROWS = 10_000
 
+# Part files are numbered with five digits, so more ranges than this would not sort by file name.
+_MAX_RANGES = 100_000
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -57,7 +60,7 @@ def sort_evenly(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     The number of tasks is fixed: copies compress so well that Spark would merge their ranges again.
     """
     origin = df.withColumn("_origin", F.spark_partition_id())
-    ranges = origin.repartitionByRange(task_count(df), *order_by, "_origin")
+    ranges = origin.repartitionByRange(min(task_count(df), _MAX_RANGES), *order_by, "_origin")
     return ranges.drop("_origin").sortWithinPartitions(*order_by)
 
 
@@ -85,7 +88,7 @@ def number_rows(
 
 def sorted_with_id(df: DataFrame, name: str, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """:func:`with_ordered_id`, but the rows stay in order and can be written without a new sort."""
-    return _joined_up(checkpoint(_counted_in_ranges(df.orderBy(*order_by), name)), name).rows
+    return _joined_up(checkpoint(_counted_in_ranges(sort_evenly(df, order_by), name)), name).rows
 
 
 def number_by_place(
@@ -103,7 +106,7 @@ def number_by_place(
 
     A range's rows and their order are fixed by the data, so a retried task numbers them the same.
     """
-    partitions = shuffle_partitions(df.sparkSession)
+    partitions = min(shuffle_partitions(df.sparkSession), _MAX_RANGES)
     slices = _SLICES_PER_RANGE * partitions
     own_slice = (place * slices).cast("int")
     sizes = dict((df if counted is None else counted).groupBy(own_slice).count().collect())

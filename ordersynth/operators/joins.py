@@ -23,7 +23,7 @@ from ordersynth.session import shuffle_partitions
 
 _SLOTS_PER_PARTITION = 64
 _MAX_SLOTS = 1 << 16
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
 
 
 class Dimension:

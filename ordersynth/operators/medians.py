@@ -25,9 +25,10 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) ->
     aggregates = F.median(value).alias(name), F.count("*").alias("value_count")
     sizes = values.groupBy(*keys).count()
     large_keys = sizes.where(F.col("count") > MAX_IN_MEMORY_GROUP).select(*keys)
+    large_keys = materialize(large_keys, "large-groups")
     if large_keys.isEmpty():
         return values.groupBy(*keys).agg(*aggregates)
-    large = Dimension(materialize(large_keys, "large-groups"), keys, null_safe=True)
+    large = Dimension(large_keys, keys, null_safe=True)
     small_medians = large.lookup(values, "anti").groupBy(*keys).agg(*aggregates)
     return small_medians.unionByName(_by_rank(large.lookup(values, "semi"), keys, value, name))
 

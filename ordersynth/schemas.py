@@ -29,6 +29,7 @@ ORDER_COLUMNS = tuple(ORDER)
 RAW_ORDER = {name: kind for name, kind in ORDER.items() if name != "order_id"} | {"price": "string"}
 
 TABLES = {
+    # One row per crawled page, so a sku can come many times. scraped_at is never null.
     "product_scrape": {
         "sku": "string",
         "name": "string",
@@ -38,6 +39,7 @@ TABLES = {
         "description": "string",
         "scraped_at": "timestamp_ntz",
     },
+    # The three city lists and the name list have no key, and any value may be null.
     "us_cities": {
         "city_ascii": "string",
         "state_name": "string",
@@ -59,16 +61,22 @@ TABLES = {
         "population": "bigint",
     },
     "customer_names": {"customer_name": "string"},
+    # A merchant's own rules for labelling product names. Only the keyword may be null.
     "keyword_rules": {"priority": "int", "label": "string", "keyword": "string"},
+    # One row per customer_id.
     "shoppers": {
         "customer_id": "bigint",
         "customer_name": "string",
         "city": "string",
         "country": "string",
     },
+    # One row per pick_id: a customer's choice of a product that is not yet an order.
     "product_picks": {"pick_id": "bigint", "customer_id": "bigint", "product_id": "string"},
+    # One row per payment_txn_id: a batch of orders that is not yet numbered or priced.
     "base_orders": {"payment_txn_id": "bigint"} | RAW_ORDER,
+    # One row per delivery of an order. Rows that agree in order_id and received_at are copies.
     "order_log": ORDER | {"received_at": "timestamp_ntz"},
+    # One row per line_id: the text lines of delivered CSV files, not yet parsed.
     "export_lines": {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
 }
 

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return named
     if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 

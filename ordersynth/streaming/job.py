@@ -26,6 +26,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_INBOX = "inbox"
 _MIN_ROWS_PER_FILE = 25_000
 _MAX_FILES_PER_BATCH = 10_000
 _BYTES_PER_PARTITION = 1 << 30
@@ -65,9 +66,9 @@ class StreamJob(ABC):
         it follows from the table's size.
         """
         table = self.spark.read.schema(schema).parquet(path)
-        if len(table.inputFiles()) < batches:
-            table = store_once(table, self.folder, "inbox", _rows_per_file(table, batches))
-            path = str(self.folder / "inbox")
+        if (self.folder / _INBOX).exists() or len(table.inputFiles()) < batches:
+            table = store_once(table, self.folder, _INBOX, _rows_per_file(table, batches))
+            path = str(self.folder / _INBOX)
         files_per_batch = _files_per_batch(len(table.inputFiles()), batches)
         by_size = StoragePath(self.spark, path).size() // _BYTES_PER_PARTITION
         partitions = max(by_size, self.spark.sparkContext.defaultParallelism)

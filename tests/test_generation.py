@@ -274,6 +274,9 @@ def test_periods_are_added_once_and_draw_independently(spark, small, tmp_path):
         {"failure_rate": 1.2},
         {"customers": -1},
         {"weekday_hours": [1] * 23},
+        {"payment_mix": {"Card": 0}},
+        {"qty_range": [5, 1]},
+        {"seasonal_factors": {"13": 0.5}},
         {"affinity_rules": [{"pool": "unheard of", "probability": 0.5}]},
         {"no_such_setting": 1},
     ],
