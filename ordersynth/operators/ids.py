@@ -26,6 +26,7 @@ LARGEST_ID = 2**63 - 1
 # monotonically_increasing_id counts rows in its low 33 bits and partitions in the rest.
 _ROW_BITS = 33
 
+_STRETCH_BITS = 12
 _SLICES_PER_RANGE = 16
 _MIN_RANGE_ROWS = 10_000
 
@@ -164,6 +165,20 @@ def with_surrogate_id(df: DataFrame, name: str) -> DataFrame:
     return number_arbitrarily(df, name).rows
 
 
+def unused_id_ranges(df: DataFrame, column: str) -> list[range]:
+    """Ranges of 64-bit ids that the column does not use, from the one above its maximum downwards.
+
+    Only the ends of a fixed number of equal stretches are collected, so small gaps go unseen.
+    """
+    stretches = df.groupBy(F.shiftright(column, 64 - _STRETCH_BITS).alias("_stretch"))
+    used = stretches.agg(F.min(column), F.max(column)).dropna().collect()
+    unused, ceiling = [], LARGEST_ID + 1
+    for _, lowest, highest in sorted(used, reverse=True):
+        unused.append(range(highest + 1, ceiling))
+        ceiling = lowest
+    return [*unused, range(0, ceiling)]
+
+
 def _counted_in_ranges(ordered: DataFrame, name: str) -> DataFrame:
     serial = ordered.withColumn(name, F.monotonically_increasing_id())
     return serial.withColumns(

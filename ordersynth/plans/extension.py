@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.config import PRESET, ShopConfig
+from ordersynth.operators.ids import unused_id_ranges
 from ordersynth.plans.catalog import Assortment
 from ordersynth.plans.orders import OrderGenerator, one_time_mean
 from ordersynth.schemas import ORDER, ddl
@@ -31,8 +33,8 @@ def extend_dataset(
     """Add one-time orders from ``start`` up to ``end`` at the usual daily rate, and return them.
 
     Each period is a Parquet folder of its own under ``additions``, so earlier orders are never
-    rewritten. Its ids lie above all those in ``delivered`` and in the other periods. Running a
-    complete period again returns it unchanged, and running a stopped one writes it afresh.
+    rewritten. It reuses no id of ``delivered`` or of the other periods. Running a complete period
+    again returns it unchanged, and running a stopped one writes it afresh.
     """
     spark = delivered.sparkSession
     root, name = StoragePath(spark, additions), f"period={start}_{end}"
@@ -59,15 +61,28 @@ def period_orders(
     end: date,
     config: ShopConfig = PRESET,
 ) -> DataFrame:
-    """The orders of one more period, with order and payment ids above those of ``earlier``."""
+    """The orders of one more period, with higher order ids and other payment ids than before."""
     period = replace(config, start=start, end=end)
     generator = OrderGenerator(period, scope=f"{start}/{end}")
     mean = one_time_mean(customers, config) * period.days / config.days
-    products, highest = concurrently(
+    products, free_order_ids, free_payment_ids = concurrently(
         customers.sparkSession,
         lambda: Assortment(catalog, config),
-        lambda: earlier.agg(*map(F.max, _ID_COLUMNS)).first(),
+        lambda: unused_id_ranges(earlier, "order_id"),
+        lambda: unused_id_ranges(earlier, "payment_txn_id"),
     )
-    first_ids = [0 if used is None else used + 1 for used in highest]
-    schedule = generator.one_offs(customers, mean)
-    return generator.complete_in_order(schedule, products, *first_ids).rows
+    orders = generator.complete_in_order(generator.one_offs(customers, mean), products)
+    position = F.col("order_id")
+    return orders.rows.withColumns(
+        {
+            "order_id": position + _first_id(free_order_ids[:1], orders.count),
+            "payment_txn_id": position + _first_id(free_payment_ids, orders.count),
+        }
+    )
+
+
+def _first_id(free: Sequence[range], needed: int) -> int:
+    for ids in free:
+        if ids.stop - ids.start >= max(needed, 1):
+            return ids.start
+    raise OverflowError(f"the ids in use leave no room for {needed} more")

@@ -74,30 +74,18 @@ class OrderGenerator:
         """Give scheduled orders their product, quantity and payment."""
         return self._paid(products.assign(schedule, self._per_purchase), payment_id)
 
-    def complete_in_order(
-        self,
-        schedule: DataFrame,
-        products: Assortment,
-        first_order_id: int = 0,
-        first_payment_id: int = FIRST_PAYMENT_ID,
-    ) -> Numbered:
-        """Complete the orders with numeric prices, numbered and sorted by time.
+    def complete_in_order(self, schedule: DataFrame, products: Assortment) -> Numbered:
+        """Complete the orders with numeric prices, numbered from 0 and sorted by time.
 
         Drawn times are spread evenly over the period, so the sort needs no sample. A catalog that
         is too large to broadcast is joined before the sort, which it would otherwise undo.
         """
-        rows = schedule
-        if not products.keeps_row_order:
-            rows = products.assign(rows, self._per_purchase)
+        sort_first = products.keeps_row_order
+        rows = schedule if sort_first else products.assign(schedule, self._per_purchase)
         elapsed = calendar.days_since("datetime", self._config.start) / self._config.days
-        numbered = number_by_place(rows, "_rank", ["datetime", *ORDER_KEY], elapsed, schedule)
-        if max(first_order_id, first_payment_id) + numbered.count > LARGEST_ID:
-            raise OverflowError(f"there is no room for {numbered.count} more 64-bit ids")
-        rows = numbered.rows
-        if products.keeps_row_order:
-            rows = products.assign(rows, self._per_purchase)
-        orders = self._paid(rows, F.col("_rank") + first_payment_id)
-        orders = orders.withColumn("order_id", F.col("_rank") + first_order_id)
+        numbered = number_by_place(rows, "order_id", ["datetime", *ORDER_KEY], elapsed, schedule)
+        rows = products.assign(numbered.rows, self._per_purchase) if sort_first else numbered.rows
+        orders = self._paid(rows, F.col("order_id") + FIRST_PAYMENT_ID)
         return replace(numbered, rows=clean_number(orders, "price").select(*ORDER_COLUMNS))
 
     def _paid(self, orders: DataFrame, payment_id: Column) -> DataFrame:

@@ -52,10 +52,12 @@ UNION ALL BY NAME SELECT * REPLACE ({PRICE_NUMBER_SQL} AS price) FROM base_order
 """
 
 
-def exported_orders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def exported_orders(
+    spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export the delivery log as CSV sorted by order id, and return what the files hold."""
     output = output or scratch_path(spark, "export")
-    export_orders(read_table(spark, tables, "order_log"), output)
+    export_orders(read_table(spark, tables, "order_log"), output, single_file=single_file)
     return read_order_export(spark, output)
 
 
@@ -90,6 +92,7 @@ judged AS (
             AND regexp_full_match(f[11], '\d{{1,18}}') AND regexp_full_match(f[14], '\d{{1,18}}')
             AND (f[9] IS NULL OR regexp_full_match(f[9], '\d+(\.\d+)?'))
             AND regexp_full_match(f[10], '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{3}}')
+            AND f[10] >= '0001'
             AND strftime(try_cast(f[10] AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S.%g') = f[10] THEN 'ok'
         ELSE 'bad_value' END AS status
     FROM split)

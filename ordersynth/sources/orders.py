@@ -112,5 +112,5 @@ def _is_spelt_as(kind: str, text: Column, fraction_digits: int) -> Column:
         return text.rlike(r"\A\d{1,18}\z")
     if kind == "double":
         return text.isNull() | text.rlike(r"\A\d++(?:\.\d++)?\z")
-    time = rf"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{{fraction_digits}}}\z"
+    time = rf"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{{fraction_digits}}}\z"
     return text.rlike(time) & text.try_cast(kind).isNotNull()

@@ -88,6 +88,8 @@ FIELD_SWAPS = [
     ("4.5", "4."),
     ("4.5", "4e2"),
     ("4.5", "4.5\n"),
+    ("2023-", "0000-"),
+    ("2023-", "1500-"),
     ("03-12T", "02-29T"),
     ("T02:30:00", "T24:00:00"),
     ("T02:30:00", "T23:59:60"),

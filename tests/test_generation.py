@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordersynth.config import PRESET, ShopConfig
 from ordersynth.operators.temporal import seasonal_adjust
 from ordersynth.plans import dataset
-from ordersynth.plans.extension import extend_dataset
+from ordersynth.plans.extension import extend_dataset, period_orders
 from ordersynth.plans.subscriptions import with_repeats
 from ordersynth.queries import attributes, dimensions, generation
 from ordersynth.schemas import ORDER, RAW_ORDER
@@ -248,6 +248,20 @@ def test_next_quarter_reuses_no_id(spark, tables):
     assert abs(len(orders) - expected) < 5 * math.sqrt(expected)
 
 
+def test_payment_ids_go_into_a_gap_but_order_ids_must_rise(spark, small):
+    shoppers = read_table(spark, small, "shoppers")
+    catalog = dimensions.product_catalog(spark, small)
+
+    def extend(used):
+        earlier = spark.createDataFrame(used, "order_id long, payment_txn_id long")
+        return period_orders(earlier, shoppers, catalog, date(2025, 1, 1), date(2026, 1, 1))
+
+    first = extend([(5, 2**63 - 1), (9, 40), (7, -3)]).first()
+    assert (first.order_id, first.payment_txn_id) == (10, 41)
+    with pytest.raises(OverflowError):
+        extend([(2**63 - 2, 1)])
+
+
 def test_periods_are_added_once_and_draw_independently(spark, small, tmp_path):
     log, shoppers = read_table(spark, small, "order_log"), read_table(spark, small, "shoppers")
     catalog = dimensions.product_catalog(spark, small)
