@@ -63,8 +63,15 @@ def _generate(options: argparse.Namespace) -> None:
     config = _config(options) or PRESET
     paths = InputPaths(*(getattr(options, name) for name in InputPaths._fields))
     spark = build_session(options.master)
-    files = {"single_file": options.single_file, "multiline": not options.split_inputs}
-    count = deliver_dataset(spark, paths, options.output, config, **files)
+    count = deliver_dataset(
+        spark,
+        paths,
+        options.output,
+        config,
+        single_file=options.single_file,
+        multiline=not options.split_inputs,
+        escape=options.escape,
+    )
     if options.show:
         read_order_export(spark, options.output).show(options.show)
     print(f"wrote {count} orders to {options.output}")
@@ -118,10 +125,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="read each input file with many tasks; no value may then hold a line break",
     )
+    generate.add_argument("--escape", default='"', help="what precedes a quote in quoted input")
     generate.add_argument("--single-file", action="store_true", help="write one file, by one task")
     generate.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some orders")
 
-    run = commands.add_parser("run", help="run a job over a folder of the shop's Parquet tables")
+    run = commands.add_parser("run", help="run a job over a folder of the shop's tables")
     run.set_defaults(command=_run)
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder of <table>.parquet files or folders")

@@ -73,12 +73,12 @@ def sample_strata(df: DataFrame, strata: Sequence[str], one_in: int, draws: Draw
 def follow_sample(df: DataFrame, sample: DataFrame, one_in: int, draws: Draws) -> DataFrame:
     """Keep the rows of another table whose key :func:`sample_strata` drew with these arguments.
 
-    A key draws the same ticket in any table, and only tiny strata have winners with high tickets.
-    So if the sample is too large to broadcast, just the rows with low tickets are shuffled.
+    Keys of one type draw the same tickets in any table, and only tiny strata have winners with high
+    tickets. So if the sample is too large to broadcast, just the rows with low ones are shuffled.
     """
     keys = sample.select(*draws.key)
     winners = Dimension(keys, keys.columns)
-    if winners.is_small:
+    if winners.is_small or df.select(*draws.key).dtypes != keys.dtypes:
         return winners.lookup(df, "semi")
     low = draws.uniform(_STRATUM_STREAM) < _LOW_TICKET_MARGIN / one_in
     usual, rare = (lookup(df.where(c), keys.where(c), keys.columns, "semi") for c in (low, ~low))

@@ -38,6 +38,7 @@ def read_csv(
     infer: bool = False,
     multiline: bool = True,
     line_end: str | None = None,
+    escape: str = '"',
 ) -> DataFrame:
     """Read a CSV file or a folder of them.
 
@@ -47,10 +48,11 @@ def read_csv(
 
     A ``multiline`` file is read by one task, so such input scales by its number of files; turn it
     off to split large files that hold no quoted line breaks. The ``line_end`` is detected from each
-    file's first line break unless it is given.
+    file's first line break unless it is given. ``escape`` precedes a quote inside a quoted value;
+    files written with Spark's defaults have a backslash there.
     """
     reader = spark.read.options(
-        **_DIALECT,
+        **_DIALECT | {"escape": escape, "charToEscapeQuoteEscaping": escape},
         header=names is None,
         multiLine=multiline,
         nullValue=_UNUSED_TEXT,

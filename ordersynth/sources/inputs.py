@@ -1,7 +1,7 @@
 """The five raw inputs of the generator: a product scrape, three city lists and a name list.
 
 Each is a CSV file or a folder of them, or a Parquet table if its path ends in ``.parquet``. The
-``layout`` options of the readers are ``multiline`` and ``line_end``, as in ``read_csv``.
+readers' ``layout`` options are ``multiline``, ``line_end`` and ``escape``, as in ``read_csv``.
 """
 
 from __future__ import annotations

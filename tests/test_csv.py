@@ -57,6 +57,12 @@ def test_foreign_files_are_read_with_either_line_end(spark, tmp_path, line_end):
     assert [tuple(table.columns), *table.collect()] == rows
 
 
+def test_quotes_may_be_escaped_with_backslashes(spark, tmp_path):
+    rows = spark.createDataFrame([('18" bed, red', 'a\\b "c"')], "a string, b string")
+    rows.write.csv(str(tmp_path / "default"), header=True)
+    assert bag(read_csv(spark, str(tmp_path / "default"), escape="\\")) == bag(rows)
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, multiline):
     path = write_file(tmp_path / "a.csv", [("\ufeffsku", "name"), ("007", "ball")])
