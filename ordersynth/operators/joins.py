@@ -46,7 +46,8 @@ class Dimension:
         """Join ``df`` (left, inner, semi or anti) to a dimension that has few rows per key.
 
         Hot keys are found in an extra pass over ``df``. If that is costly to compute, ``like``
-        names a cheaper table in which the keys are about as frequent.
+        names a cheaper table in which the keys are about as frequent. Salts are hashed from whole
+        rows, so ``df`` should hold only the columns that are needed.
         """
         if self.is_small:
             return self._join(df, F.broadcast(self._rows), how)

@@ -19,6 +19,7 @@ def payment_id_collisions(log: DataFrame) -> DataFrame:
     An id is shared exactly if its lowest and highest order differ. That cheap test comes first, so
     distinct values are counted only over the few rows that fail it.
     """
+    log = log.select("payment_txn_id", "order_id", "customer_id", "payment_txn_success", "datetime")
     several = (F.min("order_id") < F.max("order_id")).alias("_several")
     shared = log.groupBy("payment_txn_id").agg(several).where("_several").drop("_several")
     uses = lookup(log, materialize(shared, "shared-payments"), ["payment_txn_id"], "semi")

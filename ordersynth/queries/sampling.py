@@ -61,7 +61,7 @@ def shoppers_with_products(
     spark: SparkSession, tables: str, config: ShopConfig = PRESET
 ) -> DataFrame:
     """Every shopper with one catalog product, favouring the categories of the shopper's country."""
-    shoppers = read_table(spark, tables, "shoppers")
+    shoppers = read_table(spark, tables, "shoppers").select("customer_id", "country")
     products = Assortment(product_catalog(spark, tables, config), config)
     chosen = products.assign(shoppers, _per_customer(config))
     return chosen.select("customer_id", "country", *PRODUCT_COLUMNS)

@@ -154,3 +154,13 @@ def test_dataset_is_the_same_when_tasks_fail_and_run_again(spark, awkward, by_ha
 
     inputs = RawInputs(*map(flaky, vars(read_input_tables(spark, awkward)).values()))
     assert flaky(order_dataset(inputs, CONFIG)).collect() == by_hand
+
+
+def test_dataset_is_the_same_after_executors_lose_their_data(spark, awkward, by_hand, as_if_large):
+    orders = order_dataset(read_input_tables(spark, awkward), CONFIG)
+    orders.collect()
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist()
+    assert orders.collect() == by_hand
