@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.functions.draws import Draws
 from ordersynth.operators.joins import lookup
-from ordersynth.sources.scratch import materialize
+from ordersynth.sources.scratch import ScratchTable
 
-LINKS_PER_CHUNK = 100_000
+LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,19 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges every node into the one with the lowest random rank near it. That shrinks the
     graph by a constant factor whatever its shape, so long chains and large hubs both take a
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The merges are then traced back from the last to the first.
+    analysis", 2020). The merges are then traced back from the last to the first. A pass uses fewer
+    tasks as the graph shrinks, and every table is removed once it is superseded.
     """
-    links = materialize(_simplified(links), "links")
+    remaining = ScratchTable(_simplified(links), "links")
     merges = []
-    while not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(merges)), "leaders")
-        merged = _replace(_replace(links, "low", leaders), "high", leaders)
-        links = materialize(_simplified(merged), "links")
+    while tasks := math.ceil(remaining.rows.count() / LINKS_PER_TASK):
+        leaders = ScratchTable(_leaders(remaining.rows, len(merges)).coalesce(tasks), "leaders")
+        merged = _replace(_replace(remaining.rows, "low", leaders.rows), "high", leaders.rows)
+        remaining.replace(_simplified(merged).coalesce(tasks))
         merges.append(leaders)
-    roots = merges.pop() if merges else links.toDF("node", "root")
+    roots = merges.pop() if merges else remaining
     for leaders in reversed(merges):
-        roots = materialize(_replace(leaders, "root", roots), "roots")
-    return roots
+        leaders.replace(_replace(leaders.rows, "root", roots.rows))
+        roots.drop()
+        roots = leaders
+    return roots.rows.toDF("node", "root")
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -44,40 +45,14 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-ranked one that any single chunk of links connects it to."""
-    low_rank, high_rank = (Draws(seed, [end]).bits("components.rank") for end in links.columns)
-    ranked = links.select(low_rank.alias("low_rank"), "low", high_rank.alias("high_rank"), "high")
-    offers = _as_stars(ranked, LINKS_PER_CHUNK).groupBy(F.col("high").alias("node"))
-    return offers.agg(F.min(F.struct("low_rank", "low"))["low"].alias("root"))
-
-
-def _as_stars(ranked: DataFrame, chunk_size: int) -> DataFrame:
-    """Link each node of a chunk, as ``high``, straight to the lowest that it reaches there.
-
-    Following chains within a chunk by union-find saves passes over the whole graph.
-    """
-
-    def stars(chunk: Iterable[tuple]) -> list[tuple]:
-        parent: dict[tuple, tuple] = {}
-
-        def find(node: tuple) -> tuple:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for link in chunk:
-            lower, higher = sorted((find(link[:2]), find(link[2:])))
-            parent[higher] = lower
-        return [find(node) + node for node in parent]
-
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for schema, alike in groupby(batches, key=lambda batch: batch.schema):
-            rows = (row for batch in alike for row in zip(*batch.to_pydict().values(), strict=True))
-            for chunk in batched(rows, chunk_size):
-                yield pa.record_batch(list(zip(*stars(chunk), strict=True)), schema=schema)
-
-    return ranked.mapInArrow(rewrite, ranked.schema)
+    """For each node, the lowest-ranked one among itself and its neighbours."""
+    low, high = (Draws(seed, [end]).bits("components.rank") for end in links.columns)
+    offers = links.select(
+        F.explode(F.array("low", "high")).alias("node"),
+        F.when(low <= high, F.col("low")).otherwise(F.col("high")).alias("leader"),
+        F.least(low, high).alias("rank"),
+    )
+    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("root"))
 
 
 def _replace(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from ordersynth.functions.constants import constant_array
 from ordersynth.functions.values import ColumnOrName, fingerprint
 from ordersynth.operators.joins import Dimension
-from ordersynth.operators.sizing import task_count
+from ordersynth.operators.sizing import sort_partitions, task_count
 from ordersynth.session import shuffle_partitions
 from ordersynth.sources.scratch import checkpoint, materialize
 
 LARGEST_ID = 2**63 - 1
 
-# monotonically_increasing_id counts rows in its low 33 bits and partitions in the rest.
+# monotonically_increasing_id counts the rows of a partition on from its number times 2**33.
 _ROW_BITS = 33
 
 _STRETCH_BITS = 12
 _SLICES_PER_RANGE = 16
 _MIN_RANGE_ROWS = 10_000
+MAX_RANGE_ROWS = 20_000_000
 
 # Part files are numbered with five digits, so more ranges than this would not sort by file name.
 _MAX_RANGES = 100_000
@@ -74,16 +75,17 @@ def number_rows(
     bounds anew on every evaluation, so the ranges are stored before they are counted. That also
     makes the numbers safe from executor loss.
     """
+    tasks = min(sort_partitions(df), _MAX_RANGES)
+    # Without a fixed number of tasks, Spark may merge small ranges.
+    fixed = [tasks] if tasks > shuffle_partitions(df.sparkSession) else []
+    ranges = df.repartitionByRange(*fixed, *order_by)
     if weight is None:
-        ranges = _counted_in_ranges(df.orderBy(*order_by), name)
+        ranges = _counted_in_ranges(ranges.sortWithinPartitions(*order_by), name)
     else:
         so_far = Window.partitionBy("_range").orderBy(*order_by)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranges = (
-            df.repartitionByRange(*order_by)
-            .withColumn("_range", F.spark_partition_id())
-            .withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
-        )
+        ranges = ranges.withColumn("_range", F.spark_partition_id())
+        ranges = ranges.withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
     return _joined_up(materialize(ranges, "numbered"), name, weight)
 
 
@@ -107,10 +109,13 @@ def number_by_place(
 
     A range's rows and their order are fixed by the data, so a retried task numbers them the same.
     """
-    partitions = min(shuffle_partitions(df.sparkSession), _MAX_RANGES)
-    slices = _SLICES_PER_RANGE * partitions
-    own_slice = (place * slices).cast("int")
-    sizes = dict((df if counted is None else counted).groupBy(own_slice).count().collect())
+    partitions, needed = 0, min(shuffle_partitions(df.sparkSession), _MAX_RANGES)
+    while partitions < needed:
+        # The rows are counted again, in finer slices, if the session's partitions prove too few.
+        partitions, slices = needed, _SLICES_PER_RANGE * needed
+        own_slice = (place * slices).cast("int")
+        sizes = dict((df if counted is None else counted).groupBy(own_slice).count().collect())
+        needed = min(sum(sizes.values()) // MAX_RANGE_ROWS, _MAX_RANGES)
     slice_starts, count = _starts(sizes, slices)
     if count != sum(sizes.values()):
         raise ValueError("every row needs a place from 0 up to, but excluding, 1")
@@ -122,8 +127,7 @@ def number_by_place(
     own_range = constant_array(ranges, "int")[own_slice]
 
     ordered = df.repartitionById(len(range_starts), own_range).sortWithinPartitions(*order_by)
-    within = F.monotonically_increasing_id() % 2**_ROW_BITS
-    position = constant_array(range_starts, "bigint")[own_range] + within
+    position = constant_array(range_starts, "bigint")[own_range] + _row_in_partition()
     return Numbered(ordered.withColumn(name, position), count, count)
 
 
@@ -179,11 +183,14 @@ def unused_id_ranges(df: DataFrame, column: str) -> list[range]:
     return [*unused, range(0, ceiling)]
 
 
+def _row_in_partition() -> Column:
+    """Count from 0 in each partition. Subtracting its first id, unlike a remainder, cannot wrap."""
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
+    return F.monotonically_increasing_id() - first_id
+
+
 def _counted_in_ranges(ordered: DataFrame, name: str) -> DataFrame:
-    serial = ordered.withColumn(name, F.monotonically_increasing_id())
-    return serial.withColumns(
-        {"_range": F.shiftright(name, _ROW_BITS).cast("int"), name: F.col(name) % 2**_ROW_BITS}
-    )
+    return ordered.withColumns({name: _row_in_partition(), "_range": F.spark_partition_id()})
 
 
 def _joined_up(stored: DataFrame, name: str, weight: str | None = None) -> Numbered:

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from ordersynth.functions.constants import constant_array
 from ordersynth.functions.values import holds
-from ordersynth.operators.sizing import fits_broadcast
+from ordersynth.operators.sizing import fits_broadcast, is_costly_to_size
 from ordersynth.session import shuffle_partitions
+from ordersynth.sources.scratch import materialize
 
 _SLOTS_PER_PARTITION = 64
 _MAX_SLOTS = 1 << 16
@@ -29,13 +29,22 @@ _SALTS_PER_PARTITION = 16
 class Dimension:
     """A table to be joined to larger ones on the columns ``on``. Its size is checked once.
 
-    Null keys match nothing, unless ``null_safe`` makes them match each other.
+    A derived table that must be computed for that check is stored, so that the work is not lost,
+    unless it is ``transient``. Null keys match nothing, unless ``null_safe`` makes them match.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], *, null_safe: bool = False) -> None:
-        self._rows = rows
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        *,
+        null_safe: bool = False,
+        transient: bool = False,
+    ) -> None:
+        self._source = rows
         self._on = list(on)
         self._null_safe = null_safe
+        self._transient = transient
 
     @cached_property
     def is_small(self) -> bool:
@@ -49,44 +58,54 @@ class Dimension:
         names a cheaper table in which the keys are about as frequent. Salts are hashed from whole
         rows, so ``df`` should hold only the columns that are needed.
         """
-        if self.is_small:
-            return self._join(df, F.broadcast(self._rows), how)
-        salts = _salt_counts(df if like is None else like, self._on)
-        if salts is None:
-            return self._join(df, self._rows, how)
-        left, right = _scatter(df, salts, "_salt"), _copy(self._rows, salts, "_salt")
-        return self._join(left, right, how, ["_salt"])
+        return lookup_each(df, [self], how, like)
 
-    def lookup_where(self, df: DataFrame, needed: Column) -> DataFrame:
+    def lookup_where(
+        self, df: DataFrame, needed: Column, like: DataFrame | None = None
+    ) -> DataFrame:
         """Left-join at least the rows that need it. The others are kept, but never shuffled."""
         if self.is_small:
             return self.lookup(df)
-        joined = self.lookup(df.where(needed))
+        joined = self.lookup(df.where(needed), like=like)
         return joined.unionByName(df.where(~holds(needed)), allowMissingColumns=True)
 
     def narrowed_to(self, batch: DataFrame) -> Dimension:
         """Only the rows that a small batch needs, so that a large dimension is not shuffled."""
         if self.is_small:
             return self
-        keys = Dimension(batch.select(*self._on).distinct(), self._on, null_safe=self._null_safe)
-        if not keys.is_small:
-            return self
-        return Dimension(keys.lookup(self._rows, "semi"), self._on, null_safe=self._null_safe)
+        for_batch = partial(Dimension, on=self._on, null_safe=self._null_safe, transient=True)
+        keys = for_batch(batch.select(*self._on).distinct())
+        return for_batch(keys.lookup(self._rows, "semi")) if keys.is_small else self
 
     def match_all(self, df: DataFrame) -> DataFrame:
         """Left-join ``df`` to a dimension in which one key may itself hold many of the rows."""
-        own_salts = None if self.is_small else _salt_counts(self._rows, self._on)
+        [own_salts] = [None] if self.is_small else _salt_counts(self._rows, [self._on])
         if own_salts is None:
             return self.lookup(df)
-        salts = _salt_counts(df, self._on)
+        [salts] = _salt_counts(df, [self._on])
         salts = F.lit(1) if salts is None else salts
-        left = _copy(_scatter(df, salts, "_salt"), own_salts, "_own_salt")
-        right = _copy(_scatter(self._rows, own_salts, "_own_salt"), salts, "_salt")
-        matched = self._join(left, right, "inner", ["_salt", "_own_salt"])
-        # A copied row may miss under one salt and match under another, so misses are found apart.
-        keys = self._rows.select(*self._on).distinct()
-        missed = lookup(df, keys, self._on, "anti", null_safe=self._null_safe)
-        return matched.unionByName(missed, allowMissingColumns=True)
+
+        # A copied row may miss under one salt and match under another. A marker under every salt
+        # of a known key tells such a row from one that misses altogether.
+        markers = _copy(self._rows.where(own_salts > 1).select(*self._on).distinct(), own_salts)
+        right = _scatter(self._rows, own_salts).withColumn("_marker", F.lit(False))
+        right = right.unionByName(markers.withColumn("_marker", F.lit(True)), True)
+        right = _copy(right.withColumnRenamed("_salt", "_own_salt"), salts)
+        left = _copy(_scatter(df, salts), own_salts, "_own_salt")
+        left = left.withColumn("_first_copy", F.col("_own_salt") == 0)
+        joined = self._join(left, right, "left", ["_salt", "_own_salt"])
+        wanted = F.coalesce(~F.col("_marker"), "_first_copy")
+        return joined.where(wanted).drop("_marker", "_first_copy")
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        stored = not self._transient and is_costly_to_size(self._source)
+        return materialize(self._source, "dimension") if stored else self._source
+
+    def _salted_lookup(self, df: DataFrame, how: str, salts: Column | None) -> DataFrame:
+        if salts is None:
+            return self._join(df, F.broadcast(self._rows) if self.is_small else self._rows, how)
+        return self._join(_scatter(df, salts), _copy(self._rows, salts), how, ["_salt"])
 
     def _join(
         self, left: DataFrame, right: DataFrame, how: str, salts: Sequence[str] = ()
@@ -113,31 +132,56 @@ def lookup(
     return Dimension(dimension, on, null_safe=null_safe).lookup(df, how, like)
 
 
-def _salt_counts(df: DataFrame, on: Sequence[str]) -> Column | None:
-    """An expression for the number of salts that a row's key needs; None if one is enough for all.
+def lookup_each(
+    df: DataFrame,
+    dimensions: Sequence[Dimension],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """:meth:`Dimension.lookup` for several dimensions in turn, with one pass to find hot keys."""
+    large = [dimension for dimension in dimensions if not dimension.is_small]
+    counts = _salt_counts(df if like is None else like, [dimension._on for dimension in large])
+    salts = dict(zip(large, counts, strict=True))
+    for dimension in dimensions:
+        df = dimension._salted_lookup(df, how, salts.get(dimension))
+    return df
+
+
+def _salt_counts(df: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
+    """For each key, an expression for the salts that a row needs; None if one is enough for all.
 
     A salt is sized at two average slots or more, so copying adds at most half to the other side.
     """
+    if not keys:
+        return []
     partitions = shuffle_partitions(df.sparkSession)
     slots = min(_SLOTS_PER_PARTITION * partitions, _MAX_SLOTS)
     # Keys are hashed as text, so that the two sides agree even if their integer types differ.
-    slot = F.pmod(F.hash(*(F.col(key).cast("string") for key in on)), F.lit(slots))
-    rows = dict(df.groupBy(slot).count().collect())
-    per_salt = max(1.0, sum(rows.values()) / min(_SALTS_PER_PARTITION * partitions, slots // 2))
-    salts = [max(1, math.ceil(rows.get(index, 0) / per_salt)) for index in range(slots)]
-    return constant_array(salts, "int")[slot] if max(salts) > 1 else None
+    hashes = [F.hash(*(F.col(column).cast("string") for column in key)) for key in keys]
+    own_slots = [F.pmod(hashed, F.lit(slots)) for hashed in hashes]
+    placed = df.select(F.posexplode(F.array(*own_slots)).alias("key", "slot"))
+    rows = [[0] * slots for _ in keys]
+    for key, slot, count in placed.groupBy("key", "slot").count().collect():
+        rows[key][slot] = count
+
+    def salts(counts: list[int], own_slot: Column) -> Column | None:
+        per_salt = max(1.0, sum(counts) / min(_SALTS_PER_PARTITION * partitions, slots // 2))
+        needed = [max(1, math.ceil(count / per_salt)) for count in counts]
+        return constant_array(needed, "int")[own_slot] if max(needed) > 1 else None
+
+    return list(map(salts, rows, own_slots))
 
 
-def _scatter(df: DataFrame, salts: Column, name: str) -> DataFrame:
+def _scatter(df: DataFrame, salts: Column) -> DataFrame:
     """Give each row one salt, the same again if its task is retried.
 
     The partition number is hashed too, so that identical rows do not all get the same salt.
     """
-    hashable = [field.name for field in df.schema if not isinstance(field.dataType, MapType)]
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
     spread = F.hash(F.spark_partition_id(), *hashable)
-    return df.withColumn(name, F.when(salts > 1, F.pmod(spread, salts)).otherwise(0))
+    return df.withColumn("_salt", F.when(salts > 1, F.pmod(spread, salts)).otherwise(0))
 
 
-def _copy(df: DataFrame, salts: Column, name: str) -> DataFrame:
+def _copy(df: DataFrame, salts: Column, name: str = "_salt") -> DataFrame:
     """Give each row every salt of its slot."""
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))

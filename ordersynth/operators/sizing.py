@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
@@ -16,19 +18,30 @@ _FIELD_BYTES = 8
 LEAST_TASK_BYTES = 16 << 10
 MOST_TASK_BYTES = 8 << 20
 
+# A sort takes more tasks than the session gives a shuffle, rather than more input than this each.
+SORT_TASK_BYTES = 256 << 20
+
+# Plan nodes that give one row for each row that they read.
+_ROW_FOR_ROW = ("Project", "Repartition")
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table may be sent to every executor. Never, if the session forbids broadcasts.
 
-    A table that Spark would broadcast on its own passes at once. Any other is measured, since
-    estimates for filtered, grouped or joined rows are far too high.
+    Spark's estimate decides for a table that it would broadcast on its own, and for a plain scan
+    whose compressed columns alone are too large. Any other is measured, since estimates for
+    filtered, grouped or joined rows are far too high.
     """
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold <= 0:
+    threshold, estimate = _broadcast_threshold(df), _estimated_bytes(df)
+    limit = max(threshold, BROADCAST_BYTES)
+    if threshold <= 0 or (estimate > limit and _is_plain_scan(df)):
         return False
-    if _estimated_bytes(df) <= threshold:
-        return True
-    return _measured_bytes(df) <= max(threshold, BROADCAST_BYTES)
+    return estimate <= threshold or _measured_bytes(df) <= limit
+
+
+def is_costly_to_size(df: DataFrame) -> bool:
+    """Whether :func:`fits_broadcast` would have to compute a derived table to learn its size."""
+    return 0 < _broadcast_threshold(df) < _estimated_bytes(df) and not _is_plain_scan(df)
 
 
 def spread_if_small(df: DataFrame) -> DataFrame:
@@ -45,11 +58,44 @@ def task_count(df: DataFrame) -> int:
     """How many tasks suit a scanned table: about one per core, or more if it is large."""
     spark, size = df.sparkSession, _estimated_bytes(df)
     busy_cores = min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
-    return min(max(busy_cores, size // MOST_TASK_BYTES, 1), shuffle_partitions(spark))
+    return min(max(busy_cores, size // MOST_TASK_BYTES, 1), sort_partitions(df))
+
+
+def sort_partitions(df: DataFrame) -> int:
+    """The session's shuffle partitions, or more if the files behind the table call for more."""
+    leaves = _plan(df).collectLeaves()
+    leaves = [leaves.apply(index) for index in range(leaves.size())]
+    scanned = sum(_plan_bytes(leaf) for leaf in leaves if leaf.nodeName() != "LogicalRDD")
+    needed = min(scanned, _estimated_bytes(df)) // SORT_TASK_BYTES
+    return max(needed, shuffle_partitions(df.sparkSession))
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _is_plain_scan(df: DataFrame) -> bool:
+    """Whether the table has all rows of a stored one, except perhaps those with a null key."""
+
+    def drops_only_nulls(node: Any) -> bool:
+        return node.nodeName() == "Filter" and node.condition().nodeName() == "IsNotNull"
+
+    node = _plan(df)
+    while node.nodeName() in _ROW_FOR_ROW or drops_only_nulls(node):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
+
+
+def _plan(df: DataFrame) -> Any:
+    return df._jdf.queryExecution().optimizedPlan()
+
+
+def _plan_bytes(node: Any) -> int:
+    return int(str(node.stats().sizeInBytes()))
 
 
 def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _plan_bytes(_plan(df))
 
 
 def _measured_bytes(df: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersynth.config import PAID
 from ordersynth.functions.values import any_of
-from ordersynth.operators.joins import lookup
+from ordersynth.operators.joins import Dimension, lookup, lookup_each
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.sources.orders import current_orders, is_late
 from ordersynth.sources.scratch import materialize
@@ -48,9 +48,11 @@ def orphaned_orders(
     }
     log = log.withColumn("country", lower_country)
     orders = current_orders(log, "product_id", "customer_id", "city", "country")
-    for flag, keys in sources.items():
-        known = keys.distinct().withColumn(flag, F.lit(False))
-        orders = lookup(orders, known, keys.columns, like=log)
+    known = [
+        Dimension(keys.distinct().withColumn(flag, F.lit(False)), keys.columns)
+        for flag, keys in sources.items()
+    ]
+    orders = lookup_each(orders, known, like=log)
     flagged = orders.select("order_id", *(F.isnull(flag).alias(flag) for flag in sources))
     return flagged.where(any_of(map(F.col, sources)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from pathlib import Path
 
@@ -13,6 +14,9 @@ from ordersynth.sources.parquet import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A context without a checkpoint folder is lent one for a single checkpoint at a time.
+_CHECKPOINT_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -22,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -42,9 +46,34 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return store(df, scratch_path(df.sparkSession, label))
 
 
+class ScratchTable:
+    """A materialized table whose space a loop can give back before the application ends."""
+
+    def __init__(self, df: DataFrame, label: str) -> None:
+        self._folder = StoragePath(df.sparkSession, scratch_path(df.sparkSession, label))
+        self._version = 0
+        self.rows = store(df, str(self._folder / "0"))
+
+    def replace(self, df: DataFrame) -> None:
+        """Store new rows, which may be computed from the present ones, and remove those."""
+        superseded = self._folder / str(self._version)
+        self._version += 1
+        self.rows = store(df, str(self._folder / str(self._version)))
+        superseded.remove()
+
+    def drop(self) -> None:
+        """Remove the table. Nothing that was derived from it lazily may be used afterwards."""
+        self._folder.remove()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage, but unlike :func:`materialize` keep the partitions and their order."""
     context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
+    with _CHECKPOINT_LOCK:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
+            try:
+                return df.checkpoint()
+            finally:
+                context.setCheckpointDir(None)
     return df.checkpoint()

@@ -57,7 +57,7 @@ def tables(request) -> str:
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, and work in many tasks."""
     monkeypatch.setattr(categorize, "MAX_COMPILED_RULES", 2)
-    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 8)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 8)
     monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 3)
     monkeypatch.setattr(medians, "MAX_IN_MEMORY_GROUP", 6)
     monkeypatch.setattr(sizing, "MOST_TASK_BYTES", 1)

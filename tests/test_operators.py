@@ -6,11 +6,12 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordersynth.operators import raking, sizing
+from ordersynth.operators import ids, raking, sizing
 from ordersynth.operators.components import connected_components
 from ordersynth.operators.copies import number_copies, repeat_rows
 from ordersynth.operators.ids import (
@@ -23,6 +24,7 @@ from ordersynth.operators.ids import (
 from ordersynth.operators.joins import Dimension, lookup
 from ordersynth.operators.medians import group_medians
 from ordersynth.operators.sizing import fits_broadcast, spread_if_small
+from ordersynth.sources.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, bag, physical_plan, session_settings
 
 
@@ -73,6 +75,14 @@ def test_broadcast_depends_on_the_measured_size(spark, monkeypatch):
         assert not fits_broadcast(wide.where("id < 30"))
 
 
+def test_a_stored_table_that_is_far_too_large_is_refused_unread(spark, monkeypatch):
+    stored = materialize(spark.range(5000).withColumn("noise", F.xxhash64("id")), "noise")
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1000)
+    unreadable = stored.where("id IS NOT NULL").withColumn("noise", F.raise_error(F.lit("read")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert not Dimension(unreadable, ["id"]).is_small
+
+
 def test_only_tables_of_moderate_size_are_spread(spark):
     tables = (spread_if_small(spark.range(0, rows, 1, 1)) for rows in (10, 10**6, 10**10))
     assert ["Exchange" in physical_plan(table) for table in tables] == [False, True, False]
@@ -127,6 +137,25 @@ def test_sorting_splits_a_long_run_of_ties(facts, as_if_large):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
 
 
+def test_sorts_take_more_tasks_than_the_session_gives_if_the_data_needs_them(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SORT_TASK_BYTES", 100_000)
+    monkeypatch.setattr(sizing, "MOST_TASK_BYTES", 10_000)
+    monkeypatch.setattr(ids, "MAX_RANGE_ROWS", 15_000)
+    rows = spark.range(150_000)
+    placed = number_by_place(rows, "n", ["id"], F.col("id") / 150_000).rows
+    numbered = number_rows(rows, "n", ["id"]).rows
+    assert largest_share(placed) < 0.15 and largest_share(sort_evenly(rows, ["id"])) < 0.15
+    assert len(numbered.inputFiles()) == 12
+    assert placed.union(numbered).where("n <> id").isEmpty()
+
+
+def test_numbers_do_not_wrap_in_a_range_of_billions(spark, monkeypatch):
+    serial = F.monotonically_increasing_id
+    monkeypatch.setattr(F, "monotonically_increasing_id", lambda: serial() + (2**33 - 2))
+    numbered = number_by_place(spark.range(4), "n", ["id"], F.lit(0.5)).rows
+    assert [row.n - 2**33 for row in numbered.collect()] == [-2, -1, 0, 1]
+
+
 def test_known_places_number_rows_with_one_shuffle(spark):
     rows = spark.range(60_000, 0, -1, 5)
     place = (F.col("id") / 60_001) ** 2
@@ -172,9 +201,11 @@ def test_components_follow_long_chains_and_large_hubs(spark, either_size):
     links = [*pairwise(chain), *((299, node) for node in hub), *pairwise(ring * 2), (500, 500)]
     members = defaultdict(list)
     table = spark.createDataFrame(links, "a long, b long")
+    stored_before = set(Path(shared_folder(spark)).rglob("_SUCCESS"))
     for node, root in connected_components(table).collect():
         members[root].append(node)
     assert sorted(map(sorted, members.values())) == [list(chain), list(hub), ring]
+    assert len(set(Path(shared_folder(spark)).rglob("_SUCCESS")) - stored_before) <= 2
 
 
 @pytest.mark.parametrize("collected", [0, 100], ids=["by joins", "by factors"])
