@@ -63,3 +63,9 @@ def commonest(value: ColumnOrName, count: ColumnOrName) -> Column:
 def nulls_last(*columns: str) -> Column:
     """A sort key for ``min_by`` that compares the columns in turn and puts nulls last."""
     return F.struct(*(part for name in columns for part in (F.isnull(name), name)))
+
+
+def checksum(*columns: ColumnOrName) -> Column:
+    """Aggregate rows into a text that depends on each of them, but not on their order."""
+    total = F.sum(fingerprint(*columns).cast("decimal(38, 0)"))
+    return F.md5(F.concat_ws(" ", F.count("*"), total))

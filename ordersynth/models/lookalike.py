@@ -15,7 +15,7 @@ from ordersynth.operators.assign import WeightedUrn
 from ordersynth.operators.joins import lookup
 from ordersynth.operators.temporal import busy_hour, moment_in_hour
 from ordersynth.session import concurrently
-from ordersynth.sources.parquet import store
+from ordersynth.sources.parquet import store_or_confirm
 
 HABIT_COLUMNS = (
     "country",
@@ -53,7 +53,7 @@ def learn_habits(orders: DataFrame, path: str, config: ShopConfig = PRESET) -> D
     named = all_of(F.col(name) != "" for name in ("product_id", "product_category", "payment_type"))
     sound = orders.where(named & F.col("qty").between(*config.qty_range))
     observed = sound.select(F.inline(observations)).where(F.isnotnull("habit"))
-    return store(observed.groupBy("habit", "given", "value").count(), path)
+    return store_or_confirm(observed.groupBy("habit", "given", "value").count(), path)
 
 
 def read_habits(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordersynth.functions.draws import Draws
 from ordersynth.operators.joins import lookup
 from ordersynth.operators.sampling import follow_sample, sample_strata
-from ordersynth.sources.parquet import store
+from ordersynth.sources.parquet import store_or_confirm
 from ordersynth.sources.tables import table_path
 
 
@@ -49,8 +49,9 @@ def extract_customers(
     """
     draws = Draws(seed, ["customer_id"])
     chosen = sample_strata(customers, ["country"], one_in, draws)
-    chosen = store(chosen, table_path(output, "shoppers"))
-    placed = store(follow_sample(orders, chosen, one_in, draws), table_path(output, "order_log"))
+    chosen = store_or_confirm(chosen, table_path(output, "shoppers"))
+    placed = follow_sample(orders, chosen, one_in, draws)
+    placed = store_or_confirm(placed, table_path(output, "order_log"))
     skus = placed.select(F.col("product_id").alias("sku")).distinct()
-    products = store(lookup(scrape, skus, ["sku"], "semi"), table_path(output, "product_scrape"))
-    return Extract(chosen, placed, products)
+    products = lookup(scrape, skus, ["sku"], "semi")
+    return Extract(chosen, placed, store_or_confirm(products, table_path(output, "product_scrape")))

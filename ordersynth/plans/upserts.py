@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordersynth.config import PRESET, ShopConfig
 from ordersynth.functions.calendar import wall_clock
 from ordersynth.functions.text import parse_number
-from ordersynth.functions.values import nulls_last
+from ordersynth.functions.values import checksum, nulls_last
 from ordersynth.operators.versions import latest_versions
 from ordersynth.plans.catalog import shelf_category
 from ordersynth.schemas import TABLES, ddl
@@ -34,14 +34,21 @@ class CatalogStore:
     """The latest scraped listing of every sku. Rows without a sku go to a ``rejects`` folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, ddl(_STORED_PRODUCT), _latest_listings)
+        self._table = MergedTable(spark, path, ddl(_STORED_PRODUCT), _latest_listings, "sku")
         self.rejects = StoragePath(spark, path) / "rejects"
 
     def apply(self, scrape: DataFrame, batch_id: int | str) -> None:
-        """Insert new products and update known ones, unless this batch was applied before."""
+        """Insert new products and update known ones, unless this batch was applied before.
+
+        A row that an earlier batch had rejected is not set aside again.
+        """
         if self._table.has_batch(batch_id):
             return
-        store_once(scrape.where(F.isnull("sku")), self.rejects, batch_folder(batch_id))
+        rejected = scrape.where(F.isnull("sku"))
+        if earlier := [str(self.rejects / name) for name in self.rejects.names()]:
+            reader = scrape.sparkSession.read.schema(scrape.schema)
+            rejected = rejected.exceptAll(reader.parquet(*earlier))
+        store_once(rejected, self.rejects, batch_folder(batch_id))
         seen = scrape.withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("scraped_at")))
         self._table.apply(seen.where(F.isnotnull("sku")).select(*_STORED_PRODUCT), batch_id)
 
@@ -61,7 +68,7 @@ class OrderStore:
     """The latest delivery of every order, and when the order was first received."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, ddl(_STORED_ORDER), _latest_deliveries)
+        self._table = MergedTable(spark, path, ddl(_STORED_ORDER), _latest_deliveries, "order_id")
 
     def apply(self, deliveries: DataFrame, batch_id: int | str) -> None:
         """Insert new orders and update known ones, unless this batch was applied before."""
@@ -76,16 +83,16 @@ class OrderStore:
 def batches_by_time(df: DataFrame, time: str, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut a backlog into ``count`` equal spans of a time that is never null, oldest first.
 
-    A batch is named after its place, the backlog's span and its size, so a stopped backfill resumes
-    where it was, while a backlog that has grown is taken for new.
+    A batch is named after its place and a checksum of the whole backlog, so a stopped backfill
+    resumes where it was, while a backlog that differs in any value is taken for new.
     """
-    first, last, rows = df.agg(F.min(time), F.max(time), F.count("*")).first()
-    for number in range(count if rows else 0):
+    first, last, content = df.agg(F.min(time), F.max(time), checksum(*df.columns)).first()
+    for number in range(count if first else 0):
         since, until = (first + (last - first) * step / count for step in (number, number + 1))
         batch = df.where(F.col(time) >= wall_clock(since))
         if number < count - 1:
             batch = batch.where(F.col(time) < wall_clock(until))
-        yield f"{first:%Y%m%dT%H%M%S}_{last:%Y%m%dT%H%M%S}_{rows}_{number + 1}of{count}", batch
+        yield f"{content}_{number + 1}of{count}", batch
 
 
 def _latest_listings(rows: DataFrame) -> DataFrame:

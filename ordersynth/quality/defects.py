@@ -11,7 +11,7 @@ from ordersynth.functions.values import any_of, commonest, holds, is_blank, is_f
 from ordersynth.operators.joins import Dimension
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.session import concurrently
-from ordersynth.sources.parquet import store
+from ordersynth.sources.parquet import store_or_confirm
 from ordersynth.sources.scratch import materialize
 
 
@@ -73,10 +73,11 @@ def repair_and_store(
     """Store usable orders repaired and the others as they came. Returns :func:`repair_orders`."""
     orders = materialize(orders.select(*ORDER_COLUMNS), "orders")
     repaired = repair_orders(orders, config)
+    usable = repaired.where(F.col("status") != "quarantined").drop("status")
     concurrently(
         orders.sparkSession,
-        lambda: store(repaired.where(F.col("status") != "quarantined").drop("status"), table_path),
-        lambda: store(orders.where(_is_beyond_repair(config)), quarantine_path),
+        lambda: store_or_confirm(usable, table_path),
+        lambda: store_or_confirm(orders.where(_is_beyond_repair(config)), quarantine_path),
     )
     return repaired
 

@@ -14,7 +14,7 @@ from ordersynth.operators.joins import lookup
 from ordersynth.operators.sizing import spread_if_small
 from ordersynth.plans.catalog import shelf_category
 from ordersynth.session import concurrently
-from ordersynth.sources.parquet import store
+from ordersynth.sources.parquet import store_or_confirm
 from ordersynth.sources.scratch import materialize
 
 SCRAPE_FLAGS = (
@@ -57,8 +57,8 @@ def validate_scrape(
     flagged, accepted = flag_scrape(scrape, config), F.col("accepted")
     kept, rejected = concurrently(
         scrape.sparkSession,
-        lambda: store(flagged.where(accepted), table_path),
-        lambda: store(flagged.where(~accepted), quarantine_path),
+        lambda: store_or_confirm(flagged.where(accepted), table_path),
+        lambda: store_or_confirm(flagged.where(~accepted), quarantine_path),
     )
     return kept.unionByName(rejected)
 

@@ -12,6 +12,7 @@ from ordersynth.models import affinity, categories, forecast, lookalike, scoreca
 from ordersynth.operators.raking import rake
 from ordersynth.quality.defects import has_planted_defect
 from ordersynth.queries.dimensions import product_catalog
+from ordersynth.sources.files import StoragePath
 from ordersynth.sources.scratch import scratch_path
 from ordersynth.sources.tables import read_current_orders, read_table
 
@@ -82,7 +83,14 @@ def dataset_discriminator(spark: SparkSession, tables: str) -> DataFrame:
 def lookalike_orders(
     spark: SparkSession, tables: str, output: str | None = None, config: ShopConfig = PRESET
 ) -> DataFrame:
-    """Store the habits of the logged orders, and draw from them one new order per shopper."""
-    orders = read_current_orders(spark, tables, *lookalike.HABIT_COLUMNS)
-    habits = lookalike.learn_habits(orders, output or scratch_path(spark, "habits"), config)
+    """Draw one new order per shopper from the habits of the logged orders.
+
+    The first run stores the habits in ``output``. Later ones draw from those, without the log.
+    """
+    stored = StoragePath(spark, output or scratch_path(spark, "lookalike")) / "habits"
+    if stored.exists():
+        habits = lookalike.read_habits(spark, str(stored))
+    else:
+        orders = read_current_orders(spark, tables, *lookalike.HABIT_COLUMNS)
+        habits = lookalike.learn_habits(orders, str(stored), config)
     return lookalike.draw_lookalikes(read_table(spark, tables, "shoppers"), habits, config.seed)

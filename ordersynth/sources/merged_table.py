@@ -10,6 +10,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersynth.operators.joins import Dimension
 from ordersynth.sources.files import StoragePath
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -22,7 +23,8 @@ class MergedTable:
     """The rows of all applied batches, reduced by ``merge``.
 
     ``merge`` keeps the schema and must not care how rows are grouped into calls: keeping the latest
-    version of a key qualifies, and so does adding up counts.
+    version of a key qualifies, and so does adding up counts. If it merges by one column that is
+    never null, naming that ``key`` lets a read pass most rows through without a shuffle.
 
     A batch is written as a new part and then named in a commit file, so a stopped write is never
     seen and a repeated batch is skipped. Older parts are merged into the new one only when the
@@ -30,10 +32,13 @@ class MergedTable:
     A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Transform, key: str | None = None
+    ) -> None:
         self._spark = spark
         self._schema = schema
         self._merge = merge
+        self._key = key
         self._data = StoragePath(spark, path) / "parts"
         self._log = StoragePath(spark, path) / "commits"
         commits = self._log.names()
@@ -69,9 +74,18 @@ class MergedTable:
 
     def read(self, only: Transform | None = None) -> DataFrame:
         """The table's content. ``only`` picks out whole keys before the parts are merged."""
-        rows = self._scan(list(self._part_sizes))
-        rows = only(rows) if only else rows
-        return self._merge(rows) if len(self._part_sizes) > 1 else rows
+        parts = list(self._part_sizes)
+        oldest, newer = self._scan(parts[:1]), self._scan(parts[1:])
+        if only:
+            oldest, newer = only(oldest), only(newer)
+        if len(parts) < 2:
+            return oldest
+        if self._key and self._parts_to_absorb() != parts:
+            changed = Dimension(newer.select(self._key), [self._key], transient=True)
+            if changed.is_small:
+                merged = self._merge(changed.lookup(oldest, "semi").union(newer))
+                return changed.lookup(oldest, "anti").unionByName(merged)
+        return self._merge(oldest.union(newer))
 
     def unused_parts(self) -> list[str]:
         """Folders of absorbed or uncommitted parts, for a retention job to clear between writes."""

@@ -1,4 +1,4 @@
-"""Three ways of writing a Parquet table, which differ in what a second run does."""
+"""Four ways of writing a Parquet table, which differ in what a second run does."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from ordersynth.functions.values import checksum
 from ordersynth.sources.files import StoragePath
 
 
@@ -35,5 +36,20 @@ def store_once(df: DataFrame, folder: StoragePath, name: str, rows_per_file: int
     return _stored(df, str(folder / name))
 
 
+def store_or_confirm(df: DataFrame, path: str) -> DataFrame:
+    """:func:`store_once`, but what an earlier run stored must be these very rows.
+
+    A stopped job can so be run again, and neither deletes a table nor passes off a stale one.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder = StoragePath(df.sparkSession, parent if "/" in path else ".")
+    was_there = (folder / name).exists()
+    stored = store_once(df, folder, name)
+    content = checksum(*df.columns)
+    if was_there and stored.agg(content).first() != df.agg(content).first():
+        raise FileExistsError(f"{path} holds the result of other inputs; name a new folder")
+    return stored
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)

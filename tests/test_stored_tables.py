@@ -9,14 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersynth.plans.upserts import CatalogStore, OrderStore
-from ordersynth.queries import deliveries, quality
+from ordersynth.queries import deliveries, models, quality, sampling
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.sources import merged_table
 from ordersynth.sources.files import StoragePath
 from ordersynth.sources.merged_table import MergedTable
 from ordersynth.sources.scratch import materialize, shared_folder
 from ordersynth.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, bag, latest_orders
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    latest_orders,
+    physical_plan,
+    table_rows,
+    write_tables,
+)
 
 
 def scrambled_batches(rows, time):
@@ -26,11 +34,11 @@ def scrambled_batches(rows, time):
     return [(name, rows.where(part == number)) for name, number in named]
 
 
-def counter_table(spark, path):
+def counter_table(spark, path, key=None):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    return MergedTable(spark, str(path), "id long, n long", add_up)
+    return MergedTable(spark, str(path), "id long, n long", add_up, key)
 
 
 def ones(spark, keys):
@@ -43,7 +51,7 @@ def test_catalog_ignores_how_batches_are_cut_ordered_or_repeated(spark, awkward,
         CatalogStore(spark, str(tmp_path)).apply(batch, name)
     catalog = CatalogStore(spark, str(tmp_path))
     assert_matches_sql(catalog.read(), deliveries.UPSERTED_CATALOG_SQL, awkward)
-    rejects = spark.read.parquet(str(catalog.rejects)).where("batch <> 'd'").drop("batch")
+    rejects = spark.read.parquet(str(catalog.rejects)).drop("batch")
     assert bag(rejects) == bag(scrape.where("sku IS NULL")) != Counter()
 
 
@@ -54,6 +62,63 @@ def test_orders_ignore_how_batches_are_cut_ordered_or_repeated(spark, awkward, t
     assert_matches_sql(stored, deliveries.MERGED_ORDERS_SQL, awkward)
 
 
+def test_a_corrected_backlog_of_equal_span_and_size_takes_effect(spark, small, tmp_path):
+    first = table_rows(small, "order_log")[:100]
+    second = [row | {"order_id": -1 - row["order_id"]} for row in first]
+    for name, rows in (("first", first), ("second", second)):
+        tables = write_tables(tmp_path / name, {"order_log": rows})
+        merged = deliveries.merged_orders(spark, tables, str(tmp_path / "orders"))
+    assert {row.order_id for row in merged.collect()} == {row["order_id"] for row in first + second}
+
+
+def test_a_grown_backlog_doubles_no_reject(spark, awkward, tmp_path):
+    rows = table_rows(awkward, "product_scrape")
+    more = {"product_scrape": [*rows, rows[0] | {"sku": None, "name": "one more"}]}
+    for tables in (awkward, grown := write_tables(tmp_path / "grown", more)):
+        deliveries.upserted_catalog(spark, tables, str(tmp_path / "catalog"))
+    rejects = spark.read.parquet(str(tmp_path / "catalog" / "rejects")).drop("batch")
+    assert bag(rejects) == bag(read_table(spark, grown, "product_scrape").where("sku IS NULL"))
+
+
+def test_a_read_merges_only_the_keys_of_small_newer_parts(spark, tmp_path):
+    table = counter_table(spark, tmp_path, key="id")
+    table.apply(ones(spark, 100_000), "backfill")
+    table.apply(ones(spark, 2), "change")
+    assert "LeftAnti" in physical_plan(table.read())
+    assert dict(table.read().groupBy("n").count().collect()) == {1: 99_998, 2: 2}
+
+
+@pytest.mark.parametrize(
+    ("job", "last_table"),
+    [
+        (quality.scrape_validation, "quarantine"),
+        (quality.defect_repair, "quarantine"),
+        (sampling.customer_extract, "product_scrape.parquet"),
+    ],
+)
+def test_a_stopped_job_can_be_rerun(spark, small, empty, tmp_path, monkeypatch, job, last_table):
+    rename = StoragePath.rename
+
+    def stop_at_last_table(draft, target):
+        if str(target).endswith(last_table):
+            raise RuntimeError("stopped by the test")
+        rename(draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="the test"):
+        patch.setattr(StoragePath, "rename", stop_at_last_table)
+        job(spark, small, str(tmp_path))
+    assert bag(job(spark, small, str(tmp_path))) == bag(job(spark, small))
+    assert (tmp_path / last_table).exists()
+    with pytest.raises(FileExistsError, match="other inputs"):
+        job(spark, empty, str(tmp_path))
+
+
+def test_lookalikes_are_drawn_from_stored_habits_without_the_log(spark, small, tmp_path):
+    first = bag(models.lookalike_orders(spark, small, str(tmp_path)))
+    read_table(spark, small, "shoppers").write.parquet(str(tmp_path / "shoppers.parquet"))
+    assert bag(models.lookalike_orders(spark, str(tmp_path), str(tmp_path))) == first
+
+
 def test_a_batch_stopped_before_its_commit_counts_once(spark, tmp_path, monkeypatch):
     counter_table(spark, tmp_path).apply(ones(spark, 2), 0)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
