@@ -1,38 +1,25 @@
-"""What all streaming jobs share: their source, their checkpoint and duplicate removal.
+"""What all streaming jobs share: their source and their checkpoint.
 
 No job sets a watermark. Deliveries can be weeks late and none may be dropped, so whatever must be
-remembered is kept on disk: in RocksDB state or in a stored table.
+remembered is kept in a stored table.
 """
 
 from __future__ import annotations
 
 import math
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersynth.sources.files import StoragePath
 from ordersynth.sources.parquet import store_once
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 _INBOX = "inbox"
 _MIN_ROWS_PER_FILE = 25_000
 _MAX_FILES_PER_BATCH = 10_000
-_BYTES_PER_PARTITION = 1 << 30
-
-# A query copies the session's settings as it starts, so jobs must not start at the same moment.
-_SETTINGS_LOCK = threading.RLock()
 
 
 class StreamJob(ABC):
@@ -50,8 +37,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or with an interval such as ``"1 minute"`` run on."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self._writer(stream).trigger(**trigger)
-        with _defaults(self.spark, _STATE_ON_DISK):
-            return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
+        return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the stored result."""
@@ -61,21 +47,22 @@ class StreamJob(ABC):
     def backfill(self, path: str, schema: str, batches: int = 3) -> DataFrame:
         """Feed a stored Parquet table through the job in several batches, and return the result.
 
-        A table with too few files for that is first copied into smaller ones, once. The first run
-        fixes the number of state partitions for good, so unless the session chooses that number,
-        it follows from the table's size.
+        Every run follows the table itself, and so takes in the files that were added since the
+        last. A batch is made of whole files, so if the first run finds too few, it streams smaller
+        copies in place of just those.
         """
         table = self.spark.read.schema(schema).parquet(path)
-        if (self.folder / _INBOX).exists() or len(table.inputFiles()) < batches:
-            table = store_once(table, self.folder, _INBOX, _rows_per_file(table, batches))
-            path = str(self.folder / _INBOX)
-        files_per_batch = _files_per_batch(len(table.inputFiles()), batches)
-        by_size = StoragePath(self.spark, path).size() // _BYTES_PER_PARTITION
-        partitions = max(by_size, self.spark.sparkContext.defaultParallelism)
-        with _defaults(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = self.start(watch_folder(self.spark, path, schema, files_per_batch))
-        query.awaitTermination()
-        return self.result()
+        copies, copied = self._smaller_copies(table, batches)
+
+        def watched(location: str, files: DataFrame) -> DataFrame:
+            files_per_batch = _files_per_batch(len(files.inputFiles()), batches)
+            return watch_folder(self.spark, location, schema, files_per_batch)
+
+        # As a pattern, the path may name a single file as well as a folder.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        originals = watched(f"{parent}{slash}{{{name}}}", table)
+        originals = originals.where(~F.col("_metadata.file_path").isin(copied))
+        return self.catch_up(originals.union(watched(str(self.folder / _INBOX), copies)))
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -85,6 +72,20 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and its sink."""
 
+    def _smaller_copies(self, table: DataFrame, batches: int) -> tuple[DataFrame, list[str]]:
+        """The rows that the first run copied, which may be none, and the files they came from."""
+        origin = ["_metadata.file_path", "_metadata.file_size"]
+        rows = table.select("*", *origin)
+        if (self.folder / _INBOX).exists() or len(table.inputFiles()) >= batches:
+            rows = rows.limit(0)
+        copies = store_once(rows, self.folder, _INBOX, _rows_per_file(rows, batches))
+        sizes = dict(copies.select("file_path", "file_size").distinct().collect())
+        for file, size in sizes.items():
+            original = StoragePath(self.spark, unquote(file))
+            if original.exists() and original.size() != size:
+                raise ValueError(f"{file} was rewritten; a streamed table may only gain new files")
+        return copies, list(sizes)
+
 
 def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there, as a stream."""
@@ -92,21 +93,6 @@ def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on the first row of each key, however much later its copies come.
-
-    A stream's ``dropDuplicates`` shuffles every row, so a flood of copies would fall on one task.
-    Identical rows are therefore merged where they are read, one Arrow batch at a time.
-    """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
-
-
 def _rows_per_file(table: DataFrame, batches: int) -> int:
     """Give each batch a file per core, unless those files would be tiny."""
     per_batch = math.ceil(table.count() / batches)
@@ -118,17 +104,3 @@ def _files_per_batch(files: int, batches: int) -> int:
     """An even share of the files that still leaves some for the last batch."""
     share = min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1))
     return min(max(share, 1), _MAX_FILES_PER_BATCH)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings that the session does not make itself."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

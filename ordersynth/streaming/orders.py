@@ -16,7 +16,8 @@ from ordersynth.schemas import ORDER, ORDER_COLUMNS, TABLES, ddl
 from ordersynth.sources.merged_table import batch_folder
 from ordersynth.sources.parquet import store_once
 from ordersynth.sources.scratch import materialize
-from ordersynth.streaming.job import StreamJob, first_arrivals
+from ordersynth.streaming.history import FirstArrivals
+from ordersynth.streaming.job import StreamJob
 
 _BUYER = ("customer_name", "city", "country")
 _PRICED_ORDER = (
@@ -72,12 +73,15 @@ class OrderDedup(StreamJob):
 
     def result(self) -> DataFrame:
         """The distinct records, without the time of their delivery."""
-        return self.spark.read.schema(ddl(ORDER)).parquet(str(self.folder / "orders"))
+        stored = self.spark.read.schema(ddl(ORDER)).parquet(str(self.folder / "orders"))
+        return stored.select(*ORDER_COLUMNS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # State keys are compared as bytes, in which zero has two spellings and NaN has many.
-        price = F.nanvl(F.col("price") + 0.0, F.lit(float("nan")))
-        records = stream.select(*ORDER_COLUMNS, price.alias("_price"))
-        key = [name for name in records.columns if name != "price"]
-        writer = first_arrivals(records, key).drop("_price").writeStream
-        return writer.format("parquet").option("path", str(self.folder / "orders"))
+        # As JSON, zero would have two spellings and a time would lose its microseconds.
+        exact = {"price": F.col("price") + 0.0, "datetime": F.col("datetime").cast("string")}
+        record = F.struct(*(exact.get(name, F.col(name)).alias(name) for name in ORDER_COLUMNS))
+        sink = FirstArrivals(self.spark, str(self.folder / "seen"), F.to_json(record), self._append)
+        return stream.select(*ORDER_COLUMNS).writeStream.foreachBatch(sink)
+
+    def _append(self, records: DataFrame, batch_id: int) -> None:
+        store_once(records, self.folder / "orders", batch_folder(batch_id))

@@ -15,7 +15,8 @@ from ordersynth.operators.versions import latest_versions
 from ordersynth.plans.subscriptions import with_repeats
 from ordersynth.sources.merged_table import MergedTable
 from ordersynth.sources.orders import is_late
-from ordersynth.streaming.job import StreamJob, first_arrivals
+from ordersynth.streaming.history import FirstArrivals, near_ids_of
+from ordersynth.streaming.job import StreamJob
 
 
 class RecurrenceSchedule(StreamJob):
@@ -84,14 +85,11 @@ class PaymentFailureWatch(StreamJob):
             (F.col("payment_txn_success") == FAILED).alias("_failed"),
             is_late().alias("_late"),
         )
-        distinct = first_arrivals(deliveries, ["order_id", "received_at"])
-        return distinct.writeStream.foreachBatch(self._add_batch)
+        stamp = F.col("received_at").cast("string")
+        sink = FirstArrivals(self.spark, str(self.folder / "seen"), stamp, self._add_batch)
+        return deliveries.writeStream.foreachBatch(sink)
 
     def _add_batch(self, deliveries: DataFrame, batch_id: int) -> None:
-        if self._table.has_batch(batch_id):
-            # A replayed batch must still be computed, or its deliveries would not enter the state.
-            deliveries.write.format("noop").mode("append").save()
-            return
         late = F.col("_late")
         days = deliveries.groupBy("_day", "payment_type").agg(
             F.count_if(~late).alias("attempts"),
@@ -165,11 +163,8 @@ class DailyRevenue(StreamJob):
             arrived.unpersist()
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
-        """Plus each version that is newer than the ledger's, minus the one that it replaces.
-
-        Order ids rise with time, so the batch's range of ids lets the scan skip older history.
-        """
-        ids = F.col("order_id").between(*arrived.agg(F.min("order_id"), F.max("order_id")).first())
+        """Plus each version that is newer than the ledger's, minus the one that it replaces."""
+        ids = near_ids_of(arrived)
         known = self._ledger.read(lambda rows: rows.where(ids).join(arrived, "order_id", "semi"))
 
         def signed(sign: int) -> Column:

@@ -6,16 +6,25 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ordersynth.plans.orders import ATTRIBUTE_COLUMNS
 from ordersynth.queries import attributes, dimensions, generation, streams
 from ordersynth.schemas import TABLES, ddl
 from ordersynth.sources.files import StoragePath
 from ordersynth.sources.tables import read_table
+from ordersynth.streaming.history import FirstArrivals, near_ids_of
 from ordersynth.streaming.job import watch_folder
 from ordersynth.streaming.orders import OrderDedup, OrderSynthesis
 from ordersynth.streaming.summaries import DailyRevenue, PaymentFailureWatch, RecurrenceSchedule
-from tests.support import assert_matches_sql, bag, table_rows, write_table
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    physical_plan,
+    table_rows,
+    write_table,
+    write_tables,
+)
 
 
 class Feed:
@@ -133,3 +142,58 @@ def test_a_finished_backfill_adds_nothing_and_leaves_the_session_as_it_was(spark
     assert_matches_sql(again, streams.STREAM_RECURRENCE_DUE_SQL, small)
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.stream_order_synthesis, "product_picks"),
+        (streams.stream_order_dedup, "order_log"),
+        (streams.stream_recurrence_due, "base_orders"),
+        (streams.stream_daily_category_revenue, "order_log"),
+        (streams.stream_payment_failure_rate, "order_log"),
+    ],
+)
+def test_a_rerun_takes_in_a_file_that_was_added(spark, small, tmp_path, job, table, files):
+    tables, output = write_tables(tmp_path / "tables", {}), tmp_path / "output"
+    folder, rows = tmp_path / "tables" / f"{table}.parquet", table_rows(small, table)[:120]
+    folder.unlink()
+    folder.mkdir()
+    for number in range(files):
+        write_table(folder / f"{number}.parquet", table, rows[number:90:files])
+    job(spark, tables, str(output))
+    assert len(list((output / "checkpoint" / "commits").glob("[0-9]*"))) >= 3
+
+    write_table(folder / "added.parquet", table, rows[90:])
+    result = job(spark, tables, str(output))
+    if statement := getattr(streams, f"{job.__name__.upper()}_SQL", None):
+        assert_matches_sql(result, statement, tables)
+    else:
+        assert_matches_sql(result.select(*TABLES[table]), f"SELECT * FROM {table}", tables)
+
+
+def test_a_rewritten_file_is_refused(spark, small, tmp_path):
+    rows = table_rows(small, "base_orders")
+    tables = write_tables(tmp_path / "tables", {"base_orders": rows[:10]})
+    streams.stream_recurrence_due(spark, tables, str(tmp_path))
+    write_tables(tmp_path / "tables", {"base_orders": rows[:20]})
+    with pytest.raises(ValueError, match="rewritten"):
+        streams.stream_recurrence_due(spark, tables, str(tmp_path))
+
+
+def test_a_flood_of_one_record_is_merged_in_the_jvm_before_the_shuffle(spark, tmp_path):
+    def sink(new, _):
+        plan = physical_plan(new)
+        assert "Arrow" not in plan and "Aggregate" in plan.rpartition("Exchange")[2]
+        passed_on.extend(new.collect())
+
+    passed_on, flood = [], spark.range(0, 100_000, 1, 8).selectExpr("sign(id)::long AS order_id")
+    FirstArrivals(spark, str(tmp_path), F.lit("only version"), sink)(flood, 0)
+    assert sorted(passed_on) == [(0,), (1,)]
+
+
+def test_one_old_id_does_not_pull_in_the_history_since(spark):
+    history = spark.range(100_000).toDF("order_id")
+    batch = history.where("order_id = 5 OR order_id >= 99990")
+    assert history.where(near_ids_of(batch)).count() == 11
