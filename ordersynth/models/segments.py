@@ -1,86 +1,97 @@
 """Clustering customers by the categories that they buy.
 
 This is k-means with a fixed start: one centre on the average customer and one on each of the
-favourite categories. MLlib's k-means cannot be given a start, and the one that it samples depends
-on the partitioning and ignores that most customers share a handful of profiles.
+categories in which customers differ most. MLlib's k-means cannot be given a start, and the one that
+it samples depends on the partitioning. Profiles and centres are tables with a row per category, so
+there may be any number of those; a pass collects only two numbers per segment.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersynth.functions.constants import constant_array
+from ordersynth.functions.constants import constant_array, constant_table
+from ordersynth.operators.joins import lookup
 from ordersynth.operators.prepare import top_k
-from ordersynth.sources.scratch import materialize
-
-# The commonest categories get an axis each. Any others share one, which bounds the model's size.
-MAX_CATEGORY_AXES = 64
+from ordersynth.sources.scratch import ScratchTable, materialize
 
 # Shares are whole numbers of this many parts, so that their sums do not depend on row order.
 _SHARE_PARTS = 1_000_000
 
-# The fit ends when no centre moves by more than this share on any axis.
-_TOLERANCE = 0.02
-_MAX_ITERATIONS = 10
+_CENTRE = {"segment": "int", "product_category": "string", "centre": "bigint"}
 
 
-def taste_segments(orders: DataFrame, segments: int = 6) -> DataFrame:
+def taste_segments(orders: DataFrame, segments: int = 6, tolerance: float = 0.0) -> DataFrame:
     """Give each customer with categorised orders an ``order_count`` and a ``segment``.
 
-    The iterations read only the distinct profiles, weighted by their customers. Nothing is random,
-    so the same orders always give the same segments. ``orders`` has one row per order.
+    The passes go on until the segments settle or, with a ``tolerance``, until a pass improves the
+    fit by no more than that share. Nothing is random, so the same orders always give the same
+    segments. ``orders`` has one row per order.
     """
-    customers, axes = _profiles(orders)
-    profiles = materialize(customers.groupBy("_profile").count(), "distinct-profiles")
-    average = _moved(np.zeros((1, axes)), profiles)
-    favourites = np.argsort(-average[0], kind="stable")[: segments - 1]
-    centres = np.vstack([average, _SHARE_PARTS * np.eye(axes)[favourites]])
-    for _ in range(_MAX_ITERATIONS):
-        centres, before = _moved(centres, profiles), centres
-        if np.abs(centres - before).max() <= _TOLERANCE * _SHARE_PARTS:
-            break
-    return customers.select("customer_id", "order_count", _nearest(centres).alias("segment"))
-
-
-def _profiles(orders: DataFrame) -> tuple[DataFrame, int]:
-    """Each customer's profile, which lists its axes with their shares, and the number of axes."""
-    known = orders.where(F.col("product_category") != "").select("customer_id", "product_category")
-    known = materialize(known, "purchases")
-    totals = known.groupBy("product_category").count()
-    commonest = top_k(totals, "count", MAX_CATEGORY_AXES, ["product_category"]).collect()
-    categories = constant_array((row.product_category for row in commonest), "string")
-    axes = len(commonest) + 1
-
-    placed = known.withColumn("_axis", F.array_position(categories, F.col("product_category")))
-    shares = (f"count_if(_axis = {axis}) * {_SHARE_PARTS} div count(*)" for axis in range(axes))
-    customers = placed.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"), F.array(*map(F.expr, shares)).alias("_shares")
+    profiles = materialize(_profiles(orders), "taste-profiles")
+    centres = ScratchTable(_first_centres(profiles, segments), "centres")
+    assigned = ScratchTable(_nearest(profiles, centres.rows, _lengths(centres.rows)), "segments")
+    fit = 0
+    while True:
+        members = dict(assigned.rows.groupBy("segment").count().collect())
+        sizes = [members.get(segment, 0) for segment in range(segments)]
+        centres.replace(_means(profiles, assigned.rows, sizes))
+        lengths = _lengths(centres.rows)
+        # This sum rises by as much as the squared distances to the centres fall.
+        before, fit = fit, sum(members[segment] * lengths[segment] for segment in members)
+        if fit - before <= tolerance * before:
+            return assigned.rows
+        assigned.replace(_nearest(profiles, centres.rows, lengths))
+
+
+def _profiles(orders: DataFrame) -> DataFrame:
+    """Each customer's ``share`` of every category bought."""
+    known = orders.where(F.col("product_category") != "")
+    counts = materialize(known.groupBy("customer_id", "product_category").count(), "purchases")
+    customers = counts.groupBy("customer_id").agg(F.sum("count").alias("order_count"))
+    share = F.expr(f"count * {_SHARE_PARTS} div order_count")
+    return lookup(counts, customers, ["customer_id"]).withColumn("share", share).drop("count")
+
+
+def _first_centres(profiles: DataFrame, segments: int) -> DataFrame:
+    customers, share = profiles.select("customer_id").distinct().count(), F.col("share")
+    categories = profiles.groupBy("product_category").agg(
+        F.expr(f"sum(share) div {customers}").alias("centre"),
+        F.sum((share * share).cast("decimal(38, 0)")).cast("double").alias("_squares"),
     )
-    profile = F.expr("filter(transform(_shares, (share, axis) -> (axis, share)), p -> p.share > 0)")
-    sparse = customers.select("customer_id", "order_count", profile.alias("_profile"))
-    return materialize(sparse, "taste-profiles"), axes
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the nearest centre. A profile's own length is the same for all, so left out."""
-    lengths = constant_array((centres**2).sum(axis=1).tolist(), "double")
-
-    def distance(centre: Column, segment: Column) -> Column:
-        overlap = F.aggregate("_profile", F.lit(0.0), lambda s, p: s + p.share * centre[p.axis])
-        return F.struct(lengths[segment] - 2 * overlap, segment.alias("segment"))
-
-    distances = F.transform(constant_array(centres.tolist(), "array<double>"), distance)
-    return F.array_min(distances)["segment"]
+    variance = F.col("_squares") / customers - F.col("centre") ** 2
+    varied = categories.withColumn("_variance", variance)
+    chosen = top_k(varied, "_variance", segments - 1, ["product_category"]).collect()
+    pure = ((n, row.product_category, _SHARE_PARTS) for n, row in enumerate(chosen, start=1))
+    average = categories.select(F.lit(0), "product_category", "centre")
+    return constant_table(profiles.sparkSession, pure, _CENTRE).union(average)
+
+
+def _lengths(centres: DataFrame) -> dict[int, int]:
+    """The squared length of each segment's centre."""
+    return dict(sorted(centres.groupBy("segment").agg(F.expr("sum(centre * centre)")).collect()))
+
+
+def _nearest(profiles: DataFrame, centres: DataFrame, lengths: dict[int, int]) -> DataFrame:
+    """Each customer's nearest centre. A profile's own length is the same for all, so left out."""
+    product = F.col("share") * F.col("centre")
+    distances = (
+        F.struct(
+            F.lit(length) - 2 * F.sum(F.when(F.col("segment") == segment, product).otherwise(0)),
+            F.lit(segment).alias("segment"),
+        )
+        for segment, length in (lengths or {0: 0}).items()
+    )
+    nearest = reduce(F.least, distances)["segment"].alias("segment")
+    compared = lookup(profiles, centres, ["product_category"])
+    return compared.groupBy("customer_id", "order_count").agg(nearest)
 
 
-def _moved(centres: np.ndarray, profiles: DataFrame) -> np.ndarray:
-    """Move each centre to the mean of the customers nearest to it; one without any stays."""
-    members = profiles.withColumn("segment", _nearest(centres))
-    parts = members.select("segment", "count", F.inline("_profile")).groupBy("segment", "axis")
-    sums = np.zeros_like(centres)
-    for segment, axis, total in parts.agg(F.sum(F.col("share") * F.col("count"))).collect():
-        sums[segment, axis] = total
-    customers = sums.sum(axis=1, keepdims=True) / _SHARE_PARTS
-    return np.divide(sums, customers, out=centres.copy(), where=customers > 0)
+def _means(profiles: DataFrame, assigned: DataFrame, sizes: list[int]) -> DataFrame:
+    """The mean profile of each segment that has members."""
+    members = lookup(profiles, assigned.drop("order_count"), ["customer_id"])
+    mean = F.round(F.sum("share") / constant_array(sizes, "bigint")[F.col("segment")])
+    return members.groupBy("segment", "product_category").agg(mean.cast("long").alias("centre"))

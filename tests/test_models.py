@@ -144,6 +144,16 @@ def test_segments_are_tight_and_repeatable(spark, tables):
     assert sorted(segments.taste_segments(orders.repartition(7)).collect()) == sorted(rows)
 
 
+def test_groups_that_differ_only_in_rare_categories_get_their_own_segments(spark, either_size):
+    common = spark.range(12_000).selectExpr("id % 40 AS customer_id", "'common ' || (id div 40)")
+    rare = spark.range(100, 200).selectExpr("id", "'rare ' || (id % 5)")
+    orders = common.union(rare).toDF("customer_id", "product_category")
+    groups = defaultdict(set)
+    for row in segments.taste_segments(orders).collect():
+        groups[row.segment].add(row.customer_id % 5 if row.customer_id >= 100 else "common")
+    assert len(groups) == 6 and all(len(tastes) == 1 for tastes in groups.values())
+
+
 def test_one_taste_makes_one_segment(spark):
     orders = spark.range(5).toDF("customer_id").withColumn("product_category", F.lit("food"))
     assert {row.segment for row in segments.taste_segments(orders).collect()} == {0}
@@ -196,7 +206,7 @@ def test_two_halves_of_one_dataset_are_not_told_apart(spark, medium):
 
 
 def test_lookalikes_follow_the_stored_habits(spark, awkward, tmp_path):
-    own = models.lookalike_orders(spark, awkward, str(tmp_path / "habits"))
+    own = models.lookalike_orders(spark, awkward, str(tmp_path))
     shoppers = read_table(spark, awkward, "shoppers").select("customer_id", "country")
     assert bag(own.select(shoppers.columns)) == bag(shoppers)
     assert "NestedLoopJoin" not in physical_plan(own)
