@@ -18,7 +18,7 @@ from ordersynth.config import PRESET, ShopConfig
 from ordersynth.plans.dataset import deliver_dataset
 from ordersynth.session import build_session
 from ordersynth.sources.files import refuse_to_replace
-from ordersynth.sources.inputs import InputPaths
+from ordersynth.sources.inputs import MULTILINE_INPUTS, InputPaths
 from ordersynth.sources.orders import read_order_export
 
 _INPUT_HELP = InputPaths(
@@ -69,7 +69,7 @@ def _generate(options: argparse.Namespace) -> None:
         options.output,
         config,
         single_file=options.single_file,
-        multiline=not options.split_inputs,
+        multiline=options.multiline,
         escape=options.escape,
     )
     if options.show:
@@ -81,7 +81,11 @@ def _run(options: argparse.Namespace) -> None:
     job = table_jobs().get(options.job)
     if job is None:
         raise ValueError(f"there is no job {options.job}; the list command shows them all")
-    offered = {"output": options.output, "config": _config(options)}
+    offered = {
+        "output": options.output,
+        "config": _config(options),
+        "fraction_digits": options.fraction_digits,
+    }
     arguments = {name: value for name, value in offered.items() if value}
     if refused := sorted(set(arguments) - set(inspect.signature(job).parameters)):
         raise ValueError(f"{options.job} takes no {' and no '.join(refused)}")
@@ -121,9 +125,12 @@ def _parser() -> argparse.ArgumentParser:
         generate.add_argument(_flag(name), required=True, metavar="PATH", help=description)
     generate.add_argument("--output", required=True, help="folder; an earlier export is replaced")
     generate.add_argument(
-        "--split-inputs",
-        action="store_true",
-        help="read each input file with many tasks; no value may then hold a line break",
+        "--multiline",
+        nargs="*",
+        choices=InputPaths._fields,
+        default=MULTILINE_INPUTS,
+        metavar="INPUT",
+        help="inputs whose values may span lines, at one task per file (default: product_scrape)",
     )
     generate.add_argument("--escape", default='"', help="what precedes a quote in quoted input")
     generate.add_argument("--single-file", action="store_true", help="write one file, by one task")
@@ -136,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for what the job itself stores (default: scratch)")
     run.add_argument("--result", help="new Parquet folder for the returned rows (default: print)")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    run.add_argument(
+        "--fraction-digits", type=int, help="decimals of loaded times (default: 3; own exports: 6)"
+    )
 
     for command in (generate, run):
         command.add_argument("--config", type=Path, help="JSON file with any fields of ShopConfig")

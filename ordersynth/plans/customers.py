@@ -11,6 +11,7 @@ from ordersynth.operators.assign import UniformUrn
 from ordersynth.operators.prepare import conform, filter_prefix, top_k
 from ordersynth.operators.sampling import sample_n
 from ordersynth.session import concurrently
+from ordersynth.sources.scratch import materialize
 
 
 def conform_cities(cities: DataFrame, country: str | None = None) -> DataFrame:
@@ -59,9 +60,12 @@ def customer_dimension(
     """
 
     def sampled_names() -> DataFrame:
-        total = names.count()
-        wanted = config.customer_count(total)
         listed = names.select("customer_name")
+        if not all(file.endswith(".parquet") for file in listed.inputFiles()):
+            # The names are read several times, and text files are costly to parse.
+            listed = materialize(listed, "names")
+        total = listed.count()
+        wanted = config.customer_count(total)
         return sample_n(listed, wanted, config.seed, position="customer_id", total=total)
 
     customers, places = concurrently(

@@ -64,11 +64,16 @@ def exported_orders(
 EXPORTED_ORDERS_SQL = "SELECT * EXCLUDE (received_at) FROM order_log"
 
 
-def loaded_order_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load raw CSV lines into a typed table, quarantine the malformed, and report on each line."""
+def loaded_order_lines(
+    spark: SparkSession, tables: str, output: str | None = None, fraction_digits: int = 3
+) -> DataFrame:
+    """Load raw CSV lines into a typed table, quarantine the malformed, and report on each line.
+
+    Times must have ``fraction_digits`` decimals; this library's own exports have six.
+    """
     output = output or scratch_path(spark, "load")
     lines = read_table(spark, tables, "export_lines")
-    loaded = load_order_lines(lines, f"{output}/orders", f"{output}/quarantine")
+    loaded = load_order_lines(lines, f"{output}/orders", f"{output}/quarantine", fraction_digits)
     return loaded.select("line_id", "status", *ORDER_COLUMNS)
 
 

@@ -2,11 +2,12 @@
 
 Each is a CSV file or a folder of them, or a Parquet table if its path ends in ``.parquet``. The
 readers' ``layout`` options are ``multiline``, ``line_end`` and ``escape``, as in ``read_csv``.
+By default only the scrape is multi-line, so that a large list is split among many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
@@ -19,6 +20,7 @@ from ordersynth.session import concurrently
 from ordersynth.sources.csv import read_csv
 
 SCRAPE_COLUMNS = ("name", "price", "sku", "breadcrumb")
+MULTILINE_INPUTS = ("product_scrape",)
 
 
 class InputPaths(NamedTuple):
@@ -42,10 +44,18 @@ class RawInputs:
     customer_names: DataFrame
 
 
-def read_inputs(spark: SparkSession, paths: InputPaths, **layout: Any) -> RawInputs:
-    """Open all five inputs, failing before any work is done if one lacks a file or a column."""
+def read_inputs(
+    spark: SparkSession,
+    paths: InputPaths,
+    multiline: Collection[str] = MULTILINE_INPUTS,
+    **layout: Any,
+) -> RawInputs:
+    """Open all five inputs, failing before any work is done if one lacks a file or a column.
+
+    ``multiline`` names the inputs whose values may span lines.
+    """
     steps = (
-        partial(INPUT_READERS[name], spark, path, **layout)
+        partial(INPUT_READERS[name], spark, path, multiline=name in multiline, **layout)
         for name, path in paths._asdict().items()
     )
     return RawInputs(*concurrently(spark, *steps))
@@ -65,7 +75,7 @@ def read_cities(
 
     The types are known, so no pass is spent on inferring them.
     """
-    cities = _read_headed(spark, path, **layout)
+    cities = _read_headed(spark, path, **{"multiline": False} | layout)
     require_columns(cities, ["city_ascii", "population", *extra], f"the city list at {path}")
     population = F.col("population").try_cast("double").alias("population")
     return cities.select("city_ascii", population, *extra)
@@ -77,7 +87,7 @@ def read_names(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
         names = spark.read.parquet(path)
         require_columns(names, ["customer_name"], f"the name list at {path}")
         return names.select("customer_name")
-    return read_csv(spark, path, names=["customer_name"], **layout)
+    return read_csv(spark, path, names=["customer_name"], **{"multiline": False} | layout)
 
 
 INPUT_READERS = {

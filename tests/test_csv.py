@@ -12,12 +12,13 @@ import pytest
 
 from ordersynth import cli
 from ordersynth.config import ShopConfig
+from ordersynth.plans import customers
 from ordersynth.queries import deliveries, dimensions, generation, sampling
 from ordersynth.schemas import ORDER_COLUMNS
 from ordersynth.sources.csv import read_csv, write_csv
 from ordersynth.sources.orders import export_orders, parse_order_lines, read_order_export
 from ordersynth.sources.tables import read_current_orders, read_table
-from tests.support import bag, table_rows
+from tests.support import bag, session_settings, table_rows, write_tables
 
 # Every text of up to three characters that mean something to a CSV parser.
 TRICKY = ["".join(text) for size in range(4) for text in product('a ",\\\n\r#\0N', repeat=size)]
@@ -208,3 +209,31 @@ def test_table_jobs_accept_csv_inputs_and_a_generated_export(spark, generate, tm
     locations = dimensions.location_dimension(spark, folder).collect()
     assert locations == [("Alder", 12, "USA"), ("Birch", 7, "Canada")]
     assert bag(read_current_orders(spark, folder)) == bag(generation.order_dataset(spark, folder))
+
+
+def test_a_large_name_file_is_parsed_once_by_many_tasks_and_the_scrape_stays_whole(
+    spark, generate, tmp_path, monkeypatch
+):
+    def record_files(listed, *arguments, **options):
+        sampled_from.extend(listed.inputFiles())
+        return sample_n(listed, *arguments, **options)
+
+    sampled_from, sample_n = [], customers.sample_n
+    monkeypatch.setattr(customers, "sample_n", record_files)
+    names = write_file(tmp_path / "many.csv", ([f"Name {number}"] for number in range(3000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        cli.main([*generate, f"--customer-names={names}", "--customers=50"])
+    assert len(sampled_from) > 3 and all(file.endswith(".parquet") for file in sampled_from)
+    orders = read_order_export(spark, str(tmp_path / "orders")).collect()
+    assert {order.product_name for order in orders} == {'Ball, 2"\nwide'}
+
+
+def test_the_load_job_can_read_an_export_of_this_library(spark, small, tmp_path):
+    orders = read_current_orders(spark, small).where("NOT product_name RLIKE '[\\r\\n]'")
+    export_orders(orders, str(tmp_path / "export"))
+    texts = (row.value for row in spark.read.text(str(tmp_path / "export")).collect())
+    lines = [{"line_id": number, "raw_line": text} for number, text in enumerate(texts)]
+    tables = write_tables(tmp_path / "tables", {"export_lines": lines})
+    options = f"--tables={tables}", f"--output={tmp_path / 'load'}", "--fraction-digits=6"
+    cli.main(["run", "loaded_order_lines", *options])
+    assert bag(spark.read.parquet(str(tmp_path / "load" / "orders"))) == bag(orders)
