@@ -231,7 +231,7 @@ GROUP BY ALL
 
 
 def planted_pattern_search(spark: SparkSession, tables: str) -> DataFrame:
-    """The most surprising combinations of place, category, payment and time."""
+    """Every significantly odd combination of place, category, payment and time, ranked."""
     columns = "country", "product_category", "payment_type", "payment_txn_success", "datetime"
     return patterns.search_order_patterns(read_current_orders(spark, tables, *columns))
 

@@ -17,7 +17,7 @@ from ordersynth.sources.scratch import materialize
 _FALSE_ALARM_RATE = 0.05
 
 
-def search_order_patterns(orders: DataFrame, top: int = 8) -> DataFrame:
+def search_order_patterns(orders: DataFrame) -> DataFrame:
     """Search place, category, payment and time. ``orders`` has one row per order."""
     facets = {
         "country": F.lower("country"),
@@ -31,7 +31,7 @@ def search_order_patterns(orders: DataFrame, top: int = 8) -> DataFrame:
         "month": F.month("datetime"),
         "week": start_of("week", "datetime"),
     }
-    return search_patterns(orders, facets, periods, top=top)
+    return search_patterns(orders, facets, periods)
 
 
 def search_patterns(
@@ -39,33 +39,37 @@ def search_patterns(
     facets: Mapping[str, Column],
     periods: Mapping[str, Column],
     max_size: int = 3,
-    top: int = 8,
 ) -> DataFrame:
-    """Report, for each combination of facets, the ``top`` too frequent and too rare patterns.
+    """Report every pattern that is significantly too frequent or too rare, strongest first.
 
     A pattern fixes two to ``max_size`` facets, at most one of them from ``periods``, which would
     only explain each other. Its expected count follows from the counts of its parts: independence
     for a pair, and the three pairs for a triple (Kirkwood's approximation), so a triple is reported
     only for what its pairs do not tell. ``surprise`` is the signed root of the Poisson deviance and
-    reads like a z-score. Patterns that chance could produce among so many are left out, and so are
-    those that never occur.
+    reads like a z-score. Patterns that chance could produce among so many are left out. ``rank``
+    counts from 1 among the patterns of the same facets and direction. A pattern that never occurs
+    is tested too, if independence of its last two values would give it at least one row.
     """
     counts = materialize(_pattern_counts(df, facets, periods, max_size), "pattern-counts")
     items, mask = F.col("_items"), F.col("_mask")
     parts = (
         counts.where(F.size(items) > 1)
+        .union(_absent_patterns(counts, list(facets), max_size))
         .withColumn("_mask", F.expr("explode(sequence(0, shiftleft(1, size(_items)) - 2))"))
         .withColumn("_part", F.filter(items, lambda _, index: F.getbit(mask, index) == 1))
     )
     sign = F.when((F.size(items) - F.size("_part")) % 2 == 1, 1).otherwise(-1)
+    parts_occur = (F.count("*") == F.pow(F.lit(2), F.size(items)) - 1).alias("_parts_occur")
     patterns = (
         lookup(parts, counts.toDF("_part", "_part_count"), ["_part"], "inner")
         .groupBy(items, "order_count")
-        .agg(F.exp(F.sum(sign * F.log("_part_count"))).alias("expected_count"))
+        .agg(F.exp(F.sum(sign * F.log("_part_count"))).alias("expected_count"), parts_occur)
+        .where("_parts_occur")
     )
 
     seen, expected = F.col("order_count"), F.col("expected_count")
-    deviance = F.greatest(2 * (seen * F.log(seen / expected) - (seen - expected)), F.lit(0.0))
+    log_ratio = F.log(F.greatest(seen, F.lit(1)) / expected)
+    deviance = F.greatest(2 * (seen * log_ratio - (seen - expected)), F.lit(0.0))
     by_chance = 2 * F.log(F.lit(max(counts.count(), 1) / _FALSE_ALARM_RATE))
     surprising = patterns.where(deviance > by_chance).select(
         F.expr("array_join(transform(_items, item -> split(item, '=')[0]), ', ')").alias("facets"),
@@ -77,8 +81,36 @@ def search_patterns(
     )
     strongest = F.round(F.abs("surprise"), 6).desc(), "pattern"
     alike = Window.partitionBy("facets", F.col("surprise") > 0).orderBy(*strongest)
-    ranked = surprising.withColumn("_rank", F.row_number().over(alike))
-    return ranked.where(F.col("_rank") <= top).drop("_rank").orderBy(*strongest)
+    return surprising.withColumn("rank", F.row_number().over(alike)).orderBy(*strongest)
+
+
+def _absent_patterns(counts: DataFrame, facets: list[str], max_size: int) -> DataFrame:
+    """Patterns without rows, each made of two that occur and differ only in their last item.
+
+    Two such patterns meet only if the product of their counts reaches that of their common stem.
+    They are joined by order of magnitude, so the many pairs of rare values are never formed.
+    """
+    last = F.element_at("_items", -1)
+    facet = F.array_position(F.lit(facets), F.substring_index(last, "=", 1))
+    shorter = counts.where(F.size("_items").between(1, max_size - 1)).select(
+        F.slice("_items", 1, F.size("_items") - 1).alias("_stem"),
+        last.alias("_item"),
+        F.when(facet > 0, facet).otherwise(len(facets) + 1).alias("_place"),
+        F.col("order_count").alias("_rows"),
+    )
+    stems = lookup(shorter, counts.toDF("_stem", "_stem_rows"), ["_stem"], "inner")
+    least, most = F.col("_stem_rows") / F.col("_rows"), F.col("_stem_rows")
+    magnitudes = F.explode(F.sequence(F.floor(F.log2(least)), F.floor(F.log2(most))))
+    endings = shorter.toDF("_stem", "_next_item", "_next_place", "_next_rows")
+    endings = endings.withColumn("_magnitude", F.floor(F.log2("_next_rows")))
+    return (
+        stems.withColumn("_magnitude", magnitudes)
+        .join(endings, ["_stem", "_magnitude"])
+        .where((F.col("_place") < F.col("_next_place")) & (F.col("_next_rows") >= least))
+        .select(F.concat("_stem", F.array("_item", "_next_item")).alias("_items"))
+        .join(counts, "_items", "anti")
+        .withColumn("order_count", F.lit(0))
+    )
 
 
 def _pattern_counts(
