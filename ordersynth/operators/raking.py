@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
-from ordersynth.operators.joins import lookup
-from ordersynth.sources.scratch import materialize
+from ordersynth.operators.joins import Dimension, lookup
+from ordersynth.sources.scratch import ScratchTable, materialize
 
 MAX_COLLECTED_COMBINATIONS = 10_000
 
@@ -55,14 +55,13 @@ def _with_targets(df: DataFrame, model: DataFrame, margins: Sequence[str]) -> Da
 
 def _rake_by_joins(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     mass = F.sum(F.col("_rows") * F.col("weight"))
-    cells = materialize(cells.withColumn("weight", F.lit(1.0)), "raking-cells")
+    raked = ScratchTable(cells.withColumn("weight", F.lit(1.0)), "raking-cells")
     for margin in list(margins) * sweeps:
-        steps = cells.groupBy(margin).agg((F.max(_target(margin)) / mass).alias("_step"))
-        stepped = lookup(cells, steps, [margin], null_safe=True)
-        stepped = stepped.withColumn("weight", F.col("weight") * F.col("_step")).drop("_step")
-        cells = materialize(stepped, "raking-cells")
-    scale = cells.agg(F.sum("_rows") / mass).first()[0]
-    return cells.select(*margins, (F.col("weight") * scale).alias("weight"))
+        steps = raked.rows.groupBy(margin).agg((F.max(_target(margin)) / mass).alias("_step"))
+        stepped = Dimension(steps, [margin], null_safe=True, transient=True).lookup(raked.rows)
+        raked.replace(stepped.withColumn("weight", F.col("weight") * F.col("_step")).drop("_step"))
+    scale = raked.rows.agg(F.sum("_rows") / mass).first()[0]
+    return raked.rows.select(*margins, (F.col("weight") * scale).alias("weight"))
 
 
 def _rake_by_factors(

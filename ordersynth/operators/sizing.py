@@ -50,8 +50,8 @@ def spread_if_small(df: DataFrame) -> DataFrame:
     A large table has enough splits of its own, and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    per_core = _estimated_bytes(df) // cores
-    return df.repartition(cores) if LEAST_TASK_BYTES <= per_core <= MOST_TASK_BYTES else df
+    is_moderate = LEAST_TASK_BYTES <= _estimated_bytes(df) // cores <= MOST_TASK_BYTES
+    return df.repartition(cores) if is_moderate and len(df.inputFiles()) < cores else df
 
 
 def task_count(df: DataFrame) -> int:
