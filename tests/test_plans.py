@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
-from ordersynth.queries import attributes, dimensions, generation, reports, sampling
+from ordersynth.operators import sizing
+from ordersynth.queries import attributes, dimensions, generation, quality, reports, sampling
+from ordersynth.sources import scratch
 from ordersynth.sources.tables import read_current_orders
 from tests.support import physical_plan, session_settings
 
@@ -54,3 +59,23 @@ def test_scans_are_pruned_and_filtered(spark, small):
 def test_hot_groups_are_reduced_before_their_shuffle(spark, small):
     assert "partial_max_by" in physical_plan(read_current_orders(spark, small))
     assert "10, Partial" in physical_plan(reports.top_products_by_country(spark, small))
+
+
+@pytest.mark.parametrize("job", [dimensions.picks_with_listings, quality.orphan_audit])
+def test_large_joins_are_planned_with_one_pass_per_table(spark, medium, monkeypatch, job):
+    passes = Counter()
+
+    def counting(action):
+        def counted(df, *arguments):
+            passes.update(Path(file).stem for file in df.inputFiles() if medium in file)
+            return action(df, *arguments)
+
+        return counted
+
+    frame = type(spark.range(0))
+    for owner, action in ((frame, "collect"), (frame, "count"), (scratch, "store")):
+        monkeypatch.setattr(owner, action, counting(getattr(owner, action)))
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "Broadcast" not in physical_plan(job(spark, medium))
+    assert set(passes.values()) == {1}
