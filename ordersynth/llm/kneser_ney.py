@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 
 from ordersynth.llm.batches import Tokens, mixed, run_starts
 
@@ -27,19 +28,28 @@ _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, commonest first, and the shard of each trigram.
+    """The known words, whose number is bounded, and the shard of each trigram.
 
-    The ids are laid end to end on a line, each as long as it is frequent, and ``bounds`` says
-    where they meet. The line is cut into equal shards. A trigram falls into the stretch of its
-    middle word, at a point that its first word picks. So all trigrams of a context share a shard,
-    and a frequent word is spread over as many shards as it needs.
+    The ids are laid end to end on a line, each as long as it is frequent, and the line is cut into
+    equal shards. A trigram falls into the stretch of its middle word, at a point that its first
+    word picks. So all trigrams of a context share a shard, and a frequent word is spread over as
+    many shards as it needs.
     """
 
-    words: pd.Index
-    bounds: np.ndarray
+    tables: Broadcast[tuple[pd.Index, np.ndarray]]
     unknown_words: int
     shard_tokens: int
 
+    @property
+    def words(self) -> pd.Index:
+        """The hashes of the known words, commonest first."""
+        return self.tables.value[0]
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """Where the stretch of each id begins on the line, and where the last one ends."""
+        return self.tables.value[1]
+
     @property
     def size(self) -> int:
         """The number of ids."""

@@ -17,6 +17,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 class _Smoothing:
     """What every shard needs beside its own counts. The vocabulary's limit bounds its size."""
 
-    unigrams: np.ndarray
+    unigrams: Broadcast[np.ndarray]
     discounts: dict[int, np.ndarray]
     unknown_cost: float
 
@@ -175,7 +176,8 @@ def _vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> Vocabula
     lengths = np.concatenate([[starts, 0, times[rare] @ types[rare]], listed["count"].to_numpy()])
     bounds = np.concatenate([[0], np.cumsum(np.maximum(lengths, 1))])
     hashes = pd.Index(listed["word"].to_numpy())
-    return Vocabulary(hashes, bounds, int(types[rare].sum()), shard_tokens)
+    tables = texts.sparkSession.sparkContext.broadcast((hashes, bounds))
+    return Vocabulary(tables, int(types[rare].sum()), shard_tokens)
 
 
 def _word_counts(batches: Batches) -> Batches:
@@ -238,8 +240,9 @@ def _smoothing(counts: DataFrame, vocabulary: Vocabulary) -> _Smoothing:
     kinds, values, totals = (column.to_numpy() for column in tallies.columns)
     by_kind = np.zeros((3, max(vocabulary.size, 6)), np.int64)
     by_kind[kinds, values] = totals
+    unigrams = kneser_ney.unigram_probabilities(by_kind[-1, : vocabulary.size])
     return _Smoothing(
-        kneser_ney.unigram_probabilities(by_kind[-1, : vocabulary.size]),
+        counts.sparkSession.sparkContext.broadcast(unigrams),
         {k: kneser_ney.discounts(dict(enumerate(by_kind[k, :5]))) for k in (_BIGRAMS, _TRIGRAMS)},
         math.log(max(vocabulary.unknown_words, 1)),
     )
@@ -297,7 +300,7 @@ def _answers(smoothing: _Smoothing, blocks: Iterator[Block]) -> Batches:
         for asked in alike:
             trigrams, tokens = unpack(asked["grams"]), unpack(asked["counts"])
             words = trigrams & WORD_MASK
-            chances = smoothing.unigrams[words]
+            chances = smoothing.unigrams.value[words]
             chances = levels[_BIGRAMS].probabilities(trigrams & BIGRAM_MASK, chances)
             chances = levels[_TRIGRAMS].probabilities(trigrams, chances)
             nats = (words == UNKNOWN) * smoothing.unknown_cost - np.log(chances)
