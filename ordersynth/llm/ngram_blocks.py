@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from ordersynth.llm.batches import run_slices, summed_by_key
 
 Block = dict[str, Any]
+Counted = tuple[np.ndarray, np.ndarray]
 
 COUNT_BLOCK = "shard long, grams binary, counts binary"
 
 _MAX_TASKS = 100_000
-_PENDING_GRAMS = 2_000_000
+_PORTION = 1_000_000
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -57,20 +58,33 @@ def count_blocks(
     return (count_block(shard, grams[own], counts[own]) for shard, own in members(shards))
 
 
-def merged(blocks: Iterable[Block]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct n-grams of any number of count blocks, with their summed counts."""
-    nothing = np.zeros(0, np.int64)
-    parts, pending = [(nothing, nothing)], 0
+def merged(blocks: Iterable[Block], counts_each: tuple[int, ...] = ()) -> Counted:
+    """The sorted distinct keys of any number of count blocks, with their summed counts.
 
-    def summed() -> tuple[np.ndarray, np.ndarray]:
-        return summed_by_key(*map(np.concatenate, zip(*parts, strict=True)))
+    ``counts_each`` is the shape of one key's counts, if they are more than a number.
+    """
+    unpacked = (
+        (np.cumsum(unpack(own["grams"])), unpack(own["counts"]).reshape(-1, *counts_each))
+        for own in blocks
+    )
+    portions = summed_in_portions(unpacked)
+    total = next(portions, (np.zeros(0, np.int64), np.zeros((0, *counts_each), np.int64)))
+    for portion in portions:
+        total = _summed([total, portion])
+    return total
 
-    for counted in blocks:
-        parts.append((np.cumsum(unpack(counted["grams"])), unpack(counted["counts"])))
-        pending += len(parts[-1][0])
-        if pending > _PENDING_GRAMS:
-            parts, pending = [summed()], 0
-    return summed()
+
+def summed_in_portions(parts: Iterable[Counted]) -> Iterator[Counted]:
+    """Gather many small arrays of keys and counts into few of bounded size, summed by key."""
+    pending, size = [], 0
+    for part in parts:
+        pending.append(part)
+        size += len(part[0])
+        if size >= _PORTION:
+            yield _summed(pending)
+            pending, size = [], 0
+    if pending:
+        yield _summed(pending)
 
 
 def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -95,3 +109,7 @@ def by_shard(
 
     dealt = blocks.repartitionById(min(shards, _MAX_TASKS), blocks["shard"].cast("int"))
     return dealt.sortWithinPartitions("shard", *order_by).mapInArrow(run, schema)
+
+
+def _summed(parts: list[Counted]) -> Counted:
+    return summed_by_key(*map(np.concatenate, zip(*parts, strict=True)))

@@ -26,7 +26,7 @@ from ordersynth.functions.values import holds
 from ordersynth.llm import kneser_ney, ngram_blocks
 from ordersynth.llm.batches import Tokens, mixed, run_starts, text_slices
 from ordersynth.llm.kneser_ney import BIGRAM_MASK, UNKNOWN, WORD_MASK, Level, Vocabulary
-from ordersynth.llm.ngram_blocks import COUNT_BLOCK, Block, by_shard, merged, pack, unpack
+from ordersynth.llm.ngram_blocks import COUNT_BLOCK, Block, Counted, by_shard, merged, pack, unpack
 from ordersynth.llm.rows import attach
 from ordersynth.operators.sizing import spread_if_small
 from ordersynth.session import default_settings
@@ -126,15 +126,12 @@ class LanguageModel:
         own_lanes = F.explode(F.sequence(bounds[shard], bounds[shard + 1] - 1))
         counts = self.counts.withColumn("lane", own_lanes).where(F.col("lane") % waves == wave)
         blocks = counts.unionByName(questions.withColumn("kind", F.lit(_QUESTIONS)), True)
-        answers = by_shard(
-            blocks.withColumn("shard", F.floor(F.col("lane") / waves)),
-            math.ceil(lanes[-1] / waves),
-            partial(_answers, self.smoothing),
-            "key long, cost long, tokens long",
-            order_by=["kind"],
-        )
-        sums = (F.sum(name).alias(name) for name in ("cost", "tokens"))
-        return materialize(answers.groupBy("key").agg(*sums), "costs")
+        blocks = blocks.withColumn("shard", F.floor(F.col("lane") / waves))
+        tasks = math.ceil(lanes[-1] / waves)
+        answer = partial(_answers, self.smoothing, tasks)
+        answers = by_shard(blocks, tasks, answer, COUNT_BLOCK, order_by=["kind"])
+        sums = by_shard(answers, tasks, _document_sums, "key long, cost long, tokens long")
+        return materialize(sums, "costs")
 
 
 def keep_fluent(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
@@ -290,8 +287,19 @@ def _questions(
             )
 
 
-def _answers(smoothing: _Smoothing, blocks: Iterator[Block]) -> Batches:
-    """Load a shard's counts, then stream the questions past them."""
+def _answers(smoothing: _Smoothing, tasks: int, blocks: Iterator[Block]) -> Batches:
+    """A lane's partial sums, in blocks for the tasks that add up those of each document."""
+    for keys, sums in ngram_blocks.summed_in_portions(_partial_sums(smoothing, blocks)):
+        yield from ngram_blocks.count_blocks(keys % tasks, keys, sums)
+
+
+def _document_sums(blocks: Iterator[Block]) -> Batches:
+    keys, sums = merged(blocks, counts_each=(2,))
+    yield pa.record_batch({"key": keys, "cost": sums[:, 0], "tokens": sums[:, 1]})
+
+
+def _partial_sums(smoothing: _Smoothing, blocks: Iterator[Block]) -> Iterator[Counted]:
+    """Load a shard's counts, and stream the questions past them: each key's cost and tokens."""
     levels = {kind: Level(*merged([]), own) for kind, own in smoothing.discounts.items()}
     for kind, alike in groupby(blocks, itemgetter("kind")):
         if kind != _QUESTIONS:
@@ -305,8 +313,7 @@ def _answers(smoothing: _Smoothing, blocks: Iterator[Block]) -> Batches:
             chances = levels[_TRIGRAMS].probabilities(trigrams, chances)
             nats = (words == UNKNOWN) * smoothing.unknown_cost - np.log(chances)
             costs = np.add.reduceat(np.rint(nats / _COST_UNIT), np.cumsum(tokens) - tokens)
-            sums = {"key": unpack(asked["keys"]), "cost": costs.astype(np.int64), "tokens": tokens}
-            yield pa.record_batch(sums)
+            yield unpack(asked["keys"]), np.column_stack([costs.astype(np.int64), tokens])
 
 
 def _slices(batches: Batches, column: str = "text") -> Batches:
