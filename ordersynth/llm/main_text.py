@@ -1,7 +1,7 @@
 """Extracting the main text of web pages by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
 The paragraphs of an article share a root-to-leaf tag path, and that path holds much text with much
-punctuation per node; the paths of menus and notices hold little. For each page:
+punctuation per container; the paths of menus and notices hold little. For each page:
 
 1. Text length and punctuation outside links are aggregated per path.
 2. Both are smoothed over the tree of paths, so that a heading or list draws on the prose beside it.

@@ -15,7 +15,7 @@ from ordersynth.functions.draws import Draws
 from ordersynth.llm.text import let
 
 _LEVELS_PER_STAGE = 6
-_SWAP_ROUNDS = 48
+_SWAP_TURNS = 48
 
 
 def split_quotas(root: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -60,7 +60,7 @@ def hypergeometric(total: Column, marked: Column, taken: Column, draws: Draws) -
 def permuted(index: Column, count: Column, draws: Draws) -> Column:
     """Where a keyed permutation of ``count`` places sends an index; it needs no table or sort.
 
-    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012): each round pairs the places
+    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012): each turn pairs the places
     up by a reflection, and a coin for each pair says whether its two swap.
     """
 
@@ -71,7 +71,7 @@ def permuted(index: Column, count: Column, draws: Draws) -> Column:
 
         return let(F.pmod(draws.per(turn).below("permutation.axis", count) - place, count), toss)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index.cast("long"), swap)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_TURNS)), index.cast("long"), swap)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

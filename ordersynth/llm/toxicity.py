@@ -1,7 +1,7 @@
 """A toxicity filter: a convolutional classifier, with a threshold calibrated for each language.
 
-The network is fitted on the driver to a bounded sample. Calibration uses every labelled document,
-and scoring is one pass without a shuffle.
+The network is fitted to a collected sample of bounded size. Calibration uses every labelled
+document, and scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -68,6 +68,7 @@ class ToxicityFilter:
 
         The score depends on the text alone, and is 0 for a null text or one without words. A null
         or uncalibrated language has the default threshold. A score at the threshold is rejected.
+        Repeated rows get equal results, and no rows give none.
         """
         joined, own = attach(spread_if_small(docs), F.col("lang"), self.thresholds)
         judged = joined.withColumns({"score": _score(self.network), "threshold": _threshold(own)})
