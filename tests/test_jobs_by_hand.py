@@ -114,7 +114,8 @@ def test_a_keyword_is_overruled_by_the_earlier_of_two_tied_rules(run):
     scrape = [{"breadcrumb": shelf} for shelf in shelves]
     coverage = run(quality.keyword_rule_coverage, product_scrape=scrape)
     chosen = coverage.where("keyword IN ('fish', 'toys', 'horse')").drop("label", "priority")
-    assert_rows(chosen, ("fish", 4, 2, 2, "toys"), ("toys", 1, 1, 0, None), ("horse", 0, 0, 0, None))
+    expected = ("fish", 4, 2, 2, "toys"), ("toys", 1, 1, 0, None), ("horse", 0, 0, 0, None)
+    assert_rows(chosen, *expected)
 
 
 def test_chains_of_names_group_skus_but_blank_names_do_not(run):
@@ -127,7 +128,8 @@ def test_chains_of_names_group_skus_but_blank_names_do_not(run):
 def test_only_different_orders_collide_on_a_payment(run):
     failed = order(3, payment_txn_id=2, payment_txn_success="N", datetime=MONDAY + DAY)
     log = [order(1), order(1, HOUR), order(2), order(2), failed, order(3, 3 * DAY)]
-    assert_rows(run(quality.payment_id_collisions, order_log=log), (2, 2, 2, 1, MONDAY, MONDAY + DAY))
+    collisions = run(quality.payment_id_collisions, order_log=log)
+    assert_rows(collisions, (2, 2, 2, 1, MONDAY, MONDAY + DAY))
 
 
 def test_orphans_are_judged_by_their_latest_version(run):
