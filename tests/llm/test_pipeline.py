@@ -55,8 +55,11 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, planted):
     assert all(row.n_chars == len(row.text) for row in rows if row.text)
 
 
-def test_the_mix_holds_only_what_every_stage_kept(spark, planted):
-    pieces = corpus_pipeline.run(spark, planted).collect()
+def test_the_written_mix_holds_only_what_every_stage_kept(spark, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", planted, str(tmp_path / "mix")])
+    corpus_pipeline.main()
+    pieces = spark.read.parquet(str(tmp_path / "mix" / "shard=0")).collect()
+    assert pieces == sorted(pieces, key=lambda piece: (piece.position, piece.place))
     mixed = " ".join(piece.text for piece in pieces)
     assert {piece.doc_id for piece in pieces} & {301, 302, 400, 500} == {500}
     assert "@" in mixed and not any(bad in mixed for bad in ("zwugg", ITEM, "ann@example.org"))
