@@ -22,6 +22,7 @@ from ordersynth.session import shuffle_partitions
 from ordersynth.sources.scratch import checkpoint, materialize
 
 LARGEST_ID = 2**63 - 1
+KEY_HASH_BITS = 63
 
 # monotonically_increasing_id counts the rows of a partition on from its number times 2**33.
 _ROW_BITS = 33
@@ -56,6 +57,31 @@ class NumberedGroups:
     groups: DataFrame
 
 
+class HashedKey:
+    """A 64-bit key ``name`` for the distinct values, null included, of a column of ``members``.
+
+    The key is a hash, which is the same in every run and which a large table can compute without
+    a shuffle. The few members whose hashes collide are numbered instead, with negative keys.
+    """
+
+    def __init__(self, members: DataFrame, column: str, name: str) -> None:
+        self._name = name
+        self._hash = F.shiftrightunsigned(fingerprint(column), 64 - KEY_HASH_BITS)
+        rivals = F.count("*").over(Window.partitionBy(self._hash)).alias("_rivals")
+        colliding = members.select(column, rivals).where("_rivals > 1").select(column)
+        self._exceptions = None
+        if not colliding.isEmpty():
+            numbered = with_ordered_id(colliding, "_number", [column])
+            self._exceptions = Dimension(numbered, [column], null_safe=True)
+
+    def add_to(self, df: DataFrame) -> DataFrame:
+        """Add the key to a table whose values of the column are all among the members."""
+        if self._exceptions is None:
+            return df.withColumn(self._name, self._hash)
+        key = F.coalesce(-1 - F.col("_number"), self._hash)
+        return self._exceptions.lookup(df).withColumn(self._name, key).drop("_number")
+
+
 def sort_evenly(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Sort globally. Unlike ``orderBy``, this splits a long run of ties over several tasks.
 

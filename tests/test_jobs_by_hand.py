@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import pytest
 
 from ordersynth.queries import attributes, deliveries, dimensions, quality, reports
-from tests.support import assert_same_rows, write_tables
-
-MONDAY = datetime(2024, 1, 1, 12)
-HOUR, DAY, TICK = timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
+from tests.literal_rows import DAY, HOUR, MONDAY, TICK, assert_rows, listed, order
+from tests.support import write_tables
 
 
 @pytest.fixture
@@ -19,21 +17,6 @@ def run(spark, tmp_path):
     return lambda job, **rows: job(spark, write_tables(tmp_path, rows))
 
 
-def order(order_id, after=timedelta(0), **values):
-    """A paid delivery of one unit, received ``after`` the order was placed."""
-    usual = {"customer_id": order_id, "datetime": MONDAY, "qty": 1, "payment_txn_success": "Y"}
-    row = {"order_id": order_id, "payment_txn_id": order_id} | usual | values
-    return row | {"received_at": row["datetime"] + after}
-
-
-def listed(columns, *rows):
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
-
-
-def assert_rows(df, *expected):
-    assert_same_rows(df.collect(), expected)
-
-
 WORLD = listed(
     "city_ascii population country",
     ("Alder", 2**31 - 1, "Mexico"),
