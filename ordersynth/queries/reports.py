@@ -13,7 +13,16 @@ from ordersynth.queries.dimensions import (
     location_dimension,
     product_catalog,
 )
-from ordersynth.reports import patterns, prices, revenue, sketches, tastes, traffic
+from ordersynth.reports import (
+    baskets,
+    cohorts,
+    patterns,
+    prices,
+    revenue,
+    sketches,
+    tastes,
+    traffic,
+)
 from ordersynth.sources.tables import read_current_orders, read_table
 
 
@@ -249,3 +258,55 @@ def approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def approx_best_sellers(spark: SparkSession, tables: str) -> DataFrame:
     """The products that hold at least 0.2% of all logged rows, with estimated counts."""
     return sketches.heavy_products(read_table(spark, tables, "order_log"))
+
+
+def customer_cohort_retention(
+    spark: SparkSession, tables: str, config: ShopConfig = PRESET
+) -> DataFrame:
+    """How many customers of each first month buy again later, and what they have spent by then."""
+    columns = "customer_id", "datetime", "price", "qty", "payment_txn_success"
+    return cohorts.cohort_retention(read_current_orders(spark, tables, *columns), config)
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH paid AS (
+    SELECT customer_id, date_trunc('month', datetime)::DATE AS month,
+           min(month) OVER (PARTITION BY customer_id) AS cohort_month,
+           if(qty BETWEEN 1 AND 5 AND isfinite(price) AND price > 0, price * qty, 0) AS spent
+    FROM ({CURRENT_ORDERS_SQL}) WHERE payment_txn_success = 'Y'),
+cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM paid GROUP BY ALL),
+grid AS (
+    SELECT *, unnest(range(datediff('month', cohort_month, (SELECT max(month) FROM paid)) + 1)) AS n
+    FROM cohorts),
+cells AS (
+    SELECT g.cohort_month, n::INTEGER AS month_no, cohort_size,
+           count(DISTINCT customer_id) AS active_customers, coalesce(sum(spent), 0) AS revenue
+    FROM grid g LEFT JOIN paid p
+      ON p.cohort_month = g.cohort_month AND datediff('month', p.cohort_month, month) = n
+    GROUP BY ALL)
+SELECT * EXCLUDE (revenue), active_customers / cohort_size AS retention, revenue,
+       sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month_no) / cohort_size
+           AS revenue_per_customer
+FROM cells
+"""
+
+
+def also_bought_products(spark: SparkSession, tables: str, least_shared: int = 3) -> DataFrame:
+    """For each product, the ten others whose buyers overlap most with its own."""
+    orders = read_current_orders(spark, tables, "customer_id", "product_id")
+    return baskets.also_bought(orders, least_shared=least_shared)
+
+
+ALSO_BOUGHT_PRODUCTS_SQL = f"""
+WITH bought AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
+    FROM (SELECT DISTINCT customer_id, product_id FROM ({CURRENT_ORDERS_SQL}))),
+related AS (
+    SELECT a.product_id, b.product_id AS related_id, count(*) AS shared_buyers,
+           count(*) / (a.buyers + b.buyers - count(*)) AS similarity
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+    GROUP BY a.product_id, b.product_id, a.buyers, b.buyers HAVING count(*) >= 3)
+SELECT product_id, (row_number() OVER own)::INTEGER AS related_rank, * EXCLUDE (product_id)
+FROM related WINDOW own AS (PARTITION BY product_id ORDER BY similarity DESC, related_id)
+QUALIFY related_rank <= 10
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ordersynth.operators import categorize, components, copies, medians, sizing
+from ordersynth.operators import as_of, categorize, components, copies, medians, sizing
+from ordersynth.reports import baskets
 from ordersynth.session import build_session
 from tests.awkward import awkward_rows
 from tests.support import data_folder, session_settings, write_tables
@@ -56,6 +57,9 @@ def tables(request) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, and work in many tasks."""
+    monkeypatch.setattr(as_of, "PAGE_PERIODS", 3)
+    monkeypatch.setattr(baskets, "BULK_BUYERS", 4)
+    monkeypatch.setattr(baskets, "PRODUCTS_PER_PART", 3)
     monkeypatch.setattr(categorize, "MAX_COMPILED_RULES", 2)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 8)
     monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 3)
