@@ -1,4 +1,4 @@
-"""The command line: ``generate`` delivers an order dataset, ``run`` runs any table job."""
+"""The command line: ``generate`` an order dataset, ``load`` raw inputs or ``run`` a table job."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from ordersynth import queries
 from ordersynth.config import PRESET, ShopConfig
 from ordersynth.plans.dataset import deliver_dataset
+from ordersynth.plans.input_load import control_totals, load_inputs
 from ordersynth.session import build_session
 from ordersynth.sources.files import refuse_to_replace
 from ordersynth.sources.inputs import MULTILINE_INPUTS, InputPaths
@@ -77,6 +78,13 @@ def _generate(options: argparse.Namespace) -> None:
     print(f"wrote {count} orders to {options.output}")
 
 
+def _load(options: argparse.Namespace) -> None:
+    layouts = json.loads(options.layouts.read_text()) if options.layouts else None
+    paths = InputPaths(*(getattr(options, name) for name in InputPaths._fields))
+    tables = load_inputs(build_session(options.master), paths, options.output, layouts)
+    control_totals(tables).show(sum(len(rows.columns) for rows in tables.values()), truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = table_jobs().get(options.job)
     if job is None:
@@ -85,8 +93,9 @@ def _run(options: argparse.Namespace) -> None:
         "output": options.output,
         "config": _config(options),
         "fraction_digits": options.fraction_digits,
+        "least_shared": options.least_shared,
     }
-    arguments = {name: value for name, value in offered.items() if value}
+    arguments = {name: value for name, value in offered.items() if value is not None}
     if refused := sorted(set(arguments) - set(inspect.signature(job).parameters)):
         raise ValueError(f"{options.job} takes no {' and no '.join(refused)}")
 
@@ -121,8 +130,6 @@ def _parser() -> argparse.ArgumentParser:
 
     generate = commands.add_parser("generate", help="turn the five raw inputs into a CSV of orders")
     generate.set_defaults(command=_generate)
-    for name, description in _INPUT_HELP._asdict().items():
-        generate.add_argument(_flag(name), required=True, metavar="PATH", help=description)
     generate.add_argument("--output", required=True, help="folder; an earlier export is replaced")
     generate.add_argument(
         "--multiline",
@@ -136,6 +143,15 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--single-file", action="store_true", help="write one file, by one task")
     generate.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some orders")
 
+    load = commands.add_parser("load", help="load the five raw inputs into typed Parquet tables")
+    load.set_defaults(command=_load)
+    load.add_argument("--output", required=True, help="folder; an earlier load is superseded")
+    load.add_argument("--layouts", type=Path, help="JSON file with CSV options by input name")
+
+    for command in (generate, load):
+        for name, description in _INPUT_HELP._asdict().items():
+            command.add_argument(_flag(name), required=True, metavar="PATH", help=description)
+
     run = commands.add_parser("run", help="run a job over a folder of the shop's tables")
     run.set_defaults(command=_run)
     run.add_argument("job")
@@ -146,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--fraction-digits", type=int, help="decimals of loaded times (default: 3; own exports: 6)"
     )
+    run.add_argument("--least-shared", type=int, help="buyers that relate products (default: 3)")
 
     for command in (generate, run):
         command.add_argument("--config", type=Path, help="JSON file with any fields of ShopConfig")

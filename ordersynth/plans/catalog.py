@@ -12,7 +12,7 @@ from ordersynth.operators.categorize import categorize, category_of
 from ordersynth.operators.joins import Dimension
 from ordersynth.operators.prepare import conform, require_columns
 from ordersynth.operators.versions import smallest_versions
-from ordersynth.sources.inputs import SCRAPE_COLUMNS
+from ordersynth.sources.inputs import NEEDED_COLUMNS
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "product_category", "price")
 
@@ -24,7 +24,7 @@ def shelf_category(config: ShopConfig = PRESET) -> Column:
 
 def product_catalog(scrape: DataFrame, config: ShopConfig = PRESET) -> DataFrame:
     """One catalog row per scraped row, with a category from the shelf path and the raw price."""
-    require_columns(scrape, SCRAPE_COLUMNS, "the product scrape")
+    require_columns(scrape, NEEDED_COLUMNS["product_scrape"], "the product scrape")
     columns = {
         "product_name": "name",
         "price": "price",

@@ -6,7 +6,7 @@ values. An empty field is null and a quoted empty field is the empty string.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ def read_csv(
     multiline: bool = True,
     line_end: str | None = None,
     escape: str = '"',
+    keep_blank_lines: bool = False,
 ) -> DataFrame:
     """Read a CSV file or a folder of them.
 
@@ -50,12 +51,20 @@ def read_csv(
     off to split large files that hold no quoted line breaks. The ``line_end`` is detected from each
     file's first line break unless it is given. ``escape`` precedes a quote inside a quoted value;
     files written with Spark's defaults have a backslash there.
+
+    Blank lines are skipped. In a list of one column they stand for nulls, so ``keep_blank_lines``
+    makes every line a record, for text without a header that is not ``multiline``.
     """
+    escapes = {"escape": escape, "charToEscapeQuoteEscaping": escape}
+    dialect = _DIALECT | escapes | {"nullValue": _UNUSED_TEXT}
+    if keep_blank_lines:
+        if names is None or multiline or infer or schema is not None:
+            raise ValueError("blank lines can be kept only in single-line text without a header")
+        return _parse_lines(spark.read.text(path, lineSep=line_end), names, dialect)
     reader = spark.read.options(
-        **_DIALECT | {"escape": escape, "charToEscapeQuoteEscaping": escape},
+        **dialect,
         header=names is None,
         multiLine=multiline,
-        nullValue=_UNUSED_TEXT,
         enforceSchema=False,
         mode="PERMISSIVE" if schema is None else "FAILFAST",
     )
@@ -101,6 +110,15 @@ def write_sorted_csv(
     write_csv(df, path, order_by=sorted_by if single_file else (), single_file=single_file)
 
 
+def _parse_lines(
+    lines: DataFrame, names: Sequence[str], dialect: Mapping[str, object]
+) -> DataFrame:
+    fields = ", ".join(f"_{position} string" for position in range(len(names)))
+    options = {name: str(value) for name, value in dialect.items()}
+    records = lines.select(F.from_csv("value", F.lit(fields), options).alias("record"))
+    return records.select("record.*").toDF(*names)
+
+
 def _numbers_or_text(inferred: StructType) -> StructType:
     """Keep as text what merely looks like dates, times or booleans."""
     return StructType(

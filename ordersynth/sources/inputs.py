@@ -1,13 +1,13 @@
 """The five raw inputs of the generator: a product scrape, three city lists and a name list.
 
 Each is a CSV file or a folder of them, or a Parquet table if its path ends in ``.parquet``. The
-readers' ``layout`` options are ``multiline``, ``line_end`` and ``escape``, as in ``read_csv``.
+readers' ``layout`` options, such as ``multiline`` and ``escape``, are those of ``read_csv``.
 By default only the scrape is multi-line, so that a large list is split among many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
@@ -19,7 +19,13 @@ from ordersynth.operators.prepare import require_columns
 from ordersynth.session import concurrently
 from ordersynth.sources.csv import read_csv
 
-SCRAPE_COLUMNS = ("name", "price", "sku", "breadcrumb")
+NEEDED_COLUMNS = {
+    "product_scrape": ("name", "price", "sku", "breadcrumb"),
+    "us_cities": ("city_ascii", "population"),
+    "canada_cities": ("city_ascii", "population", "postal"),
+    "world_cities": ("city_ascii", "population", "country"),
+    "customer_names": ("customer_name",),
+}
 MULTILINE_INPUTS = ("product_scrape",)
 
 
@@ -61,49 +67,43 @@ def read_inputs(
     return RawInputs(*concurrently(spark, *steps))
 
 
+def read_input(spark: SparkSession, name: str, path: str, **layout: Any) -> DataFrame:
+    """All columns of the named input, as text if it is CSV. Fails if a needed one is missing."""
+    if path.rstrip("/").endswith(".parquet"):
+        rows = spark.read.parquet(path)
+    else:
+        names = NEEDED_COLUMNS[name] if name == "customer_names" else None
+        usual = {"names": names, "multiline": name in MULTILINE_INPUTS}
+        rows = read_csv(spark, path, **usual | layout)
+    require_columns(rows, NEEDED_COLUMNS[name], f"the input {name} at {path}")
+    return rows
+
+
 def read_scrape(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     """A product scrape: headed CSV whose values may span lines, every column as text."""
-    scrape = _read_headed(spark, path, **layout)
-    require_columns(scrape, SCRAPE_COLUMNS, f"the product scrape at {path}")
-    return scrape
+    return read_input(spark, "product_scrape", path, **layout)
 
 
 def read_cities(
-    spark: SparkSession, path: str, extra: Sequence[str] = (), **layout: Any
+    spark: SparkSession, path: str, name: str = "us_cities", **layout: Any
 ) -> DataFrame:
-    """A city list's name, numeric population and ``extra`` columns, wherever the header has them.
+    """The needed columns of a city list, wherever the header has them, with numeric populations.
 
     The types are known, so no pass is spent on inferring them.
     """
-    cities = _read_headed(spark, path, **{"multiline": False} | layout)
-    require_columns(cities, ["city_ascii", "population", *extra], f"the city list at {path}")
-    population = F.col("population").try_cast("double").alias("population")
-    return cities.select("city_ascii", population, *extra)
+    cities = read_input(spark, name, path, **layout).select(*NEEDED_COLUMNS[name])
+    return cities.withColumn("population", F.col("population").try_cast("double"))
 
 
 def read_names(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     """A name list: CSV without a header, whose first column is the name."""
-    if _is_parquet(path):
-        names = spark.read.parquet(path)
-        require_columns(names, ["customer_name"], f"the name list at {path}")
-        return names.select("customer_name")
-    return read_csv(spark, path, names=["customer_name"], **{"multiline": False} | layout)
+    return read_input(spark, "customer_names", path, **layout).select("customer_name")
 
 
 INPUT_READERS = {
     "product_scrape": read_scrape,
     "us_cities": read_cities,
-    "canada_cities": partial(read_cities, extra=["postal"]),
-    "world_cities": partial(read_cities, extra=["country"]),
+    "canada_cities": partial(read_cities, name="canada_cities"),
+    "world_cities": partial(read_cities, name="world_cities"),
     "customer_names": read_names,
 }
-
-
-def _read_headed(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
-    if _is_parquet(path):
-        return spark.read.parquet(path)
-    return read_csv(spark, path, **layout)
-
-
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
