@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
 from ordersynth.functions.values import holds
+from ordersynth.operators import sieve
 from ordersynth.operators.sizing import fits_broadcast, is_costly_to_size
 from ordersynth.session import shuffle_partitions
 from ordersynth.sources.scratch import materialize
@@ -69,6 +70,22 @@ class Dimension:
         joined = self.lookup(df.where(needed), like=like)
         return joined.unionByName(df.where(~holds(needed)), allowMissingColumns=True)
 
+    def lookup_sparse(self, df: DataFrame, how: str = "left") -> DataFrame:
+        """:meth:`lookup` for a table in which few rows match. Few of the others are shuffled."""
+        if not self._can_sieve(df):
+            return self.lookup(df, how)
+        joined = self.lookup(materialize(self.sift(df), "sifted"), how)
+        if how in ("inner", "semi"):
+            return joined
+        unmatched = self._marked(df).where("NOT _possible").drop("_possible")
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
+    def sift(self, df: DataFrame) -> DataFrame:
+        """All rows of ``df`` that match, and as few others as is possible without a shuffle."""
+        if self._can_sieve(df):
+            return self._marked(df).where("_possible").drop("_possible")
+        return self.lookup(df, "semi") if self.is_small else df
+
     def narrowed_to(self, batch: DataFrame) -> Dimension:
         """Only the rows that a small batch needs, so that a large dimension is not shuffled."""
         if self.is_small:
@@ -102,6 +119,19 @@ class Dimension:
         stored = not self._transient and is_costly_to_size(self._source)
         return materialize(self._source, "dimension") if stored else self._source
 
+    @cached_property
+    def _fits_sieve(self) -> bool:
+        return self._rows.count() <= sieve.USEFUL_KEYS
+
+    def _can_sieve(self, df: DataFrame) -> bool:
+        if self.is_small:
+            return False
+        hash_alike = df.select(*self._on).dtypes == self._rows.select(*self._on).dtypes
+        return hash_alike and self._fits_sieve
+
+    def _marked(self, df: DataFrame) -> DataFrame:
+        return sieve.mark_possible(df, self._rows.select(*self._on), "_possible")
+
     def _salted_lookup(self, df: DataFrame, how: str, salts: Column | None) -> DataFrame:
         if salts is None:
             return self._join(df, F.broadcast(self._rows) if self.is_small else self._rows, how)
@@ -132,6 +162,11 @@ def lookup(
     return Dimension(dimension, on, null_safe=null_safe).lookup(df, how, like)
 
 
+def lookup_sparse(df: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """:meth:`Dimension.lookup_sparse` for a dimension that is used once."""
+    return Dimension(dimension, on).lookup_sparse(df, how)
+
+
 def lookup_each(
     df: DataFrame,
     dimensions: Sequence[Dimension],
