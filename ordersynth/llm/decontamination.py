@@ -9,7 +9,8 @@ A signature is the k smallest shingle hashes. If a document of at most u shingle
 with an item, the smallest shared hash is missing from its first k with a chance of at most
 (1 - k/u)^s, and k is chosen to make that the ``miss_rate``. The item's signature always holds that
 hash. Pairs whose signatures meet are verified on the shingles themselves, so none is false.
-Everything runs in Spark's own functions.
+Everything runs in Spark's own functions. If the benchmark or the candidates are too many to
+broadcast, a Bloom filter keeps most of the corpus's hashes and texts out of the shuffles.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersynth.llm.rows import attach
+from ordersynth.llm.rows import attach, without
 from ordersynth.llm.text import (
     let,
     plain_words,
@@ -28,7 +29,7 @@ from ordersynth.llm.text import (
     shingle_starts,
     text_digest,
 )
-from ordersynth.operators.joins import lookup
+from ordersynth.operators.joins import Dimension, lookup, lookup_sparse
 from ordersynth.operators.sizing import spread_if_small
 from ordersynth.sources.scratch import materialize
 
@@ -84,19 +85,18 @@ class LeakSearch:
 
     def drop_contaminated(self, docs: DataFrame) -> DataFrame:
         """The rows that leak no item, with all their columns as they are."""
-        leaking = self.leaks(docs).groupBy("digest").count()
-        joined, found = attach(docs, text_digest(), leaking)
-        return joined.where(F.isnull(found)).drop(found)
+        return without(docs, text_digest(), self.leaks(docs).select("digest").distinct())
 
     def leaks(self, docs: DataFrame) -> DataFrame:
         """Every leak as the ``digest`` of the document's text, ``item_id`` and ``containment``."""
         texts = spread_if_small(docs.select("text")).select(text_digest().alias("digest"), "text")
         items = materialize(self._items(), "items")
-        met = lookup(self._document_signatures(texts), self._index(items), ["hash"], "inner")
+        index = materialize(self._index(items), "index")
+        met = lookup_sparse(self._document_signatures(texts), index, ["hash"], "inner")
         within_depth = F.col("rank") < F.col("depth") * F.col("most_shingles")
         candidates = met.where(within_depth & (F.col("most_shingles") >= F.col("needed")))
         candidates = materialize(candidates.select("digest", "item").distinct(), "candidates")
-        return self._verified(candidates, texts, items)
+        return materialize(self._verified(candidates, texts, items), "leaks")
 
     def _items(self) -> DataFrame:
         """Each distinct ``item`` with its ``shingles``, of which a leak holds ``needed``."""
@@ -143,10 +143,10 @@ class LeakSearch:
 
     def _verified(self, candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
         """Count the shingles that each candidate pair shares, and keep the pairs with enough."""
-        suspects = lookup(texts, candidates.select("digest").distinct(), ["digest"], "semi")
+        suspects = Dimension(candidates.select("digest").distinct(), ["digest"]).sift(texts)
         held = suspects.select("digest", F.explode_outer(self._shingles()).alias("shingle"))
         asked = items.select(F.explode("shingles").alias("shingle")).distinct()
-        held = lookup(held, asked, ["shingle"], "semi").distinct()
+        held = lookup_sparse(held, asked, ["shingle"], "semi").distinct()
         pair = ["digest", "item", "item_id", "needed"]
         sought = lookup(candidates, items, ["item"], "inner").select(
             *pair, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")

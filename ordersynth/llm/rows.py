@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordersynth.functions.draws import Draws
 from ordersynth.llm.text import or_empty, text_hash
 from ordersynth.operators.copies import repeat_rows
-from ordersynth.operators.joins import Dimension, lookup
+from ordersynth.operators.joins import Dimension, lookup, lookup_sparse
 from ordersynth.sources.scratch import materialize
 
 # A sample first draws this multiple of what it needs, and at least this many texts of a class.
@@ -62,6 +62,14 @@ def attach(
     return joined.select(*unnamed, "_fact").toDF(*df.columns, name), name
 
 
+def without(df: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key is not in a one-column table that names a small part of them."""
+    unnamed = [f"_{index}" for index in range(len(df.columns))]
+    keyed = df.select("*", key).toDF(*unnamed, "_key")
+    kept = lookup_sparse(keyed, unwanted.toDF("_key"), ["_key"], "anti")
+    return kept.select(*unnamed).toDF(*df.columns)
+
+
 def training_sample(labelled: DataFrame, total_bytes: int, seed: int) -> DataFrame:
     """Draw distinct whole texts from a table of ``label`` and ``text``, in order of ``rank``.
 
