@@ -2,7 +2,8 @@
 
 A word's vector is the sum of hashed embeddings of the word and of its first bytes, so that a form
 never seen in training is known by its stem. Filters of several widths slide over the whole text,
-each keeps its largest response, and a logistic unit weighs those.
+each keeps its largest responses (k-max pooling), and a logistic unit weighs those. Equal responses
+count once, so the network can tell several doubtful words from a single one, however repeated.
 
 Max pooling lets one word decide, so a harmless word must not borrow the vector of another by a
 hash collision, and a rare word must not be learnt by heart. Each row of the embedding table
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from ordersynth.llm.batches import Tokens, mixed, summed_by_key, text_slices
+from ordersynth.llm.batches import Tokens, mixed, run_starts, summed_by_key, text_slices
 
 # What is hashed of each word: all of it, and its first four and six bytes.
 _VIEWS = (None, 4, 6)
@@ -25,6 +26,9 @@ _COMMON_WORD_SHARE = 3e-3
 _WINDOWS_PER_STEP = 1 << 13
 _PADDING = 0
 
+# Responses that differ by less than this are equal but for rounding.
+_SAME_RESPONSE = 1e-4
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -34,6 +38,7 @@ class NetworkSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks_per_filter: int = 2
     steps: int = 300
     texts_per_class: int = 12
     learning_rate: float = 0.1
@@ -57,8 +62,8 @@ class ConvNet:
         self._mask = offsets < widths[:, None]
         self._embeddings = np.zeros((len(self._owners), settings.dimensions), np.float32)
         self._filters = np.zeros(self._mask.shape, np.float32)
-        self._filter_bias = np.zeros(len(widths), np.float32)
-        self._weights = np.zeros(len(widths), np.float32)
+        self._filter_bias = np.zeros((settings.peaks_per_filter, len(widths)), np.float32)
+        self._weights = np.zeros_like(self._filter_bias)
         self._bias = np.zeros(1, np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -107,7 +112,7 @@ class ConvNet:
         self._embeddings[rows, 0] = log_odds / 4
         self._filters[:] = random.normal(0, 0.2, self._mask.shape) * self._mask
         self._filters[:, 0] = np.abs(self._filters[:, 0])
-        self._weights[:] = random.normal(0.1, 0.1, len(self._weights))
+        self._weights[:] = random.normal(0.1, 0.1, self._weights.shape)
 
     def _slots(self, features: np.ndarray) -> np.ndarray:
         return (features.view(np.uint64) % self._settings.table_rows + 1).astype(np.int32)
@@ -133,50 +138,63 @@ class ConvNet:
         return np.hstack([vectors[offset : offset + count] for offset in range(self._span)])
 
     def _pooled(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Each filter's largest response in each text, a bounded number of windows at a time."""
-        pooled = np.full((len(starts), len(self._filters)), -np.inf, np.float32)
+        """Each filter's largest responses in each text, a bounded number of windows at a time."""
+        count, finalists, owners = self._settings.peaks_per_filter, [], []
         for first in range(0, len(rows) - self._span, _WINDOWS_PER_STEP):
             last = min(first + _WINDOWS_PER_STEP, len(rows) - self._span)
             responses = self._filters @ self._windows(rows[first : last + self._span - 1]).T
-            texts = slice(starts.searchsorted(first, "right") - 1, starts.searchsorted(last))
-            peaks = np.maximum.reduceat(responses, np.maximum(starts[texts] - first, 0), axis=1)
-            pooled[texts] = np.maximum(pooled[texts], peaks.T)
-        return pooled
+            texts = np.arange(starts.searchsorted(first, "right") - 1, starts.searchsorted(last))
+            peaks = _peaks(responses, np.maximum(starts[texts] - first, 0), count)
+            finalists.append(peaks.reshape(-1, len(self._filters)))
+            owners.append(texts.repeat(count))
+        return _peaks(np.concatenate(finalists).T, run_starts(np.concatenate(owners)), count)
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rectified responses, and the probability that they give."""
         hidden = np.maximum(pooled.astype(np.float64) + self._filter_bias, 0)
-        logits = (hidden * self._weights).sum(axis=1) + self._bias
+        logits = (hidden * self._weights).sum(axis=(1, 2)) + self._bias
         return hidden, (1 + np.tanh(logits / 2)) / 2
 
+    def _peak_rows(self, text: np.ndarray) -> np.ndarray:
+        """The table rows under each filter where it gives each of its largest responses."""
+        responses = self._filters @ self._windows(text).T
+        [peaks] = _peaks(responses, np.zeros(1, int), self._settings.peaks_per_filter)
+        places = (responses == peaks[..., None]).argmax(axis=-1)
+        return text[places[..., None] + np.arange(self._span)]
+
     def _gradients(self, batch: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradients of the mean log loss, and last the embedding rows that theirs is for."""
-        windows, rows = [], []
-        for text in batch:
-            all_windows = self._windows(text)
-            best = (self._filters @ all_windows.T).argmax(axis=1)
-            windows.append(all_windows[best])
-            rows.append(text[best[:, None] + np.arange(self._span)])
-        windows, rows = np.array(windows), np.array(rows)
-        hidden, probabilities = self._output((windows * self._filters).sum(axis=2))
+        rows = np.array([self._peak_rows(text) for text in batch])
+        windows = self._embeddings[rows].sum(axis=-2).reshape(*rows.shape[:3], -1)
+        hidden, probabilities = self._output((windows * self._filters).sum(axis=-1))
         errors = (probabilities - labels) / len(labels)
-        by_filter = errors[:, None] * self._weights * (hidden > 0)
+        by_peak = errors[:, None, None] * self._weights * (hidden > 0)
 
-        by_word = (by_filter[:, :, None] * self._filters).reshape(*rows.shape[:3], 1, -1)
+        by_word = (by_peak[..., None] * self._filters).reshape(*rows.shape[:4], 1, -1)
         touched, places = np.unique(rows, return_inverse=True)
         by_row = np.zeros((len(touched), self._settings.dimensions))
         np.add.at(by_row, places.reshape(rows.shape), by_word)
         decay, used = self._settings.weight_decay, touched != _PADDING
         return (
-            np.einsum("tf,tfw->fw", by_filter, windows) * self._mask + decay * self._filters,
-            by_filter.sum(axis=0),
-            errors @ hidden + decay * self._weights,
+            np.einsum("tpf,tpfw->fw", by_peak, windows) * self._mask + decay * self._filters,
+            by_peak.sum(axis=0),
+            np.tensordot(errors, hidden, 1) + decay * self._weights,
             errors.sum(keepdims=True),
             by_row[used] + decay * self._embeddings[touched[used]],
             touched[used],
         )
 
 
+def _peaks(responses: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """By stretch of columns, rank and row, the largest different values; 0 when those run out."""
+    lengths = np.diff(starts, append=responses.shape[1])
+    peaks = [np.maximum.reduceat(responses, starts, axis=1)]
+    while len(peaks) < count:
+        responses = responses * (responses < (peaks[-1] - _SAME_RESPONSE).repeat(lengths, axis=1))
+        peaks.append(np.maximum.reduceat(responses, starts, axis=1))
+    return np.moveaxis(np.array(peaks), -1, 0)
+
+
 def _features(tokens: Tokens) -> np.ndarray:
     return np.stack([tokens.hashes(view) for view in _VIEWS], axis=1)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +43,7 @@ def test_held_out_documents_are_classified_well(spark):
     held_out = [row for row in rows if row.held_out and row.doc_id in toxic]
     for decision in ("predicted", "rejected"):
         hits = sum(row[decision] and toxic[row.doc_id] for row in held_out)
-        assert 2 * hits / sum(row[decision] + toxic[row.doc_id] for row in held_out) > 0.88
+        assert 2 * hits / sum(row[decision] + toxic[row.doc_id] for row in held_out) > 0.93
 
 
 def test_scores_ignore_held_out_labels_languages_and_row_order(spark, small, tmp_path):
@@ -70,6 +71,21 @@ def test_wider_filters_learn_word_order():
     assert (network.scores(pa.array(texts_with(["zib wof"], range(400, 450)))) < 0.7).all()
 
 
+def test_two_doubtful_words_weigh_more_than_one_however_often_it_is_repeated():
+    words, gap = ["zwugg", "zwuggs", "zwugged"], prose(20, 77)
+    pairs = [f"{one} {gap} {other}" for one, other in permutations(words, 2)]
+    network = fitted([*words, *[""] * 12], pairs)
+    lone = texts_with(words, range(400, 430))
+    assert (network.scores(pa.array(texts_with(pairs, range(400, 430)))) > 0.7).all()
+    assert (network.scores(pa.array([*lone, *(f"{text}\n" * 20 for text in lone)])) < 0.7).all()
+
+
+def test_pooling_keeps_the_largest_different_responses_of_each_text():
+    responses = np.array([[0, 3, 3, 1, 2, 0, 5, 5], [0, -1, 4, 6, 0, 0, -2, 0]], np.float32)
+    peaks = convnet._peaks(responses, np.array([0, 5]), 2)
+    assert peaks.tolist() == [[[3, 6], [2, 4]], [[5, 0], [0, 0]]]
+
+
 def test_scores_do_not_depend_on_how_texts_are_batched(network, monkeypatch):
     texts = [*texts_with(["", "zwugg"], range(600, 620)), "zwugg", "", "ta"]
     alone = [network.scores(pa.array([text]))[0] for text in texts]
