@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordersynth.functions.draws import Draws
 from ordersynth.operators.joins import lookup
-from ordersynth.sources.scratch import ScratchTable
+from ordersynth.sources.scratch import ScratchTable, materialize
 
 LINKS_PER_TASK = 100_000
 
@@ -38,6 +38,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots.rows.toDF("node", "root")
 
 
+def extend_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Add further ``links`` to the result of :func:`connected_components`.
+
+    Only the links between different components are contracted; the earlier ones are not needed.
+    """
+    stored = ScratchTable(_simplified(links), "links")
+    merges = connected_components(_replace(_replace(stored.rows, "low", roots), "high", roots))
+    stored.drop()
+    if merges.isEmpty():
+        return roots
+    return materialize(_replace(roots, "root", merges).union(merges).distinct(), "roots")
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     ends = links.columns
     ordered = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
