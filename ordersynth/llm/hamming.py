@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from itertools import combinations, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
@@ -49,7 +49,42 @@ def deal_into_cells(distinct: DataFrame, masks: list[int]) -> DataFrame:
     tables = F.posexplode(constant_array(masks, "bigint")).alias("table", "mask")
     key = F.col("fingerprint").bitwiseAND(F.col("mask"))
     placed = distinct.select("*", tables).withColumn("key", key).drop("mask")
-    parts = F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")
+    parts = _parts_for(F.count("*")).alias("parts")
     crowded = placed.groupBy("table", "key").agg(parts).where(F.col("parts") > 1)
     cells = lookup(placed, crowded, ["table", "key"]).fillna({"parts": 1})
-    return cells.withColumn("part", F.pmod(F.hash("fingerprint"), "parts"))
+    return cells.withColumn("part", _own_part("parts"))
+
+
+def pair_with_strays(crowded: DataFrame) -> DataFrame:
+    """Copy the rows of crowded cells to tiles, so that any two with a different ``root`` meet.
+
+    The rows with a cell's commonest root are its core, and the others are strays. Both are cut into
+    parts, and a tile is a part of strays, ``low``, with any later part, ``high``. Parts of the core
+    never meet, so a cell costs its size times its strays, and nothing if it has none.
+    """
+    cell, rows = ["table", "key"], F.col("count")
+    plans = crowded.groupBy(*cell, "root").count().groupBy(*cell).agg(
+        F.max_by("root", F.struct(rows, "root")).alias("core"),
+        _parts_for(F.max(rows)).alias("core_parts"),
+        _parts_for(F.sum(rows) - F.max(rows)).alias("stray_parts"),
+    )
+    stray_parts, in_core = F.col("stray_parts"), F.col("root") == F.col("core")
+    part = F.when(in_core, stray_parts + _own_part("core_parts"))
+    partners = stray_parts + F.when(in_core, 0).otherwise(F.col("core_parts"))
+    paired = lookup(crowded, plans.where(stray_parts > 0), cell, "inner").select(
+        *cell,
+        "fingerprint",
+        part.otherwise(_own_part("stray_parts")).alias("part"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
+    )
+    ends = F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high")
+    return paired.where("part != partner").select(*cell, *ends, "fingerprint")
+
+
+def _parts_for(rows: Column) -> Column:
+    return F.ceil(rows / PART_ROWS).cast("int")
+
+
+def _own_part(parts: str) -> Column:
+    """The hash differs by table, so that a fingerprint has other company in each of its cells."""
+    return F.pmod(F.hash("fingerprint", "table"), parts)

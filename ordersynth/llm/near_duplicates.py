@@ -5,6 +5,9 @@ bounded size such that every close pair shares one, which spreads the search wit
 In a tile, each fingerprint gets its Hamming distances to many pivots. By the triangle inequality
 two fingerprints are at least as far apart as any two of these coordinates, so a pair is discarded
 once the largest difference exceeds the radius. Only the survivors are verified bit by bit.
+
+A huge family of near copies crowds its cells. It is first linked within the parts of each cell, at
+a cost in proportion to its size, and only the fingerprints that this leaves out meet all others.
 """
 
 from __future__ import annotations
@@ -20,11 +23,11 @@ from xxhash import xxh64_digest
 
 from ordersynth.functions.values import nulls_last
 from ordersynth.llm.batches import run_slices
-from ordersynth.llm.hamming import BITS, block_masks, deal_into_cells
+from ordersynth.llm.hamming import BITS, block_masks, deal_into_cells, pair_with_strays
 from ordersynth.llm.rows import attach, each_copy, row_key
 from ordersynth.llm.text import or_empty, text_hash
-from ordersynth.operators.components import connected_components
-from ordersynth.operators.joins import lookup
+from ordersynth.operators.components import connected_components, extend_components
+from ordersynth.operators.joins import Dimension, lookup
 from ordersynth.operators.sizing import spread_if_small
 from ordersynth.sources.scratch import materialize
 
@@ -77,6 +80,21 @@ def drop_near_duplicates(
     return kept.union(chosen.select("row.*"))
 
 
+def fingerprint_components(fingerprinted: DataFrame, radius: int) -> DataFrame:
+    """For each ``fingerprint`` that has another within the radius, some ``root`` of its component.
+
+    The table is read more than once, so it should be a stored one.
+    """
+    masks = block_masks(radius, fingerprinted.count(), _CELL_ROWS)
+    cells = deal_into_cells(fingerprinted.select("fingerprint").distinct(), masks)
+    roots = connected_components(_spanning_links(cells, ["part"], radius))
+    crowded = materialize(cells.where("parts > 1").drop("parts", "part"), "crowded")
+    if not crowded.isEmpty():
+        tiled = pair_with_strays(_rooted(crowded, _by_fingerprint(roots)))
+        roots = extend_components(roots, _spanning_links(tiled, ["low", "high"], radius))
+    return roots.toDF("fingerprint", "root")
+
+
 def simhash(text: bytes, shingle_words: int) -> int:
     """The bits that are set in the XXH64 of more than half of the shingles, repeats included.
 
@@ -130,30 +148,30 @@ def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _with_heads(rows: DataFrame, members: DataFrame, radius: int) -> DataFrame:
     """Add ``head``, the key of the first member of each row's component."""
-    links = _spanning_links(members.select("fingerprint").distinct(), members.count(), radius)
-    roots = connected_components(links).toDF("fingerprint", "root")
-
-    def rooted(df: DataFrame) -> DataFrame:
-        root = F.coalesce("root", "fingerprint")
-        return lookup(df, roots, ["fingerprint"]).withColumn("root", root)
-
+    roots = _by_fingerprint(fingerprint_components(members, radius))
     key = F.struct("doc_id", "text_hash")
     head = F.min_by(key, nulls_last("doc_id", "text_hash")).alias("head")
-    groups = rooted(members).groupBy("root").agg(head, F.count("*").alias("members"))
+    groups = _rooted(members, roots).groupBy("root").agg(head, F.count("*").alias("members"))
     heads = groups.where(F.col("members") > 1).drop("members")
-    return lookup(rooted(rows), heads, ["root"]).withColumn("head", F.coalesce("head", key))
+    return lookup(_rooted(rows, roots), heads, ["root"]).withColumn("head", F.coalesce("head", key))
+
+
+def _by_fingerprint(roots: DataFrame) -> Dimension:
+    return Dimension(roots.toDF("fingerprint", "root"), ["fingerprint"])
+
+
+def _rooted(df: DataFrame, roots: Dimension) -> DataFrame:
+    """Add each row's ``root``. A fingerprint without links is its own."""
+    return roots.lookup(df).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _spanning_links(distinct: DataFrame, count: int, radius: int) -> DataFrame:
-    """Links that connect just what the close pairs connect, at most one per row of a tile.
+def _spanning_links(cells: DataFrame, tile: list[str], radius: int) -> DataFrame:
+    """Links that connect just what the close pairs of each tile connect, at most one per row.
 
-    A tile is a cell, or two parts of a crowded one.
+    ``tile`` names the columns that tell the tiles of one cell apart.
     """
-    cells = deal_into_cells(distinct, block_masks(radius, count, _CELL_ROWS))
-    paired = cells.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = (
-        paired.where((F.col("partner") != F.col("part")) | (F.col("parts") == 1))
-        .groupBy("table", "key", F.least("part", "partner"), F.greatest("part", "partner"))
+        cells.groupBy("table", "key", *tile)
         .agg(F.collect_list("fingerprint").alias("tile"))
         .where(F.size("tile") > 1)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ordersynth.llm import hamming, queries
-from ordersynth.llm.near_duplicates import close_pairs, drop_near_duplicates, near_duplicate_groups
+from ordersynth.llm.near_duplicates import (
+    close_pairs,
+    drop_near_duplicates,
+    fingerprint_components,
+    near_duplicate_groups,
+)
 from tests.llm.support import (
     bits_apart,
     clustered_fingerprints,
@@ -20,19 +25,32 @@ from tests.llm.support import (
     prose,
     shingles,
     simhash,
+    table,
 )
 from tests.support import bag, table_rows
 
 
+def component_labels(prints, radius):
+    labels = list(range(len(prints)))
+    for one, other in combinations(range(len(prints)), 2):
+        if labels[one] != labels[other] and bits_apart(prints[one], prints[other]) <= radius:
+            labels = [labels[one] if label == labels[other] else label for label in labels]
+    return labels
+
+
+def groups_of(labelled):
+    groups = defaultdict(set)
+    for member, *label in labelled:
+        groups[tuple(label)].add(member)
+    return {frozenset(group) for group in groups.values() if len(group) > 1}
+
+
 def brute_force(rows, radius=4):
     def fingerprint(text):
         return simhash((b" ".join(run), 1) for run in shingles(text.encode().lower().split(), 4))
 
     prints = [fingerprint(row[1] or "") for row in rows]
-    labels = list(range(len(rows)))
-    for one, other in combinations(range(len(rows)), 2):
-        if labels[one] != labels[other] and bits_apart(prints[one], prints[other]) <= radius:
-            labels = [labels[one] if label == labels[other] else label for label in labels]
+    labels = component_labels(prints, radius)
 
     def smallest_id(label):
         ids = (row[0] for row, own in zip(rows, labels, strict=True) if own == label)
@@ -57,6 +75,24 @@ def test_chains_of_edits_stay_linked_across_the_parts_of_crowded_cells(spark, mo
     assert bag(near_duplicate_groups(documents(spark, rows))) == expected
 
 
+def test_strays_of_crowded_cells_find_every_link(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "PART_ROWS", 4)
+    prints = clustered_fingerprints(800, 3)
+    found = fingerprint_components(table(spark, zip(prints), fingerprint="long"), 4)
+    expected = zip(prints, component_labels(prints, 4), strict=True)
+    assert groups_of(found.collect()) == groups_of(expected)
+
+
+def test_only_strays_make_a_crowded_cell_costly(spark, monkeypatch, either_size):
+    monkeypatch.setattr(hamming, "PART_ROWS", 10)
+    rows = [(0, 1, n, min(n, 3)) for n in range(1003)] + [(0, 2, n, 3) for n in range(2000, 3000)]
+    crowded = table(spark, rows, table="int", key="long", fingerprint="long", root="long")
+    tiled = hamming.pair_with_strays(crowded)["fingerprint", "key", "low", "high"].collect()
+    tiles = groups_of(tiled)
+    assert len(tiled) == 1000 + 3 * 100 and max(map(len, tiles)) < 30
+    assert all(tile > {0, 1, 2} for tile in tiles) and frozenset.union(*tiles) == set(range(1003))
+
+
 @pytest.mark.parametrize("radius", [0, 1, 4, 9])
 def test_pivots_discard_no_close_pair(radius):
     prints, tiles = clustered_fingerprints(600, radius), np.arange(600) % 3
