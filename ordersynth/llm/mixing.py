@@ -6,6 +6,9 @@ among the shards as disjoint ranges. A range names places in a permutation of th
 a new one for each epoch, so no block is drawn twice before all are drawn once. Last, each shard
 shuffles its own blocks. Everything runs in Spark's own functions, and a text moves only when
 :meth:`Mixture.texts` asks for it.
+
+There may be any number of sources. Very small ones pass through the tree in pools, whose draws a
+keyed permutation then shares out. That gives the same distribution, and the same exact quotas.
 """
 
 from __future__ import annotations
@@ -16,18 +19,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersynth.functions.constants import constant_array
 from ordersynth.functions.draws import Draws
 from ordersynth.functions.values import is_finite
 from ordersynth.llm.rows import each_copy, row_key
 from ordersynth.llm.splitting import permuted, split_quotas, whole_quotient
 from ordersynth.llm.text import spaced_words
-from ordersynth.operators.ids import number_rows
+from ordersynth.operators.copies import repeat_rows
+from ordersynth.operators.ids import Numbered, number_rows
 from ordersynth.operators.joins import lookup
 from ordersynth.operators.sizing import spread_if_small
 from ordersynth.sources.scratch import materialize
 
-# Every node of the splitting tree lists all sources, so more than these are refused.
-MAX_SOURCES = 10_000
+# Sources with less than this share of the mix are pooled, which bounds the nodes of the tree.
+POOLED_SHARE = 1 / 512
 
 _MAX_FILES = 100_000
 
@@ -109,95 +114,114 @@ def mix_sources(
     rows = spread_if_small(docs.select("doc_id", "source", "text"))
     counted = rows.select("source", row_key().alias("key"), size).groupBy("source", "key", "size")
     sized = materialize(counted.agg(F.count("*").alias("copies")), "sizes")
-    sources = materialize(_quotas(_weighted_sources(sized, weights), settings), "sources")
-
     shuffled = Draws(settings.seed, ["key", "copy"]).bits("mix.order")
     laid = number_rows(each_copy(sized), "offset", ["source", shuffled, "key", "copy"], "size").rows
-    documents = lookup(laid, sources, ["source"], null_safe=True)
 
-    blocks = sources.agg(F.sum("quota")).first()[0] or 0
-    shards = max(math.ceil(blocks / settings.shard_blocks), 1)
+    quotas = _quotas(_weighted_sources(laid, weights), settings)
+    sources = number_rows(quotas, "first_ticket", ["source"], "quota")
+    documents = lookup(laid, sources.rows, ["source"], null_safe=True)
+    shards = max(math.ceil(sources.total / settings.shard_blocks), 1)
     pieces = _pieces(documents, _drawn_blocks(sources, shards, settings), settings.block_words)
-    return Mixture(sources, documents, pieces, shards)
+    return Mixture(sources.rows, documents, pieces, shards)
 
 
-def _weighted_sources(sized: DataFrame, weights: DataFrame) -> DataFrame:
+def _weighted_sources(laid: DataFrame, weights: DataFrame) -> DataFrame:
     weight = F.col("weight").cast("double")
     usable = weights.where(is_finite(weight) & (weight > 0)).select("source", weight)
-    sources = sized.unionByName(usable, True).groupBy("source").agg(
-        F.sum(F.col("size") * F.col("copies")).alias("source_size"),
+    sources = laid.unionByName(usable, True).groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.min("offset").alias("source_offset"),
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"),
     )
-    sources = materialize(sources.dropna(subset="source_size").limit(MAX_SOURCES + 1), "sources")
-    if sources.count() > MAX_SOURCES:
-        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources; group the small ones")
-    return sources
+    return materialize(sources.dropna(subset="source_size"), "sources")
 
 
-def _quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Number the sources, and give each its ``target``, its ``wanted`` words and their ``quota``.
+def _words_per_weight(sources: DataFrame, settings: MixSettings) -> float:
+    """The level to which targets rise when the excess of full sources is reshared among the rest.
 
-    Targets rise with the weights to one common level. Capping the sources that fill up first
-    leaves a level for the others, and the highest of those levels is the true one.
+    These are the steps of Newton's method, so a few passes settle any number of sources.
     """
     size, weight = F.col("source_size"), F.col("weight")
-    cap = size * settings.max_epochs
-    by_room = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    by_name = Window.orderBy("source")
-    left = settings.budget * F.sum(size).over(Window.partitionBy()) - F.sum(cap).over(by_room) + cap
-    rest = by_room.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    levelled = sources.withColumn("level", F.try_divide(left, F.sum(weight).over(rest)))
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
+    cap, level = size * settings.max_epochs, 0.0
+    while True:
+        is_full = weight * level >= cap
+        left = settings.budget * F.sum(size) - F.sum(F.when(is_full, cap).otherwise(0))
+        [raised] = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
+def _quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Give each source its ``target``, its ``wanted`` words and their ``quota`` of blocks."""
 
     def blocks_for(words: Column) -> Column:
         return whole_quotient(words + (settings.block_words - 1), settings.block_words)
 
-    wanted, epoch_words = F.col("wanted"), F.greatest(size, F.lit(1))
+    size, level = F.col("source_size"), _words_per_weight(sources, settings)
+    target = F.least(size * settings.max_epochs, F.col("weight") * level)
+    wanted, epoch_words = F.round(target).cast("long"), F.greatest(size, F.lit(1))
     whole_epochs = whole_quotient(wanted, epoch_words) * blocks_for(size)
-    return (
-        levelled.withColumn("target", F.least(cap, weight * level))
-        .withColumn("wanted", F.round("target").cast("long"))
-        .select(
-            "source",
-            "source_size",
-            "target",
-            "wanted",
-            (F.row_number().over(by_name) - 1).alias("source_no"),
-            (F.sum(size).over(by_name) - size).alias("source_offset"),
-            blocks_for(size).alias("epoch_blocks"),
-            (whole_epochs + blocks_for(wanted % epoch_words)).alias("quota"),
-        )
+    return sources.withColumns(
+        {
+            "target": target,
+            "wanted": wanted,
+            "epoch_blocks": blocks_for(size),
+            "quota": whole_epochs + blocks_for(wanted % epoch_words),
+        }
     )
 
 
-def _drawn_blocks(sources: DataFrame, shards: int, settings: MixSettings) -> DataFrame:
+def _dealt_tickets(sources: Numbered, shards: int, seed: int) -> DataFrame:
+    """The ``shard`` of each ``ticket``, which numbers the draws of all sources laid end to end.
+
+    A lane of the tree is a large source, or the small ones that begin in one stretch of tickets.
+    Each stretch so adds at most two lanes, and only those are collected.
+    """
+    stretch, quota = math.ceil(sources.total * POOLED_SHARE), F.col("quota")
+    together = whole_quotient(F.col("first_ticket"), stretch), quota >= stretch
+    summary = F.struct(F.min("first_ticket").alias("start"), F.sum(quota).alias("quota"))
+    summary = summary.withField("pooled", F.count("*") > 1).alias("lane")
+    lanes = sources.rows.where(quota > 0).groupBy(*together).agg(summary).select("lane").collect()
+    listed = (row.lane.asDict() for row in sorted(lanes))
+    listed = constant_array(listed, "struct<start: bigint, quota: bigint, pooled: boolean>")
+
+    root = sources.rows.sparkSession.range(1, numPartitions=1)
+    leaves = split_quotas(root.select(listed["quota"].alias("quotas")), shards, seed)
+    own = F.posexplode(F.arrays_zip("firsts", "quotas")).alias("lane", "own")
+    lane, first, count = listed[F.col("lane")], F.col("own.firsts"), F.col("own.quotas")
+    ranges = leaves.select("shard", own).where(count > 0)
+    turns = ranges.withColumn("turn", F.explode(F.sequence(first, first + count - 1)))
+    shared_out = permuted(F.col("turn"), lane["quota"], Draws(seed, ["lane"], scope="pool"))
+    ticket = lane["start"] + F.when(lane["pooled"], shared_out).otherwise(F.col("turn"))
+    return turns.select("shard", ticket.alias("ticket"))
+
+
+def _drawn_blocks(sources: Numbered, shards: int, settings: MixSettings) -> DataFrame:
     """Each drawn ``block`` with its ``shard``, its ``position`` there, and its ``room`` for words.
 
     A source's short last block ends each epoch, so that only the very last draw needs trimming.
     """
-    listed = F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"].alias("quotas")
-    leaves = split_quotas(sources.agg(listed), shards, settings.seed)
-    own = F.posexplode(F.arrays_zip("firsts", "quotas")).alias("source_no", "own")
-    first, count = F.col("own.firsts"), F.col("own.quotas")
-    ranges = lookup(leaves.select("shard", own).where(count > 0), sources, ["source_no"])
-    draws = ranges.withColumn("draw", F.explode(F.sequence(first, first + count - 1)))
-
-    epoch = whole_quotient(F.col("draw"), F.col("epoch_blocks"))
-    turn = F.col("draw") % F.col("epoch_blocks")
+    draw = F.col("draw") - 1
+    draws = repeat_rows(sources.rows, F.col("quota"), "draw", at_most=sources.total)
+    draws = draws.withColumn("ticket", F.col("first_ticket") + draw)
+
+    epoch, turn = whole_quotient(draw, F.col("epoch_blocks")), draw % F.col("epoch_blocks")
     full_blocks = whole_quotient(F.col("source_size"), settings.block_words)
-    shuffled = permuted(turn, full_blocks, Draws(settings.seed, ["source_no", epoch]))
+    shuffled = permuted(turn, full_blocks, Draws(settings.seed, ["source_offset", epoch]))
     missing = F.col("wanted") - epoch * F.col("source_size") - turn * settings.block_words
-    lot = Draws(settings.seed, ["source_no", "draw"]).bits("mix.position")
-    in_shard = Window.partitionBy("shard").orderBy(lot, "source_no", "draw")
-    drawn = draws.select(
-        "source_no",
+    blocks = draws.select(
+        "ticket",
+        "source_offset",
         F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
         F.least(missing, F.lit(settings.block_words)).alias("room"),
         epoch.alias("epoch"),
-        "shard",
-        (F.row_number().over(in_shard) - 1).alias("position"),
     )
-    return materialize(drawn, "blocks")
+    # Both sides grow from a few rows, so Spark would take either for small enough to broadcast.
+    dealt = blocks.join(_dealt_tickets(sources, shards, settings.seed).hint("merge"), "ticket")
+    lot = Draws(settings.seed, ["ticket"]).bits("mix.position")
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(lot, "ticket")) - 1
+    return materialize(dealt.withColumn("position", position).drop("ticket"), "blocks")
 
 
 def _pieces(documents: DataFrame, drawn: DataFrame, block_words: int) -> DataFrame:
@@ -213,4 +237,4 @@ def _pieces(documents: DataFrame, drawn: DataFrame, block_words: int) -> DataFra
         "first_word": (first - start).cast("int"),
         "words": (F.least(end, block_start + F.col("room")) - first).cast("int"),
     }
-    return met.join(drawn, ["source_no", "block"]).withColumns(overlaps).where("words > 0")
+    return met.join(drawn, ["source_offset", "block"]).withColumns(overlaps).where("words > 0")

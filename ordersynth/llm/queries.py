@@ -6,7 +6,7 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array
@@ -21,6 +21,7 @@ from ordersynth.llm.perplexity import LanguageModel, keep_fluent
 from ordersynth.llm.surrogates import pseudonymise_and_count
 from ordersynth.llm.toxicity import DEFAULT_THRESHOLD, ToxicityFilter
 from ordersynth.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from ordersynth.operators.ids import with_ordered_id
 from ordersynth.operators.joins import lookup
 from ordersynth.sources.scratch import materialize
 from ordersynth.sources.tables import table_path
@@ -139,9 +140,10 @@ def surrogate_key(spark: SparkSession) -> str:
 
 def plan_mixture(docs: DataFrame) -> Mixture:
     """A mix in which the sources, by code point and null last, take the weights in turn."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = constant_array(SOURCE_WEIGHTS, "int")[turn % len(SOURCE_WEIGHTS)]
-    return mix_sources(docs, docs.select("source").distinct().withColumn("weight", weight))
+    in_order = [F.col("source").asc_nulls_last()]
+    sources = with_ordered_id(docs.select("source").distinct(), "turn", in_order)
+    weight = constant_array(SOURCE_WEIGHTS, "int")[F.col("turn") % len(SOURCE_WEIGHTS)]
+    return mix_sources(docs, sources.withColumn("weight", weight))
 
 
 def _toxicity_fold() -> Column:

@@ -125,7 +125,18 @@ def test_no_documents_give_an_empty_mix(no_docs):
     assert mixture.usage().isEmpty() and mixture.texts(no_docs).isEmpty()
 
 
-def test_too_many_sources_are_refused(odd_docs, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    with pytest.raises(ValueError, match="sources"):
-        queries.plan_mixture(odd_docs)
+def test_each_of_very_many_sources_meets_its_target(spark):
+    rows = [(n, "ta " * (1 + n % 23), "en", f"site {n}" if n % 3 else "hub") for n in range(18_000)]
+    assert_meets_targets(queries.plan_mixture(documents(spark, rows)).usage().collect(), rows)
+
+
+def test_pooled_sources_are_spread_over_the_shards_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "POOLED_SHARE", 0.5)
+    docs = documents(spark, [(n, prose(400, n), "en", f"site {n}") for n in range(8)])
+    weights = docs.select("source", F.lit(1).alias("weight"))
+    pieces = mix_sources(docs, weights, MixSettings(block_words=1, shard_blocks=800)).pieces
+    assert pieces.select("source", "block").distinct().count() == 3200
+    blocks = bag(pieces.select("source", "shard"))
+    assert len(blocks) == 8 * 4 and blocks.total() == 3200
+    for count in blocks.values():
+        assert_count_near(count, 400, 1 / 4)
