@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersynth.operators import ids, raking, sizing
-from ordersynth.operators.components import connected_components
+from ordersynth.operators.components import connected_components, extend_components
 from ordersynth.operators.copies import number_copies, repeat_rows
 from ordersynth.operators.ids import (
     number_by_place,
@@ -208,6 +208,15 @@ def test_components_follow_long_chains_and_large_hubs(spark, either_size):
     assert len(set(Path(shared_folder(spark)).rglob("_SUCCESS")) - stored_before) <= 2
 
 
+def test_further_links_merge_known_components_and_add_new_ones(spark):
+    roots = spark.sql("VALUES (1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 5) AS t(node, root)")
+    links = spark.sql("VALUES (2, 4), (4, 7), (6, 5), (8, 9), (9, NULL) AS t(a, b)")
+    members = defaultdict(list)
+    for node, root in extend_components(roots, links).collect():
+        members[root].append(node)
+    assert sorted(map(sorted, members.values())) == [[1, 2, 3, 4, 7], [5, 6], [8, 9]]
+
+
 @pytest.mark.parametrize("collected", [0, 100], ids=["by joins", "by factors"])
 def test_raking_equals_the_row_by_row_procedure(spark, monkeypatch, collected):
     monkeypatch.setattr(raking, "MAX_COLLECTED_COMBINATIONS", collected)
