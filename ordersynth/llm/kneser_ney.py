@@ -1,25 +1,21 @@
 """The arithmetic of an interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998).
 
-An n-gram is one integer that holds the ids of its words, the last word in the lowest bits.
+An array of n-grams has a column for each, which holds the 64-bit ids of its words in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
 
-from ordersynth.llm.batches import Tokens, mixed, run_starts
+from ordersynth.llm.batches import mixed, run_starts
 
-WORD_BITS = 21
-WORD_MASK = (1 << WORD_BITS) - 1
-BIGRAM_MASK = (1 << 2 * WORD_BITS) - 1
-
-# The ids of the markers around a text, of all rare words together, and of the commonest word.
+# The ids of the markers around a text, of all words seen once together, and of the commonest word.
 START, END, UNKNOWN, FIRST_WORD = range(4)
 
 # For counts of 0, 1, 2 and more, where there is too little text to estimate discounts.
@@ -28,59 +24,81 @@ _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words, whose number is bounded, and the shard of each trigram.
+    """The known words, however many they are, and the shard of each trigram.
+
+    The commonest words are listed in a broadcast, and their ids are their ranks. The other
+    ``stored_words`` stay in sharded tables, and their ids are their hashes.
 
     The ids are laid end to end on a line, each as long as it is frequent, and the line is cut into
     equal shards. A trigram falls into the stretch of its middle word, at a point that its first
     word picks. So all trigrams of a context share a shard, and a frequent word is spread over as
-    many shards as it needs.
+    many shards as it needs. The stored words share the last ``stored_tokens`` of the line, where
+    each one's hash picks a stretch of ``stored_length``.
     """
 
     tables: Broadcast[tuple[pd.Index, np.ndarray]]
     unknown_words: int
     shard_tokens: int
+    stored_words: int
+    stored_tokens: int
+    stored_length: int
 
     @property
     def words(self) -> pd.Index:
-        """The hashes of the known words, commonest first."""
+        """The hashes of the listed words, commonest first."""
         return self.tables.value[0]
 
     @property
     def bounds(self) -> np.ndarray:
-        """Where the stretch of each id begins on the line, and where the last one ends."""
+        """Where the stretch of each listed id begins on the line, and where the last one ends."""
         return self.tables.value[1]
 
     @property
     def size(self) -> int:
-        """The number of ids."""
+        """The number of listed ids."""
         return len(self.bounds) - 1
 
     @property
     def shards(self) -> int:
         """The number of shards."""
-        return int(self.bounds[-1] - 1) // self.shard_tokens + 1
+        return (int(self.bounds[-1]) + self.stored_tokens - 1) // self.shard_tokens + 1
+
+    @property
+    def word_shards(self) -> int:
+        """The number of shards of a table of the stored words."""
+        return self.stored_words // self.shard_tokens + 1
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The trigram of every token and of the end of every text with tokens, and whose it is."""
-        tokens = Tokens(texts, punctuation=True)
-        ids, starts = tokens.padded(self.words.get_indexer(tokens.hashes()) + FIRST_WORD, 3, START)
-        filled = tokens.counts > 0
-        ids[(starts + 3 + tokens.counts)[filled]] = END
-        grams = (ids[:-2] << 2 * WORD_BITS) | (ids[1:-1] << WORD_BITS) | ids[2:]
-        return grams[ids[2:] != START], np.repeat(np.arange(len(texts)), tokens.counts + filled)
+    def is_stored(self, ids: np.ndarray) -> np.ndarray:
+        """Whether each id is that of a stored word."""
+        return ids.view(np.uint64) >= self.size
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The one shard that holds each trigram."""
-        middle = (trigrams >> WORD_BITS) & WORD_MASK
-        start = self.bounds[middle]
-        offset = mixed(trigrams >> WORD_BITS) % (self.bounds[middle + 1] - start)
-        return (start + offset) // self.shard_tokens
+        shards = self._sole_shards.take(trigrams[1], mode="clip")
+        spread = np.flatnonzero(shards < 0)
+        first, middle = trigrams[:2].take(spread, 1)
+        start, length = self._stretches(middle)
+        shards[spread] = (start + mixed(first + (middle << 32)) % length) // self.shard_tokens
+        return shards
 
     def shards_of(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last shard whose trigrams may end in each bigram."""
-        word = bigrams >> WORD_BITS
-        first, last = self.bounds[word], self.bounds[word + 1] - 1
-        return first // self.shard_tokens, last // self.shard_tokens
+        start, length = self._stretches(bigrams[0])
+        return start // self.shard_tokens, (start + length - 1) // self.shard_tokens
+
+    @cached_property
+    def _sole_shards(self) -> np.ndarray:
+        """The shard of each id that has just one, or -1. Stored ids are clipped to either end."""
+        first, last = self.shards_of(np.arange(1, self.size)[np.newaxis])
+        return np.pad(np.where(first == last, first, -1), 1, constant_values=-1)
+
+    def _stretches(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        start = self.bounds.take(ids, mode="clip")
+        length = self.bounds[1:].take(ids, mode="clip") - start
+        stored = np.flatnonzero(self.is_stored(ids))
+        places = self.stored_tokens - self.stored_length + 1
+        start[stored], length[stored] = self.bounds[-1] + ids[stored] % places, self.stored_length
+        return start, length
 
 
 def discounts(grams_by_count: Mapping[int, int]) -> np.ndarray:
@@ -94,28 +112,58 @@ def discounts(grams_by_count: Mapping[int, int]) -> np.ndarray:
     return np.array(_PLAIN_DISCOUNTS)
 
 
-def unigram_probabilities(predecessors: np.ndarray) -> np.ndarray:
-    """Each id's probability without context, from the number of different words that precede it."""
-    uniform = np.where(np.arange(len(predecessors)) == START, 0, 1 / (len(predecessors) - 1))
-    seen = np.flatnonzero(predecessors)
-    own_discounts = discounts(dict(enumerate(np.bincount(np.minimum(predecessors, 5)))))
-    level = Level(seen, predecessors[seen], own_discounts)
-    return level.probabilities(np.arange(len(predecessors)), uniform)
+class Unigrams:
+    """Probabilities without context, from the number of different words that precede a word.
+
+    ``ids_by_count`` tells how many ids have 0 to 4 such predecessors, and how many have more.
+    """
+
+    def __init__(self, ids_by_count: np.ndarray, bigrams: int) -> None:
+        self._by_count, self._total = discounts(dict(enumerate(ids_by_count))), max(bigrams, 1)
+        taken = ids_by_count @ self._by_count[np.minimum(np.arange(len(ids_by_count)), 3)]
+        self._uniform = (taken / bigrams if bigrams else 1.0) / ids_by_count.sum()
+
+    def probabilities(self, predecessors: np.ndarray) -> np.ndarray:
+        """The discounted share of each word, plus an equal share of all that was taken off."""
+        kept = predecessors - self._by_count[np.minimum(predecessors, 3)]
+        return kept / self._total + self._uniform
 
 
 class Level:
-    """The sorted n-grams of one order with their counts, for some whole contexts."""
+    """The sorted n-grams of one order with their counts, for some whole contexts.
+
+    The stored words that they use are numbered on from the ``listed`` ids, so that one integer
+    tells apart the contexts, and another the n-grams, whatever the size of the vocabulary.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, by_count: np.ndarray) -> None:
-        firsts = run_starts(grams >> WORD_BITS)
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, by_count: np.ndarray, listed: int
+    ) -> None:
+        self._listed = listed
+        self._stored = pd.Index(pd.unique(grams[grams.view(np.uint64) >= listed]))
+        self._base = listed + len(self._stored) + 1
+        contexts, words = self._numbered(grams)
+        firsts = run_starts(contexts)
+        places = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(counts)))
         taken, totals = by_count[np.minimum(counts, 3)], np.add.reduceat(counts, firsts)
-        own_totals = np.repeat(totals, np.diff(firsts, append=len(grams)))
-        self._grams, self._contexts = pd.Index(grams), pd.Index(grams[firsts] >> WORD_BITS)
+        self._contexts = pd.Index(contexts[firsts])
+        self._grams = pd.Index(places * self._base + words)
         # A miss is found at position -1: an unseen n-gram has nothing, an unseen context takes all.
-        self._kept = np.append((counts - taken) / own_totals, 0.0)
+        self._kept = np.append((counts - taken) / totals[places], 0.0)
         self._passed_on = np.append(np.add.reduceat(taken, firsts) / totals, 1.0)
 
     def probabilities(self, grams: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         """The discounted share of each n-gram, plus what its context leaves to the lower order."""
-        passed_on = self._passed_on[self._contexts.get_indexer(grams >> WORD_BITS)]
-        return self._kept[self._grams.get_indexer(grams)] + passed_on * lower_order
+        contexts, words = self._numbered(grams)
+        places = self._contexts.get_indexer(contexts)
+        chances, seen = self._passed_on[places] * lower_order, np.flatnonzero(places >= 0)
+        keys = places[seen] * self._base + words[seen]
+        chances[seen] += self._kept[self._grams.get_indexer(keys)]
+        return chances
+
+    def _numbered(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each n-gram's context, and that of its last word."""
+        numbers, stored = grams.copy(), grams.view(np.uint64) >= self._listed
+        if stored.any():
+            numbers[stored] = self._stored.get_indexer(grams[stored]) + self._listed + 1
+        return reduce(lambda keys, ids: keys * self._base + ids, numbers[:-1]), numbers[-1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -24,14 +25,17 @@ _PORTION = 1_000_000
 
 def pack(values: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, so that unused high bytes cost nothing."""
-    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    bits = np.ascontiguousarray(values, "<i8").view("<u8").ravel()
+    width = np.min_scalar_type(bits.max(initial=0)).itemsize
+    planes = bits.view(np.uint8).reshape(-1, 8)[:, :width].T.flatten()
+    return bytes([width]) + len(planes).to_bytes(7) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that :func:`pack` was given."""
-    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
+    width, size = packed[0], int.from_bytes(packed[1:8])
+    planes = np.frombuffer(pa.decompress(packed[8:], size, "zstd"), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.int64)
 
 
 def members(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -47,14 +51,14 @@ def block(**fields: int | bytes) -> pa.RecordBatch:
 
 
 def count_block(shard: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Sorted distinct n-grams and their counts, bound for a shard."""
+    """Sorted distinct keys and their counts, bound for a shard."""
     return block(shard=shard, grams=pack(np.diff(grams, prepend=0)), counts=pack(counts))
 
 
 def count_blocks(
     shards: np.ndarray, grams: np.ndarray, counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """One :func:`count_block` for each of the n-grams' shards."""
+    """One :func:`count_block` for each of the keys' shards."""
     return (count_block(shard, grams[own], counts[own]) for shard, own in members(shards))
 
 
@@ -74,6 +78,43 @@ def merged(blocks: Iterable[Block], counts_each: tuple[int, ...] = ()) -> Counte
     return total
 
 
+def gram_block(shard: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """N-grams, each a column of word ids, and their counts, bound for a shard."""
+    return block(shard=shard, grams=pack(grams), counts=pack(counts))
+
+
+def gram_blocks(
+    shards: np.ndarray, grams: np.ndarray, counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One :func:`gram_block` for each of the n-grams' shards."""
+    return (gram_block(shard, grams.take(own, 1), counts[own]) for shard, own in members(shards))
+
+
+def merged_grams(blocks: Iterable[Block], order: int) -> Counted:
+    """The sorted distinct n-grams of any number of n-gram blocks, with their summed counts."""
+    parts, size = [(np.zeros((order, 0), np.int64), np.zeros(0, np.int64))], 0
+    for own in blocks:
+        parts.append((unpack(own["grams"]).reshape(order, -1), unpack(own["counts"])))
+        size += len(parts[-1][1])
+        if size >= _PORTION:
+            parts, size = [summed_grams(*map(np.hstack, zip(*parts, strict=True)))], 0
+    return summed_grams(*map(np.hstack, zip(*parts, strict=True)))
+
+
+def summed_grams(grams: np.ndarray, counts: np.ndarray) -> Counted:
+    """The distinct n-grams in order, and the sum of the counts of each."""
+    bits = int(grams.view(np.uint64).max(initial=0)).bit_length()
+    # Ids that fit one integer together take one sort, instead of one for each word.
+    if bits * len(grams) < 64:
+        order = np.argsort(reduce(lambda keys, ids: keys << bits | ids, grams))
+    else:
+        order = np.lexsort(grams[::-1])
+    grams, begins = grams.take(order, 1), np.ones(len(order), dtype=bool)
+    begins[1:] = (grams[:, 1:] != grams[:, :-1]).any(axis=0)
+    starts = np.flatnonzero(begins)
+    return grams.take(starts, 1), np.add.reduceat(counts[order], starts)
+
+
 def summed_in_portions(parts: Iterable[Counted]) -> Iterator[Counted]:
     """Gather many small arrays of keys and counts into few of bounded size, summed by key."""
     pending, size = [], 0

@@ -1,14 +1,14 @@
 """A quality filter: perplexity under a Kneser-Ney model of trusted text, cut by language.
 
-The model counts every trigram of all trusted text and is never gathered in one place. Its counts
-are stored in shards of bounded size. To score a corpus, its trigrams are sent to the shards that
-hold their counts, and each shard returns one partial sum for each document.
+The model counts every trigram of all trusted text and is never gathered in one place. Its counts,
+and all but its commonest words, are stored in shards. To score a corpus, its trigrams are sent to
+the shards that hold their counts, and each shard returns one partial sum for each document.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -25,17 +25,19 @@ from ordersynth.functions.constants import constant_array
 from ordersynth.functions.values import holds
 from ordersynth.llm import kneser_ney, ngram_blocks
 from ordersynth.llm.batches import Tokens, mixed, run_starts, text_slices
-from ordersynth.llm.kneser_ney import BIGRAM_MASK, UNKNOWN, WORD_MASK, Level, Vocabulary
+from ordersynth.llm.kneser_ney import START, UNKNOWN, Level, Unigrams, Vocabulary
 from ordersynth.llm.ngram_blocks import COUNT_BLOCK, Block, Counted, by_shard, merged, pack, unpack
+from ordersynth.llm.passages import Batches, look_up, passages
 from ordersynth.llm.rows import attach
 from ordersynth.operators.sizing import spread_if_small
 from ordersynth.session import default_settings
 from ordersynth.sources.scratch import materialize
 
-type Batches = Iterator[pa.RecordBatch]
+# The kinds of blocks, in the order in which a task needs them. That of counts is their n-grams' n.
+_UNIGRAMS, _BIGRAMS, _TRIGRAMS, _QUESTIONS = range(1, 5)
 
-# The kinds of blocks that meet in a scoring task, in the order in which it needs them.
-_BIGRAMS, _TRIGRAMS, _QUESTIONS = range(3)
+# The row of the tallies that holds the number of predecessors of each listed id.
+_LISTED = 0
 
 # Costs are summed as whole multiples of this many nats, so the order of the sum cannot matter.
 _COST_UNIT = 2.0**-24
@@ -44,6 +46,8 @@ _COST_UNIT = 2.0**-24
 _QUESTIONS_PER_TOKEN = 4
 _LOAD_SAMPLE = 0.02
 
+_QUESTIONS_AT_ONCE = 200_000
+
 # Quantiles are exact for perplexities rounded to steps of a thousandth of their size.
 _QUANTILE_STEP = 0.001
 
@@ -52,9 +56,10 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 @dataclass(frozen=True)
 class _Smoothing:
-    """What every shard needs beside its own counts. The vocabulary's limit bounds its size."""
+    """What every shard needs beside its own counts. Only listed ids have ``predecessors`` here."""
 
-    unigrams: Broadcast[np.ndarray]
+    predecessors: Broadcast[np.ndarray]
+    unigrams: Unigrams
     discounts: dict[int, np.ndarray]
     unknown_cost: float
 
@@ -65,28 +70,32 @@ class LanguageModel:
 
     vocabulary: Vocabulary
     counts: DataFrame
+    stored_unigrams: DataFrame
     smoothing: _Smoothing
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, max_words: int = 1_000_000, shard_tokens: int = 1_000_000
+        cls, trusted: DataFrame, listed_words: int = 1_000_000, shard_tokens: int = 1_000_000
     ) -> LanguageModel:
         """Count every trigram of every trusted ``text``. Texts without tokens add nothing.
 
-        Words that occur once, and then the rarest beyond ``max_words``, are counted together as
-        the unknown word, whose probability they share. A task holds the counts of about
-        ``shard_tokens`` tokens.
+        Words that occur once are counted together as the unknown word, whose probability they
+        share. Every other word has its own counts. At most ``listed_words`` of the commonest are
+        broadcast and the rest are joined, and a task holds the counts of about ``shard_tokens``
+        tokens. Neither number changes a result.
         """
-        if not 0 < max_words <= WORD_MASK - kneser_ney.FIRST_WORD:
-            raise ValueError(f"a vocabulary cannot have {max_words} words")
+        if listed_words < 0 or shard_tokens < 1:
+            raise ValueError("need listed_words >= 0 and shard_tokens > 0")
         texts = spread_if_small(trusted.select("text"))
         with default_settings(trusted.sparkSession, _FREE_SHUFFLES):
-            vocabulary = _vocabulary(texts, max_words, shard_tokens)
-            trigrams = _stored_counts(texts, _text_trigrams, _deal_trigrams, vocabulary)
-            bigrams = _stored_counts(trigrams, _trigram_endings, _deal_bigrams, vocabulary)
-            counts = bigrams.withColumn("kind", F.lit(_BIGRAMS))
-            counts = counts.union(trigrams.withColumn("kind", F.lit(_TRIGRAMS)))
-            return cls(vocabulary, counts, _smoothing(counts, vocabulary))
+            vocabulary, stored = _vocabulary(texts, listed_words, shard_tokens)
+            texts = look_up(texts.withColumn("key", F.lit(0)), vocabulary, stored)
+            trigrams = _stored_counts(texts, _TRIGRAMS, _text_trigrams, _deal_trigrams, vocabulary)
+            bigrams = _stored_counts(
+                trigrams, _BIGRAMS, _trigram_endings, _deal_bigrams, vocabulary
+            )
+            counts, unigrams = bigrams.union(trigrams), _stored_unigrams(bigrams, vocabulary)
+            return cls(vocabulary, counts, unigrams, _smoothing(counts.union(unigrams), vocabulary))
 
     def score(self, docs: DataFrame, waves: int = 4) -> DataFrame:
         """Add the ``perplexity`` of each whole text; null for a null text or one without tokens.
@@ -97,9 +106,10 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         keyed = spread_if_small(docs.select(_document_key().alias("key"), "text"))
-        lanes = self._lanes(keyed)
-        waves = min(waves, math.ceil(lanes[-1] / spark.sparkContext.defaultParallelism))
         with default_settings(spark, _FREE_SHUFFLES):
+            keyed = look_up(keyed, self.vocabulary, self.stored_unigrams)
+            lanes = self._lanes(keyed)
+            waves = min(waves, math.ceil(lanes[-1] / spark.sparkContext.defaultParallelism))
             sums = [self._wave(keyed, lanes, wave, waves) for wave in range(waves)]
         mean_cost = F.sum("cost") / F.sum("tokens") * _COST_UNIT
         scores = reduce(DataFrame.union, sums).groupBy("key").agg(F.exp(mean_cost).alias("value"))
@@ -120,7 +130,7 @@ class LanguageModel:
         """Join trigrams and counts in every ``waves``-th lane, and store the sums by document."""
         questions = keyed.mapInArrow(
             partial(_questions, self.vocabulary, lanes, wave, waves),
-            "lane long, keys binary, counts binary, grams binary",
+            "lane long, keys binary, counts binary, grams binary, predecessors binary",
         )
         bounds, shard = constant_array(lanes.tolist(), "bigint"), F.col("shard").cast("int")
         own_lanes = F.explode(F.sequence(bounds[shard], bounds[shard + 1] - 1))
@@ -159,22 +169,35 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> Vocabulary:
+def _vocabulary(
+    texts: DataFrame, listed_words: int, shard_tokens: int
+) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary, and the count blocks of its stored words."""
     seen = texts.mapInArrow(_word_counts, "word long, count long")
     counted = materialize(seen.groupBy("word").agg(F.sum("count").alias("count")), "words")
     words, count = counted.dropna(), F.col("count")
     # Words have only about as many different counts as the square root of the tokens.
     spectrum = sorted(words.groupBy(count.alias("times")).count().collect(), reverse=True)
     times, types = np.array(spectrum, np.int64).reshape(-1, 2).T
-    rare = (times == 1) | (np.cumsum(types) > max_words)
-    known = counted.where(F.isnull("word") | (count > int(times[rare].max(initial=0)))).toArrow()
-    listed = known.drop_null().sort_by([("count", "descending"), ("word", "ascending")])
-    starts = known["count"].to_numpy().sum() - listed["count"].to_numpy().sum()
-    lengths = np.concatenate([[starts, 0, times[rare] @ types[rare]], listed["count"].to_numpy()])
+    unlisted = (times == 1) | (np.cumsum(types) > listed_words)
+    most, once = int(times[unlisted].max(initial=0)), int(types[times == 1].sum())
+    common = counted.where(F.isnull("word") | (count > most)).toArrow()
+    listed = common.drop_null().sort_by([("count", "descending"), ("word", "ascending")])
+    starts = common["count"].to_numpy().sum() - listed["count"].to_numpy().sum()
+    lengths = np.concatenate([[starts, 0, once], listed["count"].to_numpy()])
     bounds = np.concatenate([[0], np.cumsum(np.maximum(lengths, 1))])
     hashes = pd.Index(listed["word"].to_numpy())
-    tables = texts.sparkSession.sparkContext.broadcast((hashes, bounds))
-    return Vocabulary(tables, int(types[rare].sum()), shard_tokens)
+    stored = unlisted & (times > 1)
+    vocabulary = Vocabulary(
+        texts.sparkSession.sparkContext.broadcast((hashes, bounds)),
+        unknown_words=once,
+        shard_tokens=shard_tokens,
+        stored_words=int(types[stored].sum()),
+        stored_tokens=int(times[stored] @ types[stored]),
+        stored_length=int(times[stored].max(initial=0)),
+    )
+    deal = partial(_deal_words, vocabulary.word_shards)
+    return vocabulary, words.where(count.between(2, most)).mapInArrow(deal, COUNT_BLOCK)
 
 
 def _word_counts(batches: Batches) -> Batches:
@@ -186,8 +209,19 @@ def _word_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [rows.num_rows]})
 
 
+def _deal_words(shards: int, batches: Batches) -> Batches:
+    counted = ((batch["word"].to_numpy(), batch["count"].to_numpy()) for batch in batches)
+    return _word_blocks(shards, counted)
+
+
+def _word_blocks(shards: int, counted: Iterator[Counted]) -> Batches:
+    for words, counts in ngram_blocks.summed_in_portions(counted):
+        yield from ngram_blocks.count_blocks(words % shards, words, counts)
+
+
 def _stored_counts(
     source: DataFrame,
+    kind: int,
     occurrences: Callable[[Vocabulary, Batches], Iterator[np.ndarray]],
     deal: Callable[[Vocabulary, np.ndarray, np.ndarray], Batches],
     vocabulary: Vocabulary,
@@ -196,37 +230,68 @@ def _stored_counts(
 
     def count_locally(batches: Batches) -> Batches:
         for seen in occurrences(vocabulary, batches):
-            grams, counts = np.unique(seen, return_counts=True)
-            yield from ngram_blocks.count_blocks(mixed(grams) % vocabulary.shards, grams, counts)
+            grams, counts = ngram_blocks.summed_grams(seen, np.ones_like(seen[0]))
+            hashes = reduce(lambda so_far, ids: mixed(so_far + ids), grams, 0)
+            yield from ngram_blocks.gram_blocks(hashes % vocabulary.shards, grams, counts)
 
     def total(blocks: Iterator[Block]) -> Batches:
-        return deal(vocabulary, *merged(blocks))
+        return deal(vocabulary, *ngram_blocks.merged_grams(blocks, kind))
 
     partial_counts = source.mapInArrow(count_locally, COUNT_BLOCK)
-    return materialize(by_shard(partial_counts, vocabulary.shards, total, COUNT_BLOCK), "counts")
+    counts = by_shard(partial_counts, vocabulary.shards, total, COUNT_BLOCK)
+    return materialize(counts, "counts").withColumn("kind", F.lit(kind))
+
+
+def _stored_unigrams(bigrams: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Count blocks of the stored words, with the number of different words that precede each."""
+    if not vocabulary.stored_words:
+        return bigrams.where(F.lit(False))
+    shards = vocabulary.word_shards
+
+    def count_locally(batches: Batches) -> Batches:
+        blocks = ngram_blocks.each_block(batches)
+        endings = (_first_copies(vocabulary, counted)[0] for counted in blocks)
+        stored = (words[vocabulary.is_stored(words)] for words in endings)
+        return _word_blocks(shards, ((words, np.ones_like(words)) for words in stored))
+
+    def total(blocks: Iterator[Block]) -> Batches:
+        words, counts = merged(blocks)
+        return ngram_blocks.count_blocks(words % shards, words, counts)
+
+    counts = by_shard(bigrams.mapInArrow(count_locally, COUNT_BLOCK), shards, total, COUNT_BLOCK)
+    return materialize(counts, "counts").withColumn("kind", F.lit(_UNIGRAMS))
 
 
 def _text_trigrams(vocabulary: Vocabulary, batches: Batches) -> Iterator[np.ndarray]:
-    return (vocabulary.trigrams(rows["text"])[0] for rows in _slices(batches))
+    return (passage.trigrams()[0] for passage in passages(vocabulary, batches))
 
 
 def _trigram_endings(_: Vocabulary, batches: Batches) -> Iterator[np.ndarray]:
     """The last two words of every distinct trigram. Their counts are the continuation counts."""
     for rows in _slices(batches, "grams"):
-        blocks = (np.cumsum(unpack(grams)) for grams in rows["grams"].to_pylist())
-        yield np.concatenate(list(blocks)) & BIGRAM_MASK
+        yield np.hstack([unpack(grams).reshape(3, -1)[1:] for grams in rows["grams"].to_pylist()])
 
 
 def _deal_trigrams(vocabulary: Vocabulary, grams: np.ndarray, counts: np.ndarray) -> Batches:
-    return ngram_blocks.count_blocks(vocabulary.shard_of(grams), grams, counts)
+    return ngram_blocks.gram_blocks(vocabulary.shard_of(grams), grams, counts)
 
 
 def _deal_bigrams(vocabulary: Vocabulary, grams: np.ndarray, counts: np.ndarray) -> Batches:
     first, last = vocabulary.shards_of(grams)
+    # No stretch lies inside another, so this puts both their beginnings and their ends in order.
+    order = np.argsort(first + last, kind="stable")
+    first, last = first[order], last[order]
     for shard in range(first[0], last[-1] + 1):
-        own = slice(last.searchsorted(shard), first.searchsorted(shard, "right"))
-        if own.start < own.stop:
-            yield ngram_blocks.count_block(shard, grams[own], counts[own])
+        own = order[last.searchsorted(shard) : first.searchsorted(shard, "right")]
+        if len(own):
+            yield ngram_blocks.gram_block(shard, grams.take(own, 1), counts[own])
+
+
+def _first_copies(vocabulary: Vocabulary, bigrams: Block) -> Counted:
+    """The last word and the count of those bigrams of a block that no earlier shard holds too."""
+    grams = unpack(bigrams["grams"]).reshape(2, -1)
+    first_copy = vocabulary.shards_of(grams)[0] == bigrams["shard"]
+    return grams[1][first_copy], unpack(bigrams["counts"])[first_copy]
 
 
 def _smoothing(counts: DataFrame, vocabulary: Vocabulary) -> _Smoothing:
@@ -235,31 +300,37 @@ def _smoothing(counts: DataFrame, vocabulary: Vocabulary) -> _Smoothing:
     )
     tallies = partial_tallies.groupBy("kind", "value").agg(F.sum("total").alias("total")).toArrow()
     kinds, values, totals = (column.to_numpy() for column in tallies.columns)
-    by_kind = np.zeros((3, max(vocabulary.size, 6)), np.int64)
+    by_kind = np.zeros((4, max(vocabulary.size, 6)), np.int64)
     by_kind[kinds, values] = totals
-    unigrams = kneser_ney.unigram_probabilities(by_kind[-1, : vocabulary.size])
+    predecessors = by_kind[_LISTED, : vocabulary.size]
+    ids_by_count = by_kind[_UNIGRAMS, :6] + _small_counts(np.delete(predecessors, START))
     return _Smoothing(
-        counts.sparkSession.sparkContext.broadcast(unigrams),
+        counts.sparkSession.sparkContext.broadcast(predecessors),
+        Unigrams(ids_by_count, int(by_kind[_BIGRAMS].sum())),
         {k: kneser_ney.discounts(dict(enumerate(by_kind[k, :5]))) for k in (_BIGRAMS, _TRIGRAMS)},
         math.log(max(vocabulary.unknown_words, 1)),
     )
 
 
 def _tallies(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    """For bigrams and trigrams, how many have each small count; last, each word's predecessors."""
-    totals = np.zeros((3, max(vocabulary.size, 6)), np.int64)
+    """Each listed id's predecessors; then, for each kind, how many have each small count."""
+    totals = np.zeros((4, max(vocabulary.size, 6)), np.int64)
     for counted in ngram_blocks.each_block(batches):
-        counts = unpack(counted["counts"])
         if counted["kind"] == _BIGRAMS:
-            grams = np.cumsum(unpack(counted["grams"]))
-            first_copy = vocabulary.shards_of(grams)[0] == counted["shard"]
-            counts = counts[first_copy]
-            np.add.at(totals[-1], grams[first_copy] & WORD_MASK, 1)
-        totals[counted["kind"], :6] += np.bincount(np.minimum(counts, 5), minlength=6)
+            words, counts = _first_copies(vocabulary, counted)
+            np.add.at(totals[_LISTED], words[~vocabulary.is_stored(words)], 1)
+        else:
+            counts = unpack(counted["counts"])
+        totals[counted["kind"], :6] += _small_counts(counts)
     kinds, values = totals.nonzero()
     yield pa.record_batch({"kind": kinds, "value": values, "total": totals[kinds, values]})
 
 
+def _small_counts(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 0, 1, 2, 3, 4 and more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)
+
+
 def _shard_loads(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for trigrams in _text_trigrams(vocabulary, batches):
         shards, loads = np.unique(vocabulary.shard_of(trigrams), return_counts=True)
@@ -269,13 +340,18 @@ def _shard_loads(vocabulary: Vocabulary, batches: Batches) -> Batches:
 def _questions(
     vocabulary: Vocabulary, lanes: np.ndarray, wave: int, waves: int, batches: Batches
 ) -> Batches:
-    """For each lane of the wave: documents' keys, how many trigrams each has there, and those."""
-    copies = np.diff(lanes)
-    for rows in _slices(batches):
-        trigrams, owners = vocabulary.trigrams(rows["text"])
-        keys, shards = rows["key"].to_numpy(), vocabulary.shard_of(trigrams)
+    """For each lane of the wave: documents' keys, how many trigrams each has there, and those.
+
+    A trigram that ends in a stored word brings that word's number of predecessors along.
+    """
+    copies, in_wave = np.diff(lanes), np.arange(lanes[-1]) % waves == wave
+    for passage in passages(vocabulary, batches):
+        trigrams, owners = passage.trigrams()
+        stored, predecessors = vocabulary.is_stored(trigrams[2]), np.zeros_like(owners)
+        predecessors[stored] = passage.found[passage.found > 0]
+        keys, shards = passage.keys, vocabulary.shard_of(trigrams)
         own_lanes = lanes[shards] + keys[owners] % copies[shards]
-        asked = np.flatnonzero(own_lanes % waves == wave)
+        asked = np.flatnonzero(in_wave[own_lanes])
         for lane, places in ngram_blocks.members(own_lanes[asked]):
             own = asked[places]
             firsts = run_starts(owners[own])
@@ -283,7 +359,8 @@ def _questions(
                 lane=lane,
                 keys=pack(keys[owners[own[firsts]]]),
                 counts=pack(np.diff(firsts, append=len(own))),
-                grams=pack(trigrams[own]),
+                grams=pack(trigrams.take(own, 1)),
+                predecessors=pack(predecessors[own[stored[own]]]),
             )
 
 
@@ -300,20 +377,41 @@ def _document_sums(blocks: Iterator[Block]) -> Batches:
 
 def _partial_sums(smoothing: _Smoothing, blocks: Iterator[Block]) -> Iterator[Counted]:
     """Load a shard's counts, and stream the questions past them: each key's cost and tokens."""
-    levels = {kind: Level(*merged([]), own) for kind, own in smoothing.discounts.items()}
+    listed = smoothing.unigrams.probabilities(smoothing.predecessors.value)
+
+    def level(kind: int, counted: Iterable[Block]) -> Level:
+        grams, counts = ngram_blocks.merged_grams(counted, kind)
+        return Level(grams, counts, smoothing.discounts[kind], len(listed))
+
+    levels = {kind: level(kind, []) for kind in smoothing.discounts}
     for kind, alike in groupby(blocks, itemgetter("kind")):
         if kind != _QUESTIONS:
-            levels[kind] = Level(*merged(alike), smoothing.discounts[kind])
+            levels[kind] = level(kind, alike)
             continue
-        for asked in alike:
-            trigrams, tokens = unpack(asked["grams"]), unpack(asked["counts"])
-            words = trigrams & WORD_MASK
-            chances = smoothing.unigrams.value[words]
-            chances = levels[_BIGRAMS].probabilities(trigrams & BIGRAM_MASK, chances)
+        for keys, tokens, predecessors, trigrams in _gathered(alike):
+            words = trigrams[2]
+            chances, stored = listed.take(words, mode="clip"), words.view(np.uint64) >= len(listed)
+            chances[stored] = smoothing.unigrams.probabilities(predecessors)
+            chances = levels[_BIGRAMS].probabilities(trigrams[1:], chances)
             chances = levels[_TRIGRAMS].probabilities(trigrams, chances)
             nats = (words == UNKNOWN) * smoothing.unknown_cost - np.log(chances)
             costs = np.add.reduceat(np.rint(nats / _COST_UNIT), np.cumsum(tokens) - tokens)
-            yield unpack(asked["keys"]), np.column_stack([costs.astype(np.int64), tokens])
+            yield keys, np.column_stack([costs.astype(np.int64), tokens])
+
+
+def _gathered(questions: Iterator[Block]) -> Iterator[Iterable[np.ndarray]]:
+    """Unpack many small blocks of questions into few of bounded size, which cost less to answer."""
+    pending, size = [], 0
+    for asked in questions:
+        trigrams = unpack(asked["grams"]).reshape(3, -1)
+        others = (unpack(asked[name]) for name in ("keys", "counts", "predecessors"))
+        pending.append((*others, trigrams))
+        size += trigrams.shape[1]
+        if size >= _QUESTIONS_AT_ONCE:
+            yield map(np.hstack, zip(*pending, strict=True))
+            pending, size = [], 0
+    if pending:
+        yield map(np.hstack, zip(*pending, strict=True))
 
 
 def _slices(batches: Batches, column: str = "text") -> Batches:

@@ -83,9 +83,19 @@ def test_sharded_perplexities_equal_the_textbook_ones(spark, shard_tokens, waves
     assert [row.perplexity for row in scored] == pytest.approx([expected[r.text] for r in scored])
 
 
-def test_the_rarest_words_beyond_the_limit_join_the_unknown_word(spark):
-    model = LanguageModel.fit(documents(spark, [(1, "a a a a b b b c c d")]), max_words=2)
-    assert (len(model.vocabulary.words), model.vocabulary.unknown_words) == (2, 2)
+@pytest.mark.parametrize(("listed_words", "shard_tokens"), [(0, 1_000_000), (20, 150)])
+def test_words_beyond_the_broadcast_list_keep_their_own_counts(spark, listed_words, shard_tokens):
+    asked = [*TRUSTED[:20], *(prose(40, n, "bdk") for n in range(500, 510)), "ZZZ?!", "be"]
+    trusted = documents(spark, enumerate(TRUSTED)).repartition(3)
+    model = LanguageModel.fit(trusted, listed_words, shard_tokens)
+    scored = model.score(documents(spark, enumerate([None, *asked, ""])).repartition(3), 2)
+    textbook, vocabulary = Textbook(TRUSTED), model.vocabulary
+    expected = {text: textbook.perplexity(text) for text in asked} | {None: None, "": None}
+    assert {row.text: row.perplexity for row in scored.collect()} == pytest.approx(expected)
+    assert len(vocabulary.words) <= listed_words
+    assert len(vocabulary.words) + vocabulary.stored_words == len(textbook.known)
+    assert vocabulary.unknown_words == textbook.rare
+    assert (vocabulary.word_shards > 1) == (shard_tokens == 150)
 
 
 def test_poor_documents_are_dropped_far_more_often_than_unlabelled_ones(spark, medium):
