@@ -9,6 +9,7 @@ A signature is the k smallest shingle hashes. If a document of at most u shingle
 with an item, the smallest shared hash is missing from its first k with a chance of at most
 (1 - k/u)^s, and k is chosen to make that the ``miss_rate``. The item's signature always holds that
 hash. Pairs whose signatures meet are verified on the shingles themselves, so none is false.
+An item shorter than a shingle needs no signature: it is sought among all runs of its own length.
 Everything runs in Spark's own functions. If the benchmark or the candidates are too many to
 broadcast, a Bloom filter keeps most of the corpus's hashes and texts out of the shuffles.
 """
@@ -43,9 +44,10 @@ _PARTITIONS_PER_DOUBLING = 2
 class LeakSearch:
     """A search for the items of ``benchmark``, a table of ``item_id`` and ``text``.
 
-    Words are compared ignoring case, punctuation and layout. A text with fewer words than a
-    shingle is one shingle, so such an item matches only a document of just those words. Null and
-    wordless texts match nothing. Items with the same text count once, under their smallest id.
+    Words are compared ignoring case, punctuation and layout. An item with fewer words than a
+    shingle is leaked by every document that holds those words in a row, however common they are.
+    Null and wordless texts match nothing. Items with the same text count once, under their
+    smallest id.
     """
 
     benchmark: DataFrame
@@ -91,19 +93,25 @@ class LeakSearch:
         """Every leak as the ``digest`` of the document's text, ``item_id`` and ``containment``."""
         texts = spread_if_small(docs.select("text")).select(text_digest().alias("digest"), "text")
         items = materialize(self._items(), "items")
+        is_short = F.col("words") < self.shingle_words
+        short_items, items = items.where(is_short), items.where(~is_short)
         index = materialize(self._index(items), "index")
         met = lookup_sparse(self._document_signatures(texts), index, ["hash"], "inner")
         within_depth = F.col("rank") < F.col("depth") * F.col("most_shingles")
         candidates = met.where(within_depth & (F.col("most_shingles") >= F.col("needed")))
         candidates = materialize(candidates.select("digest", "item").distinct(), "candidates")
-        return materialize(self._verified(candidates, texts, items), "leaks")
+        leaks = self._verified(candidates, texts, items)
+        if lengths := sorted(row.words for row in short_items.select("words").distinct().collect()):
+            leaks = leaks.union(_verbatim_leaks(texts, short_items, lengths))
+        return materialize(leaks, "leaks")
 
     def _items(self) -> DataFrame:
-        """Each distinct ``item`` with its ``shingles``, of which a leak holds ``needed``."""
+        """Each distinct ``item`` with ``shingles`` of some ``words``; a leak holds ``needed``."""
         distinct = self.benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
         items = distinct.select(text_digest().alias("item"), "item_id", self._shingles())
         needed = F.ceil(F.round(F.size("shingles") * self.threshold, 9))
-        return items.withColumn("needed", needed).where(F.col("needed") > 0)
+        words = F.size(F.split(F.get("shingles", 0), " "))
+        return items.withColumns({"needed": needed, "words": words}).where(F.col("needed") > 0)
 
     def _index(self, items: DataFrame) -> DataFrame:
         """The items' signatures, and the ``depth`` to search documents to, as a share of theirs."""
@@ -164,6 +172,21 @@ class LeakSearch:
         return F.array_distinct(let(plain_words("text"), all_of)).alias("shingles")
 
 
+def _verbatim_leaks(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The leaks of items that are a single shingle, of one of the ``lengths``. None is missed."""
+
+    def runs_of(words: Column, length: int) -> Column:
+        starts = shingle_starts(words, length)
+        return F.transform(starts, lambda start: shingle(words, start, length))
+
+    runs = let(plain_words("text"), lambda words: F.concat(*(runs_of(words, n) for n in lengths)))
+    held = texts.select("digest", F.explode_outer(runs).alias("shingle"))
+    sought = items.select("item_id", F.get("shingles", 0).alias("shingle"))
+    held = lookup_sparse(held, sought.select("shingle").distinct(), ["shingle"], "semi").distinct()
+    leaked = lookup(materialize(held, "held"), sought, ["shingle"], "inner")
+    return leaked.select("digest", "item_id", F.lit(1.0).alias("containment"))
+
+
 def _size_scale(size: Column | str) -> Column:
     """A size on the scale whose whole numbers are the bounds of the partitions."""
     return F.log2(size) * _PARTITIONS_PER_DOUBLING

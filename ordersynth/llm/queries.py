@@ -70,10 +70,11 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, min(item_id), text FROM benchmark GROUP BY text)),
+lengths AS (SELECT DISTINCT least(len(words), 5) AS n FROM texts WHERE is_item AND len(words) > 0),
 shingles AS (
-    SELECT DISTINCT is_item, id, array_to_string(words[i + 1:i + 5], ' ') AS shingle
-    FROM (SELECT *, unnest(range(greatest(len(words) - 4, 1))) AS i
-          FROM texts WHERE len(words) > 0)),
+    SELECT DISTINCT is_item, id, array_to_string(words[i + 1:i + n], ' ') AS shingle
+    FROM (SELECT *, unnest(range(len(words) - n + 1)) AS i
+          FROM texts, lengths WHERE NOT is_item OR n = least(len(words), 5))),
 items AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
 leaks AS (
     SELECT shingles.id AS doc_id, items.id AS item_id, count(*) / size AS containment

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from ordersynth.llm import decontamination, queries
@@ -34,15 +35,32 @@ def brute_force(rows, items):
         yield doc_id, bool(leaks), len(leaks), -item if leaks else None, float(share)
 
 
-def test_the_job_equals_its_sql(spark, medium):
+def by_sql(tables):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
-            connection.read_parquet(str(Path(medium, f"{name}.parquet"))).create_view(name)
-        expected = connection.sql(queries.BENCHMARK_LEAKS_SQL).fetchall()
+            connection.read_parquet(str(Path(tables, f"{name}.parquet"))).create_view(name)
+        return connection.sql(queries.BENCHMARK_LEAKS_SQL).fetchall()
+
+
+def test_the_job_equals_its_sql(spark, medium):
+    expected = by_sql(medium)
     assert sum(row[1] for row in expected) > 10
     assert_same_rows(queries.benchmark_leaks(spark, medium).collect(), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, either_size, tmp_path):
+    items = [(1, "one"), (2, "b c"), (3, "d e f"), (4, "g h i j"), (5, "B, c!"), (6, "k l m n o")]
+    texts = [f"{prose(3000, 1)} One, one", "b c", f"D e\nf {prose(9, 2)}", "x g h i j k l m n o"]
+    texts += ["someone c b d e x f g h i", "d e", None]
+    tables = {"documents": documents(spark, enumerate(texts)), "benchmark": benchmark(spark, items)}
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    leaks = [(0, True, 1, 1, 1.0), (1, True, 2, 2, 1.0), (2, True, 1, 3, 1.0), (3, True, 2, 4, 1.0)]
+    expected = leaks + [(n, False, 0, None, 0.0) for n in (4, 5, 6)]
+    assert_same_rows(queries.benchmark_leaks(spark, str(tmp_path)).collect(), expected)
+    assert_same_rows(by_sql(tmp_path), expected)
+
+
 def planted():
     """Items of all sizes, of which 70% to 100% lie in documents of all sizes."""
     rng = random.Random(3)
@@ -88,9 +106,10 @@ def test_odd_items_and_documents(spark, odd_docs):
     search = LeakSearch(with_clashing_columns(benchmark(spark, items)))
     flagged = search.flag(odd_docs).select(*RESULTS).collect()
     assert len(flagged) == len(texts)
-    leaks = [(4, True, 1, 3, 1.0), (7, True, 1, 1, 1.0), *[(8, True, 1, None, 1.0)] * 2]
+    leaks = [(4, True, 1, 3, 1.0), (7, True, 2, 1, 1.0), *[(8, True, 1, None, 1.0)] * 2]
+    leaks += [(6, True, 1, 5, 1.0)]
     assert_same_rows((row for row in flagged if row.contaminated), leaks)
-    clean = odd_docs.where("doc_id IS NULL OR doc_id NOT IN (4, 7, 8)")
+    clean = odd_docs.where("doc_id IS NULL OR doc_id NOT IN (4, 6, 7, 8)")
     assert bag(search.drop_contaminated(odd_docs)) == bag(clean)
 
 
