@@ -4,17 +4,20 @@ This is k-means with a fixed start: one centre on the average customer and one o
 categories in which customers differ most. MLlib's k-means cannot be given a start, and the one that
 it samples depends on the partitioning. Profiles and centres are tables with a row per category, so
 there may be any number of those; a pass collects only two numbers per segment.
+
+A pass brings each customer's rows together, at most one per category, and labels them in place.
+Joining the labels back instead would broadcast a row per customer again in every pass.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersynth.functions.constants import constant_array, constant_table
-from ordersynth.operators.joins import lookup
+from ordersynth.operators.joins import Dimension
 from ordersynth.operators.prepare import top_k
 from ordersynth.sources.scratch import ScratchTable, materialize
 
@@ -33,31 +36,37 @@ def taste_segments(orders: DataFrame, segments: int = 6, tolerance: float = 0.0)
     """
     profiles = materialize(_profiles(orders), "taste-profiles")
     centres = ScratchTable(_first_centres(profiles, segments), "centres")
-    assigned = ScratchTable(_nearest(profiles, centres.rows, _lengths(centres.rows)), "segments")
-    fit = 0
+    lengths, fit = _lengths(centres.rows), 0
     while True:
-        members = dict(assigned.rows.groupBy("segment").count().collect())
-        sizes = [members.get(segment, 0) for segment in range(segments)]
-        centres.replace(_means(profiles, assigned.rows, sizes))
-        lengths = _lengths(centres.rows)
+        assigned = _nearest(profiles, centres.rows, lengths)
+        totals = ScratchTable(_totals(assigned), "segment-totals")
+        members = dict(totals.rows.groupBy("segment").sum("members").collect())
+        means = _means(totals.rows, [members.get(segment, 0) for segment in range(segments)])
+        lengths = _lengths(means)
         # This sum rises by as much as the squared distances to the centres fall.
         before, fit = fit, sum(members[segment] * lengths[segment] for segment in members)
         if fit - before <= tolerance * before:
-            return assigned.rows
-        assigned.replace(_nearest(profiles, centres.rows, lengths))
+            customers = assigned.where("is_first").select("customer_id", "order_count", "segment")
+            return materialize(customers, "segments")
+        centres.replace(means)
+        totals.drop()
 
 
 def _profiles(orders: DataFrame) -> DataFrame:
-    """Each customer's ``share`` of every category bought."""
-    known = orders.where(F.col("product_category") != "")
-    counts = materialize(known.groupBy("customer_id", "product_category").count(), "purchases")
-    customers = counts.groupBy("customer_id").agg(F.sum("count").alias("order_count"))
+    """Each customer's ``share`` of every category bought. One row per customer ``is_first``."""
+    category, customer = F.col("product_category"), Window.partitionBy("customer_id")
+    counts = orders.where(category != "").groupBy("customer_id", "product_category").count()
+    counts = counts.select(
+        "*",
+        F.sum("count").over(customer).alias("order_count"),
+        (category == F.min(category).over(customer)).alias("is_first"),
+    )
     share = F.expr(f"count * {_SHARE_PARTS} div order_count")
-    return lookup(counts, customers, ["customer_id"]).withColumn("share", share).drop("count")
+    return counts.withColumn("share", share).drop("count")
 
 
 def _first_centres(profiles: DataFrame, segments: int) -> DataFrame:
-    customers, share = profiles.select("customer_id").distinct().count(), F.col("share")
+    customers, share = profiles.where("is_first").count(), F.col("share")
     categories = profiles.groupBy("product_category").agg(
         F.expr(f"sum(share) div {customers}").alias("centre"),
         F.sum((share * share).cast("decimal(38, 0)")).cast("double").alias("_squares"),
@@ -76,22 +85,38 @@ def _lengths(centres: DataFrame) -> dict[int, int]:
 
 
 def _nearest(profiles: DataFrame, centres: DataFrame, lengths: dict[int, int]) -> DataFrame:
-    """Each customer's nearest centre. A profile's own length is the same for all, so left out."""
-    product = F.col("share") * F.col("centre")
+    """Add to a customer's rows the ``segment`` of the nearest centre.
+
+    A profile's own length is the same for all centres, so left out.
+    """
+    lengths, customer = lengths or {0: 0}, Window.partitionBy("customer_id")
+    coordinates = (
+        F.expr(f"sum(if(segment = {segment}, centre, 0)) AS _centre_{segment}")
+        for segment in lengths
+    )
+    by_category = centres.groupBy("product_category").agg(*coordinates)
+    known = Dimension(by_category, ["product_category"], transient=True)
+    # A broadcast join keeps the partitions, so the rows can be shuffled before it widens them.
+    compared = known.lookup(profiles.repartition("customer_id") if known.is_small else profiles)
     distances = (
         F.struct(
-            F.lit(length) - 2 * F.sum(F.when(F.col("segment") == segment, product).otherwise(0)),
+            F.lit(length) - 2 * F.sum(F.col("share") * F.col(f"_centre_{segment}")).over(customer),
             F.lit(segment).alias("segment"),
         )
-        for segment, length in (lengths or {0: 0}).items()
+        for segment, length in lengths.items()
     )
     nearest = reduce(F.least, distances)["segment"].alias("segment")
-    compared = lookup(profiles, centres, ["product_category"])
-    return compared.groupBy("customer_id", "order_count").agg(nearest)
+    return compared.select(*profiles.columns, nearest)
+
+
+def _totals(assigned: DataFrame) -> DataFrame:
+    """Each segment's summed shares by category. A member is counted under one category only."""
+    return assigned.groupBy("segment", "product_category").agg(
+        F.sum("share").alias("share"), F.count_if("is_first").alias("members")
+    )
 
 
-def _means(profiles: DataFrame, assigned: DataFrame, sizes: list[int]) -> DataFrame:
+def _means(totals: DataFrame, sizes: list[int]) -> DataFrame:
     """The mean profile of each segment that has members."""
-    members = lookup(profiles, assigned.drop("order_count"), ["customer_id"])
-    mean = F.round(F.sum("share") / constant_array(sizes, "bigint")[F.col("segment")])
-    return members.groupBy("segment", "product_category").agg(mean.cast("long").alias("centre"))
+    mean = F.round(F.col("share") / constant_array(sizes, "bigint")[F.col("segment")])
+    return totals.select("segment", "product_category", mean.cast("long").alias("centre"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from statistics import mean
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ordersynth.models import categories, lookalike, scorecards, segments
 from ordersynth.models.forecast import forecast_hourly_orders
 from ordersynth.queries import dimensions, models
+from ordersynth.sources import parquet, scratch
 from ordersynth.sources.tables import read_current_orders, read_table
 from tests.support import (
     assert_distributed,
@@ -159,6 +161,21 @@ def test_one_taste_makes_one_segment(spark):
     assert {row.segment for row in segments.taste_segments(orders).collect()} == {0}
 
 
+def test_segmenting_broadcasts_centres_but_never_customers(spark, monkeypatch):
+    plans = []
+
+    def store(df, path):
+        plans.append(physical_plan(df))
+        return parquet.store(df, path)
+
+    monkeypatch.setattr(scratch, "store", store)
+    orders = spark.range(120).selectExpr("id div 3", "'category ' || (id % 6)")
+    result = segments.taste_segments(orders.toDF("customer_id", "product_category"))
+    plans.append(physical_plan(result))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"product_category"}
+    assert sorted(row[:2] for row in result.collect()) == [(buyer, 3) for buyer in range(40)]
+
+
 def test_anomaly_scores_are_the_rarity_of_the_values(spark, awkward, either_size):
     orders, columns = latest_orders(awkward), scorecards.ANOMALY_COLUMNS
     counts = Counter((column, order[column]) for order in orders for column in columns)
